@@ -1,244 +1,156 @@
-"""Deciding which files of a batch keep the tables in balance, without loading them one by one.
+"""Every change that a batch of files could make to the campaigns' totals, and when it would.
 
 A file is accepted only if the tables balance after it, so its verdict depends on which earlier files
 were accepted. Trying the files in turn would sum all history once per file. Instead the data is read
-once, into a *ledger* at campaign grain, which lists every change that any file could make to a
-campaign's totals together with the condition under which it happens. ``settle`` then finds the
-verdicts from the ledger alone.
-
-A file is known by its *turn*, from 1; turn 0 stands for the stored tables and is always accepted.
-A set of turns is a bit mask in one ``bigint``. Three things depend on earlier verdicts:
-
-* A fact exists only if the turn that wrote it (``source``) was accepted.
-* A turn takes a fact out, by clearing its date or replacing it, only if none of the turns that would
-  have done so sooner (``unless``) was accepted.
-* An unseen order or creative stays under the parent named by the first accepted file that holds it.
-  Where files disagree, its facts are entered once per parent, with the turns that name this parent
-  (``claims``) and those that name another (``rivals``).
+once, into a *ledger* at campaign grain, from which ``operators.settlement`` finds all the verdicts.
+
+A file is known by its *turn*, from 1. Turn 0 stands for the stored tables and is always accepted. A
+set of turns is a bit mask in one ``bigint``. A ledger entry says that ``turn`` changes one campaign's
+``MEASURES``, provided that three conditions hold:
+
+``source``
+    The turn that wrote the facts. A later turn can take them out only if it was accepted.
+``unless``
+    The turns that would have taken them out sooner, by clearing their date or replacing them. None of
+    them may have been accepted.
+``claims`` and ``rivals``, for the order and for the creative
+    An unseen entity stays under the parent named by the first accepted file that holds it. Where files
+    disagree, its facts are entered once per parent, and a turn that claims this parent must come before
+    all that name a rival. Both masks are empty where the parent is not in doubt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.counters import counter_sums
 from adtally.functions.days import on_days
 from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, LEVELS, ORDER, Level, Tables
+from adtally.operators.balance import campaign_totals
 from adtally.operators.hierarchy import stored_parents
 from adtally.operators.levels import at_level
 from adtally.session import union_all
 
 STORED = 0
 MAX_TURN = 62
+TURN_BIT = "shiftleft(1L, turn)"
 
 # Per level, the number of facts that reach a campaign and their six sums.
-_MEASURES = [f"{level.name}_{value}" for level in LEVELS for value in ("n_facts", *COUNTERS)]
-_CLAIMS = [f"{level.name}_{side}" for level in (ORDER, CREATIVE) for side in ("claims", "rivals")]
-_OWN_BIT = "shiftleft(1L, turn)"
+MEASURES = [f"{level.name}_{value}" for level in LEVELS for value in ("n_facts", *COUNTERS)]
 
+_PARENT_MASKS = [f"{level.name}_{side}" for level in (ORDER, CREATIVE) for side in ("claims", "rivals")]
 
-@dataclass(frozen=True)
-class Settlement:
-    """The accepted turns, and what each turn would add to the campaign facts, per counter."""
 
-    accepted: frozenset[int]
-    changes: Mapping[int, Mapping[str, int]]
+def mask_of(turns: Iterable[int]) -> int:
+    return sum(1 << turn for turn in set(turns))
 
 
 def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int], days: Collection[int]) -> DataFrame:
-    """List every possible change to every campaign's totals.
+    """The entries for staged facts, and for the stored facts that they could displace.
 
-    ``cleared`` gives the date that each candidate turn clears, and ``days`` all days that they touch.
-    Campaign facts without a dimension row are entered under a null campaign, which never balances.
+    ``cleared`` gives the date that each turn clears, and ``days`` all days that the turns touch. No stored
+    fact outside these days is read.
     """
-    staged = staged.where(F.col("turn").isin(list(cleared)))
-    order_routes = _parents(staged, tables, ORDER)
-    routes = {ORDER: order_routes, CREATIVE: _parents(staged, tables, CREATIVE).join(order_routes, ORDER.ext_id)}
-
-    entries = []
-    for level in LEVELS:
-        facts = _versions(staged, tables, level, days)
-        takers = _clearing_turns(cleared) if level.additive else _writing_turns(level)
+    order_routes = _possible_parents(staged, tables, ORDER)
+    routes = {ORDER: order_routes, CREATIVE: _possible_parents(staged, tables, CREATIVE).join(order_routes, ORDER.ext_id)}
+
+    def entries(level: Level) -> DataFrame:
+        if level.additive:
+            facts = _versions(staged, tables, level, F.col("log_date").isin(sorted(set(cleared.values()))))
+            takers = _clearing_turns(cleared)
+        else:
+            facts = _versions(staged, tables, level, on_days(days)).repartition(level.ext_id)
+            takers = F.expr(f"bit_or({TURN_BIT})").over(Window.partitionBy(level.ext_id, "log_date"))
         facts = facts.withColumn("taken_by", takers.bitwiseAND(F.expr("shiftleft(-2L, turn)")))
-        if level.parent:
-            facts = facts.join(routes[level], level.ext_id)
-        entries.append(facts.withColumnsRenamed({value: f"{level.name}_{value}" for value in ("n_facts", *COUNTERS)}))
+        return _as_measures(facts.join(routes[level], level.ext_id) if level.parent else facts, level)
 
     grouped = (
-        union_all(entries)
-        .groupBy(CAMPAIGN.ext_id, F.col("turn").alias("source"), "taken_by", *_named("coalesce({m}, 0)", _CLAIMS))
-        .agg(*_named("coalesce(sum({m}), 0)", _MEASURES))
+        union_all(map(entries, LEVELS))
+        .groupBy(CAMPAIGN.ext_id, F.col("turn").alias("source"), "taken_by", *_PARENT_MASKS)
+        .agg(*(F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES))
     )
-    takers = f"filter(sequence(source, {max(cleared, default=STORED)}), t -> t = source OR getbit(taken_by, t) = 1)"
-    return grouped.selectExpr("*", f"explode(if(taken_by = 0, array(source), {takers})) AS turn").select(
+    affected = f"filter(sequence(source, {max(cleared, default=STORED)}), t -> t = source OR getbit(taken_by, t) = 1)"
+    return grouped.selectExpr("*", f"explode(if(taken_by = 0, array(source), {affected})) AS turn").selectExpr(
         CAMPAIGN.ext_id,
         "turn",
         "source",
-        F.expr(f"taken_by & ({_OWN_BIT} - 1) AS unless"),
-        *_CLAIMS,
-        *_named("if(turn = source, {m}, -{m})", _MEASURES),
+        f"taken_by & ({TURN_BIT} - 1) AS unless",
+        *(f"coalesce({mask}, 0) AS {mask}" for mask in _PARENT_MASKS),
+        *(f"coalesce({measure}, 0) * if(turn = source, 1, -1) AS {measure}" for measure in MEASURES),
     )
 
 
-def settle(ledger: DataFrame, candidates: Collection[int]) -> Settlement:
-    """Find the turns that loading the candidates one after another would accept.
+def opening_entries(tables: Tables) -> DataFrame:
+    """The entries of turn 0 for all stored history.
 
-    Each pass judges all turns at once under a guess of the verdicts, and its result is the next
-    guess. A verdict depends only on earlier ones, so every pass makes at least one more of them
-    final, and a guess that reproduces itself is exact. A batch of sound files takes one pass; each
-    link in a chain of files that hinge on one another adds about one.
+    Campaign facts without a dimension row are entered under a null campaign, which never balances.
     """
-    guess = frozenset(candidates)
-    while True:
-        effects = {row.turn: row for row in _effects(ledger, guess).collect()}
-        accepted = _verdicts(effects, candidates)
-        if accepted == guess:
-            return Settlement(accepted, {turn: {c: row[c] for c in COUNTERS} for turn, row in effects.items()})
-        guess = accepted
+    totals = union_all(_as_measures(campaign_totals(tables, level), level) for level in LEVELS)
+    return totals.join(tables[CAMPAIGN.dimension], CAMPAIGN.id, "left").selectExpr(
+        CAMPAIGN.ext_id,
+        f"{STORED} AS turn",
+        f"{STORED} AS source",
+        *(f"0L AS {mask}" for mask in ("unless", *_PARENT_MASKS)),
+        *(f"coalesce({measure}, 0) AS {measure}" for measure in MEASURES),
+    )
 
 
-def campaigns_at_fault(ledger: DataFrame, accepted: Collection[int], rejected: Collection[int]) -> DataFrame:
-    """Per rejected ``turn``, the campaigns it would leave out of balance, with each level's impressions.
+def with_history(ledger: DataFrame, opening: DataFrame) -> DataFrame:
+    """The ledger with all stored history, and not just the touched days, at turn 0."""
+    return ledger.where(F.col("turn") != STORED).unionByName(opening)
 
-    Until a file has been accepted, that includes the stored imbalances that the turn does not touch.
-    """
-    early = [turn for turn in rejected if turn < min(accepted, default=MAX_TURN + 1)]
-    untouching = F.filter(F.lit(early).cast("array<int>"), lambda turn: F.getbit("touched_by", turn) == 0)
-    applies_to = F.when(F.col("turn") == STORED, untouching).otherwise(F.array("turn"))
-    return (
-        _totals(ledger, accepted)
-        .withColumn("touched_by", F.expr(f"bit_or({_OWN_BIT})").over(Window.partitionBy(CAMPAIGN.ext_id)))
-        .where(F.col(CAMPAIGN.ext_id).isNotNull() & _is_off(_AFTER))
-        .select(
-            F.explode(applies_to).alias("turn"),
-            CAMPAIGN.ext_id,
-            *(_impressions_after(level).alias(f"{level.name}_impressions") for level in LEVELS),
-        )
-        .where(F.col("turn").isin(list(rejected)))
-    )
 
+def entries_in_force(ledger: DataFrame, accepted: Iterable[int]) -> DataFrame:
+    """The entries whose conditions hold if exactly these turns are accepted, rejected turns' included."""
+    live = f"{mask_of([STORED, *accepted])}L"
+    conditions = [f"(source = turn OR getbit({live}, source) = 1)", f"(unless & {live}) = 0"]
+    for level in (ORDER, CREATIVE):
+        holders = f"(({live} | shiftleft(1L, source)) & ({level.name}_claims | {level.name}_rivals))"
+        first_holder = f"{holders} & -{holders}"
+        conditions.append(f"({first_holder} & {level.name}_rivals) = 0")
+    return ledger.where(" AND ".join(conditions))
 
-def _versions(staged: DataFrame, tables: Tables, level: Level, days: Collection[int]) -> DataFrame:
-    """A level's stored and incoming facts by external id. Untouched history shrinks to a row per entity."""
+
+def _versions(staged: DataFrame, tables: Tables, level: Level, is_exposed: Column) -> DataFrame:
+    """A level's incoming facts and its exposed stored ones, by external id."""
     stored = (
         tables[level.facts]
-        .groupBy(level.id, F.when(on_days(days), F.col("log_date")).alias("log_date"))
-        .agg(F.count("*").alias("n_facts"), *counter_sums())
+        .where(is_exposed)
         .join(tables[level.dimension].select(level.id, level.ext_id), level.id, "inner" if level.parent else "left")
-        .selectExpr(level.ext_id, "log_date", f"{STORED} AS turn", "n_facts", *COUNTERS)
-    )
-    incoming = staged.where(at_level(level)).selectExpr(
-        f"ext_id AS {level.ext_id}", "log_date", "turn", "1L AS n_facts", *COUNTERS
+        .selectExpr(level.ext_id, "log_date", f"{STORED} AS turn", *COUNTERS)
     )
-    return stored.unionByName(incoming)
+    incoming = staged.where(at_level(level)).selectExpr(f"ext_id AS {level.ext_id}", "log_date", "turn", *COUNTERS)
+    return stored.unionByName(incoming).withColumn("n_facts", F.lit(1))
 
 
 def _clearing_turns(cleared: Mapping[int, int]) -> Column:
     """The turns that clear a fact's date."""
-    masks = {date: _mask(turn for turn in cleared if cleared[turn] == date) for date in set(cleared.values())}
+    masks = {date: mask_of(turn for turn in cleared if cleared[turn] == date) for date in set(cleared.values())}
     cases = " ".join(f"WHEN {date}L THEN {mask}L" for date, mask in sorted(masks.items()))
     return F.expr(f"CASE log_date {cases} ELSE 0L END" if cases else "0L")
 
 
-def _writing_turns(level: Level) -> Column:
-    """The turns that write a fact's key. The window holds at most one row per turn."""
-    return F.expr(f"bit_or({_OWN_BIT})").over(Window.partitionBy(level.ext_id, "log_date"))
-
-
-def _parents(staged: DataFrame, tables: Tables, level: Level) -> DataFrame:
-    """Each entity's possible parents. Claims and rivals are empty unless files disagree."""
+def _possible_parents(staged: DataFrame, tables: Tables, level: Level) -> DataFrame:
+    """Each stored entity's parent, and each parent that a file's first row names for an unseen one."""
     claims, rivals = f"{level.name}_claims", f"{level.name}_rivals"
     named = (
         staged.where(at_level(level))
+        .join(tables[level.dimension].selectExpr(f"{level.ext_id} AS ext_id"), "ext_id", "left_anti")
+        .repartition("ext_id")
         .groupBy("ext_id", "turn")
         .agg(F.min_by("parent_ext_id", "src_row").alias("parent_ext_id"))
-        .withColumn("holders", F.expr(f"bit_or({_OWN_BIT})").over(Window.partitionBy("ext_id")))
-        .groupBy("ext_id", "parent_ext_id", "holders")
-        .agg(F.expr(f"nullif(bit_or({_OWN_BIT}), holders) AS {claims}"))
-        .join(tables[level.dimension].selectExpr(f"{level.ext_id} AS ext_id"), "ext_id", "left_anti")
-        .selectExpr("ext_id", "parent_ext_id", claims, f"holders ^ {claims} AS {rivals}")
-    )
-    parents = union_all([stored_parents(tables, level).dropna(), named])
-    return parents.withColumnsRenamed({"ext_id": level.ext_id, "parent_ext_id": level.parent_ext_id})
-
-
-_CHANGE, _BEFORE, _AFTER = "{m}", "before_{m}", "(before_{m} + {m})"
-
-
-def _totals(ledger: DataFrame, accepted: Collection[int]) -> DataFrame:
-    """Per campaign and turn, the turn's change to each measure and the ``before_`` value it applies to."""
-    holds = ["(source = turn OR getbit(live, source) = 1)", "unless & live = 0"]
-    for level in (ORDER, CREATIVE):
-        holders = f"((live | shiftleft(1L, source)) & ({level.name}_claims | {level.name}_rivals))"
-        first_holder = f"({holders} & -{holders})"
-        holds.append(f"{first_holder} & {level.name}_rivals = 0")
-    earlier = f"(PARTITION BY {CAMPAIGN.ext_id} ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        ledger.selectExpr("*", f"{_mask([STORED, *accepted])}L AS live")
-        .where(" AND ".join(holds))
-        .groupBy(CAMPAIGN.ext_id, "turn", F.expr("getbit(live, turn) AS weight"))
-        .agg(*_named("sum({m})", _MEASURES))
-        .selectExpr("*", *(f"coalesce(sum(weight * {m}) OVER {earlier}, 0) AS before_{m}" for m in _MEASURES))
-    )
-
-
-def _effects(ledger: DataFrame, accepted: Collection[int]) -> DataFrame:
-    """One row per turn: whether it ``keeps_balance``, and how many more campaigns are off after it."""
-    return (
-        _totals(ledger, accepted)
-        .groupBy("turn")
-        .agg(
-            F.bool_and(~_sums_differ(_CHANGE) & ~_presence_differs(_AFTER)).alias("keeps_balance"),
-            (F.count_if(_is_off(_AFTER)) - F.count_if(_is_off(_BEFORE))).alias("n_more_off"),
-            *_named(f"sum({CAMPAIGN.name}_{{m}})", COUNTERS),
+        .groupBy("ext_id", "parent_ext_id")
+        .agg(F.expr(f"bit_or({TURN_BIT}) AS turns"))
+        .withColumn(rivals, F.bit_or("turns").over(Window.partitionBy("ext_id")) - F.col("turns"))
+        .selectExpr(
+            "ext_id", "parent_ext_id", f"if({rivals} = 0, NULL, turns) AS {claims}", f"nullif({rivals}, 0) AS {rivals}"
         )
     )
+    parents = union_all([stored_parents(tables, level).where("parent_ext_id IS NOT NULL"), named])
+    return parents.withColumnsRenamed({"ext_id": level.ext_id, "parent_ext_id": level.parent_ext_id})
 
 
-def _verdicts(effects: Mapping[int, Row], candidates: Iterable[int]) -> frozenset[int]:
-    """The first file to be accepted must repair every stored imbalance; later ones must add none.
-
-    Judging later files by their own change keeps one wrong guess from condemning all that follow.
-    """
-    n_off = effects[STORED].n_more_off if STORED in effects else 0
-    accepted = set()
-    for turn in sorted(candidates):
-        effect = effects[turn]
-        if (n_off + effect.n_more_off == 0) if n_off else effect.keeps_balance:
-            accepted.add(turn)
-            n_off = 0
-    return frozenset(accepted)
-
-
-def _is_off(state: str) -> Column:
-    return _sums_differ(state) | _presence_differs(state)
-
-
-def _sums_differ(state: str) -> Column:
-    pairs = ((_value(state, CAMPAIGN, c), _value(state, level, c)) for level in (ORDER, CREATIVE) for c in COUNTERS)
-    return F.expr(" OR ".join(f"{left} != {right}" for left, right in pairs))
-
-
-def _presence_differs(state: str) -> Column:
-    campaign, order, creative = (f"({_value(state, level, 'n_facts')} > 0)" for level in LEVELS)
-    return F.expr(f"{campaign} != {order} OR {campaign} != {creative}")
-
-
-def _impressions_after(level: Level) -> Column:
-    return F.expr(f"if({_value(_AFTER, level, 'n_facts')} > 0, {_value(_AFTER, level, 'impression_count')}, NULL)")
-
-
-def _value(state: str, level: Level, measure: str) -> str:
-    return state.format(m=f"{level.name}_{measure}")
-
-
-def _named(template: str, names: Iterable[str]) -> list[Column]:
-    return [F.expr(f"{template.format(m=name)} AS {name}") for name in names]
-
-
-def _mask(turns: Iterable[int]) -> int:
-    return sum(1 << turn for turn in set(turns))
+def _as_measures(facts: DataFrame, level: Level) -> DataFrame:
+    return facts.withColumnsRenamed({value: f"{level.name}_{value}" for value in ("n_facts", *COUNTERS)})

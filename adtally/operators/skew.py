@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 18
 
-_SMALLEST_SPLIT = 4 << 20
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table with one row per key, whatever the size of the table.
@@ -22,15 +20,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share delivery rows among all cores if the input is too small for Spark to split it that far."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if 2 * estimated_bytes >= cores * _SMALLEST_SPLIT:
-        return rows
-    return rows.repartition(cores, F.shiftright("src_row", 10))
-
-
 def block_of(position: str) -> Column:
     """The block of a position. Positions are unique, so a block has at most ``2 ** BLOCK_BITS`` rows."""
     return F.shiftright(position, BLOCK_BITS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -24,13 +25,15 @@ from adtally.operators.allow_list import keep_listed
 from adtally.operators.dimensions import new_dimension_rows, new_keys, with_surrogate_ids
 from adtally.operators.facts import add_facts, clear_dates, replace_facts
 from adtally.operators.hierarchy import dangling_ahead
-from adtally.operators.ledger import MAX_TURN, STORED, build_ledger, campaigns_at_fault, settle
-from adtally.operators.screening import ENTITY_COUNTS, screen_files, stage_facts
-from adtally.operators.skew import spread
+from adtally.operators.ledger import MAX_TURN, STORED, build_ledger, mask_of, opening_entries, with_history
+from adtally.operators.screening import ENTITY_COUNTS, screen_counts, screen_values, stage_facts
+from adtally.operators.settlement import Settlement, campaigns_at_fault, settle, settle_on_balanced
 from adtally.scratch import Save
-from adtally.session import side_by_side, small_frame
+from adtally.session import side_by_side
 from adtally.sources.warehouse import Append, Change, ReplaceDays
 
+_NO_CHANGE = dict.fromkeys(COUNTERS, 0)
+
 
 @dataclass(frozen=True)
 class QueuedFile:
@@ -38,6 +41,16 @@ class QueuedFile:
     header_ok: bool
 
 
+@dataclass(frozen=True)
+class Audit:
+    """A load's finding that the tables balance and point at no id yet to be given out.
+
+    The next load can trust it and leave the history unread. ``impressions`` is the sum over all campaign facts.
+    """
+
+    impressions: int
+
+
 def queue(files: DataFrame, *, by_arrival: bool = False) -> list[QueuedFile]:
     """Put selected files in load order: by name, or by arrival and then name."""
     rank = F.unix_micros("arrived_at") if by_arrival else F.lit(0)
@@ -49,59 +62,71 @@ class Batch:
     """As many files from the front of a queue as can be judged together. Creating it judges them.
 
     ``files`` are those taken. Nothing is published here, and intermediate tables go through ``save``.
+    What comes back from Spark is a few values for each of at most ``MAX_TURN`` files.
     """
 
-    def __init__(self, feed: Feed, files: Sequence[QueuedFile], tables: Tables, save: Save, zone: str = "UTC"):
+    def __init__(
+        self,
+        feed: Feed,
+        files: Sequence[QueuedFile],
+        tables: Tables,
+        save: Save,
+        *,
+        audit: Audit | None = None,
+        zone: str = "UTC",
+    ):
         self.files = files[:MAX_TURN]
-        self._feed, self._tables, self._save = feed, tables, save
-        spark = feed.rows.sparkSession
-
-        readable = [{"src_file": file.name, "turn": turn} for turn, file in enumerate(self.files, 1) if file.header_ok]
-        self._turns = F.broadcast(small_frame(spark, readable, "src_file string, turn int"))
-        wanted = F.col("src_file").isin([entry["src_file"] for entry in readable])
-        self._rows = feed.rows.where(wanted).join(self._turns, "src_file")
-        kept = keep_listed(spread(feed.rows).where(wanted).join(self._turns, "src_file"), feed.advertisers)
-
-        def stage() -> tuple[DataFrame, dict[int, Row]]:
-            staged = save(stage_facts(kept, zone))
-            return staged, {row.turn: row for row in screen_files(staged).collect()}
-
-        (self._staged, self._screened), self._rows_read, dangling = side_by_side(
-            spark, stage, lambda: dict(self._rows.groupBy("turn").count().collect()), lambda: dangling_ahead(tables)
+        self._spark, self._advertisers = feed.rows.sparkSession, feed.advertisers
+        self._tables = self._judged_against = tables
+        self._save, self._audit = save, audit
+
+        self._names = F.lit([file.name for file in self.files]).cast("array<string>")
+        readable = F.col("src_file").isin([file.name for file in self.files if file.header_ok])
+        self._rows = feed.rows.where(readable).withColumn("turn", F.array_position(self._names, F.col("src_file")).cast("int"))
+
+        self._staged, self._rows_read, self._dangling = side_by_side(
+            self._spark,
+            lambda: save(stage_facts(keep_listed(self._rows, feed.advertisers), zone)),
+            lambda: dict(feed.rows.where(readable).groupBy("src_file").count().collect()),
+            lambda: {} if audit else self._inspect_history(),
         )
-
-        judged_against = self._stop_at_inheritance(dangling) if dangling else tables
-        candidates = self._candidates()
-        ledger = build_ledger(self._staged, judged_against, self._cleared(candidates), self._days(candidates))
-        self._ledger = save(ledger)
-        self._settlement = settle(self._ledger, candidates)
+        self._values = _by_turn(screen_values(self._staged))
+        if self._dangling:
+            self._stop_at_inheritance()
+
+        turns = self._turns_with_sound_values()
+        facts = self._facts_of(turns)
+        self._ledger, self._counts = side_by_side(
+            self._spark,
+            lambda: save(build_ledger(facts, self._judged_against, self._cleared(turns), self._days(turns))),
+            lambda: _by_turn(screen_counts(facts)),
+        )
+        self._candidates = {turn for turn in turns if self._counts[turn].passed}
+        self._settlement = self._settle()
 
     def outcomes(self) -> list[dict[str, Any]]:
         """Per file: its status and counts, its net change to campaign facts, and the impressions stored after it."""
-        changes, no_change = self._settlement.changes, dict.fromkeys(COUNTERS, 0)
-        stored_impressions = changes.get(STORED, no_change)["impression_count"]
         outcomes = []
         for turn, file in enumerate(self.files, 1):
-            status = self._own_fault(turn) or (Status.OK if turn in self._settlement.accepted else Status.SUM_MISMATCH)
-            change = changes[turn] if status is Status.OK else no_change
-            stored_impressions += change["impression_count"]
-            outcome = {"src_file": file.name, "status": status.value, "stored_impressions": stored_impressions, **change}
-            screened = self._screened[turn].asDict() if turn in self._screened else {}
+            status = self._status(turn)
+            outcome = {"src_file": file.name, "status": status.value, "stored_impressions": self._impressions_after(turn)}
+            outcome.update(self._settlement.changes[turn] if status is Status.OK else _NO_CHANGE)
             if status is not Status.BAD_HEADER:
-                outcome.update(rows_read=self._rows_read.get(turn, 0), rows_kept=screened.get("rows_kept", 0))
-                if status is not Status.BAD_VALUE:
-                    outcome.update({count: screened.get(count, 0) for count in ENTITY_COUNTS})
+                outcome["rows_read"] = self._rows_read.get(file.name, 0)
+                outcome["rows_kept"] = self._values[turn].rows_kept if turn in self._values else 0
+            if status not in (Status.BAD_HEADER, Status.BAD_VALUE):
+                outcome.update({name: self._counts[turn][name] if turn in self._counts else 0 for name in ENTITY_COUNTS})
             outcomes.append(outcome)
         return outcomes
 
     def faults(self) -> DataFrame:
         """For each file rejected on totals, the campaigns that it would have left out of balance."""
         accepted = self._settlement.accepted
-        faults = campaigns_at_fault(self._ledger, accepted, set(self._candidates()) - accepted)
-        return self._turns.join(faults, "turn").drop("turn")
+        faults = campaigns_at_fault(with_history(self._ledger, self._opening), accepted, self._candidates - accepted)
+        return faults.select(F.element_at(self._names, F.col("turn")).alias("src_file"), "*").drop("turn")
 
     def changes(self) -> dict[str, Change]:
-        """What the accepted files do to each of the six tables. Only the days they touch are read."""
+        """What the accepted files do to each of the six tables. Only the days that they touch are read."""
         accepted = self._settlement.accepted
         if not accepted:
             return {}
@@ -110,41 +135,65 @@ class Batch:
 
     def tables_after(self) -> dict[str, DataFrame]:
         """The six tables with ``changes`` applied, unwritten."""
-        return _changed(self._tables, self.changes())
+        return self._with(self.changes())
+
+    def audit_after(self) -> Audit | None:
+        """What the next batch may take for granted. Every accepted file leaves the tables in balance."""
+        is_sound = (self._audit or self._settlement.accepted) and not self._dangling
+        return Audit(self._impressions_after(len(self.files))) if is_sound else None
 
     def fingerprint(self, context: object) -> str:
         """A digest of the files' facts and of ``context``, equal whenever the same batch is judged again."""
-        digests = sorted((turn, row.fingerprint) for turn, row in self._screened.items())
+        digests = sorted((turn, row.fingerprint) for turn, row in self._values.items())
         return hashlib.sha256(repr((digests, context)).encode()).hexdigest()[:32]
 
-    def _own_fault(self, turn: int) -> Status | None:
-        screened = self._screened.get(turn)
+    @cached_property
+    def _opening(self) -> DataFrame:
+        return self._save(opening_entries(self._judged_against))
+
+    def _inspect_history(self) -> dict[str, int]:
+        """Look for dangling ids and, if none can upset them, sum the opening totals while the files are staged."""
+        dangling = dangling_ahead(self._tables)
+        if not dangling:
+            self._opening = self._save(opening_entries(self._tables))
+        return dangling
+
+    def _settle(self) -> Settlement:
+        shortcut = settle_on_balanced(self._ledger, self._candidates) if self._audit else None
+        return shortcut or settle(with_history(self._ledger, self._opening), self._candidates)
+
+    def _status(self, turn: int) -> Status:
         if not self.files[turn - 1].header_ok:
             return Status.BAD_HEADER
-        if screened and not screened.values_ok:
+        if turn in self._values and not self._values[turn].values_ok:
             return Status.BAD_VALUE
-        return None if screened and screened.counts_ok else Status.ENTITY_COUNT
+        if turn not in self._candidates:
+            return Status.ENTITY_COUNT
+        return Status.OK if turn in self._settlement.accepted else Status.SUM_MISMATCH
+
+    def _impressions_after(self, turn: int) -> int:
+        changes, accepted = self._settlement.changes, self._settlement.accepted
+        opening = self._audit.impressions if self._audit else changes.get(STORED, _NO_CHANGE)["impression_count"]
+        return opening + sum(changes[earlier]["impression_count"] for earlier in accepted if earlier <= turn)
 
-    def _candidates(self) -> list[int]:
-        """The turns whose verdict rests on the balance check."""
-        return [turn for turn in range(1, len(self.files) + 1) if not self._own_fault(turn)]
+    def _turns_with_sound_values(self) -> list[int]:
+        return sorted(turn for turn, row in self._values.items() if row.values_ok and turn <= len(self.files))
 
     def _cleared(self, turns: Collection[int]) -> dict[int, int]:
-        return {turn: self._screened[turn].cleared_date for turn in turns}
+        return {turn: self._values[turn].cleared_date for turn in sorted(turns)}
 
     def _days(self, turns: Collection[int]) -> set[int]:
-        return {day for turn in turns for day in self._screened[turn].days}
+        return {day for turn in turns for day in self._values[turn].days}
 
     def _facts_of(self, turns: Collection[int]) -> DataFrame:
-        return self._staged.where(F.col("turn").isin(sorted(turns)))
+        return self._staged.where(f"getbit({mask_of(turns)}L, turn) = 1")
 
     def _new_keys(self, turns: Collection[int]) -> DataFrame:
         return self._save(new_keys(self._facts_of(turns), self._tables, file="turn"))
 
     def _registrations(self, keys: DataFrame) -> dict[str, Change]:
-        advertisers = self._feed.advertisers
         return {
-            level.dimension: Append(new_dimension_rows(level, keys, self._rows, advertisers, self._tables, file="turn"))
+            level.dimension: Append(new_dimension_rows(level, keys, self._rows, self._advertisers, self._tables, "turn"))
             for level in LEVELS
         }
 
@@ -153,30 +202,35 @@ class Batch:
         stored = self._tables[level.facts].where(on_days(days))
         incoming = with_surrogate_ids(self._facts_of(turns), self._tables, keys, level)
         if level.additive:
-            wiped_later = " OR ".join(f"(log_date = {date} AND turn < {turn})" for turn, date in sorted(cleared.items()))
-            merged = add_facts(clear_dates(stored, cleared.values()), incoming.where(f"NOT ({wiped_later})"), level)
+            last_to_clear = {log_date: turn for turn, log_date in cleared.items()}
+            wiped = " OR ".join(f"(log_date = {log_date} AND turn < {turn})" for log_date, turn in last_to_clear.items())
+            merged = add_facts(clear_dates(stored, last_to_clear), incoming.where(f"NOT ({wiped})"), level)
         else:
             merged = replace_facts(stored, incoming, level, version=F.col("turn"))
         return ReplaceDays(merged.select(*stored.columns), days)
 
-    def _stop_at_inheritance(self, dangling: dict[str, int]) -> Tables:
+    def _with(self, changes: dict[str, Change]) -> dict[str, DataFrame]:
+        tables = {name: self._tables[name] for name in STORED_SCHEMAS}
+        return {**tables, **{name: change.applied_to(tables[name]) for name, change in changes.items()}}
+
+    def _stop_at_inheritance(self) -> None:
         """Shorten the batch if a new entity could get an id that stored rows already point at.
 
         Such an entity inherits those rows, so the balance then depends on the exact ids. Files before
         the first that could get that far are unaffected. If that file leads the batch, it goes alone
         and is judged against tables in which its entities are already registered.
         """
-        candidates = self._candidates()
-        reaches = " OR ".join(f"(level = '{level}' AND entity_id >= {first})" for level, first in dangling.items())
-        turn = self._new_keys(candidates).where(reaches).agg(F.min("turn")).first()[0]
+        turns = self._turns_with_sound_values()
+        reaches = " OR ".join(f"(level = '{name}' AND entity_id >= {first})" for name, first in self._dangling.items())
+        turn = self._new_keys(turns).where(reaches).agg(F.min("turn")).first()[0]
         if turn is None:
-            return self._tables
-        if turn > candidates[0]:
+            return
+        if turn > turns[0]:
             self.files = self.files[: turn - 1]
-            return self._tables
-        self.files = self.files[:turn]
-        return _changed(self._tables, self._registrations(self._new_keys([turn])))
+        else:
+            self.files = self.files[:turn]
+            self._judged_against = self._with(self._registrations(self._new_keys([turn])))
 
 
-def _changed(tables: Tables, changes: dict[str, Change]) -> dict[str, DataFrame]:
-    return {name: changes[name].applied_to(tables[name]) if name in changes else tables[name] for name in STORED_SCHEMAS}
+def _by_turn(per_turn: DataFrame) -> dict[int, Row]:
+    return {row.turn: row for row in per_turn.collect()}

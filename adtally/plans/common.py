@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.allow_list import keep_listed
 from adtally.operators.normalize import good_rows
-from adtally.operators.skew import spread
 from adtally.scratch import unused_path
 from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Warehouse
@@ -28,7 +27,7 @@ def kept_feed_rows(data: Dataset) -> DataFrame:
 
 def good_feed_rows(data: Dataset) -> DataFrame:
     """The typed rows of listed advertisers whose fields all convert, whatever their file."""
-    return good_rows(spread(data["feed_rows"]), data["advertiser_list"])
+    return good_rows(data["feed_rows"], data["advertiser_list"])
 
 
 def target_warehouse(spark: SparkSession, target: str | None) -> Warehouse:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from adtally.functions.csv_text import header_names
 from adtally.model import HEADER_NAMES, INTEGER_FIELDS
 from adtally.operators import allow_list, files, normalize
-from adtally.operators.skew import spread
 from adtally.plans import sql
 from adtally.plans.common import DEFAULT_MONTH, DEFAULT_YEAR
 from adtally.scratch import unused_path, write_table
@@ -78,7 +77,7 @@ WHERE line_text <> '' AND header_line <> '' AND n_fields <> n_header_fields"""
 def normalize_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of listed advertisers whose fields all convert, typed and with the advertiser's name."""
     data = Dataset(spark, data_dir)
-    return normalize.normalized_rows(spread(data["feed_rows"]), data["advertiser_list"])
+    return normalize.normalized_rows(data["feed_rows"], data["advertiser_list"])
 
 
 NORMALIZE_DELIVERY_ROWS_SQL = f"""WITH {sql.GOOD}
@@ -90,7 +89,7 @@ FROM good"""
 def quarantine_bad_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside every field that would make its file fail conversion, so that the sender can correct it."""
     data = Dataset(spark, data_dir)
-    fields = normalize.bad_fields(spread(data["feed_rows"]), data["advertiser_list"])
+    fields = normalize.bad_fields(data["feed_rows"], data["advertiser_list"])
     return write_table(fields, target or unused_path(spark, "quarantine"))
 
 

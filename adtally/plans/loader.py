@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.model import COUNTER_SCHEMA, STORED_SCHEMAS, Feed, Status, Tables
-from adtally.plans.batch import Batch, QueuedFile
+from adtally.plans.batch import Audit, Batch, QueuedFile
 from adtally.scratch import materialize, scratch_space
 from adtally.session import small_frame
 from adtally.sources.warehouse import Append, Replace, Snapshot, Warehouse
@@ -18,6 +18,7 @@ from adtally.sources.warehouse import Append, Replace, Snapshot, Warehouse
 logger = logging.getLogger(__name__)
 
 REPORT = "load_report"
+_AUDIT = "audit"
 
 # The counters are the file's net change to the sums over all campaign facts.
 REPORT_SCHEMA = (
@@ -36,10 +37,6 @@ OUTCOME_COLUMNS = (
 )
 
 
-def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    return {name: small_frame(spark, [], schema) for name, schema in STORED_SCHEMAS.items()}
-
-
 def load_files(
     feed: Feed,
     files: Sequence[QueuedFile],
@@ -55,44 +52,66 @@ def load_files(
     Tables and report are published together, one batch of files at a time. Calling again with the same
     ``run_id`` resumes the run: files that it has reported are skipped and finished writes are kept.
     """
-    spark, run_id = warehouse.spark, run_id or uuid.uuid4().hex
-    snapshot = warehouse.snapshot()
-    reported = {row.src_file for row in run_report(snapshot, run_id).select("src_file").collect()}
+    run_id, snapshot = run_id or uuid.uuid4().hex, warehouse.snapshot()
+    reported = {row.src_file for row in run_report(snapshot, run_id).collect()} if REPORT in snapshot else set()
     pending, n_done = [file for file in files if file.name not in reported], len(reported)
-
     while pending or REPORT not in snapshot:
-        is_first = not any(table in snapshot for table in STORED_SCHEMAS)
-        with scratch_space(spark) as save:
-            batch = Batch(feed, pending, (initial or empty_tables(spark)) if is_first else snapshot, save, zone)
-            outcomes = [
-                {"run_id": run_id, "load_no": load_no, **outcome}
-                for load_no, outcome in enumerate(batch.outcomes(), n_done + 1)
-            ]
-            if is_first:
-                changes = {name: Replace(rows) for name, rows in batch.tables_after().items()}
-            else:
-                changes = batch.changes()
-            changes[REPORT] = Append(small_frame(spark, outcomes, REPORT_SCHEMA).coalesce(1))
-            snapshot = warehouse.commit(snapshot, changes, key=batch.fingerprint(outcomes))
-        for outcome in outcomes:
-            severity = logging.INFO if outcome["status"] == Status.OK else logging.WARNING
-            logger.log(severity, "%s: %s", outcome["src_file"], outcome["status"])
-        pending, n_done = pending[len(outcomes) :], n_done + len(outcomes)
+        snapshot, n_loaded = _load_batch(feed, pending, warehouse, snapshot, initial, zone, run_id, n_done + 1)
+        pending, n_done = pending[n_loaded:], n_done + n_loaded
     return run_report(snapshot, run_id)
 
 
 def run_report(snapshot: Snapshot, run_id: str) -> DataFrame:
     """One run's rows of the load report."""
-    report = snapshot[REPORT] if REPORT in snapshot else small_frame(snapshot.root.spark, [], REPORT_SCHEMA)
-    return report.where(F.col("run_id") == run_id)
+    return snapshot[REPORT].where(F.col("run_id") == run_id)
 
 
-def rehearse(feed: Feed, files: Sequence[QueuedFile], tables: Tables, zone: str = "UTC") -> Iterator[Batch]:
+def rehearse(feed: Feed, files: Sequence[QueuedFile], initial: Tables | None = None, zone: str = "UTC") -> Iterator[Batch]:
     """Go through a load without publishing anything, yielding its batches. There is at least one."""
+    tables, audit = _starting_point(feed.rows.sparkSession, initial)
     while True:
-        batch = Batch(feed, files, tables, materialize, zone)
+        batch = Batch(feed, files, tables, materialize, audit=audit, zone=zone)
         yield batch
         files = files[len(batch.files) :]
         if not files:
             return
-        tables = {name: materialize(rows) for name, rows in batch.tables_after().items()}
+        tables, audit = {name: materialize(rows) for name, rows in batch.tables_after().items()}, batch.audit_after()
+
+
+def _load_batch(
+    feed: Feed,
+    files: Sequence[QueuedFile],
+    warehouse: Warehouse,
+    base: Snapshot,
+    initial: Tables | None,
+    zone: str,
+    run_id: str,
+    first_load_no: int,
+) -> tuple[Snapshot, int]:
+    """Judge and publish the next batch. Returns the new snapshot and the number of files taken."""
+    spark, is_first = warehouse.spark, not any(table in base for table in STORED_SCHEMAS)
+    tables, audit = _starting_point(spark, initial) if is_first else (base, _standing_audit(base))
+    with scratch_space(spark) as save:
+        batch = Batch(feed, files, tables, save, audit=audit, zone=zone)
+        outcomes = [{"run_id": run_id, "load_no": number, **row} for number, row in enumerate(batch.outcomes(), first_load_no)]
+        changes = {name: Replace(rows) for name, rows in batch.tables_after().items()} if is_first else batch.changes()
+        changes[REPORT] = Append(small_frame(spark, outcomes, REPORT_SCHEMA).hint("rebalance"))
+        audit = batch.audit_after()
+        notes = {_AUDIT: {"version": base.version + 1, "impressions": audit.impressions}} if audit else {}
+        snapshot = warehouse.commit(base, changes, key=batch.fingerprint(outcomes), notes=notes)
+    for outcome in outcomes:
+        severity = logging.INFO if outcome["status"] == Status.OK else logging.WARNING
+        logger.log(severity, "%s: %s", outcome["src_file"], outcome["status"])
+    return snapshot, len(outcomes)
+
+
+def _starting_point(spark: SparkSession, initial: Tables | None) -> tuple[Tables, Audit | None]:
+    if initial is not None:
+        return initial, None
+    return {name: small_frame(spark, [], schema) for name, schema in STORED_SCHEMAS.items()}, Audit(impressions=0)
+
+
+def _standing_audit(snapshot: Snapshot) -> Audit | None:
+    """The last load's audit, unless something else has been committed since."""
+    note = snapshot.notes.get(_AUDIT)
+    return Audit(note["impressions"]) if note and note["version"] == snapshot.version else None

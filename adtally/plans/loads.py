@@ -14,7 +14,7 @@ from adtally.operators.files import dated_files, file_versions, month_files, nam
 from adtally.operators.levels import all_entities, all_facts, facts_with_ext_ids
 from adtally.plans.batch import queue
 from adtally.plans.common import DEFAULT_FILE, DEFAULT_MONTH, DEFAULT_YEAR, target_warehouse
-from adtally.plans.loader import OUTCOME_COLUMNS, empty_tables, load_files, rehearse
+from adtally.plans.loader import OUTCOME_COLUMNS, load_files, rehearse
 from adtally.scratch import scratch_space
 from adtally.session import union_all
 from adtally.sources.csv_folder import choose_files, read_feed, require_file
@@ -142,7 +142,7 @@ def month_campaign_totals(
 ) -> DataFrame:
     """What each campaign delivered according to the month's accepted files. No table is published."""
     data = Dataset(spark, data_dir)
-    *_, last = rehearse(data.feed, queue(month_files(data["feed_files"], year, month)), empty_tables(spark))
+    *_, last = rehearse(data.feed, queue(month_files(data["feed_files"], year, month)))
     tables = last.tables_after()
     totals = tables[CAMPAIGN.facts].groupBy(CAMPAIGN.id).agg(F.count_distinct(day_number()).alias("n_days"), *counter_sums())
     return tables[CAMPAIGN.dimension].join(totals, CAMPAIGN.id).drop(CAMPAIGN.id)
