@@ -29,7 +29,7 @@ from adtally.operators.ledger import MAX_TURN, STORED, build_ledger, mask_of, op
 from adtally.operators.screening import ENTITY_COUNTS, screen_counts, screen_values, stage_facts
 from adtally.operators.settlement import Settlement, campaigns_at_fault, settle, settle_on_balanced
 from adtally.scratch import Save
-from adtally.session import side_by_side
+from adtally.session import side_by_side, small_frame
 from adtally.sources.warehouse import Append, Change, ReplaceDays
 
 _NO_CHANGE = dict.fromkeys(COUNTERS, 0)
@@ -80,14 +80,15 @@ class Batch:
         self._tables = self._judged_against = tables
         self._save, self._audit = save, audit
 
-        self._names = F.lit([file.name for file in self.files]).cast("array<string>")
-        readable = F.col("src_file").isin([file.name for file in self.files if file.header_ok])
-        self._rows = feed.rows.where(readable).withColumn("turn", F.array_position(self._names, F.col("src_file")).cast("int"))
+        queued = [{"src_file": file.name, "turn": turn} for turn, file in enumerate(self.files, 1)]
+        self._turns = F.broadcast(small_frame(self._spark, queued, "src_file string, turn int"))
+        rows = feed.rows.where(F.col("src_file").isin([file.name for file in self.files if file.header_ok]))
+        self._rows = rows.join(self._turns, "src_file")
 
         self._staged, self._rows_read, self._dangling = side_by_side(
             self._spark,
             lambda: save(stage_facts(keep_listed(self._rows, feed.advertisers), zone)),
-            lambda: dict(feed.rows.where(readable).groupBy("src_file").count().collect()),
+            lambda: dict(rows.groupBy("src_file").count().collect()),
             lambda: {} if audit else self._inspect_history(),
         )
         self._values = _by_turn(screen_values(self._staged))
@@ -123,7 +124,7 @@ class Batch:
         """For each file rejected on totals, the campaigns that it would have left out of balance."""
         accepted = self._settlement.accepted
         faults = campaigns_at_fault(with_history(self._ledger, self._opening), accepted, self._candidates - accepted)
-        return faults.select(F.element_at(self._names, F.col("turn")).alias("src_file"), "*").drop("turn")
+        return self._turns.join(faults, "turn").drop("turn")
 
     def changes(self) -> dict[str, Change]:
         """What the accepted files do to each of the six tables. Only the days that they touch are read."""

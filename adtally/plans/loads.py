@@ -17,8 +17,9 @@ from adtally.plans.common import DEFAULT_FILE, DEFAULT_MONTH, DEFAULT_YEAR, targ
 from adtally.plans.loader import OUTCOME_COLUMNS, load_files, rehearse
 from adtally.scratch import scratch_space
 from adtally.session import union_all
-from adtally.sources.csv_folder import choose_files, read_feed, require_file
+from adtally.sources.csv_folder import choose_files, list_folder, read_feed, require_file
 from adtally.sources.dataset import Dataset
+from adtally.sources.filesystem import Folder
 from adtally.sources.warehouse import Warehouse
 
 
@@ -38,12 +39,23 @@ def import_folder(
     Without a year and month, every dated file is loaded. A rejected file does not stop the run, but a
     missing ``allow_list`` does, before anything is written. Returns one row per file with its outcome.
     """
+    return _import(folder, choose_files(spark, folder, year, month), allow_list, target, zone, run_id)
+
+
+def import_file(spark: SparkSession, path: str, allow_list: str, target: str, *, zone: str = "UTC") -> DataFrame:
+    """Load one CSV file, whatever its name, into the warehouse at ``target``, and return its outcome."""
+    require_file(spark, path)
+    folder, _, name = Folder(spark, path).qualified_path.rpartition("/")
+    return _import(folder, named_file(list_folder(spark, folder), name), allow_list, target, zone, run_id=None)
+
+
+def _import(folder: str, chosen: DataFrame, allow_list: str, target: str, zone: str, run_id: str | None) -> DataFrame:
+    spark = chosen.sparkSession
     require_file(spark, allow_list)
-    chosen = choose_files(spark, folder, year, month)
     with scratch_space(spark) as save:
         feed = read_feed(folder, allow_list, chosen, save)
-        report = load_files(feed, queue(dated_files(feed.files)), Warehouse(spark, target), run_id=run_id, zone=zone)
-    return report.select(*OUTCOME_COLUMNS)
+        files = queue(feed.files.withColumnRenamed("file_name", "src_file"))
+        return load_files(feed, files, Warehouse(spark, target), run_id=run_id, zone=zone).select(*OUTCOME_COLUMNS)
 
 
 def load_file(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_FILE, target: str | None = None) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# No result depends on these. They let Spark split a join partition that one key has made too large.
+# No result depends on these settings.
 SETTINGS = {
+    # Split a join partition that one key has made too large, even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more than the default 100 classes, and would compile them all again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
 }
 

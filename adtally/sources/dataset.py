@@ -1,4 +1,8 @@
-"""A folder that holds delivery data as Parquet tables named ``<table>.parquet``."""
+"""A folder that holds delivery data as Parquet tables named ``<table>.parquet``.
+
+If the folder is a warehouse as well, the tables of its latest version take precedence. So every job can
+run on what a load has written.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.model import HEADER_NAMES, STORED_SCHEMAS, Feed
 from adtally.sources.filesystem import literal_path
+from adtally.sources.warehouse import Warehouse
 
 SCHEMAS = {
     "feed_files": "file_name string, header_names array<string>, arrived_at timestamp_ltz",
@@ -25,9 +30,12 @@ class Dataset(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._snapshot = Warehouse(spark, self.folder).snapshot()
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in self._snapshot:
+            return self._snapshot[table]
         if table not in self._opened:
             path = literal_path(f"{self.folder}/{table}.parquet")
             self._opened[table] = self.spark.read.schema(SCHEMAS[table]).parquet(path)
@@ -47,3 +55,9 @@ class Dataset(Mapping[str, DataFrame]):
     def stored(self) -> dict[str, DataFrame]:
         """The three dimensions and three fact tables."""
         return {table: self[table] for table in STORED_SCHEMAS}
+
+
+def write_feed(feed: Feed, folder: str) -> None:
+    """Store a feed as the tables ``feed_files``, ``feed_rows`` and ``advertiser_list`` of a dataset folder."""
+    for table, rows in {"feed_files": feed.files, "feed_rows": feed.rows, "advertiser_list": feed.advertisers}.items():
+        rows.write.parquet(f"{folder}/{table}.parquet")

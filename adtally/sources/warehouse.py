@@ -96,8 +96,14 @@ class Snapshot(Mapping[str, DataFrame]):
     schemas: Mapping[str, dict] = field(default_factory=dict)
     parts: Mapping[str, list[Part]] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
+
+    def _open(self, table: str) -> DataFrame:
         paths = defaultdict(list)
         for part in self.parts[table]:
             paths[tuple(part.replaced_days)].append(literal_path(f"{self.root.path}/{part.path}"))
@@ -161,6 +167,27 @@ class Warehouse:
         """Publish whole tables as the next version."""
         return self.commit(self.snapshot(), {name: Replace(rows) for name, rows in tables.items()})
 
+    def compact(self, tables: Collection[str]) -> Snapshot:
+        """Rewrite tables that many commits have appended to, each as one folder of evenly sized files."""
+        base = self.snapshot()
+        return self.commit(base, {table: Replace(base[table].hint("rebalance")) for table in tables})
+
+    def unlisted_folders(self) -> list[str]:
+        """The data folders of earlier versions and failed commits that the latest version does not need.
+
+        Removing them is left to the owner, who knows how long readers hold on to a snapshot.
+        """
+        latest = self.snapshot()
+        listed = {part.path for parts in latest.parts.values() for part in parts}
+        written = (
+            f"{table}/{folder}/{attempt}"
+            for table in latest
+            for folder in self.root.names(table)
+            if folder.split("-")[0] <= f"{latest.version:08d}"
+            for attempt in self.root.names(f"{table}/{folder}")
+        )
+        return [f"{self.root.path}/{path}" for path in written if path not in listed]
+
     def write_part(self, table: str, folder: str, rows: DataFrame) -> str:
         """Write one table's rows, unless an earlier attempt finished doing so, and return their path.
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from adtally.session import build_session
+from tests.builders import odd_tables, write_dataset
+from tests.support import sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +43,19 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The smallest sample, a dataset of odd rows and a dataset without rows, in turn."""
+    return sample_dir("sf0.001") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dir")
