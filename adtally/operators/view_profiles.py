@@ -37,7 +37,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 3
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*RATES)))
-    fits = (partial(KMeans(k=n_clusters, seed=seed, maxIter=50).fit, points) for seed in range(n_starts))
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    fits = (partial(KMeans(k=n_clusters, seed=seed, maxIter=50, solver="row").fit, points) for seed in range(n_starts))
     model = min(side_by_side(profiles.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     by_retention = sorted(enumerate(model.clusterCenters()), key=lambda numbered: numbered[1].sum())
     cluster_id = F.array_position(F.lit([number for number, _ in by_retention]), F.col("prediction")) - 1
