@@ -9,15 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also take decimals, tabs and partial dates, so the form is checked first.
+# Spark's casts also take tabs, line ends and partial dates, so the form is checked as well.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
+# By length of text, the smallest number whose digits fill it.
+_SMALLEST_OF_LENGTH = f"array(0L, 0L, {', '.join(f'{10**power}L' for power in range(1, 19))})"
 
-def to_integer(text: Column) -> Column:
-    """The value of an optional sign and ASCII digits that fit 64 bits. Outer spaces are ignored."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+
+def to_integer(column: str) -> Column:
+    """The value of an optional sign and ASCII digits that fit 64 bits. Outer spaces are ignored.
+
+    A value whose digits fill its text has nothing around it. That settles nearly every field without the
+    pattern, which would otherwise take over a third of the time of a scan.
+    """
+    value = f"try_cast({column} AS BIGINT)"
+    fills_text = f"{value} >= get({_SMALLEST_OF_LENGTH}, octet_length({column}))"
+    return F.expr(f"if({fills_text} OR {column} RLIKE r'{_INTEGER}', {value}, NULL)")
 
 
 def to_log_date(text: Column, zone: str = "UTC") -> Column:

@@ -26,7 +26,7 @@ def listed_advertisers(advertisers: DataFrame) -> DataFrame:
 
 def listed_numbers(advertisers: DataFrame) -> DataFrame:
     """Each ``number`` that some listed id stands for, with the first such id as ``spelling``."""
-    numbered = advertisers.select(_ID, to_integer(F.col(_ID)).alias("number")).dropna()
+    numbered = advertisers.select(_ID, to_integer(_ID).alias("number")).dropna()
     return numbered.groupBy("number").agg(F.min(_ID).alias("spelling"))
 
 
@@ -45,9 +45,9 @@ def unlisted_advertisers(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
     per_advertiser = rows.groupBy(or_empty(_ID).alias(_ID)).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("src_file").alias("n_files"),
-        F.try_sum(F.coalesce(to_integer(F.col("impression_count")), F.lit(0))).alias("impression_count"),
+        F.try_sum(F.coalesce(to_integer("impression_count"), F.lit(0))).alias("impression_count"),
     )
-    dropped = per_advertiser.join(_entries(advertisers), _ID, "left_anti").withColumn("number", to_integer(F.col(_ID)))
+    dropped = per_advertiser.join(_entries(advertisers), _ID, "left_anti").withColumn("number", to_integer(_ID))
     return lookup(dropped, listed_numbers(advertisers), "number", "left").select(
         _ID, "n_rows", "n_files", "impression_count", F.col("spelling").alias("near_match")
     )

@@ -19,7 +19,6 @@ from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, FEED_ORDER, Tables
 from adtally.operators.facts import compare_facts, difference_kind, distinct_days, last_per_key
 from adtally.operators.files import dated_files, file_versions, first_dates
 from adtally.operators.levels import per_level
-from adtally.operators.skew import lookup
 from adtally.scratch import materialize
 
 CREATIVE_DATE = [CREATIVE.ext_id, "log_date"]
@@ -51,7 +50,7 @@ def implausible_rows(rows: DataFrame) -> DataFrame:
 def overwritten_rows(rows: DataFrame) -> DataFrame:
     """Rows that a later row of their file replaces at creative level while they still add further up."""
     key = [*CREATIVE_DATE, "src_file"]
-    winners = (
+    winners = materialize(
         rows.groupBy(*key)
         .agg(
             F.count("*").alias("n_rows"),
@@ -62,7 +61,7 @@ def overwritten_rows(rows: DataFrame) -> DataFrame:
     )
     kind = F.when(~any_counter("{c} != 0"), "ZERO").when(any_counter("{c} != winner.{c}"), "CONFLICT").otherwise("COPY")
     return (
-        lookup(rows, winners, key)
+        rows.join(winners, key)
         .where("src_row < winner_src_row")
         .select("src_row", "src_file", CAMPAIGN.ext_id, *CREATIVE_DATE, "winner_src_row", kind.alias("kind"), *COUNTERS)
     )

@@ -74,7 +74,7 @@ def bad_fields(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
     fields = bad_rows(rows, advertisers).unpivot(FEED_ORDER, ["date_text", *INTEGER_FIELDS], "field_name", "raw_value")
     text, is_date = or_empty("raw_value"), F.col("field_name") == "date_text"
     reason = F.when(F.trim(text) == "", "EMPTY").when(is_date, "BAD_DATE").otherwise("BAD_INTEGER")
-    return fields.where(F.when(is_date, to_log_date(text)).otherwise(to_integer(text)).isNull()).select(
+    return fields.where(F.when(is_date, to_log_date(text)).otherwise(to_integer("raw_value")).isNull()).select(
         "src_row", "field_name", "src_file", text.alias("raw_value"), reason.alias("reason")
     )
 
@@ -89,5 +89,5 @@ def date_spellings(rows: DataFrame, zone: str) -> DataFrame:
 
 
 def _conversions(zone: str = "UTC") -> dict[str, Column]:
-    integers = {name: to_integer(F.col(name)) for name in INTEGER_FIELDS}
+    integers = {name: to_integer(name) for name in INTEGER_FIELDS}
     return {"log_date": to_log_date(F.col("date_text"), zone), **integers}

@@ -24,7 +24,7 @@ def counts_are_plausible() -> Column:
 
 def entity_counts(files: DataFrame, kept_rows: DataFrame) -> DataFrame:
     """Per ``src_file`` of ``files``: its kept rows, its distinct entities and whether it ``passed``."""
-    ids = kept_rows.select("src_file", *(to_integer(F.col(level.ext_id)).alias(level.ext_id) for level in LEVELS))
+    ids = kept_rows.select("src_file", *(to_integer(level.ext_id).alias(level.ext_id) for level in LEVELS))
     counts = ids.groupBy("src_file").agg(
         F.count("*").alias("rows_kept"),
         *(F.count_distinct(level.ext_id).alias(name) for level, name in zip(LEVELS, ENTITY_COUNTS)),

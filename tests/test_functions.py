@@ -23,13 +23,17 @@ def evaluate(spark, function, texts) -> list:
     return [value for (value,) in rows.select(function(F.col("text"))).collect()]
 
 
+def integers(spark, texts) -> list:
+    return evaluate(spark, lambda _: to_integer("text"), texts)
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_integers(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     valid = {"12": 12, " 12 ": 12, "007": 7, "-3": -3, "+3": 3, "0" * 30 + "1": 1, str(-(2**63)): -(2**63)}
     invalid = [None, "", " ", "-", "12.0", "12.", "1e3", "12abc", "1,234", "1 2", "１２", "\t1", "1\n", "1\x7f", str(2**63)]
 
-    assert evaluate(spark, to_integer, [*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
+    assert integers(spark, [*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -53,7 +57,7 @@ def test_a_skipped_or_repeated_clock_time_takes_the_offset_from_before_the_chang
 @FEW_EXAMPLES
 @given(st.lists(st.text("0123456789+- .\t\n", max_size=4) | st.integers().map(str), min_size=50, max_size=50))
 def test_integers_agree_with_python(spark, texts):
-    assert evaluate(spark, to_integer, texts) == [parse_integer(text) for text in texts]
+    assert integers(spark, texts) == [parse_integer(text) for text in texts]
 
 
 @FEW_EXAMPLES
