@@ -40,34 +40,35 @@ def stage_facts(kept_rows: DataFrame, zone: str) -> DataFrame:
     return roll_up(typed_rows(kept_rows, zone), "turn", extra=[F.bool_and(is_good()).alias("is_good")])
 
 
-def screen_values(staged: DataFrame) -> DataFrame:
-    """One row per ``turn`` with kept rows: whether its values are sound, and the dates that it touches.
+def screen_rows(staged: DataFrame) -> DataFrame:
+    """Per ``turn`` with kept rows: their number, the ``cleared_date`` of the first, and the ``days`` of all.
 
-    ``cleared_date`` is the date of its first kept row, ``days`` are the days of all of them, and
-    ``fingerprint`` changes whenever its facts do.
+    Every row counts towards a campaign, so the smallest level is enough to tell.
     """
-    per_day = staged.groupBy("turn", day_number().alias("day")).agg(
-        F.bool_and(F.col("is_good") & ~any_counter("{c} IS NULL")).alias("values_ok"),
-        F.sum(F.when(at_level(CAMPAIGN), F.col("n_rows"))).alias("rows_kept"),
-        F.min("src_row").alias("src_row"),
-        F.min_by("log_date", "src_row").alias("log_date"),
-        F.bit_xor(F.xxhash64("*")).alias("fingerprint"),
-    )
-    return per_day.groupBy("turn").agg(
-        F.bool_and("values_ok").alias("values_ok"),
-        F.sum("rows_kept").alias("rows_kept"),
-        F.min_by("log_date", "src_row").alias("cleared_date"),
-        F.collect_list("day").alias("days"),
-        F.bit_xor("fingerprint").alias("fingerprint"),
+    return (
+        staged.where(at_level(CAMPAIGN))
+        .groupBy("turn")
+        .agg(
+            F.sum("n_rows").alias("rows_kept"),
+            F.min_by("log_date", "src_row").alias("cleared_date"),
+            F.collect_set(day_number()).alias("days"),
+        )
     )
 
 
-def screen_counts(staged: DataFrame) -> DataFrame:
-    """One row per ``turn``: its distinct entities per level, and whether these ``passed``."""
+def screen_entities(staged: DataFrame) -> DataFrame:
+    """Per ``turn`` with kept rows: its distinct entities, two verdicts, and a ``fingerprint`` of its facts."""
     return (
-        staged.select("turn", "level", "ext_id")
-        .distinct()
+        staged.groupBy("turn", "level", "ext_id")
+        .agg(
+            F.bool_and(F.col("is_good") & ~any_counter("{c} IS NULL")).alias("values_ok"),
+            F.bit_xor(F.xxhash64("*")).alias("fingerprint"),
+        )
         .groupBy("turn")
-        .agg(*(F.count_if(at_level(level)).alias(name) for level, name in zip(LEVELS, ENTITY_COUNTS)))
-        .withColumn("passed", counts_are_plausible())
+        .agg(
+            *(F.count_if(at_level(level)).alias(name) for level, name in zip(LEVELS, ENTITY_COUNTS)),
+            F.bool_and("values_ok").alias("values_ok"),
+            F.bit_xor("fingerprint").alias("fingerprint"),
+        )
+        .withColumn("counts_ok", counts_are_plausible())
     )

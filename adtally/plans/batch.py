@@ -1,4 +1,4 @@
-"""Judging a batch of delivery files against the stored tables, and working out what it changes.
+"""Judging staged files against the stored tables, and working out what they change.
 
 Loading a file means: register its unseen entities; clear all campaign and order facts at the date
 of its first kept row; add its rows to campaign and order facts; let them replace creative facts.
@@ -9,38 +9,30 @@ the number of passes over the data does not depend on how many files it has.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.csv_text import has_required_names
 from adtally.functions.days import on_days
-from adtally.model import COUNTERS, LEVELS, STORED_SCHEMAS, Feed, Level, Status, Tables
-from adtally.operators.allow_list import keep_listed
+from adtally.model import COUNTERS, LEVELS, STORED_SCHEMAS, Level, Status, Tables
 from adtally.operators.dimensions import new_dimension_rows, new_keys, with_surrogate_ids
 from adtally.operators.facts import add_facts, clear_dates, replace_facts
 from adtally.operators.hierarchy import dangling_ahead
-from adtally.operators.ledger import MAX_TURN, STORED, build_ledger, mask_of, opening_entries, with_history
-from adtally.operators.screening import ENTITY_COUNTS, screen_counts, screen_values, stage_facts
-from adtally.operators.settlement import Settlement, campaigns_at_fault, settle, settle_on_balanced
+from adtally.operators.ledger import STORED, build_ledger, opening_entries, with_history
+from adtally.operators.levels import at_level
+from adtally.operators.settlement import campaigns_at_fault, settle, settle_on_balanced
+from adtally.plans.staging import StagedFile, Staging
 from adtally.scratch import Save
-from adtally.session import side_by_side, small_frame
+from adtally.session import small_frame
 from adtally.sources.warehouse import Append, Change, ReplaceDays
 
 _NO_CHANGE = dict.fromkeys(COUNTERS, 0)
 
 
-@dataclass(frozen=True)
-class QueuedFile:
-    name: str
-    header_ok: bool
-
-
 @dataclass(frozen=True)
 class Audit:
     """A load's finding that the tables balance and point at no id yet to be given out.
@@ -51,187 +43,138 @@ class Audit:
     impressions: int
 
 
-def queue(files: DataFrame, *, by_arrival: bool = False) -> list[QueuedFile]:
-    """Put selected files in load order: by name, or by arrival and then name."""
-    rank = F.unix_micros("arrived_at") if by_arrival else F.lit(0)
-    listed = files.select(rank, "src_file", has_required_names(F.col("header_names"))).collect()
-    return [QueuedFile(name, header_ok) for _, name, header_ok in sorted(listed)]
+class History:
+    """The tables that a batch is loaded onto. What takes a pass over all of them is worked out only on demand."""
+
+    def __init__(self, tables: Tables, save: Save, audit: Audit | None = None):
+        self.tables, self.audit, self._save = tables, audit, save
+
+    @cached_property
+    def dangling(self) -> dict[str, int]:
+        return {} if self.audit else dangling_ahead(self.tables)
+
+    @cached_property
+    def opening(self) -> DataFrame:
+        return self._save(opening_entries(self.tables))
+
+    def prefetch(self) -> DataFrame | None:
+        """Work out now what a batch is sure to ask for, so that it can overlap with staging."""
+        return None if self.audit or self.dangling else self.opening
+
+    def changed_by(self, changes: dict[str, Change]) -> dict[str, DataFrame]:
+        tables = {name: self.tables[name] for name in STORED_SCHEMAS}
+        return tables | {name: change.applied_to(tables[name]) for name, change in changes.items()}
 
 
 class Batch:
-    """As many files from the front of a queue as can be judged together. Creating it judges them.
+    """As many staged files as can be judged together, in ``files``. Creating it judges them.
 
-    ``files`` are those taken. Nothing is published here, and intermediate tables go through ``save``.
-    What comes back from Spark is a few values for each of at most ``MAX_TURN`` files.
+    Nothing is published here, and intermediate tables go through ``save``.
     """
 
-    def __init__(
-        self,
-        feed: Feed,
-        files: Sequence[QueuedFile],
-        tables: Tables,
-        save: Save,
-        *,
-        audit: Audit | None = None,
-        zone: str = "UTC",
-    ):
-        self.files = files[:MAX_TURN]
-        self._spark, self._advertisers = feed.rows.sparkSession, feed.advertisers
-        self._tables = self._judged_against = tables
-        self._save, self._audit = save, audit
-
-        queued = [{"src_file": file.name, "turn": turn} for turn, file in enumerate(self.files, 1)]
-        self._turns = F.broadcast(small_frame(self._spark, queued, "src_file string, turn int"))
-        rows = feed.rows.where(F.col("src_file").isin([file.name for file in self.files if file.header_ok]))
-        self._rows = rows.join(self._turns, "src_file")
-
-        self._staged, self._rows_read, self._dangling = side_by_side(
-            self._spark,
-            lambda: save(stage_facts(keep_listed(self._rows, feed.advertisers), zone)),
-            lambda: dict(rows.groupBy("src_file").count().collect()),
-            lambda: {} if audit else self._inspect_history(),
-        )
-        self._values = _by_turn(screen_values(self._staged))
-        if self._dangling:
-            self._stop_at_inheritance()
-
-        turns = self._turns_with_sound_values()
-        facts = self._facts_of(turns)
-        self._ledger, self._counts = side_by_side(
-            self._spark,
-            lambda: save(build_ledger(facts, self._judged_against, self._cleared(turns), self._days(turns))),
-            lambda: _by_turn(screen_counts(facts)),
-        )
-        self._candidates = {turn for turn in turns if self._counts[turn].passed}
-        self._settlement = self._settle()
+    def __init__(self, staging: Staging, history: History, save: Save):
+        self._staging, self._history, self._save = staging, history, save
+        self.files, self._judged_against = self._up_to_inheritance() if history.dangling else (staging.files, history)
+
+        candidates = _candidates(self.files)
+        cleared = {file.turn: file.cleared_date for file in candidates}
+        ledger = build_ledger(staging.facts_of(candidates), self._judged_against.tables, cleared, _days(candidates))
+        self._ledger = save(ledger) if candidates else ledger.limit(0)
+
+        settlement = settle_on_balanced(self._ledger, cleared) if history.audit else None
+        settlement = settlement or settle(self._whole_ledger(), cleared)
+        self._changes = settlement.changes
+        self._accepted = [file for file in candidates if file.turn in settlement.accepted]
 
     def outcomes(self) -> list[dict[str, Any]]:
-        """Per file: its status and counts, its net change to campaign facts, and the impressions stored after it."""
+        """Per file: status, counts, net change to the campaign facts, and the impressions stored after it."""
         outcomes = []
-        for turn, file in enumerate(self.files, 1):
-            status = self._status(turn)
-            outcome = {"src_file": file.name, "status": status.value, "stored_impressions": self._impressions_after(turn)}
-            outcome.update(self._settlement.changes[turn] if status is Status.OK else _NO_CHANGE)
-            if status is not Status.BAD_HEADER:
-                outcome["rows_read"] = self._rows_read.get(file.name, 0)
-                outcome["rows_kept"] = self._values[turn].rows_kept if turn in self._values else 0
-            if status not in (Status.BAD_HEADER, Status.BAD_VALUE):
-                outcome.update({name: self._counts[turn][name] if turn in self._counts else 0 for name in ENTITY_COUNTS})
-            outcomes.append(outcome)
+        for file in self.files:
+            status = Status.OK if file in self._accepted else file.fault or Status.SUM_MISMATCH
+            change = self._changes[file.turn] if status is Status.OK else _NO_CHANGE
+            stored = self._impressions_after([other for other in self._accepted if other.turn <= file.turn])
+            outcomes.append(
+                {"src_file": file.name, "status": status.value, **file.counts, "stored_impressions": stored, **change}
+            )
         return outcomes
 
     def faults(self) -> DataFrame:
         """For each file rejected on totals, the campaigns that it would have left out of balance."""
-        accepted = self._settlement.accepted
-        faults = campaigns_at_fault(with_history(self._ledger, self._opening), accepted, self._candidates - accepted)
-        return self._turns.join(faults, "turn").drop("turn")
-
-    def changes(self) -> dict[str, Change]:
-        """What the accepted files do to each of the six tables. Only the days that they touch are read."""
-        accepted = self._settlement.accepted
-        if not accepted:
+        rejected = {file.turn: file.name for file in _candidates(self.files) if file not in self._accepted}
+        faults = campaigns_at_fault(self._whole_ledger(), [file.turn for file in self._accepted], rejected)
+        names = [{"turn": turn, "src_file": name} for turn, name in rejected.items()]
+        return small_frame(faults.sparkSession, names, "turn int, src_file string").join(faults, "turn").drop("turn")
+
+    def changes(self, levels: Sequence[Level] = LEVELS) -> dict[str, Change]:
+        """What the accepted files do to the tables of the top ``levels``. Only the days they touch are read."""
+        if not self._accepted:
             return {}
-        keys = self._new_keys(accepted)
-        return {**self._registrations(keys), **{level.facts: self._merge(level, keys, accepted) for level in LEVELS}}
+        keys = self._new_keys(self._accepted, levels)
+        merges = {level.facts: self._merge(level, keys) for level in levels}
+        return self._registrations(self._accepted, keys, levels) | merges
 
-    def tables_after(self) -> dict[str, DataFrame]:
-        """The six tables with ``changes`` applied, unwritten."""
-        return self._with(self.changes())
+    def tables_after(self, levels: Sequence[Level] = LEVELS) -> dict[str, DataFrame]:
+        """The tables of the top ``levels`` with ``changes`` applied, unwritten."""
+        tables = self._history.changed_by(self.changes(levels))
+        return {name: tables[name] for level in levels for name in (level.dimension, level.facts)}
 
     def audit_after(self) -> Audit | None:
         """What the next batch may take for granted. Every accepted file leaves the tables in balance."""
-        is_sound = (self._audit or self._settlement.accepted) and not self._dangling
-        return Audit(self._impressions_after(len(self.files))) if is_sound else None
-
-    def fingerprint(self, context: object) -> str:
-        """A digest of the files' facts and of ``context``, equal whenever the same batch is judged again."""
-        digests = sorted((turn, row.fingerprint) for turn, row in self._values.items())
-        return hashlib.sha256(repr((digests, context)).encode()).hexdigest()[:32]
-
-    @cached_property
-    def _opening(self) -> DataFrame:
-        return self._save(opening_entries(self._judged_against))
-
-    def _inspect_history(self) -> dict[str, int]:
-        """Look for dangling ids and, if none can upset them, sum the opening totals while the files are staged."""
-        dangling = dangling_ahead(self._tables)
-        if not dangling:
-            self._opening = self._save(opening_entries(self._tables))
-        return dangling
-
-    def _settle(self) -> Settlement:
-        shortcut = settle_on_balanced(self._ledger, self._candidates) if self._audit else None
-        return shortcut or settle(with_history(self._ledger, self._opening), self._candidates)
-
-    def _status(self, turn: int) -> Status:
-        if not self.files[turn - 1].header_ok:
-            return Status.BAD_HEADER
-        if turn in self._values and not self._values[turn].values_ok:
-            return Status.BAD_VALUE
-        if turn not in self._candidates:
-            return Status.ENTITY_COUNT
-        return Status.OK if turn in self._settlement.accepted else Status.SUM_MISMATCH
-
-    def _impressions_after(self, turn: int) -> int:
-        changes, accepted = self._settlement.changes, self._settlement.accepted
-        opening = self._audit.impressions if self._audit else changes.get(STORED, _NO_CHANGE)["impression_count"]
-        return opening + sum(changes[earlier]["impression_count"] for earlier in accepted if earlier <= turn)
-
-    def _turns_with_sound_values(self) -> list[int]:
-        return sorted(turn for turn, row in self._values.items() if row.values_ok and turn <= len(self.files))
-
-    def _cleared(self, turns: Collection[int]) -> dict[int, int]:
-        return {turn: self._values[turn].cleared_date for turn in sorted(turns)}
-
-    def _days(self, turns: Collection[int]) -> set[int]:
-        return {day for turn in turns for day in self._values[turn].days}
-
-    def _facts_of(self, turns: Collection[int]) -> DataFrame:
-        return self._staged.where(f"getbit({mask_of(turns)}L, turn) = 1")
-
-    def _new_keys(self, turns: Collection[int]) -> DataFrame:
-        return self._save(new_keys(self._facts_of(turns), self._tables, file="turn"))
-
-    def _registrations(self, keys: DataFrame) -> dict[str, Change]:
-        return {
-            level.dimension: Append(new_dimension_rows(level, keys, self._rows, self._advertisers, self._tables, "turn"))
-            for level in LEVELS
-        }
-
-    def _merge(self, level: Level, keys: DataFrame, turns: Collection[int]) -> Change:
-        days, cleared = self._days(turns), self._cleared(turns)
-        stored = self._tables[level.facts].where(on_days(days))
-        incoming = with_surrogate_ids(self._facts_of(turns), self._tables, keys, level)
+        is_sound = (self._history.audit or self._accepted) and not self._history.dangling
+        return Audit(self._impressions_after(self._accepted)) if is_sound else None
+
+    def _whole_ledger(self) -> DataFrame:
+        return with_history(self._ledger, self._judged_against.opening)
+
+    def _impressions_after(self, files: Sequence[StagedFile]) -> int:
+        audit = self._history.audit
+        opening = audit.impressions if audit else self._changes.get(STORED, _NO_CHANGE)["impression_count"]
+        return opening + sum(self._changes[file.turn]["impression_count"] for file in files)
+
+    def _new_keys(self, files: Sequence[StagedFile], levels: Sequence[Level] = LEVELS) -> DataFrame:
+        sightings = self._staging.facts_of(files).where(at_level(*levels))
+        return self._save(new_keys(sightings, self._history.tables, levels, file="turn"))
+
+    def _registrations(
+        self, files: Sequence[StagedFile], keys: DataFrame, levels: Sequence[Level] = LEVELS
+    ) -> dict[str, Change]:
+        sources = self._staging.text_rows_of(files), self._staging.feed.advertisers, self._history.tables
+        return {level.dimension: Append(new_dimension_rows(level, keys, *sources, file="turn")) for level in levels}
+
+    def _merge(self, level: Level, keys: DataFrame) -> Change:
+        tables, days = self._history.tables, _days(self._accepted)
+        stored = tables[level.facts].where(on_days(days))
+        incoming = with_surrogate_ids(self._staging.facts_of(self._accepted), tables, keys, level)
         if level.additive:
-            last_to_clear = {log_date: turn for turn, log_date in cleared.items()}
-            wiped = " OR ".join(f"(log_date = {log_date} AND turn < {turn})" for log_date, turn in last_to_clear.items())
+            last_to_clear = {file.cleared_date: file.turn for file in self._accepted}
+            wiped = " OR ".join(f"(log_date = {date} AND turn < {turn})" for date, turn in last_to_clear.items())
             merged = add_facts(clear_dates(stored, last_to_clear), incoming.where(f"NOT ({wiped})"), level)
         else:
             merged = replace_facts(stored, incoming, level, version=F.col("turn"))
         return ReplaceDays(merged.select(*stored.columns), days)
 
-    def _with(self, changes: dict[str, Change]) -> dict[str, DataFrame]:
-        tables = {name: self._tables[name] for name in STORED_SCHEMAS}
-        return {**tables, **{name: change.applied_to(tables[name]) for name, change in changes.items()}}
+    def _up_to_inheritance(self) -> tuple[Sequence[StagedFile], History]:
+        """The files to take, and what to judge them against, where stored rows point at ids not yet given out.
 
-    def _stop_at_inheritance(self) -> None:
-        """Shorten the batch if a new entity could get an id that stored rows already point at.
-
-        Such an entity inherits those rows, so the balance then depends on the exact ids. Files before
-        the first that could get that far are unaffected. If that file leads the batch, it goes alone
-        and is judged against tables in which its entities are already registered.
+        The entity that gets such an id inherits those rows, so the balance then depends on the exact ids.
+        Files before the first that could get that far are unaffected. If that file is the first candidate,
+        it goes alone and is judged against tables in which its entities are already registered.
         """
-        turns = self._turns_with_sound_values()
-        reaches = " OR ".join(f"(level = '{name}' AND entity_id >= {first})" for name, first in self._dangling.items())
-        turn = self._new_keys(turns).where(reaches).agg(F.min("turn")).first()[0]
+        files, history = self._staging.files, self._history
+        candidates = _candidates(files)
+        reaches = [f"(level = '{name}' AND entity_id >= {first})" for name, first in history.dangling.items()]
+        turn = self._new_keys(candidates).where(" OR ".join(reaches)).agg(F.min("turn")).first()[0]
         if turn is None:
-            return
-        if turn > turns[0]:
-            self.files = self.files[: turn - 1]
-        else:
-            self.files = self.files[:turn]
-            self._judged_against = self._with(self._registrations(self._new_keys([turn])))
+            return files, history
+        if turn > candidates[0].turn:
+            return [file for file in files if file.turn < turn], history
+        registered = history.changed_by(self._registrations(candidates[:1], self._new_keys(candidates[:1])))
+        return [file for file in files if file.turn <= turn], History(registered, self._save)
+
+
+def _candidates(files: Sequence[StagedFile]) -> list[StagedFile]:
+    return [file for file in files if not file.fault]
 
 
-def _by_turn(per_turn: DataFrame) -> dict[int, Row]:
-    return {row.turn: row for row in per_turn.collect()}
+def _days(files: Sequence[StagedFile]) -> set[int]:
+    return {day for file in files for day in file.days}

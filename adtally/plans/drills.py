@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from adtally.model import CREATIVE, STORED_SCHEMAS
 from adtally.operators.files import month_files, named_file
 from adtally.operators.levels import facts_with_ext_ids
-from adtally.plans.batch import QueuedFile, queue
 from adtally.plans.common import DEFAULT_FILE, DEFAULT_MONTH, DEFAULT_YEAR, target_warehouse
 from adtally.plans.loader import load_files
+from adtally.plans.staging import QueuedFile, queue
 from adtally.session import small_frame, union_all
 from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Snapshot, Warehouse

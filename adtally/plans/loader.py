@@ -1,40 +1,36 @@
-"""Loading a queue of delivery files into a warehouse."""
+"""Loading queues of delivery files into a warehouse."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.model import COUNTER_SCHEMA, STORED_SCHEMAS, Feed, Status, Tables
-from adtally.plans.batch import Audit, Batch, QueuedFile
-from adtally.scratch import materialize, scratch_space
-from adtally.session import small_frame
+from adtally.operators.screening import ENTITY_COUNTS
+from adtally.plans.batch import Audit, Batch, History
+from adtally.plans.staging import QueuedFile, Staging, stage
+from adtally.scratch import Save, materialize, scratch_space
+from adtally.session import side_by_side, small_frame
 from adtally.sources.warehouse import Append, Replace, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
 
 REPORT = "load_report"
-_AUDIT = "audit"
 
 # The counters are the file's net change to the sums over all campaign facts.
 REPORT_SCHEMA = (
     "run_id string, load_no bigint, src_file string, status string, rows_read bigint, rows_kept bigint, "
     f"n_campaigns bigint, n_orders bigint, n_creatives bigint, stored_impressions bigint, {COUNTER_SCHEMA}"
 )
-OUTCOME_COLUMNS = (
-    "src_file",
-    "status",
-    "rows_read",
-    "rows_kept",
-    "n_campaigns",
-    "n_orders",
-    "n_creatives",
-    "stored_impressions",
-)
+OUTCOME_COLUMNS = ("src_file", "status", "rows_read", "rows_kept", *ENTITY_COUNTS, "stored_impressions")
+
+_AUDIT_NOTE = "audit"
 
 
 def load_files(
@@ -46,72 +42,105 @@ def load_files(
     run_id: str | None = None,
     zone: str = "UTC",
 ) -> DataFrame:
-    """Load the files in order, each whole or not at all, and return the run's rows of the load report.
-
-    A warehouse that has none of the six tables yet starts from ``initial``, or from empty tables.
-    Tables and report are published together, one batch of files at a time. Calling again with the same
-    ``run_id`` resumes the run: files that it has reported are skipped and finished writes are kept.
-    """
-    run_id, snapshot = run_id or uuid.uuid4().hex, warehouse.snapshot()
-    reported = {row.src_file for row in run_report(snapshot, run_id).collect()} if REPORT in snapshot else set()
-    pending, n_done = [file for file in files if file.name not in reported], len(reported)
-    while pending or REPORT not in snapshot:
-        snapshot, n_loaded = _load_batch(feed, pending, warehouse, snapshot, initial, zone, run_id, n_done + 1)
-        pending, n_done = pending[n_loaded:], n_done + n_loaded
-    return run_report(snapshot, run_id)
+    """One run of a ``Loader``."""
+    with Loader(feed, warehouse, initial=initial, zone=zone) as loader:
+        return loader.run(files, run_id)
 
 
-def run_report(snapshot: Snapshot, run_id: str) -> DataFrame:
-    """One run's rows of the load report."""
-    return snapshot[REPORT].where(F.col("run_id") == run_id)
+class Loader:
+    """Loads files of one feed into one warehouse. Use it as a context manager.
 
+    A warehouse that has none of the six tables yet starts from ``initial``, or from empty tables. Dates in
+    the files are read in ``zone``. Files that are tried again straight away are not converted again.
+    """
 
-def rehearse(feed: Feed, files: Sequence[QueuedFile], initial: Tables | None = None, zone: str = "UTC") -> Iterator[Batch]:
+    def __init__(self, feed: Feed, warehouse: Warehouse, *, initial: Tables | None = None, zone: str = "UTC"):
+        self._feed, self._warehouse, self._initial, self._zone = feed, warehouse, initial, zone
+        self._staging: Staging | None = None
+        self._staging_space = ExitStack()
+
+    def __enter__(self) -> Loader:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._drop_staging()
+
+    def run(self, files: Sequence[QueuedFile], run_id: str | None = None) -> DataFrame:
+        """Load the files in order, each whole or not at all, and return the run's rows of the load report.
+
+        Tables and report are published together, one batch of files at a time. Giving the same ``run_id``
+        again resumes a run: files that it has reported are skipped, and finished writes are kept.
+        """
+        run_id, snapshot = run_id or uuid.uuid4().hex, self._warehouse.snapshot()
+        of_this_run = F.col("run_id") == run_id
+        done = {row.src_file for row in snapshot[REPORT].where(of_this_run).collect()} if REPORT in snapshot else set()
+        while (pending := [file for file in files if file.name not in done]) or REPORT not in snapshot:
+            snapshot, taken = self._load_batch(pending, snapshot, run_id, first_load_no=len(done) + 1)
+            done.update(taken)
+        return snapshot[REPORT].where(of_this_run)
+
+    def _load_batch(
+        self, files: Sequence[QueuedFile], base: Snapshot, run_id: str, first_load_no: int
+    ) -> tuple[Snapshot, list[str]]:
+        """Judge and publish the next batch. Returns the new snapshot and the names of the files taken."""
+        spark, is_first = self._warehouse.spark, not any(table in base for table in STORED_SCHEMAS)
+        with scratch_space(spark) as save:
+            history = _first_history(spark, self._initial, save) if is_first else History(base, save, _audit_of(base))
+            staging, _ = side_by_side(spark, lambda: self._stage(files), history.prefetch)
+            batch = Batch(staging, history, save)
+            report = [{"run_id": run_id, "load_no": n, **row} for n, row in enumerate(batch.outcomes(), first_load_no)]
+
+            if is_first:
+                changes = {name: Replace(rows) for name, rows in batch.tables_after().items()}
+            else:
+                changes = batch.changes()
+            changes[REPORT] = Append(small_frame(spark, report, REPORT_SCHEMA).hint("rebalance"))
+            content = hashlib.sha256(repr((batch.files, report)).encode()).hexdigest()[:32]
+            audit = batch.audit_after()
+            notes = {_AUDIT_NOTE: {"version": base.version + 1, "impressions": audit.impressions}} if audit else {}
+            snapshot = self._warehouse.commit(base, changes, key=content, notes=notes)
+
+        for row in report:
+            severity = logging.INFO if row["status"] == Status.OK else logging.WARNING
+            logger.log(severity, "%s: %s", row["src_file"], row["status"])
+        return snapshot, [file.name for file in batch.files]
+
+    def _stage(self, files: Sequence[QueuedFile]) -> Staging:
+        if reused := self._staging and self._staging.reused_for(files):
+            return reused
+        self._drop_staging()
+        save = self._staging_space.enter_context(scratch_space(self._warehouse.spark))
+        self._staging = stage(self._feed, files, save, self._zone)
+        return self._staging
+
+    def _drop_staging(self) -> None:
+        self._staging = None
+        self._staging_space.close()
+
+
+def rehearse(feed: Feed, files: Sequence[QueuedFile], initial: Tables | None = None) -> Iterator[Batch]:
     """Go through a load without publishing anything, yielding its batches. There is at least one."""
-    tables, audit = _starting_point(feed.rows.sparkSession, initial)
+    spark = feed.rows.sparkSession
+    history = _first_history(spark, initial, materialize)
     while True:
-        batch = Batch(feed, files, tables, materialize, audit=audit, zone=zone)
+        staging, _ = side_by_side(spark, lambda: stage(feed, files, materialize), history.prefetch)
+        batch = Batch(staging, history, materialize)
         yield batch
         files = files[len(batch.files) :]
         if not files:
             return
-        tables, audit = {name: materialize(rows) for name, rows in batch.tables_after().items()}, batch.audit_after()
+        tables = {name: materialize(rows) for name, rows in batch.tables_after().items()}
+        history = History(tables, materialize, batch.audit_after())
 
 
-def _load_batch(
-    feed: Feed,
-    files: Sequence[QueuedFile],
-    warehouse: Warehouse,
-    base: Snapshot,
-    initial: Tables | None,
-    zone: str,
-    run_id: str,
-    first_load_no: int,
-) -> tuple[Snapshot, int]:
-    """Judge and publish the next batch. Returns the new snapshot and the number of files taken."""
-    spark, is_first = warehouse.spark, not any(table in base for table in STORED_SCHEMAS)
-    tables, audit = _starting_point(spark, initial) if is_first else (base, _standing_audit(base))
-    with scratch_space(spark) as save:
-        batch = Batch(feed, files, tables, save, audit=audit, zone=zone)
-        outcomes = [{"run_id": run_id, "load_no": number, **row} for number, row in enumerate(batch.outcomes(), first_load_no)]
-        changes = {name: Replace(rows) for name, rows in batch.tables_after().items()} if is_first else batch.changes()
-        changes[REPORT] = Append(small_frame(spark, outcomes, REPORT_SCHEMA).hint("rebalance"))
-        audit = batch.audit_after()
-        notes = {_AUDIT: {"version": base.version + 1, "impressions": audit.impressions}} if audit else {}
-        snapshot = warehouse.commit(base, changes, key=batch.fingerprint(outcomes), notes=notes)
-    for outcome in outcomes:
-        severity = logging.INFO if outcome["status"] == Status.OK else logging.WARNING
-        logger.log(severity, "%s: %s", outcome["src_file"], outcome["status"])
-    return snapshot, len(outcomes)
-
-
-def _starting_point(spark: SparkSession, initial: Tables | None) -> tuple[Tables, Audit | None]:
+def _first_history(spark: SparkSession, initial: Tables | None, save: Save) -> History:
     if initial is not None:
-        return initial, None
-    return {name: small_frame(spark, [], schema) for name, schema in STORED_SCHEMAS.items()}, Audit(impressions=0)
+        return History(initial, save)
+    empty = {name: small_frame(spark, [], schema) for name, schema in STORED_SCHEMAS.items()}
+    return History(empty, save, Audit(impressions=0))
 
 
-def _standing_audit(snapshot: Snapshot) -> Audit | None:
+def _audit_of(snapshot: Snapshot) -> Audit | None:
     """The last load's audit, unless something else has been committed since."""
-    note = snapshot.notes.get(_AUDIT)
+    note = snapshot.notes.get(_AUDIT_NOTE)
     return Audit(note["impressions"]) if note and note["version"] == snapshot.version else None

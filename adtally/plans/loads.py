@@ -12,9 +12,9 @@ from adtally.functions.days import day_number, log_day
 from adtally.model import CAMPAIGN, COUNTERS, Status
 from adtally.operators.files import dated_files, file_versions, month_files, named_file
 from adtally.operators.levels import all_entities, all_facts, facts_with_ext_ids
-from adtally.plans.batch import queue
 from adtally.plans.common import DEFAULT_FILE, DEFAULT_MONTH, DEFAULT_YEAR, target_warehouse
-from adtally.plans.loader import OUTCOME_COLUMNS, load_files, rehearse
+from adtally.plans.loader import OUTCOME_COLUMNS, Loader, load_files, rehearse
+from adtally.plans.staging import queue
 from adtally.scratch import scratch_space
 from adtally.session import union_all
 from adtally.sources.csv_folder import choose_files, list_folder, read_feed, require_file
@@ -91,15 +91,16 @@ def rerun_month(
 
     A file that passed once can fail the second time, because only its first date is cleared.
     """
-    data, warehouse = Dataset(spark, data_dir), target_warehouse(spark, target)
-    first, second = (
-        _load_month(data, year, month, warehouse).selectExpr(
-            "src_file", f"status AS {run}_status", f"stored_impressions AS {run}_impressions"
-        )
-        for run in ("first", "second")
-    )
-    return first.join(second, "src_file").select(
-        "src_file", "first_status", "second_status", "first_impressions", "second_impressions"
+    data = Dataset(spark, data_dir)
+    files = queue(month_files(data["feed_files"], year, month))
+    with Loader(data.feed, target_warehouse(spark, target), initial=data.stored) as loader:
+        first, second = loader.run(files).alias("one"), loader.run(files).alias("two")
+    return first.join(second, "src_file").selectExpr(
+        "src_file",
+        "one.status AS first_status",
+        "two.status AS second_status",
+        "one.stored_impressions AS first_impressions",
+        "two.stored_impressions AS second_impressions",
     )
 
 
@@ -127,17 +128,17 @@ def retry_rejected_files(spark: SparkSession, data_dir: str, target: str | None
     """Load every dated file, then retry the rejected ones until a pass accepts none.
 
     A later file can repair the imbalance that blocked an earlier one. Only files rejected on totals are
-    read again, since no other verdict depends on the tables.
+    tried again, since no other verdict depends on the tables.
     """
-    data, warehouse = Dataset(spark, data_dir), target_warehouse(spark, target)
+    data = Dataset(spark, data_dir)
     pending, reports = queue(dated_files(data["feed_files"])), []
-    for number in count(1):
-        report = load_files(data.feed, pending, warehouse, initial=data.stored)
-        reports.append(report.withColumn("pass", F.lit(number)))
-        statuses = dict(report.select("src_file", "status").collect())
-        pending = [file for file in pending if statuses[file.name] == Status.SUM_MISMATCH]
-        if not pending or Status.OK not in statuses.values():
-            break
+    with Loader(data.feed, target_warehouse(spark, target), initial=data.stored) as loader:
+        for number in count(1):
+            reports.append(loader.run(pending).withColumn("pass", F.lit(number)))
+            statuses = dict(reports[-1].select("src_file", "status").collect())
+            pending = [file for file in pending if statuses[file.name] == Status.SUM_MISMATCH]
+            if not pending or Status.OK not in statuses.values():
+                break
     return (
         union_all(reports)
         .groupBy("src_file")
@@ -155,8 +156,9 @@ def month_campaign_totals(
     """What each campaign delivered according to the month's accepted files. No table is published."""
     data = Dataset(spark, data_dir)
     *_, last = rehearse(data.feed, queue(month_files(data["feed_files"], year, month)))
-    tables = last.tables_after()
-    totals = tables[CAMPAIGN.facts].groupBy(CAMPAIGN.id).agg(F.count_distinct(day_number()).alias("n_days"), *counter_sums())
+    tables = last.tables_after([CAMPAIGN])
+    n_days = F.count_distinct(day_number()).alias("n_days")
+    totals = tables[CAMPAIGN.facts].groupBy(CAMPAIGN.id).agg(n_days, *counter_sums())
     return tables[CAMPAIGN.dimension].join(totals, CAMPAIGN.id).drop(CAMPAIGN.id)
 
 

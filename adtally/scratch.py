@@ -8,14 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.sources.filesystem import Folder, literal_path
 
-Save = Callable[[DataFrame], DataFrame]
+
+class Save(Protocol):
+    """Writes an intermediate table and returns it as read back."""
+
+    def __call__(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame: ...
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -41,19 +46,19 @@ def unused_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if ``path`` exists."""
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Save an intermediate table that a returned DataFrame will go on reading."""
-    return write_table(frame, unused_path(frame.sparkSession, "table"))
+    return write_table(frame, unused_path(frame.sparkSession, "table"), partition_by)
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Save]:
     """Yield a function that saves intermediate tables, all of which are removed on exit."""
     with Folder(spark, shared_folder(spark)).temporary_subfolder("scratch") as folder:
-        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame, partition_by=None: write_table(frame, f"{folder}/{uuid.uuid4().hex}", partition_by)

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.file_names import scanned_file_name
 from adtally.model import Feed, Tables
 from adtally.operators.files import dated_files
-from adtally.plans.batch import queue
 from adtally.plans.loader import load_files
+from adtally.plans.staging import queue
 from adtally.scratch import Save, scratch_space
 from adtally.sources.csv_folder import read_feed, require_file
 from adtally.sources.filesystem import literal_path

@@ -24,7 +24,7 @@ from adtally.operators.normalize import bad_rows, good_rows, is_good, typed_rows
 from adtally.scratch import Save
 from adtally.sources.dataset import SCHEMAS
 from adtally.sources.warehouse import Append, Change, Replace, ReplaceDays, Snapshot, Warehouse
-from adtally.streaming.sink import fold_into, start
+from adtally.streaming.sink import fold_stream, start
 
 DAILY_COUNTERS = "daily_counters"
 CREATIVE_LATEST = "creative_latest"
@@ -42,11 +42,13 @@ def keep_daily_counters(
     rows: DataFrame, advertisers: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``daily_counters``: the number and the sums of all good rows per campaign or order and date."""
+    key = ["level", "ext_id", "log_date"]
 
     def add_up(counters: DataFrame) -> DataFrame:
-        return counters.groupBy("level", "ext_id", "log_date").agg(F.sum("n_rows").alias("n_rows"), *counter_sums())
+        return counters.groupBy(*key).agg(F.sum("n_rows").alias("n_rows"), *counter_sums())
 
-    counters = per_level(good_rows(rows, advertisers), levels=ADDITIVE_LEVELS).withColumn("n_rows", F.lit(1))
+    sightings = per_level(good_rows(rows, advertisers), levels=ADDITIVE_LEVELS)
+    counters = sightings.select(*key, F.lit(1).alias("n_rows"), *COUNTERS)
     return _keep_by_day(counters, add_up, warehouse, DAILY_COUNTERS, interval)
 
 
@@ -65,7 +67,8 @@ def keep_creative_latest(
             .select(*CREATIVE_DATE, "n_versions", "last.*")
         )
 
-    versions = with_arrival(good_rows(rows, advertisers), files).withColumn("n_versions", F.lit(1))
+    arrived = with_arrival(good_rows(rows, advertisers), files)
+    versions = arrived.select(*CREATIVE_DATE, F.lit(1).alias("n_versions"), *ARRIVAL_ORDER, *COUNTERS)
     return _keep_by_day(versions, keep_last, warehouse, CREATIVE_LATEST, interval)
 
 
@@ -80,36 +83,33 @@ def announce_new_entities(
         newcomers = unseen(first_rows, tables)
         if NEW_ENTITIES in snapshot:
             newcomers = newcomers.join(snapshot[NEW_ENTITIES], entity, "left_anti")
-        return {NEW_ENTITIES: Append(newcomers.select("level", "ext_id", "first.src_row", "first.src_file", "first.name"))}
+        announced = newcomers.select("level", "ext_id", "first.src_row", "first.src_file", "first.name")
+        return {NEW_ENTITIES: Append(announced)}
 
-    sightings = per_level(good_rows(rows, advertisers), "name")
-    writer = sightings.writeStream.foreachBatch(fold_into(warehouse, NEW_ENTITIES, fold))
-    return start(writer, warehouse, NEW_ENTITIES, interval)
+    sightings = per_level(good_rows(rows, advertisers), "name").select(*entity, "src_file", "src_row", "name")
+    return fold_stream(sightings, fold, warehouse, NEW_ENTITIES, interval)
 
 
 def keep_file_checks(
     rows: DataFrame, advertisers: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``file_checks``: per file, how many rows so far were dropped, bad and good.
+    """Keep ``file_checks``: per file, how many of its rows so far were dropped, bad and good."""
 
-    The state is one row per file, so it stays in Spark's state store.
-    """
-    is_kept = F.col("advertiser_name").isNotNull()
-    checks = (
-        typed_rows(with_listed_name(rows, advertisers, "left"))
-        .withColumns({"is_bad": is_kept & ~is_good(), "is_good": is_kept & is_good()})
-        .groupBy("src_file")
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(~is_kept).alias("rows_dropped"),
-            F.count_if("is_bad").alias("rows_bad"),
-            F.count_if("is_good").alias("rows_good"),
-            F.expr("min(src_row) FILTER (WHERE is_bad) AS first_bad_row"),
-            F.expr("sum(if(is_good, impression_count, 0)) AS impression_count"),
-        )
+    def fold(batch: DataFrame, snapshot: Snapshot, save: Save) -> dict[str, Change]:
+        tallies = batch.unionByName(snapshot[FILE_CHECKS]) if FILE_CHECKS in snapshot else batch
+        totals = [(F.min if name == "first_bad_row" else F.sum)(name).alias(name) for name in batch.columns[1:]]
+        return {FILE_CHECKS: Replace(tallies.groupBy("src_file").agg(*totals))}
+
+    kept = F.col("advertiser_name").isNotNull()
+    good, bad = kept & is_good(), kept & ~is_good()
+    counts = {"rows_read": F.lit(True), "rows_dropped": ~kept, "rows_bad": bad, "rows_good": good}
+    tallies = typed_rows(with_listed_name(rows, advertisers, "left")).select(
+        "src_file",
+        *(applies.cast("bigint").alias(name) for name, applies in counts.items()),
+        F.when(bad, F.col("src_row")).alias("first_bad_row"),
+        F.when(good, F.col("impression_count")).otherwise(0).alias("impression_count"),
     )
-    publish = fold_into(warehouse, FILE_CHECKS, lambda batch, snapshot, save: {FILE_CHECKS: Replace(batch)})
-    return start(checks.writeStream.outputMode("complete").foreachBatch(publish), warehouse, FILE_CHECKS, interval)
+    return fold_stream(tallies, fold, warehouse, FILE_CHECKS, interval)
 
 
 def quarantine_bad_rows(
@@ -133,4 +133,4 @@ def _keep_by_day(
         merged = combine(snapshot[table].where(on_days(days)).unionByName(incoming))
         return {table: ReplaceDays(merged, days)} if days else {}
 
-    return start(stream.writeStream.foreachBatch(fold_into(warehouse, table, fold)), warehouse, table, interval)
+    return fold_stream(stream, fold, warehouse, table, interval)

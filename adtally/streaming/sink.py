@@ -2,6 +2,7 @@
 
 Corrections may come at any time, so no stream here has a watermark. State that would then grow for
 ever is kept in the written tables, where a batch touches only its own days, and not in a state store.
+That also leaves adaptive execution on, which splits the joins of large advertisers.
 """
 
 from __future__ import annotations
@@ -26,20 +27,18 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
     return writer.option("checkpointLocation", f"{warehouse.root.path}/_streams/{name}").trigger(**trigger).start()
 
 
-def fold_into(warehouse: Warehouse, name: str, fold: Fold) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that commits what ``fold`` makes of each batch and the current tables.
+def fold_stream(stream: DataFrame, fold: Fold, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
+    """Commit what ``fold`` makes of each batch and the current tables.
 
-    The batch's number is committed with its changes, so a batch that Spark replays is recognised.
+    The batch's number is committed with its changes, so a batch that Spark replays is recognised. Spark
+    cannot prune columns through a batch, so the stream should carry only those that ``fold`` needs.
     """
     note = f"last_batch.{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         snapshot = warehouse.snapshot()
-        if batch_id <= snapshot.notes.get(note, -1):
-            # A stateful stream stores its state only when the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_space(warehouse.spark) as save:
-            warehouse.commit(snapshot, fold(batch, snapshot, save), notes={note: batch_id})
-
-    return commit_batch
+        if batch_id > snapshot.notes.get(note, -1):
+            with scratch_space(warehouse.spark) as save:
+                warehouse.commit(snapshot, fold(batch, snapshot, save), notes={note: batch_id})
+
+    return start(stream.writeStream.foreachBatch(commit_batch), warehouse, name, interval)

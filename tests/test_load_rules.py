@@ -10,8 +10,8 @@ from adtally.operators.files import dated_files
 from adtally.operators.ledger import MAX_TURN
 from adtally.operators.levels import all_entities, facts_with_ext_ids
 from adtally.plans import batch
-from adtally.plans.batch import queue
 from adtally.plans.loader import OUTCOME_COLUMNS, load_files, rehearse
+from adtally.plans.staging import queue
 from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Warehouse
 from tests.brute_force import Books, Folder
