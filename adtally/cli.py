@@ -33,7 +33,9 @@ from adtally.sources.dataset import Dataset, write_feed
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.files import watch_folder
 
-JOB_MODULES = (loads, drills, intake, steps, entities, maintenance, audits, reconciliation, exchange, reporting, estimates)
+JOB_MODULES = (
+    loads, drills, intake, steps, entities, maintenance, audits, reconciliation, exchange, reporting, estimates
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -73,7 +75,8 @@ def _import_file(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    watch_folder(spark, args.folder, args.allow_list, args.target, zone=args.zone, interval=args.every).awaitTermination()
+    query = watch_folder(spark, args.folder, args.allow_list, args.target, zone=args.zone, interval=args.every)
+    query.awaitTermination()
 
 
 def _stage_feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,10 +138,14 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    "import": (_import_month, "load a folder's files", ["folder", "allow_list", "target", "--month", "--zone", "--run-id"]),
+    "import": (
+        _import_month, "load a folder's files", ["folder", "allow_list", "target", "--month", "--zone", "--run-id"]
+    ),
     "import-file": (_import_file, "load or reload one file", ["file", "allow_list", "target", "--zone"]),
     "watch": (_watch, "load files as they land", ["folder", "allow_list", "target", "--zone", "--every"]),
-    "stage-feed": (_stage_feed, "store a folder's files as tables for the audit jobs", ["folder", "allow_list", "data_dir"]),
+    "stage-feed": (
+        _stage_feed, "store a folder's files as tables for the audit jobs", ["folder", "allow_list", "data_dir"]
+    ),
     "to-database": (_to_database, "export the six tables", ["data_dir", "url", "--options"]),
     "from-database": (_from_database, "take over the six tables of a database", ["url", "target", "--options"]),
     "compact": (_compact, "rewrite tables in one piece and list the folders no longer needed", ["target", "tables"]),
@@ -157,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         _add_arguments(job_parser, ["data_dir", "--output"], command=_run_job, job=job)
         for option, default in _job_options(job).items():
             kind = {int: int, date: date.fromisoformat}.get(type(default), str)
-            job_parser.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default, help="default: %(default)s")
+            job_parser.add_argument(
+                f"--{option.replace('_', '-')}", type=kind, default=default, help="default: %(default)s"
+            )
     return parser
 
 

@@ -57,7 +57,9 @@ def unbalanced_dates(tables: Tables) -> DataFrame:
     all_time = _compare_levels(per_date.groupBy(CAMPAIGN.id, "level").agg(*counter_sums()), [CAMPAIGN.id])
     cancelling = all_time.select(CAMPAIGN.id, (F.col("status") == "OK").alias("cancels_out"))
     dates = _compare_levels(per_date, [CAMPAIGN.id, "log_date"]).where(F.col("status") != "OK")
-    return lookup(dates, cancelling, CAMPAIGN.id).select(CAMPAIGN.id, "log_date", "status", *_IMPRESSIONS, "cancels_out")
+    return lookup(dates, cancelling, CAMPAIGN.id).select(
+        CAMPAIGN.id, "log_date", "status", *_IMPRESSIONS, "cancels_out"
+    )
 
 
 def unbalanced_orders(tables: Tables) -> DataFrame:

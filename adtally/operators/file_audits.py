@@ -144,7 +144,9 @@ def correction_diffs(files: DataFrame, rows: DataFrame) -> DataFrame:
     sides = materialize(
         file_versions(files)
         .where("previous_file IS NOT NULL")
-        .selectExpr("src_file AS later_file", "previous_file", "stack(2, src_file, 1, previous_file, -1) AS (side, sign)")
+        .selectExpr(
+            "src_file AS later_file", "previous_file", "stack(2, src_file, 1, previous_file, -1) AS (side, sign)"
+        )
         .withColumnRenamed("side", "src_file")
     )
     contents = (

@@ -32,7 +32,8 @@ def with_row_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
 def dated_files(files: DataFrame) -> DataFrame:
     """The dated files of a listing, as ``src_file``, with their ``name_date``."""
     name = F.col("src_file")
-    return files.withColumnRenamed("file_name", "src_file").where(is_dated(name)).withColumn("name_date", name_date(name))
+    dated = files.withColumnRenamed("file_name", "src_file").where(is_dated(name))
+    return dated.withColumn("name_date", name_date(name))
 
 
 def month_files(files: DataFrame, year: int, month: int) -> DataFrame:

@@ -21,7 +21,8 @@ def lineage(tables: Tables, level: Level) -> DataFrame:
     """The surrogate ids of each entity that reaches a campaign, and of all its ancestors."""
     if level.parent is None:
         return tables[level.dimension].select(level.id)
-    return tables[level.dimension].select(level.id, level.parent_id).join(lineage(tables, level.parent), level.parent_id)
+    entities = tables[level.dimension].select(level.id, level.parent_id)
+    return entities.join(lineage(tables, level.parent), level.parent_id)
 
 
 def reaching_campaign(facts: DataFrame, tables: Tables, level: Level) -> DataFrame:
@@ -60,7 +61,13 @@ def parent_conflicts(rows: DataFrame, tables: Tables) -> DataFrame:
         claims.join(homes.withColumnRenamed("parent_ext_id", "home_parent"), entity)
         .where(~F.col("claimed_parent").eqNullSafe(F.col("home_parent")))
         .selectExpr(
-            "level", "ext_id", "claimed_parent", "home_parent", "n_rows", "impression_count", "first.src_file AS first_file"
+            "level",
+            "ext_id",
+            "claimed_parent",
+            "home_parent",
+            "n_rows",
+            "impression_count",
+            "first.src_file AS first_file",
         )
     )
 

@@ -54,7 +54,8 @@ def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int],
     fact outside these days is read.
     """
     order_routes = _possible_parents(staged, tables, ORDER)
-    routes = {ORDER: order_routes, CREATIVE: _possible_parents(staged, tables, CREATIVE).join(order_routes, ORDER.ext_id)}
+    creative_routes = _possible_parents(staged, tables, CREATIVE).join(order_routes, ORDER.ext_id)
+    routes = {ORDER: order_routes, CREATIVE: creative_routes}
 
     def entries(level: Level) -> DataFrame:
         if level.additive:

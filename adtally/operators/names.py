@@ -42,7 +42,12 @@ def outdated_names(rows: DataFrame, advertisers: DataFrame, tables: Tables) -> D
     compared = {"name": own, "advertiser_name": lookup(campaigns, listed, "ext_advertiser_id")}
     return union_all(
         pairs.selectExpr(
-            "level", "entity_id", f"'{attribute}' AS attribute", "ext_id", f"{attribute} AS stored_value", "current_value"
+            "level",
+            "entity_id",
+            f"'{attribute}' AS attribute",
+            "ext_id",
+            f"{attribute} AS stored_value",
+            "current_value",
         )
         for attribute, pairs in compared.items()
     ).where("stored_value != current_value")

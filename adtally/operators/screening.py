@@ -29,7 +29,8 @@ def entity_counts(files: DataFrame, kept_rows: DataFrame) -> DataFrame:
         F.count("*").alias("rows_kept"),
         *(F.count_distinct(level.ext_id).alias(name) for level, name in zip(LEVELS, ENTITY_COUNTS)),
     )
-    return files.select("src_file").join(counts, "src_file", "left").fillna(0).withColumn("passed", counts_are_plausible())
+    every_file = files.select("src_file").join(counts, "src_file", "left").fillna(0)
+    return every_file.withColumn("passed", counts_are_plausible())
 
 
 def stage_facts(kept_rows: DataFrame, zone: str) -> DataFrame:

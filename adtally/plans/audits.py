@@ -66,7 +66,8 @@ def overwritten_creative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 OVERWRITTEN_CREATIVE_ROWS_SQL = f"""WITH {sql.GOOD}
 SELECT src_row, src_file, ext_campaign_id, ext_creative_id, log_date, first(src_row) OVER latest AS winner_src_row,
        CASE WHEN {sql.each("{c} = 0", " AND ")} THEN 'ZERO'
-            WHEN {sql.each("{c} = first({c}) OVER latest", " AND ")} THEN 'COPY' ELSE 'CONFLICT' END AS kind, {sql.COLUMNS}
+            WHEN {sql.each("{c} = first({c}) OVER latest", " AND ")} THEN 'COPY' ELSE 'CONFLICT' END AS kind,
+            {sql.COLUMNS}
 FROM good WINDOW latest AS (PARTITION BY src_file, ext_creative_id, log_date ORDER BY src_row DESC)
 QUALIFY src_row < winner_src_row"""
 
@@ -110,9 +111,11 @@ def month_coverage(
 
 MONTH_COVERAGE_SQL = f"""WITH {sql.GOOD}, {sql.DATED},
 calendar AS (SELECT DATE '2016-05-01' + n::INT AS log_day FROM range(31) days(n)),
-delivered AS (SELECT *, make_timestamp(epoch_us(arrived_at))::DATE - log_day AS delay FROM good JOIN dated USING (src_file))
+delivered AS (
+    SELECT *, make_timestamp(epoch_us(arrived_at))::DATE - log_day AS delay FROM good JOIN dated USING (src_file))
 SELECT log_day, (SELECT count(*) FROM dated WHERE name_date = log_day::VARCHAR) AS n_named_files,
-       count(src_row) AS n_rows, count(DISTINCT src_file) AS n_source_files, count(DISTINCT ext_campaign_id) AS n_campaigns,
+       count(src_row) AS n_rows, count(DISTINCT src_file) AS n_source_files,
+       count(DISTINCT ext_campaign_id) AS n_campaigns,
        min(delay)::INT AS first_delay_days, max(delay)::INT AS last_delay_days
 FROM calendar LEFT JOIN delivered USING (log_day) GROUP BY log_day"""
 
@@ -125,13 +128,15 @@ def diff_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DIFF_CORRECTED_FILES_SQL = f"""WITH {sql.GOOD}, {sql.DATED},
 pairs AS (
-    SELECT src_file AS later_file, lag(src_file) OVER (PARTITION BY name_date ORDER BY arrived_at, src_file) AS previous_file
+    SELECT src_file AS later_file,
+           lag(src_file) OVER (PARTITION BY name_date ORDER BY arrived_at, src_file) AS previous_file
     FROM dated QUALIFY previous_file IS NOT NULL),
 contents AS (SELECT * FROM good QUALIFY src_row = max(src_row) OVER (PARTITION BY src_file, ext_creative_id, log_date)),
 later AS (SELECT * FROM pairs JOIN contents ON src_file = later_file),
 earlier AS (SELECT * FROM pairs JOIN contents ON src_file = previous_file)
 SELECT later_file AS src_file, ext_creative_id, log_date, previous_file,
-       CASE WHEN earlier.src_row IS NULL THEN 'ADDED' WHEN later.src_row IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change,
+       CASE WHEN earlier.src_row IS NULL THEN 'ADDED' WHEN later.src_row IS NULL THEN 'REMOVED'
+            ELSE 'CHANGED' END AS change,
        {sql.each("coalesce(later.{c}, 0) - coalesce(earlier.{c}, 0) AS {c}")}
 FROM later FULL JOIN earlier USING (later_file, previous_file, ext_creative_id, log_date)
 WHERE {sql.each("later.{c} IS DISTINCT FROM earlier.{c}", " OR ")}"""
@@ -145,7 +150,8 @@ def stale_creative_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STALE_CREATIVE_FACTS_SQL = f"""WITH {sql.GOOD}, {sql.DATED},
 cleared AS (
-    SELECT src_file, log_date FROM kept JOIN dated USING (src_file) QUALIFY src_row = min(src_row) OVER (PARTITION BY src_file))
+    SELECT src_file, log_date FROM kept JOIN dated USING (src_file)
+    QUALIFY src_row = min(src_row) OVER (PARTITION BY src_file))
 SELECT src_file, creative_id, ext_creative_id, log_date, {sql.COLUMNS}
 FROM cleared JOIN creative_daily USING (log_date) JOIN dim_creative USING (creative_id)
 ANTI JOIN good USING (src_file, ext_creative_id, log_date)"""
@@ -163,7 +169,8 @@ fed AS (
     QUALIFY row_number() OVER (PARTITION BY ext_creative_id, log_date ORDER BY src_file DESC, src_row DESC) = 1),
 stored AS (SELECT *, {sql.DAY} AS log_day FROM creative_daily JOIN dim_creative USING (creative_id))
 SELECT ext_creative_id, log_date,
-       CASE WHEN creative_id IS NULL THEN 'FEED_ONLY' WHEN src_row IS NULL THEN 'STORE_ONLY' ELSE 'DIFFERENT' END AS status,
+       CASE WHEN creative_id IS NULL THEN 'FEED_ONLY' WHEN src_row IS NULL THEN 'STORE_ONLY'
+            ELSE 'DIFFERENT' END AS status,
        src_file, {sql.each("coalesce(fed.{c}, 0) - coalesce(stored.{c}, 0) AS {c}")}
 FROM fed FULL JOIN stored USING (ext_creative_id, log_date, log_day)
 WHERE log_day IN (SELECT log_day FROM fed INTERSECT SELECT log_day FROM stored)

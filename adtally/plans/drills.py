@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from adtally.operators.files import month_files, named_file
 from adtally.operators.levels import facts_with_ext_ids
 from adtally.plans.common import DEFAULT_FILE, DEFAULT_MONTH, DEFAULT_YEAR, target_warehouse
 from adtally.plans.loader import load_files
-from adtally.plans.staging import QueuedFile, queue
+from adtally.plans.staging import queue
 from adtally.session import small_frame, union_all
 from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Snapshot, Warehouse
 
+_READINGS_SCHEMA = "reader string, table_name string, version bigint, n_rows bigint, checksum bigint, sees string"
+
 
 class Interrupted(RuntimeError):
     """The failure that a drill provokes."""
@@ -49,7 +52,8 @@ def resume_month_load(
 
     def run(warehouse: Warehouse) -> None:
         data = Dataset(spark, data_dir)
-        _load(data, queue(month_files(data["feed_files"], year, month)), warehouse, run_id)
+        files = queue(month_files(data["feed_files"], year, month))
+        load_files(data.feed, files, warehouse, initial=data.stored, run_id=run_id)
 
     with suppress(Interrupted):
         run(FailingWarehouse(Warehouse(spark, root)))
@@ -65,39 +69,36 @@ def load_file_with_readers(
     One row per reader and table, with the version it read, the table's size and a checksum. ``sees`` is
     ``NONE`` if all six tables are as before the load, ``ALL`` if all are as after it, and else ``PART``.
     """
-    data, warehouse, run_id = Dataset(spark, data_dir), target_warehouse(spark, target), uuid.uuid4().hex
+    data, warehouse = Dataset(spark, data_dir), target_warehouse(spark, target)
     files = queue(named_file(data["feed_files"], file_name))
     opened_early = warehouse.snapshot() or warehouse.store(data.stored)
-    readings: dict[str, tuple[int, dict]] = {}
+    readings: dict[str, tuple[int, list[dict]]] = {}
 
     def read(moment: str, snapshot: Snapshot | None = None) -> None:
         snapshot = snapshot or Warehouse(spark, warehouse.root.path).snapshot()
         readings[moment] = snapshot.version, _checksums(snapshot)
 
     read("before_load")
+    load = partial(load_files, data.feed, files, run_id=uuid.uuid4().hex)
     with suppress(Interrupted):
-        _load(data, files, FailingWarehouse(warehouse, lambda: read("during_writes")), run_id)
+        load(FailingWarehouse(warehouse, lambda: read("during_writes")))
     read("after_crash")
-    _load(data, files, warehouse, run_id)
+    load(warehouse)
     read("across_commit", opened_early)
     read("after_load")
 
-    def sees(tables: dict) -> str:
-        return "NONE" if tables == readings["before_load"][1] else "ALL" if tables == readings["after_load"][1] else "PART"
-
-    rows = [
-        {"reader": moment, "table_name": name, "version": version, **tables[name], "sees": sees(tables)}
-        for moment, (version, tables) in readings.items()
-        for name in STORED_SCHEMAS
-    ]
-    return small_frame(spark, rows, "reader string, table_name string, version bigint, n_rows bigint, checksum bigint, sees string")
-
-
-def _load(data: Dataset, files: Sequence[QueuedFile], warehouse: Warehouse, run_id: str) -> None:
-    load_files(data.feed, files, warehouse, initial=data.stored, run_id=run_id)
-
-
-def _checksums(snapshot: Snapshot) -> dict[str, dict[str, int]]:
-    hashes = union_all(snapshot[name].select(F.lit(name).alias("name"), F.xxhash64("*").alias("hash")) for name in STORED_SCHEMAS)
-    found = {name: (n_rows, checksum) for name, n_rows, checksum in hashes.groupBy("name").agg(F.count("*"), F.bit_xor("hash")).collect()}
-    return {name: dict(zip(("n_rows", "checksum"), found.get(name, (0, 0)))) for name in STORED_SCHEMAS}
+    before, after = readings["before_load"][1], readings["after_load"][1]
+    rows = []
+    for moment, (version, tables) in readings.items():
+        sees = "NONE" if tables == before else "ALL" if tables == after else "PART"
+        rows += [{"reader": moment, "version": version, "sees": sees, **table} for table in tables]
+    return small_frame(spark, rows, _READINGS_SCHEMA)
+
+
+def _checksums(snapshot: Snapshot) -> list[dict]:
+    hashes = union_all(
+        snapshot[name].selectExpr(f"'{name}' AS table_name", "xxhash64(*) AS hash") for name in STORED_SCHEMAS
+    )
+    sums = hashes.groupBy("table_name").agg(F.count("*").alias("n_rows"), F.bit_xor("hash").alias("checksum"))
+    found = {row.table_name: row.asDict() for row in sums.collect()}
+    return [found.get(name, {"table_name": name, "n_rows": 0, "checksum": 0}) for name in STORED_SCHEMAS]

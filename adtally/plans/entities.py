@@ -98,13 +98,12 @@ def entity_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.name_history(good_feed_rows(Dataset(spark, data_dir)))
 
 
+_IN_ORDER = "PARTITION BY level, ext_id ORDER BY log_date, src_file, src_row"
+
 ENTITY_NAME_HISTORY_SQL = f"""WITH {sql.SIGHTINGS},
 marked AS (
-    SELECT *, name IS DISTINCT FROM lag(name) OVER (PARTITION BY level, ext_id ORDER BY log_date, src_file, src_row) AS starts
-    FROM sightings WHERE name <> ''),
-numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY level, ext_id ORDER BY log_date, src_file, src_row)::BIGINT AS version_no
-    FROM marked)
+    SELECT *, name IS DISTINCT FROM lag(name) OVER ({_IN_ORDER}) AS starts FROM sightings WHERE name <> ''),
+numbered AS (SELECT *, sum(starts::INT) OVER ({_IN_ORDER})::BIGINT AS version_no FROM marked)
 SELECT level, ext_id, version_no, name, min(log_date) AS first_log_date, max(log_date) AS last_log_date,
        count(*) AS n_rows, version_no = max(version_no) OVER (PARTITION BY level, ext_id) AS is_current
 FROM numbered GROUP BY level, ext_id, version_no, name"""
@@ -152,8 +151,12 @@ def linked_campaign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINKED_CAMPAIGN_GROUPS_SQL = f"""WITH RECURSIVE {sql.SIGHTINGS},
 members AS (SELECT DISTINCT level, ext_id, ext_campaign_id FROM sightings),
-links AS (SELECT DISTINCT a.ext_campaign_id AS one, b.ext_campaign_id AS other FROM members a JOIN members b USING (level, ext_id)),
-chains AS (SELECT one, other FROM links UNION SELECT chains.one, links.other FROM chains JOIN links ON chains.other = links.one),
+links AS (
+    SELECT DISTINCT a.ext_campaign_id AS one, b.ext_campaign_id AS other
+    FROM members a JOIN members b USING (level, ext_id)),
+chains AS (
+    SELECT one, other FROM links UNION SELECT chains.one, links.other
+    FROM chains JOIN links ON chains.other = links.one),
 labels AS (SELECT one AS ext_campaign_id, min(other) AS group_id FROM chains GROUP BY one),
 sizes AS (
     SELECT group_id, count(DISTINCT ext_campaign_id) AS n_campaigns, count(DISTINCT ext_order_id) AS n_orders,

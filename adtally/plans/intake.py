@@ -125,7 +125,8 @@ def report_unlisted_advertisers(spark: SparkSession, data_dir: str) -> DataFrame
 
 REPORT_UNLISTED_ADVERTISERS_SQL = f"""WITH {sql.LISTED},
 dropped AS (
-    SELECT coalesce(ext_advertiser_id, '') AS ext_advertiser_id, count(*) AS n_rows, count(DISTINCT src_file) AS n_files,
+    SELECT coalesce(ext_advertiser_id, '') AS ext_advertiser_id, count(*) AS n_rows,
+           count(DISTINCT src_file) AS n_files,
            coalesce(sum({sql.integer("impression_count")}), 0)::BIGINT AS impression_count
     FROM feed_rows ANTI JOIN listed USING (ext_advertiser_id) GROUP BY 1)
 SELECT dropped.*, min(listed.ext_advertiser_id) AS near_match

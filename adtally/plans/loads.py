@@ -58,7 +58,9 @@ def _import(folder: str, chosen: DataFrame, allow_list: str, target: str, zone:
         return load_files(feed, files, Warehouse(spark, target), run_id=run_id, zone=zone).select(*OUTCOME_COLUMNS)
 
 
-def load_file(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_FILE, target: str | None = None) -> DataFrame:
+def load_file(
+    spark: SparkSession, data_dir: str, file_name: str = DEFAULT_FILE, target: str | None = None
+) -> DataFrame:
     """Load one file, if the feed has it, onto the stored tables, and return all facts afterwards.
 
     The file's status goes to the log and to the target's ``load_report`` table.

@@ -77,7 +77,8 @@ def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECONCILE_ORDERS_SQL = f"""
-WITH creatives AS (SELECT order_id, log_date, {sql.SUMS} FROM creative_daily JOIN dim_creative USING (creative_id) GROUP BY ALL)
+WITH creatives AS (
+    SELECT order_id, log_date, {sql.SUMS} FROM creative_daily JOIN dim_creative USING (creative_id) GROUP BY ALL)
 SELECT order_id, log_date, campaign_id,
        CASE WHEN c.log_date IS NULL THEN 'ORDER_ONLY' WHEN o.log_date IS NULL THEN 'CREATIVES_ONLY'
             ELSE 'DIFFERENT' END AS status,
@@ -93,7 +94,8 @@ def audit_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_ORPHANS_SQL = f"""WITH {sql.FACTS}, {sql.STORED_KEYS}
 SELECT level || '_daily' AS table_name, entity_id AS missing_id, count(*) AS n_rows,
-       sum(impression_count)::BIGINT AS impression_count, min(log_date) AS first_log_date, max(log_date) AS last_log_date
+       sum(impression_count)::BIGINT AS impression_count, min(log_date) AS first_log_date,
+       max(log_date) AS last_log_date
 FROM facts ANTI JOIN stored_keys USING (level, entity_id) GROUP BY ALL
 UNION ALL
 SELECT 'dim_order', campaign_id, count(*), NULL, NULL, NULL

@@ -15,10 +15,12 @@ def advertiser_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ADVERTISER_MONTH_REPORT_SQL = f"""
-WITH names AS (SELECT ext_advertiser_id, arg_max(advertiser_name, campaign_id) AS advertiser_name FROM dim_campaign GROUP BY ALL),
+WITH names AS (
+    SELECT ext_advertiser_id, arg_max(advertiser_name, campaign_id) AS advertiser_name FROM dim_campaign GROUP BY ALL),
 sums AS (
     SELECT ext_advertiser_id, {sql.MONTH} AS month, count(DISTINCT campaign_id) AS n_campaigns, {sql.SUMS}
-    FROM campaign_daily JOIN dim_campaign USING (campaign_id) GROUP BY CUBE (ext_advertiser_id, month) HAVING count(*) > 0)
+    FROM campaign_daily JOIN dim_campaign USING (campaign_id)
+    GROUP BY CUBE (ext_advertiser_id, month) HAVING count(*) > 0)
 SELECT coalesce(ext_advertiser_id::VARCHAR, 'ALL') AS advertiser, coalesce(month, 'ALL') AS log_month, advertiser_name,
        n_campaigns, {sql.COLUMNS}, if(impression_count > 0, click_count / impression_count, NULL) AS click_rate,
        if(impression_count > 0, viewed100_count / impression_count, NULL) AS completion_rate
@@ -69,7 +71,8 @@ def campaign_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CAMPAIGN_RUNNING_TOTALS_SQL = f"""WITH {_CAMPAIGN_DAYS}
 SELECT d.*, sum(past.impression_count) FILTER (d.log_day - past.log_day < 7)::BIGINT AS last_7_days,
-       coalesce(sum(past.impression_count) FILTER (d.log_day - past.log_day BETWEEN 7 AND 13), 0)::BIGINT AS prior_7_days,
+       coalesce(sum(past.impression_count) FILTER (d.log_day - past.log_day BETWEEN 7 AND 13), 0)::BIGINT
+           AS prior_7_days,
        sum(past.impression_count) FILTER (past.log_day >= date_trunc('month', d.log_day))::BIGINT AS month_to_date,
        sum(past.impression_count)::BIGINT AS lifetime
 FROM days d JOIN days past ON past.campaign_id = d.campaign_id AND past.log_day <= d.log_day GROUP BY ALL"""
@@ -118,7 +121,8 @@ WITH usable AS (
     SELECT *, {sql.DAY} AS log_day, min({sql.DAY}) OVER (PARTITION BY creative_id) AS launch_day FROM creative_daily
     WHERE log_date <> 0 AND impression_count > 0 AND click_count BETWEEN 0 AND impression_count),
 weeks AS (
-    SELECT creative_id, strftime(launch_day, '%Y-%m') AS launch_month, ((log_day - launch_day) // 7)::INT AS age_week, {sql.SUMS}
+    SELECT creative_id, strftime(launch_day, '%Y-%m') AS launch_month, ((log_day - launch_day) // 7)::INT AS age_week,
+           {sql.SUMS}
     FROM usable GROUP BY ALL),
 launches AS (SELECT launch_month, count(DISTINCT creative_id) AS n_launched FROM weeks GROUP BY ALL)
 SELECT launch_month, age_week, count(*) AS n_creatives, count(*) / max(n_launched) AS share_on_air,

@@ -63,7 +63,8 @@ _SIGHTING = (
 SIGHTINGS = f"{GOOD},\nsightings AS ({for_levels(_SIGHTING)})"
 
 FIRSTS = f"""{SIGHTINGS},
-firsts AS (SELECT * FROM sightings QUALIFY row_number() OVER (PARTITION BY level, ext_id ORDER BY src_file, src_row) = 1)"""
+firsts AS (
+    SELECT * FROM sightings QUALIFY row_number() OVER (PARTITION BY level, ext_id ORDER BY src_file, src_row) = 1)"""
 
 _STORED_KEY = "SELECT '{l.name}' AS level, {l.ext_id} AS ext_id, {l.id} AS entity_id, name FROM {l.dimension}"
 STORED_KEYS = f"stored_keys AS ({for_levels(_STORED_KEY)})"
@@ -79,7 +80,8 @@ _FACT = "SELECT '{l.name}' AS level, {l.id} AS entity_id, * EXCLUDE ({l.id}) FRO
 FACTS = f"facts AS ({for_levels(_FACT)})"
 
 REACHED = f"""reached AS (
-    SELECT 'campaign' AS level, campaign_id, NULL AS order_id, NULL AS creative_id, log_date, {COLUMNS} FROM campaign_daily
+    SELECT 'campaign' AS level, campaign_id, NULL AS order_id, NULL AS creative_id, log_date, {COLUMNS}
+    FROM campaign_daily
     UNION ALL
     SELECT 'order', campaign_id, order_id, NULL, log_date, {COLUMNS}
     FROM order_daily JOIN dim_order USING (order_id) JOIN dim_campaign USING (campaign_id)

@@ -30,10 +30,9 @@ def as_delivery_rows(tables: Tables) -> DataFrame:
 def write_delivery_files(rows: DataFrame, folder: str) -> list[str]:
     """Write delivery rows to the CSV files that their ``src_file`` names, and return those names."""
     fields = [quote_field(F.col(name)) if name in TEXT_FIELDS else F.col(name).cast("string") for name in HEADER_NAMES]
+    line = F.concat_ws(",", *fields)
     with scratch_space(rows.sparkSession) as save:
-        records = save(
-            rows.select(F.col("src_file").alias("file_name"), CREATIVE.ext_id, F.concat_ws(",", *fields).alias("line_text"))
-        )
+        records = save(rows.select(F.col("src_file").alias("file_name"), CREATIVE.ext_id, line.alias("line_text")))
         headers = records.select("file_name").distinct().withColumn("line_text", F.lit(",".join(HEADER_NAMES.values())))
         # A header has no creative id, and nulls sort first.
         return write_named_files(union_all([records, headers]), [CREATIVE.ext_id], folder)

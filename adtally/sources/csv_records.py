@@ -35,7 +35,9 @@ def read_records(spark: SparkSession, paths: Sequence[str], save: Save) -> DataF
         lines.join(pieces, _POSITION)
         .groupBy(F.col("first_line"), "src_file")
         .agg(F.sort_array(F.collect_list(F.struct("src_row", "line_text"))).alias("lines"))
-        .select(F.col("first_line").alias("src_row"), "src_file", F.array_join("lines.line_text", "\n").alias("line_text"))
+        .select(
+            F.col("first_line").alias("src_row"), "src_file", F.array_join("lines.line_text", "\n").alias("line_text")
+        )
     )
     text = F.col("line_text")
     without_carriage_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

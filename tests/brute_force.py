@@ -132,7 +132,9 @@ class Books:
         return entities
 
     def _merged(self, rows: list[dict], entities: dict) -> dict:
-        facts = {key: value for key, value in self.facts.items() if not (key[0].additive and key[2] == rows[0]["log_date"])}
+        facts = {
+            key: value for key, value in self.facts.items() if not (key[0].additive and key[2] == rows[0]["log_date"])
+        }
         for level in LEVELS:
             for row in rows:
                 key = level, entities[level, row[level.ext_id]][0], row["log_date"]
@@ -160,5 +162,9 @@ def _unbalanced(entities: dict, facts: dict) -> dict[int, list]:
             step, entity_id = step.parent, parents.get((step, entity_id))
         if level is CAMPAIGN or (CAMPAIGN, entity_id) in parents:
             reaching[entity_id][level].append(counters)
-    sums = {campaign: [_plus(*by[level]) if level in by else None for level in LEVELS] for campaign, by in reaching.items()}
-    return {campaign: [total and total[0] for total in totals] for campaign, totals in sums.items() if len(set(totals)) > 1}
+    sums = {
+        campaign: [_plus(*by[level]) if level in by else None for level in LEVELS] for campaign, by in reaching.items()
+    }
+    return {
+        campaign: [total and total[0] for total in totals] for campaign, totals in sums.items() if len(set(totals)) > 1
+    }

@@ -124,7 +124,10 @@ def tangled_files(rng: random.Random, n_files: int, prefix: str = "delivery") ->
     for number in range(n_files):
         day = 1 + number // 3 % 28 if rng.random() < 0.8 else rng.randint(1, 5)
         date = f"2016-05-{day:02d}"
-        rows = [row(1 + creative // 4, 1 + creative // 2, creative, rng.choice([0, 10, 30, -10]), date) for creative in range(5)]
+        rows = [
+            row(1 + creative // 4, 1 + creative // 2, creative, rng.choice([0, 10, 30, -10]), date)
+            for creative in range(5)
+        ]
         for _ in range(rng.randint(0, 2)):
             campaign, order, creative = (10 * (1 + number // 5) + rng.randint(0, 1) for _ in range(3))
             rows.append(row(rng.choice([1, campaign]), order, creative, rng.choice([0, 0, 20]), date))
@@ -151,7 +154,8 @@ def tangled_files(rng: random.Random, n_files: int, prefix: str = "delivery") ->
     return files
 
 
-_ODD_NAMES = [None, "", " ", "Plain", "plain", " padded ", 'Say "hi"', "a,b", "two\nlines", "back\\", "Zoë", "Zoë", "🎬"]
+_ODD_NAMES = [None, "", " ", "Plain", "plain", " padded ", 'Say "hi"', "a,b", "two\nlines", "back\\"]
+_ODD_NAMES += ["Zo\u00eb", "Zoe\u0308", "🎬"]
 _ODD_INTEGERS = [None, "", "  ", "007", " 12 ", "+5", "-3", "12.0", "1e3", "1,234", "１２", "\t4", "4\n", str(2**63)]
 _ODD_DATES = [None, "", "junk", "2016", "2016-02-30", "2016-5-1", " 2016-05-02 ", "05/02/2016", "2016-05-02 23:59:59"]
 
@@ -213,7 +217,8 @@ def _odd_raw_tables(rng: random.Random) -> dict[str, list]:
         rows = [row(1, 1 + n % 2, n, date=f"5/{day}/2016", creative_name=rng.choice(_ODD_NAMES)) for n in range(8)]
         records = [[dict(zip(HEADER, delivered.values())).get(name, "x") for name in header] for delivered in rows]
         records[0] += ["surplus", ""]
-        texts = [csv_text([record])[:-1] for record in [*records, header, ["cut", "short"]]] + ["", " ", "End of report"]
+        records += [header, ["cut", "short"], [], [" "], ["End of report"]]
+        texts = [csv_text([record])[:-1] for record in records]
         rng.shuffle(texts)
         lines += [{"src_row": next(positions), "src_file": file["file_name"], "line_text": text} for text in texts]
     return {"raw_files": files, "raw_lines": lines}

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows
 def test_a_folder_is_imported_audited_and_moved_through_a_database(spark, tmp_path, capsys):
     inbox, warehouse, copy, output = (str(tmp_path / name) for name in ("inbox", "warehouse", "copy", "output"))
     allow_list = write_allow_list(tmp_path / "list.csv")
-    write_delivery_file(tmp_path / "inbox" / "d_2020-02-29.csv", [row(1, n // 2, n, date="2020-02-29") for n in range(3)])
+    write_delivery_file(
+        tmp_path / "inbox" / "d_2020-02-29.csv", [row(1, n // 2, n, date="2020-02-29") for n in range(3)]
+    )
 
     assert main(["import", inbox, allow_list, warehouse, "--month", "2020-02"]) == 0
     assert "|d_2020-02-29.csv|OK" in capsys.readouterr().out

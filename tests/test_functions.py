@@ -31,7 +31,9 @@ def integers(spark, texts) -> list:
 def test_integers(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     valid = {"12": 12, " 12 ": 12, "007": 7, "-3": -3, "+3": 3, "0" * 30 + "1": 1, str(-(2**63)): -(2**63)}
-    invalid = [None, "", " ", "-", "12.0", "12.", "1e3", "12abc", "1,234", "1 2", "１２", "\t1", "1\n", "1\x7f", str(2**63)]
+    invalid = [
+        None, "", " ", "-", "12.0", "12.", "1e3", "12abc", "1,234", "1 2", "１２", "\t1", "1\n", "1\x7f", str(2**63)
+    ]
 
     assert integers(spark, [*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
 
@@ -39,7 +41,13 @@ def test_integers(spark, configure, ansi):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_dates(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    valid = {"2016-05-01": MAY_1, " 5/1/2016 ": MAY_1, "05/01/2016": MAY_1, "2016-05-01 00:00:01": MAY_1 + 1, "12/31/1969": -DAY}
+    valid = {
+        "2016-05-01": MAY_1,
+        " 5/1/2016 ": MAY_1,
+        "05/01/2016": MAY_1,
+        "2016-05-01 00:00:01": MAY_1 + 1,
+        "12/31/1969": -DAY,
+    }
     invalid = [None, "", "2016", "2016-5-1", "2016-02-30", "13/1/2016", "5/1/16", "0000-01-01", "2016-05-01\n"]
     invalid += ["2016-05-01T00:00:00", "2016-05-01 24:00:00", "2016-05-01 00:00:60", "2016-05-01 00:00:00Z"]
 

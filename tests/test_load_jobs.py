@@ -98,7 +98,9 @@ def test_backfill_dated_files(spark, folder):
 
 def test_reload_corrected_days(spark, folder):
     books, originals, expected = Books(), {}, []
-    original_of = {name: originals.setdefault(re.search(r"\d{4}-\d\d-\d\d", name)[0], name) for name in folder.by_arrival()}
+    original_of = {
+        name: originals.setdefault(re.search(r"\d{4}-\d\d-\d\d", name)[0], name) for name in folder.by_arrival()
+    }
     for name in originals.values():
         books.load(folder, name)
     for name, original in original_of.items():

@@ -38,7 +38,11 @@ def in_order(*files: list[dict]) -> dict[str, list[dict]]:
 
 def judge(spark, data_dir: str) -> list[dict]:
     data = Dataset(spark, data_dir)
-    return [outcome for judged in rehearse(data.feed, queue(dated_files(data["feed_files"]))) for outcome in judged.outcomes()]
+    return [
+        outcome
+        for judged in rehearse(data.feed, queue(dated_files(data["feed_files"])))
+        for outcome in judged.outcomes()
+    ]
 
 
 def load_and_compare(spark, data_dir: str, target, cuts: tuple[int, ...] = ()) -> list[str]:
@@ -65,9 +69,15 @@ def test_first_load_fills_all_six_tables(spark, tmp_path):
     tables = warehouse.snapshot()
     assert_same_rows(report.select(*OUTCOME_COLUMNS[1:]), [("OK", 5, 4, 2, 3, 4, 650)])
     assert_same_rows(tables["dim_campaign"], [(1, 10, "Spring", 1, "Acme"), (2, 20, "Campaign 20", 2, "Birch, Inc.")])
-    assert_same_rows(tables["dim_order"], [(1, 100, "Order 100", 1), (2, 101, "Order 101", 1), (3, 200, "Order 200", 2)])
-    assert_same_rows(tables["dim_creative"].where("creative_id = 1"), [(1, 1000, 'Spot "A"', "https://example.com/1000", 1)])
-    assert_same_rows(tables["campaign_daily"], [(1, MAY_1, 600, 60, 480, 360, 240, 120), (2, MAY_1, 50, 5, 40, 30, 20, 10)])
+    assert_same_rows(
+        tables["dim_order"], [(1, 100, "Order 100", 1), (2, 101, "Order 101", 1), (3, 200, "Order 200", 2)]
+    )
+    assert_same_rows(
+        tables["dim_creative"].where("creative_id = 1"), [(1, 1000, 'Spot "A"', "https://example.com/1000", 1)]
+    )
+    assert_same_rows(
+        tables["campaign_daily"], [(1, MAY_1, 600, 60, 480, 360, 240, 120), (2, MAY_1, 50, 5, 40, 30, 20, 10)]
+    )
     assert_same_rows(tables["order_daily"].select("order_id", "impression_count"), [(1, 300), (2, 300), (3, 50)])
     assert_same_rows(tables["creative_daily"].select("impression_count"), [(100,), (200,), (300,), (50,)])
 
@@ -138,7 +148,9 @@ def test_a_new_entity_inherits_the_rows_that_point_at_its_id(spark, tmp_path):
     history = loaded(in_order(BASE))
     history["creative_daily"].append(fact("creative", 6, MAY_1 + DAY, 70))
     fifth, sixth = row(10, 100, 1005), row(10, 100, 1006)
-    files = in_order([*BASE, fifth], [*BASE, fifth, sixth], [*DAY_2, {**sixth, "date_text": "2016-05-02"}], [*BASE, fifth, sixth])
+    files = in_order(
+        [*BASE, fifth], [*BASE, fifth, sixth], [*DAY_2, {**sixth, "date_text": "2016-05-02"}], [*BASE, fifth, sixth]
+    )
     data_dir = write_dataset(tmp_path, **history, **feed_tables(files))
 
     assert load_and_compare(spark, data_dir, tmp_path / "warehouse") == ["OK", "SUM_MISMATCH", "OK", "OK"]
@@ -160,7 +172,9 @@ def test_history_is_summed_only_until_a_load_has_proved_it_balanced(spark, tmp_p
 
 def test_history_decides_whether_an_omitted_campaign_of_zeros_is_still_present(spark, tmp_path, history_reads):
     twice, once = row(30, 300, 3000, 0), row(40, 400, 4000, 0)
-    files = in_order([*BASE, twice, once], [*DAY_2, {**twice, "date_text": "2016-05-02"}], [*BASE, twice], [*BASE, once])
+    files = in_order(
+        [*BASE, twice, once], [*DAY_2, {**twice, "date_text": "2016-05-02"}], [*BASE, twice], [*BASE, once]
+    )
     data_dir = write_dataset(tmp_path, **feed_tables(files))
 
     assert load_and_compare(spark, data_dir, tmp_path / "warehouse", cuts=(2,)) == ["OK", "OK", "SUM_MISMATCH", "OK"]

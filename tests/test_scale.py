@@ -47,14 +47,18 @@ def test_running_totals_carry_across_blocks(spark, tiny_blocks):
     rng = random.Random(1)
     keys = sorted((file, position) for file in "ab" for position in rng.sample(range(-40, 40), 50))
     values = [rng.randint(-5, 50) for _ in keys]
-    rows = [{"all": 1, "file": file, "position": position, "value": value} for (file, position), value in zip(keys, values)]
+    rows = [
+        {"all": 1, "file": file, "position": position, "value": value} for (file, position), value in zip(keys, values)
+    ]
     frame, order = small_frame(spark, rows, "all int, file string, position bigint, value int"), ["file", "position"]
 
     frame = skew.number_rows(frame, "number", ["all"], order)
     frame = skew.running_sum(frame, "sum", F.col("value"), ["all"], order)
     frame = skew.running_max(frame, "max", F.col("value"), ["all"], order)
 
-    assert_same_rows(frame.select("number", "sum", "max"), zip(range(1, 101), accumulate(values), accumulate(values, max)))
+    assert_same_rows(
+        frame.select("number", "sum", "max"), zip(range(1, 101), accumulate(values), accumulate(values, max))
+    )
 
 
 @pytest.mark.parametrize("name", ["entity_name_history", "resolve_surrogate_keys"])
@@ -75,8 +79,12 @@ def test_a_large_advertiser_is_split_when_the_list_is_too_big_to_broadcast(spark
             "spark.sql.shuffle.partitions": 50,
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS src_row", "string(if(id % 3 = 0, 0, id % 1000)) AS ext_advertiser_id")
-    advertisers = spark.range(1000).selectExpr("id AS src_row", "string(id) AS ext_advertiser_id", "'' AS advertiser_name")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "xxhash64(id) AS src_row", "string(if(id % 3 = 0, 0, id % 1000)) AS ext_advertiser_id"
+    )
+    advertisers = spark.range(1000).selectExpr(
+        "id AS src_row", "string(id) AS ext_advertiser_id", "'' AS advertiser_name"
+    )
 
     assert "skew=true" in final_plan(join(rows, advertisers))
 
@@ -89,7 +97,9 @@ def test_a_long_chain_and_a_large_hub_take_few_passes(spark):
 
     roots = connected_components(links, lambda frame: passes.append(frame) or materialize(frame))
 
-    assert_same_rows(roots, [*((node, 0) for node in range(1, 500)), *((node, 1000) for node in [*range(1001, 3000), 9999])])
+    assert_same_rows(
+        roots, [*((node, 0) for node in range(1, 500)), *((node, 1000) for node in [*range(1001, 3000), 9999])]
+    )
     assert len(passes) <= 15
 
 

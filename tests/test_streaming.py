@@ -75,17 +75,21 @@ def replay(spark, odd_dir, tmp_path, crash_after_commit):
 def test_daily_counters(replay, data, expect):
     tables = replay(lambda stream, warehouse: rows.keep_daily_counters(stream, data["advertiser_list"], warehouse))
 
-    totals = f"SELECT level, ext_id, log_date, count(*), {sql.SUMS} FROM sightings WHERE level <> 'creative' GROUP BY ALL"
-    assert_same_rows(tables[rows.DAILY_COUNTERS], expect(f"WITH {sql.SIGHTINGS} {totals}"))
+    totals = f"""WITH {sql.SIGHTINGS}
+        SELECT level, ext_id, log_date, count(*), {sql.SUMS} FROM sightings WHERE level <> 'creative' GROUP BY ALL"""
+    assert_same_rows(tables[rows.DAILY_COUNTERS], expect(totals))
 
 
 def test_creative_latest(replay, data, expect):
     tables = replay(
-        lambda stream, warehouse: rows.keep_creative_latest(stream, data["feed_files"], data["advertiser_list"], warehouse)
+        lambda stream, warehouse: rows.keep_creative_latest(
+            stream, data["feed_files"], data["advertiser_list"], warehouse
+        )
     )
 
     latest = f"""WITH {sql.GOOD}, {sql.DATED}
-        SELECT ext_creative_id, log_date, count(*) OVER versions, src_row, {sql.COLUMNS} FROM good JOIN dated USING (src_file)
+        SELECT ext_creative_id, log_date, count(*) OVER versions, src_row, {sql.COLUMNS}
+        FROM good JOIN dated USING (src_file)
         WINDOW versions AS (PARTITION BY ext_creative_id, log_date)
         QUALIFY row_number() OVER (versions ORDER BY arrived_at DESC, src_file DESC, src_row DESC) = 1"""
     written = tables[rows.CREATIVE_LATEST].select("ext_creative_id", "log_date", "n_versions", "src_row", *COUNTERS)
@@ -93,11 +97,17 @@ def test_creative_latest(replay, data, expect):
 
 
 def test_new_entities_are_announced_once(replay, data, expect):
-    tables = replay(lambda stream, warehouse: rows.announce_new_entities(stream, data["advertiser_list"], data, warehouse))
+    tables = replay(
+        lambda stream, warehouse: rows.announce_new_entities(stream, data["advertiser_list"], data, warehouse)
+    )
 
     announced = tables[rows.NEW_ENTITIES].collect()
-    assert_same_rows([entity[:2] for entity in announced], expect(f"WITH {sql.KEYS} SELECT level, ext_id FROM newcomers"))
-    assert set(announced) <= set(expect(f"WITH {sql.SIGHTINGS} SELECT level, ext_id, src_row, src_file, name FROM sightings"))
+    assert_same_rows(
+        [entity[:2] for entity in announced], expect(f"WITH {sql.KEYS} SELECT level, ext_id FROM newcomers")
+    )
+    assert set(announced) <= set(
+        expect(f"WITH {sql.SIGHTINGS} SELECT level, ext_id, src_row, src_file, name FROM sightings")
+    )
 
 
 def test_file_checks_and_quarantine(spark, replay, data, expect, tmp_path):
@@ -129,7 +139,9 @@ def test_files_load_as_they_land_however_late(spark, tmp_path, crash_after_commi
     inbox, target, allow_list = tmp_path / "inbox", str(tmp_path / "warehouse"), write_allow_list(tmp_path / "list.csv")
 
     def land(name: str, date: str, impressions: int, modified: int) -> None:
-        write_delivery_file(inbox / name, [row(1, 1 + creative // 2, creative, impressions, date) for creative in range(3)])
+        write_delivery_file(
+            inbox / name, [row(1, 1 + creative // 2, creative, impressions, date) for creative in range(3)]
+        )
         os.utime(inbox / name, (modified, modified))
 
     land("b (1)_2016-05-02.csv", "2016-05-02", 100, modified=1_700_000_000)
@@ -142,6 +154,10 @@ def test_files_load_as_they_land_however_late(spark, tmp_path, crash_after_commi
     watch_folder(spark, str(inbox), allow_list, target).awaitTermination()
 
     tables = Warehouse(spark, target).snapshot()
-    expected = [(1, "b (1)_2016-05-02.csv", "OK", 300), (2, "a_2016-05-01.csv", "OK", 600), (3, "a_2016-05-01_v2.csv", "OK", 900)]
+    expected = [
+        (1, "b (1)_2016-05-02.csv", "OK", 300),
+        (2, "a_2016-05-01.csv", "OK", 600),
+        (3, "a_2016-05-01_v2.csv", "OK", 900),
+    ]
     assert_same_rows(tables[REPORT].select("load_no", "src_file", "status", "stored_impressions"), expected)
     assert tables["creative_daily"].agg(F.sum("impression_count")).first()[0] == 900

@@ -34,7 +34,9 @@ def test_replacing_days_leaves_other_days_and_earlier_snapshots_alone(spark, tmp
     third = warehouse.commit(second, {"t": ReplaceDays(facts((4, "f")), [3, 4])})
     fourth = warehouse.commit(third, {"t": ReplaceDays(facts(), [2])})
 
-    assert ["".join(values(warehouse.snapshot(version)["t"])) for version in (1, 2, 3, 4)] == ["abc", "acde", "adf", "af"]
+    assert ["".join(values(warehouse.snapshot(version)["t"])) for version in (1, 2, 3, 4)] == [
+        "abc", "acde", "adf", "af"
+    ]
     assert warehouse.unlisted_folders() == [f"{warehouse.root.path}/{second.parts['t'][-1].path}"]
     assert values(warehouse.compact(["t"])["t"]) == values(fourth["t"])
     assert len(warehouse.unlisted_folders()) == 4

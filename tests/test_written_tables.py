@@ -36,7 +36,9 @@ def test_a_merge_keeps_orphans_and_uses_the_ids_that_registering_gives(spark, od
 
     written = Warehouse(spark, tmp_path).snapshot()["order_daily"]
     assert_same_rows(ids.join(written, "order_id").drop("order_id"), merged.drop("action", "n_added"))
-    assert_same_rows(written.join(ids, "order_id", "anti"), Dataset(spark, odd_dir)["order_daily"].where("order_id = 5000"))
+    assert_same_rows(
+        written.join(ids, "order_id", "anti"), Dataset(spark, odd_dir)["order_daily"].where("order_id = 5000")
+    )
 
 
 def test_replacing_again_changes_no_counter(spark, own_dir):
@@ -64,8 +66,12 @@ def test_a_rebuild_restores_the_balance(spark, own_dir):
 def test_a_purge_removes_what_it_reports_and_no_more(spark, odd_dir, own_dir):
     report = maintenance.purge_delisted_advertisers(spark, own_dir, own_dir).collect()
 
-    removed = [Dataset(spark, odd_dir)[table].count() - Dataset(spark, own_dir)[table].count() for table in STORED_SCHEMAS]
-    assert report and removed == [len(report), *(sum(campaign[column] for campaign in report) for column in range(3, 8))]
+    removed = [
+        Dataset(spark, odd_dir)[table].count() - Dataset(spark, own_dir)[table].count() for table in STORED_SCHEMAS
+    ]
+    assert report and removed == [
+        len(report), *(sum(campaign[column] for campaign in report) for column in range(3, 8))
+    ]
     assert maintenance.purge_delisted_advertisers(spark, own_dir, own_dir).isEmpty()
 
 
