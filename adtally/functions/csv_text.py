@@ -1,4 +1,4 @@
-"""Splitting and building RFC 4180 records whose number of fields is not known beforehand.
+"""Splitting RFC 4180 records whose number of fields is not known beforehand.
 
 ``from_csv`` needs a fixed schema and hides how many fields a record had. Headers that drift and
 records that are cut short need the fields as an array.
@@ -28,12 +28,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def quote_field(text: Column) -> Column:
-    """The text as a field, quoted if it holds a comma, a quote or a line break."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
-
-
 def has_odd_quotes(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adtally.functions.conversion import or_empty
 from adtally.model import CAMPAIGN, LEVELS, Level, Tables
 from adtally.operators.allow_list import with_listed_name
-from adtally.operators.levels import at_level, key_maps
+from adtally.operators.levels import at_level, by_level, key_maps, largest_ids
 from adtally.operators.skew import number_rows
 from adtally.session import union_all
 
@@ -42,14 +42,17 @@ def new_keys(
     """The first sightings of unseen entities, each with its new ``entity_id``."""
     newcomers = unseen(first_sightings(sightings, file), tables, levels)
     numbered = number_rows(newcomers, "number", ["level"], [file, "src_row"])
-    one_row_per_level = key_maps(tables, levels).groupBy("level").agg(F.max("entity_id").alias("largest"))
-    return numbered.join(F.broadcast(one_row_per_level), "level", "left").select(
-        "level",
-        "ext_id",
-        (F.zeroifnull("largest") + F.col("number")).alias("entity_id"),
-        file,
-        "src_row",
-        "parent_ext_id",
+    entity_id = by_level(largest_ids(tables, levels)) + F.col("number")
+    return numbered.select("level", "ext_id", entity_id.alias("entity_id"), file, "src_row", "parent_ext_id")
+
+
+def with_attributes(keys: DataFrame, text_rows: DataFrame, file: str = "src_file") -> DataFrame:
+    """Add to ``new_keys`` the ``name``, ``preview_url`` and ``ext_advertiser_id`` in each entity's first row."""
+    return keys.join(text_rows, ["src_row", file]).select(
+        *keys.columns,
+        or_empty(by_level({level.name: level.name_field for level in LEVELS})).alias("name"),
+        or_empty("preview_url").alias("preview_url"),
+        "ext_advertiser_id",
     )
 
 
@@ -65,25 +68,16 @@ def with_surrogate_ids(facts: DataFrame, tables: Tables, keys: DataFrame, level:
     return own.join(extended_key_map(tables, keys, level), level.ext_id)
 
 
-def new_dimension_rows(
-    level: Level, keys: DataFrame, text_rows: DataFrame, advertisers: DataFrame, tables: Tables, file: str = "src_file"
-) -> DataFrame:
-    """The rows to append to a level's dimension. ``keys`` must cover the parent's level too."""
-    attributes = text_rows.select(
-        file,
-        "src_row",
-        "ext_advertiser_id",
-        or_empty(level.name_field).alias("name"),
-        or_empty("preview_url").alias("preview_url"),
-    )
-    rows = keys.where(at_level(level)).join(attributes, ["src_row", file])
+def new_dimension_rows(level: Level, entities: DataFrame, advertisers: DataFrame, tables: Tables) -> DataFrame:
+    """The rows to append to a level's dimension, from new keys ``with_attributes``, the parents' included."""
+    rows = entities.where(at_level(level))
     if level is CAMPAIGN:
         rows = with_listed_name(rows, advertisers)
     rows = rows.drop("ext_advertiser_id").withColumnsRenamed(
         {"entity_id": level.id, "ext_id": level.ext_id, "parent_ext_id": level.parent_ext_id}
     )
     if level.parent:
-        rows = rows.join(extended_key_map(tables, keys, level.parent), level.parent_ext_id)
+        rows = rows.join(extended_key_map(tables, entities, level.parent), level.parent_ext_id)
     return rows.select(*tables[level.dimension].columns)
 
 

@@ -26,13 +26,15 @@ def roll_up(
     Besides the counters and ``n_rows``, a fact has the ``src_row`` and ``parent_ext_id`` of its first
     row, and the ``extra`` aggregates. A sum that does not fit 64 bits is null.
     """
+    rules = {True: "try_sum({c}) FILTER (WHERE adds)", False: "max_by({c}, src_row) FILTER (WHERE NOT adds)"}
+    needed = ", ".join(rule for adds, rule in rules.items() if any(level.additive == adds for level in levels))
     return (
         per_level(rows, "parent_ext_id", levels=levels)
         .withColumn("adds", at_level(*ADDITIVE_LEVELS))
         .groupBy(file, "level", "ext_id", "log_date")
         .agg(
             F.count("*").alias("n_rows"),
-            *each_counter("coalesce(try_sum({c}) FILTER (WHERE adds), max_by({c}, src_row) FILTER (WHERE NOT adds))"),
+            *each_counter(f"coalesce({needed})"),
             F.min("src_row").alias("src_row"),
             F.min_by("parent_ext_id", "src_row").alias("parent_ext_id"),
             *extra,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.model import CAMPAIGN, FEED_ORDER, LEVELS, Level, Tables
 from adtally.operators.allow_list import listed_numbers
-from adtally.operators.levels import all_facts, at_level, key_maps, per_level
+from adtally.operators.levels import all_facts, at_level, key_maps, largest_ids, per_level
 from adtally.operators.skew import lookup
 from adtally.scratch import materialize
 from adtally.session import union_all
@@ -110,8 +110,7 @@ def dangling_ahead(tables: Tables) -> dict[str, int]:
     The new entity that gets such an id inherits those rows. Sound tables have none, and Parquet's
     statistics then answer for the fact tables without a scan.
     """
-    largest = dict(key_maps(tables).groupBy("level").agg(F.max("entity_id")).collect())
-    beyond = " OR ".join(f"(level = '{level.name}' AND entity_id > {largest.get(level.name, 0)})" for level in LEVELS)
+    beyond = " OR ".join(f"(level = '{name}' AND entity_id > {last})" for name, last in largest_ids(tables).items())
     return dict(pointers(tables).where(beyond).groupBy("level").agg(F.min("entity_id")).collect())
 
 

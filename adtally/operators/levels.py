@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,18 @@ def key_maps(tables: Tables, levels: Sequence[Level] = LEVELS) -> DataFrame:
     return union_all(tables[level.dimension].selectExpr(*_key_columns(level)) for level in levels)
 
 
+def largest_ids(tables: Tables, levels: Sequence[Level] = LEVELS) -> dict[str, int]:
+    """By level name, the dimension's largest surrogate id, or 0 if it is empty."""
+    found = dict(key_maps(tables, levels).groupBy("level").agg(F.max("entity_id")).collect())
+    return {level.name: found.get(level.name, 0) for level in levels}
+
+
+def by_level(values: Mapping[str, object]) -> Column:
+    """For each row, the SQL expression or number given for the name of its ``level``."""
+    cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items())
+    return F.expr(f"CASE level {cases} END")
+
+
 def all_entities(tables: Tables) -> DataFrame:
     """The dimensions as one table. A campaign's ``parent_id`` is its advertiser's external id."""
     return union_all(

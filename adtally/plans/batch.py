@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.days import on_days
 from adtally.model import COUNTERS, LEVELS, STORED_SCHEMAS, Level, Status, Tables
-from adtally.operators.dimensions import new_dimension_rows, new_keys, with_surrogate_ids
+from adtally.operators.dimensions import new_dimension_rows, new_keys, with_attributes, with_surrogate_ids
 from adtally.operators.facts import add_facts, clear_dates, replace_facts
 from adtally.operators.hierarchy import dangling_ahead
 from adtally.operators.ledger import STORED, build_ledger, opening_entries, with_history
@@ -138,8 +138,9 @@ class Batch:
     def _registrations(
         self, files: Sequence[StagedFile], keys: DataFrame, levels: Sequence[Level] = LEVELS
     ) -> dict[str, Change]:
-        sources = self._staging.text_rows_of(files), self._staging.feed.advertisers, self._history.tables
-        return {level.dimension: Append(new_dimension_rows(level, keys, *sources, file="turn")) for level in levels}
+        entities = self._save(with_attributes(keys, self._staging.text_rows_of(files), file="turn"))
+        advertisers, tables = self._staging.feed.advertisers, self._history.tables
+        return {level.dimension: Append(new_dimension_rows(level, entities, advertisers, tables)) for level in levels}
 
     def _merge(self, level: Level, keys: DataFrame) -> Change:
         tables, days = self._history.tables, _days(self._accepted)

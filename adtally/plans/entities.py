@@ -15,7 +15,7 @@ from adtally.operators import dimensions, hierarchy, links, names
 from adtally.operators.levels import at_level, per_level
 from adtally.plans import sql
 from adtally.plans.common import good_feed_rows, target_warehouse
-from adtally.scratch import materialize
+from adtally.scratch import materialize, scratch_space
 from adtally.sources.dataset import Dataset
 
 
@@ -64,11 +64,10 @@ def _register(data: Dataset, levels: Sequence[Level], target: str | None) -> Dat
     with_parents = [level for level in LEVELS if level in levels or level is levels[0].parent]
     sightings = per_level(good_feed_rows(data), "parent_ext_id", levels=with_parents)
     keys = materialize(dimensions.new_keys(sightings, data, with_parents))
-    added = {
-        level.dimension: dimensions.new_dimension_rows(level, keys, data["feed_rows"], data["advertiser_list"], data)
-        for level in levels
-    }
-    written = target_warehouse(data.spark, target).store({name: data[name].union(rows) for name, rows in added.items()})
+    with scratch_space(data.spark) as save:
+        entities, advertisers = save(dimensions.with_attributes(keys, data["feed_rows"])), data["advertiser_list"]
+        added = {level.dimension: dimensions.new_dimension_rows(level, entities, advertisers, data) for level in levels}
+        written = target_warehouse(data.spark, target).store({name: data[name].union(added[name]) for name in added})
 
     level = levels[-1]
     dimension = written[level.dimension]

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.csv_text import quote_field
 from adtally.functions.days import log_day
-from adtally.model import CAMPAIGN, CREATIVE, HEADER_NAMES, ORDER, TEXT_FIELDS, Tables
-from adtally.scratch import scratch_space
-from adtally.session import union_all
-from adtally.sources.named_files import write_named_files
+from adtally.model import CAMPAIGN, CREATIVE, HEADER_NAMES, ORDER, Tables
+from adtally.sources.named_files import save_as_named_files
+
+_RFC_4180 = {
+    "header": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def as_delivery_rows(tables: Tables) -> DataFrame:
@@ -28,11 +34,10 @@ def as_delivery_rows(tables: Tables) -> DataFrame:
 
 
 def write_delivery_files(rows: DataFrame, folder: str) -> list[str]:
-    """Write delivery rows to the CSV files that their ``src_file`` names, and return those names."""
-    fields = [quote_field(F.col(name)) if name in TEXT_FIELDS else F.col(name).cast("string") for name in HEADER_NAMES]
-    line = F.concat_ws(",", *fields)
-    with scratch_space(rows.sparkSession) as save:
-        records = save(rows.select(F.col("src_file").alias("file_name"), CREATIVE.ext_id, line.alias("line_text")))
-        headers = records.select("file_name").distinct().withColumn("line_text", F.lit(",".join(HEADER_NAMES.values())))
-        # A header has no creative id, and nulls sort first.
-        return write_named_files(union_all([records, headers]), [CREATIVE.ext_id], folder)
+    """Write delivery rows to the CSV files that their ``src_file`` names, and return those names.
+
+    Rebalancing spreads a large file over many tasks. The order of rows within a file is not fixed.
+    """
+    named = rows.select(F.col("src_file").alias("file_name"), *(F.col(c).alias(n) for c, n in HEADER_NAMES.items()))
+    writer = named.hint("rebalance", "file_name").write.format("csv").options(**_RFC_4180)
+    return save_as_named_files(rows.sparkSession, writer, folder, len(",".join(HEADER_NAMES.values()) + "\n"))

@@ -1,59 +1,60 @@
-"""Writing text files under exact names, which Spark's own writers do not offer."""
+"""Writing files under exact names, which Spark's own writers do not offer."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import shutil
+import uuid
+from collections.abc import Callable
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from adtally.sources.filesystem import Folder
 
 _PARTITION = "file_name="
 
 
-def write_named_files(lines: DataFrame, order: Sequence[str], folder: str) -> list[str]:
-    """Write each ``line_text``, sorted by ``order``, to its ``file_name`` in ``folder``; return the names.
+def save_as_named_files(spark: SparkSession, writer: DataFrameWriter, folder: str, header_bytes: int = 0) -> list[str]:
+    """Run a text or CSV writer so that each row ends up in ``folder`` under its ``file_name``; return the names.
 
-    Spark sorts and encodes the lines as evenly sized parts, however large one file is. The one step that
-    is serial per file is appending its parts, a byte copy on an executor that holds one buffer at a time.
-    A file appears under its name only when complete, and an existing file is never replaced.
+    Spark formats and writes the rows as parts, as many per file as its partitioning gives. A single part
+    is just renamed. Several are appended in task order, each but the first without its ``header_bytes``.
+    That byte copy runs on an executor and is the only step that is serial per file. A file appears under
+    its name only when complete, and an existing file is never replaced.
     """
-    spark = lines.sparkSession
     target = Folder(spark, folder)
     with target.temporary_subfolder("_parts") as parts:
-        ordered = lines.repartitionByRange("file_name", *order).sortWithinPartitions("file_name", *order)
-        ordered.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(parts, lineSep="\n")
-
+        writer.partitionBy("file_name").mode("append").save(parts)
         partitions = [name for name in Folder(spark, parts).names() if name.startswith(_PARTITION)]
         names = [unquote(partition.removeprefix(_PARTITION)) for partition in partitions]
         if taken := set(names).intersection(target.names()):
             raise FileExistsError(f"{folder} already holds {sorted(taken)}")
-        if names:
-            append_parts = _part_appender(target.qualified_path, parts.rsplit("/", 1)[1])
-            spark.sparkContext.parallelize(zip(partitions, names), len(names)).foreach(append_parts)
+        assemble = _assembler(target.qualified_path, parts.rpartition("/")[2], header_bytes)
+        spark.sparkContext.parallelize(list(zip(partitions, names))).foreach(assemble)
     return names
 
 
-def _part_appender(folder_uri: str, parts_name: str):
-    """A task that needs nothing from this package on the executors, and that is safe to repeat."""
-
-    def append_parts(task: tuple[str, str]) -> None:
-        import shutil
-        import uuid
-        from urllib.parse import quote
-
-        from pyarrow import fs
+def _assembler(folder: str, parts_name: str, header_bytes: int) -> Callable[[tuple[str, str]], None]:
+    """A task that is safe to repeat. It is a closure, so that executors do not need this package."""
+    uri = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
 
+    def assemble(task: tuple[str, str]) -> None:
         partition, name = task
-        system, root = fs.FileSystem.from_uri(quote(folder_uri.replace("s3a://", "s3://", 1), safe=":/@"))
+        system, root = fs.FileSystem.from_uri(uri)
+        if system.get_file_info(f"{root}/{name}").is_file:
+            return
         listing = system.get_file_info(fs.FileSelector(f"{root}/{parts_name}/{partition}"))
         parts = [part for part in listing if part.base_name.startswith("part-")]
-        draft = f"{root}/{parts_name}/{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as whole:
-            for part in sorted(parts, key=lambda part: (int(part.base_name.split("-")[1]), part.base_name)):
-                with system.open_input_stream(part.path) as piece:
-                    shutil.copyfileobj(piece, whole, 8 << 20)
-        system.move(draft, f"{root}/{name}")
-
-    return append_parts
+        parts.sort(key=lambda part: (int(part.base_name.split("-")[1]), part.base_name))
+        whole = parts[0].path
+        if len(parts) > 1:
+            whole = f"{root}/{parts_name}/{uuid.uuid4().hex}"
+            with system.open_output_stream(whole) as output:
+                for number, part in enumerate(parts):
+                    with system.open_input_stream(part.path) as piece:
+                        piece.read(header_bytes if number else 0)
+                        shutil.copyfileobj(piece, output, 8 << 20)
+        system.move(whole, f"{root}/{name}")
+
+    return assemble

@@ -1,4 +1,4 @@
-"""Conversions, file names and CSV fields."""
+"""Conversions, file names and CSV fields. The garbled texts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adtally.functions.conversion import to_integer, to_log_date
-from adtally.functions.csv_text import quote_field, split_record
+from adtally.functions.csv_text import split_record
 from adtally.functions.days import day_number, on_days
 from adtally.functions.file_names import extension, in_month, is_dated, name_date
 from adtally.session import small_frame
@@ -79,14 +79,10 @@ def test_dates_agree_with_python(spark, days):
 
 @FEW_EXAMPLES
 @given(st.lists(st.lists(st.text('a ,"\n\r\\é🎬', max_size=5), min_size=1, max_size=4), min_size=30, max_size=30))
-def test_fields_survive_quoting_and_splitting(spark, records):
+def test_records_split_into_the_fields_that_python_wrote(spark, records):
     lines = [csv_text([record], lineterminator="\r\n")[:-2] for record in records]
 
-    def split_quote_split(line):
-        return split_record(F.array_join(F.transform(split_record(line), quote_field), ","))
-
     assert evaluate(spark, split_record, lines) == records
-    assert evaluate(spark, split_quote_split, lines) == records
 
 
 def test_a_huge_field_is_split_whole(spark):

@@ -1,4 +1,4 @@
-"""Which files a load accepts and what it stores, on hand-made cases and on random tangles."""
+"""Which files a load accepts and what it stores, on made-up cases and on random tangles."""
 
 from __future__ import annotations
 
