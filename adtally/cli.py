@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.model import DateStyle
 from adtally.plans import (
     audits,
     drills,
@@ -65,17 +66,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _import_month(spark: SparkSession, args: argparse.Namespace) -> None:
     year, month = args.month or (None, None)
     report = loads.import_folder(
-        spark, args.folder, args.allow_list, year, month, args.target, zone=args.zone, run_id=args.run_id
+        spark, args.folder, args.allow_list, year, month, args.target, dates=_dates(args), run_id=args.run_id
     )
     report.orderBy("src_file").show(report.count(), truncate=False)
 
 
 def _import_file(spark: SparkSession, args: argparse.Namespace) -> None:
-    loads.import_file(spark, args.file, args.allow_list, args.target, zone=args.zone).show(truncate=False)
+    loads.import_file(spark, args.file, args.allow_list, args.target, dates=_dates(args)).show(truncate=False)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    query = watch_folder(spark, args.folder, args.allow_list, args.target, zone=args.zone, interval=args.every)
+    query = watch_folder(spark, args.folder, args.allow_list, args.target, dates=_dates(args), interval=args.every)
     query.awaitTermination()
 
 
@@ -107,7 +108,12 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _database(args: argparse.Namespace) -> Database:
-    return Database(args.url, json.loads(args.options.read_text()) if args.options else {})
+    options, names = (json.loads(file.read_text()) if file else {} for file in (args.options, args.names))
+    return Database(args.url, options, names)
+
+
+def _dates(args: argparse.Namespace) -> DateStyle:
+    return DateStyle(args.zone, args.date_format or ())
 
 
 def _month(text: str) -> tuple[int, int]:
@@ -131,23 +137,28 @@ _ARGUMENTS = {
     "tables": {"nargs": "+", "help": "table names"},
     "--month": {"type": _month, "metavar": "YYYY-MM", "help": "default: every dated file"},
     "--zone": {"default": "UTC", "help": "time zone of the dates in the files (default: UTC)"},
+    "--date-format": {"action": "append", "metavar": "PATTERN", "help": "a further date form, such as 'MMM d, yyyy'"},
     "--run-id": {"help": "give the same id again to resume an interrupted run"},
     "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes'; default: stop once caught up"},
     "--options": {"type": Path, "metavar": "FILE", "help": "JSON object of JDBC options, such as user and password"},
+    "--names": {"type": Path, "metavar": "FILE", "help": "JSON object of the database's own table and column names"},
     "--output": {"metavar": "PATH", "help": "write the result as Parquet instead of showing its first rows"},
 }
+_DATES = ("--zone", "--date-format")
 
 _COMMANDS = {
     "import": (
-        _import_month, "load a folder's files", ["folder", "allow_list", "target", "--month", "--zone", "--run-id"]
+        _import_month, "load a folder's files", ["folder", "allow_list", "target", "--month", *_DATES, "--run-id"]
     ),
-    "import-file": (_import_file, "load or reload one file", ["file", "allow_list", "target", "--zone"]),
-    "watch": (_watch, "load files as they land", ["folder", "allow_list", "target", "--zone", "--every"]),
+    "import-file": (_import_file, "load or reload one file", ["file", "allow_list", "target", *_DATES]),
+    "watch": (_watch, "load files as they land", ["folder", "allow_list", "target", *_DATES, "--every"]),
     "stage-feed": (
         _stage_feed, "store a folder's files as tables for the audit jobs", ["folder", "allow_list", "data_dir"]
     ),
-    "to-database": (_to_database, "export the six tables", ["data_dir", "url", "--options"]),
-    "from-database": (_from_database, "take over the six tables of a database", ["url", "target", "--options"]),
+    "to-database": (_to_database, "export the six tables", ["data_dir", "url", "--options", "--names"]),
+    "from-database": (
+        _from_database, "take over the six tables of a database", ["url", "target", "--options", "--names"]
+    ),
     "compact": (_compact, "rewrite tables in one piece and list the folders no longer needed", ["target", "tables"]),
 }
 

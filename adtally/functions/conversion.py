@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adtally.model import DateStyle
+
 # Spark's casts also take tabs, line ends and partial dates, so the form is checked as well.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -29,8 +31,8 @@ def to_integer(column: str) -> Column:
     return F.expr(f"if({fills_text} OR {column} RLIKE r'{_INTEGER}', {value}, NULL)")
 
 
-def to_log_date(text: Column, zone: str = "UTC") -> Column:
-    """Epoch seconds of ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy``, read in ``zone``.
+def to_log_date(text: Column, dates: DateStyle = DateStyle()) -> Column:
+    """Epoch seconds of ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy`` or one of the style's formats.
 
     A clock time that a clock change skips or repeats takes the offset from before the change.
     """
@@ -39,9 +41,13 @@ def to_log_date(text: Column, zone: str = "UTC") -> Column:
         trimmed.rlike(_US_DATE), F.regexp_replace(trimmed, _US_DATE, "$3-$1-$2")
     )
     clock = iso.try_cast("timestamp_ntz")
-    if zone != "UTC":
-        clock = F.convert_timezone(F.lit(zone), F.lit("UTC"), clock)
-    return (clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
+    if dates.zone != "UTC":
+        clock = F.convert_timezone(F.lit(dates.zone), F.lit("UTC"), clock)
+    zoned = F.concat(trimmed, F.lit(f" {dates.zone}"))
+    return F.coalesce(
+        (clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint"),
+        *(F.unix_seconds(F.try_to_timestamp(zoned, F.lit(f"{pattern} VV"))) for pattern in dates.extra_formats),
+    )
 
 
 def or_empty(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ daily facts keyed by surrogate id and ``log_date`` (epoch seconds).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -111,6 +111,14 @@ STORED_SCHEMAS = {
 Tables = Mapping[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class DateStyle:
+    """How a feed writes its dates: their time zone, and Spark datetime patterns beyond the built-in forms."""
+
+    zone: str = "UTC"
+    extra_formats: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder of delivery files and the allow-list that applies to it.
@@ -123,6 +131,7 @@ class Feed:
     files: DataFrame
     rows: DataFrame
     advertisers: DataFrame
+    dates: DateStyle = DateStyle()
 
 
 class Status(StrEnum):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions.conversion import or_empty, to_log_date
 from adtally.functions.csv_text import has_required_names, header_names, required_names, split_record
 from adtally.functions.file_names import extension, in_month, is_dated, name_date
+from adtally.model import DateStyle
 from adtally.operators.skew import lookup
 
 
@@ -57,13 +58,13 @@ def file_versions(files: DataFrame) -> DataFrame:
     )
 
 
-def first_dates(kept_rows: DataFrame, zone: str = "UTC") -> DataFrame:
+def first_dates(kept_rows: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """Per file, the ``log_date`` of its first kept row, which a load of it clears; null if it is invalid."""
     return (
         kept_rows.groupBy("src_file", "date_text")
         .agg(F.min("src_row").alias("src_row"))
         .groupBy("src_file")
-        .agg(F.min_by(to_log_date(F.col("date_text"), zone), "src_row").alias("log_date"))
+        .agg(F.min_by(to_log_date(F.col("date_text"), dates), "src_row").alias("log_date"))
     )
 
 

@@ -6,22 +6,25 @@ six counters all convert. The same functions serve batch and streaming DataFrame
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.conversion import or_empty, to_integer, to_log_date
 from adtally.functions.days import log_day
-from adtally.model import COUNTERS, FEED_ORDER, HEADER_NAMES, INTEGER_FIELDS, TEXT_FIELDS
+from adtally.model import COUNTERS, FEED_ORDER, HEADER_NAMES, INTEGER_FIELDS, TEXT_FIELDS, DateStyle
 from adtally.operators.allow_list import keep_listed, with_listed_name
 
 
-def typed_rows(rows: DataFrame, zone: str = "UTC") -> DataFrame:
+def typed_rows(rows: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """Convert the delivery columns; ``date_text`` becomes ``log_date``. Invalid fields become null.
 
     The values come out of a generator. Spark would copy a plain projection into every filter and
     join condition above it, and so convert each field several times.
     """
-    converted = F.struct(*(value.alias(name) for name, value in _conversions(zone).items()))
+    converted = F.struct(*(value.alias(name) for name, value in _conversions(dates).items()))
     return rows.select(
         *(name for name in rows.columns if name not in HEADER_NAMES),
         *(or_empty(name).alias(name) for name in TEXT_FIELDS),
@@ -34,21 +37,21 @@ def is_good() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("log_date", *INTEGER_FIELDS)))
 
 
-def good_rows(rows: DataFrame, advertisers: DataFrame, zone: str = "UTC") -> DataFrame:
+def good_rows(rows: DataFrame, advertisers: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """The good rows, typed."""
-    return typed_rows(keep_listed(rows, advertisers), zone).where(is_good())
+    return typed_rows(keep_listed(rows, advertisers), dates).where(is_good())
 
 
 def bad_rows(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
     """The kept rows that are not good, unchanged."""
-    n_converted = sum(value.isNotNull().cast("int") for value in _conversions().values())
-    return keep_listed(rows, advertisers).where(n_converted <= len(INTEGER_FIELDS)).select(*rows.columns)
+    any_invalid = reduce(or_, (value.isNull() for value in _conversions().values()))
+    return keep_listed(rows, advertisers).where(any_invalid).select(*rows.columns)
 
 
-def normalized_rows(rows: DataFrame, advertisers: DataFrame, zone: str = "UTC") -> DataFrame:
+def normalized_rows(rows: DataFrame, advertisers: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """The good rows, typed, with their calendar day and their advertiser's listed name."""
     return (
-        typed_rows(with_listed_name(rows, advertisers), zone)
+        typed_rows(with_listed_name(rows, advertisers), dates)
         .where(is_good())
         .select(
             "src_row",
@@ -84,10 +87,10 @@ def date_spellings(rows: DataFrame, zone: str) -> DataFrame:
     spellings = rows.groupBy(or_empty("date_text").alias("date_text")).agg(F.count("*").alias("n_rows"))
     text = F.col("date_text")
     return spellings.withColumn("log_date", to_log_date(text)).withColumns(
-        {"log_day": log_day(), "zoned_log_date": to_log_date(text, zone)}
+        {"log_day": log_day(), "zoned_log_date": to_log_date(text, DateStyle(zone))}
     )
 
 
-def _conversions(zone: str = "UTC") -> dict[str, Column]:
+def _conversions(dates: DateStyle = DateStyle()) -> dict[str, Column]:
     integers = {name: to_integer(name) for name in INTEGER_FIELDS}
-    return {"log_date": to_log_date(F.col("date_text"), zone), **integers}
+    return {"log_date": to_log_date(F.col("date_text"), dates), **integers}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions.conversion import to_integer
 from adtally.functions.counters import any_counter
 from adtally.functions.days import day_number
-from adtally.model import CAMPAIGN, LEVELS
+from adtally.model import CAMPAIGN, LEVELS, DateStyle
 from adtally.operators.facts import roll_up
 from adtally.operators.levels import at_level
 from adtally.operators.normalize import is_good, typed_rows
@@ -33,12 +33,12 @@ def entity_counts(files: DataFrame, kept_rows: DataFrame) -> DataFrame:
     return every_file.withColumn("passed", counts_are_plausible())
 
 
-def stage_facts(kept_rows: DataFrame, zone: str) -> DataFrame:
+def stage_facts(kept_rows: DataFrame, dates: DateStyle) -> DataFrame:
     """Roll kept text rows up by ``turn``, marking the facts that a bad row went into.
 
     This is the only pass of a load that converts text. Every later step reads its result.
     """
-    return roll_up(typed_rows(kept_rows, zone), "turn", extra=[F.bool_and(is_good()).alias("is_good")])
+    return roll_up(typed_rows(kept_rows, dates), "turn", extra=[F.bool_and(is_good()).alias("is_good")])
 
 
 def screen_rows(staged: DataFrame) -> DataFrame:

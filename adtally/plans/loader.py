@@ -40,22 +40,21 @@ def load_files(
     *,
     initial: Tables | None = None,
     run_id: str | None = None,
-    zone: str = "UTC",
 ) -> DataFrame:
     """One run of a ``Loader``."""
-    with Loader(feed, warehouse, initial=initial, zone=zone) as loader:
+    with Loader(feed, warehouse, initial=initial) as loader:
         return loader.run(files, run_id)
 
 
 class Loader:
     """Loads files of one feed into one warehouse. Use it as a context manager.
 
-    A warehouse that has none of the six tables yet starts from ``initial``, or from empty tables. Dates in
-    the files are read in ``zone``. Files that are tried again straight away are not converted again.
+    A warehouse that has none of the six tables yet starts from ``initial``, or from empty tables.
+    Files that are tried again straight away are not converted again.
     """
 
-    def __init__(self, feed: Feed, warehouse: Warehouse, *, initial: Tables | None = None, zone: str = "UTC"):
-        self._feed, self._warehouse, self._initial, self._zone = feed, warehouse, initial, zone
+    def __init__(self, feed: Feed, warehouse: Warehouse, *, initial: Tables | None = None):
+        self._feed, self._warehouse, self._initial = feed, warehouse, initial
         self._staging: Staging | None = None
         self._staging_space = ExitStack()
 
@@ -73,7 +72,8 @@ class Loader:
         """
         run_id, snapshot = run_id or uuid.uuid4().hex, self._warehouse.snapshot()
         of_this_run = F.col("run_id") == run_id
-        done = {row.src_file for row in snapshot[REPORT].where(of_this_run).collect()} if REPORT in snapshot else set()
+        reported = snapshot[REPORT].where(of_this_run).select("src_file").collect() if REPORT in snapshot else []
+        done = {row.src_file for row in reported}
         while (pending := [file for file in files if file.name not in done]) or REPORT not in snapshot:
             snapshot, taken = self._load_batch(pending, snapshot, run_id, first_load_no=len(done) + 1)
             done.update(taken)
@@ -110,7 +110,7 @@ class Loader:
             return reused
         self._drop_staging()
         save = self._staging_space.enter_context(scratch_space(self._warehouse.spark))
-        self._staging = stage(self._feed, files, save, self._zone)
+        self._staging = stage(self._feed, files, save)
         return self._staging
 
     def _drop_staging(self) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.counters import counter_sums
 from adtally.functions.days import day_number, log_day
-from adtally.model import CAMPAIGN, COUNTERS, Status
+from adtally.model import CAMPAIGN, COUNTERS, DateStyle, Status
 from adtally.operators.files import dated_files, file_versions, month_files, named_file
 from adtally.operators.levels import all_entities, all_facts, facts_with_ext_ids
 from adtally.plans.common import DEFAULT_FILE, DEFAULT_MONTH, DEFAULT_YEAR, target_warehouse
@@ -31,7 +31,7 @@ def import_folder(
     month: int | None,
     target: str,
     *,
-    zone: str = "UTC",
+    dates: DateStyle = DateStyle(),
     run_id: str | None = None,
 ) -> DataFrame:
     """The monthly run: load a month's CSV files, in name order, into the warehouse at ``target``.
@@ -39,23 +39,27 @@ def import_folder(
     Without a year and month, every dated file is loaded. A rejected file does not stop the run, but a
     missing ``allow_list`` does, before anything is written. Returns one row per file with its outcome.
     """
-    return _import(folder, choose_files(spark, folder, year, month), allow_list, target, zone, run_id)
+    return _import(folder, choose_files(spark, folder, year, month), allow_list, target, dates, run_id)
 
 
-def import_file(spark: SparkSession, path: str, allow_list: str, target: str, *, zone: str = "UTC") -> DataFrame:
+def import_file(
+    spark: SparkSession, path: str, allow_list: str, target: str, *, dates: DateStyle = DateStyle()
+) -> DataFrame:
     """Load one CSV file, whatever its name, into the warehouse at ``target``, and return its outcome."""
     require_file(spark, path)
     folder, _, name = Folder(spark, path).qualified_path.rpartition("/")
-    return _import(folder, named_file(list_folder(spark, folder), name), allow_list, target, zone, run_id=None)
+    return _import(folder, named_file(list_folder(spark, folder), name), allow_list, target, dates, run_id=None)
 
 
-def _import(folder: str, chosen: DataFrame, allow_list: str, target: str, zone: str, run_id: str | None) -> DataFrame:
+def _import(
+    folder: str, chosen: DataFrame, allow_list: str, target: str, dates: DateStyle, run_id: str | None
+) -> DataFrame:
     spark = chosen.sparkSession
     require_file(spark, allow_list)
     with scratch_space(spark) as save:
-        feed = read_feed(folder, allow_list, chosen, save)
+        feed = read_feed(folder, allow_list, chosen, save, dates)
         files = queue(feed.files.withColumnRenamed("file_name", "src_file"))
-        return load_files(feed, files, Warehouse(spark, target), run_id=run_id, zone=zone).select(*OUTCOME_COLUMNS)
+        return load_files(feed, files, Warehouse(spark, target), run_id=run_id).select(*OUTCOME_COLUMNS)
 
 
 def load_file(

@@ -64,14 +64,14 @@ def queue(files: DataFrame, *, by_arrival: bool = False) -> list[QueuedFile]:
     return [QueuedFile(name, header_ok) for _, name, header_ok in sorted(listed)]
 
 
-def stage(feed: Feed, queued: Sequence[QueuedFile], save: Save, zone: str = "UTC") -> Staging:
+def stage(feed: Feed, queued: Sequence[QueuedFile], save: Save) -> Staging:
     """Stage the first ``MAX_TURN`` files of a queue, which is as many as one ledger can tell apart."""
     queued = queued[:MAX_TURN]
     turns = {file.name: turn for turn, file in enumerate(queued, 1) if file.header_ok}
     rows, spark = _with_turns(feed.rows, turns), feed.rows.sparkSession
     facts, sizes = side_by_side(
         spark,
-        lambda: save(stage_facts(keep_listed(rows, feed.advertisers), zone), partition_by="level"),
+        lambda: save(stage_facts(keep_listed(rows, feed.advertisers), feed.dates), partition_by="level"),
         lambda: dict(feed.rows.where(F.col("src_file").isin(list(turns))).groupBy("src_file").count().collect()),
     )
     kept, entities = side_by_side(spark, lambda: _by_turn(screen_rows(facts)), lambda: _by_turn(screen_entities(facts)))

@@ -26,6 +26,16 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# These cut the fixed cost of a query, which is what counts on one machine with little data.
+SMALL_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Leave ``master`` unset under spark-submit."""

@@ -36,8 +36,9 @@ def as_delivery_rows(tables: Tables) -> DataFrame:
 def write_delivery_files(rows: DataFrame, folder: str) -> list[str]:
     """Write delivery rows to the CSV files that their ``src_file`` names, and return those names.
 
-    Rebalancing spreads a large file over many tasks. The order of rows within a file is not fixed.
+    Rebalancing spreads a large file over many tasks, each of which sorts its rows by creative and date.
     """
     named = rows.select(F.col("src_file").alias("file_name"), *(F.col(c).alias(n) for c, n in HEADER_NAMES.items()))
-    writer = named.hint("rebalance", "file_name").write.format("csv").options(**_RFC_4180)
+    parts = named.hint("rebalance", "file_name").sortWithinPartitions("file_name", "Creative ID", "Date")
+    writer = parts.write.format("csv").options(**_RFC_4180)
     return save_as_named_files(rows.sparkSession, writer, folder, len(",".join(HEADER_NAMES.values()) + "\n"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.conversion import or_empty
 from adtally.functions.csv_text import has_required_names, split_record
-from adtally.model import HEADER_NAMES, Feed
+from adtally.model import HEADER_NAMES, DateStyle, Feed
 from adtally.operators.files import dated_files, month_files
 from adtally.operators.skew import number_rows
 from adtally.scratch import Save, materialize
@@ -22,18 +22,18 @@ def require_file(spark: SparkSession, path: str) -> None:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``arrived_at`` of the files directly in a folder, empty ones included.
+    """``file_name``, ``n_bytes`` and ``arrived_at`` of the files directly in a folder, empty ones included.
 
     Names that start with ``.`` or ``_`` mark unfinished or auxiliary files, as everywhere in Spark.
     """
     require_file(spark, folder)
     files = [
-        {"file_name": entry.name, "modified_ms": entry.modified_ms}
+        {"file_name": entry.name, "n_bytes": entry.n_bytes, "modified_ms": entry.modified_ms}
         for entry in Folder(spark, folder).entries()
         if entry.is_file and not entry.name.startswith((".", "_"))
     ]
-    listing = small_frame(spark, files, "file_name string, modified_ms bigint")
-    return listing.select("file_name", F.timestamp_millis("modified_ms").alias("arrived_at"))
+    listing = small_frame(spark, files, "file_name string, n_bytes bigint, modified_ms bigint")
+    return listing.select("file_name", "n_bytes", F.timestamp_millis("modified_ms").alias("arrived_at"))
 
 
 def choose_files(spark: SparkSession, folder: str, year: int | None = None, month: int | None = None) -> DataFrame:
@@ -68,7 +68,9 @@ def scan_folder(spark: SparkSession, folder: str, year: int | None = None, month
     return number_rows(rows, "row_no", ["src_file"], ["src_row"]).select("src_file", "row_no", *HEADER_NAMES)
 
 
-def read_feed(folder: str, allow_list: str, chosen: DataFrame, save: Save = materialize) -> Feed:
+def read_feed(
+    folder: str, allow_list: str, chosen: DataFrame, save: Save = materialize, dates: DateStyle = DateStyle()
+) -> Feed:
     """The ``chosen`` files of a folder and the allow-list as a feed, each parsed only once."""
     spark = chosen.sparkSession
 
@@ -77,7 +79,7 @@ def read_feed(folder: str, allow_list: str, chosen: DataFrame, save: Save = mate
         return files, save(rows)
 
     (files, rows), advertisers = side_by_side(spark, deliveries, lambda: save(read_allow_list(spark, allow_list, save)))
-    return Feed(files, rows, advertisers)
+    return Feed(files, rows, advertisers, dates)
 
 
 def bind_by_header(records: DataFrame, headers: DataFrame) -> DataFrame:

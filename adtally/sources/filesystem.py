@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 class Entry:
     name: str
     is_file: bool
+    n_bytes: int
     modified_ms: int
 
 
@@ -48,7 +49,10 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._list(subfolder))
 
     def entries(self) -> list[Entry]:
-        return [Entry(item.getPath().getName(), item.isFile(), item.getModificationTime()) for item in self._list()]
+        return [
+            Entry(status.getPath().getName(), status.isFile(), status.getLen(), status.getModificationTime())
+            for status in self._list()
+        ]
 
     def _list(self, subfolder: str = ""):
         return self._fs.listStatus(self._locate(subfolder)) if self.exists(subfolder) else []

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.file_names import scanned_file_name
-from adtally.model import Feed, Tables
+from adtally.model import DateStyle, Feed, Tables
 from adtally.operators.files import dated_files
 from adtally.plans.loader import load_files
 from adtally.plans.staging import queue
 from adtally.scratch import Save, scratch_space
-from adtally.sources.csv_folder import read_feed, require_file
+from adtally.sources.csv_folder import choose_files, read_feed, require_file
 from adtally.sources.filesystem import literal_path
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.sink import start
@@ -29,7 +28,6 @@ def load_arrivals(
     warehouse: Warehouse,
     *,
     initial: Tables | None = None,
-    zone: str = "UTC",
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load the dated files that a stream announces (``file_name``, ``arrived_at``), by arrival and then name.
@@ -43,13 +41,19 @@ def load_arrivals(
         with scratch_space(warehouse.spark) as save:
             feed = open_feed(dated_files(batch), save)
             files = queue(dated_files(feed.files), by_arrival=True)
-            load_files(feed, files, warehouse, initial=initial, run_id=RUN_ID, zone=zone)
+            load_files(feed, files, warehouse, initial=initial, run_id=RUN_ID)
 
     return start(arrivals.writeStream.foreachBatch(load_batch), warehouse, "load_files", interval)
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, allow_list: str, target: str, *, zone: str = "UTC", interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    allow_list: str,
+    target: str,
+    *,
+    dates: DateStyle = DateStyle(),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Load the CSV files that land in a folder into the warehouse at ``target``.
 
@@ -63,5 +67,10 @@ def watch_folder(
         .load(literal_path(str(folder)))
         .select(scanned_file_name().alias("file_name"), F.col("modificationTime").alias("arrived_at"))
     )
-    open_feed = partial(read_feed, folder, allow_list)
-    return load_arrivals(arrivals, open_feed, Warehouse(spark, target), zone=zone, interval=interval)
+
+    def open_feed(arrived: DataFrame, save: Save) -> Feed:
+        # The stream has no row for a file without bytes. It changes no table, so any batch may report it.
+        empty = choose_files(spark, folder).where("n_bytes = 0").select(*arrived.columns)
+        return read_feed(folder, allow_list, arrived.union(empty), save, dates)
+
+    return load_arrivals(arrivals, open_feed, Warehouse(spark, target), interval=interval)

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from adtally.session import build_session
+from adtally.session import SMALL_DATA_SETTINGS, build_session
 from tests.builders import odd_tables, write_dataset
 from tests.support import sample_dir
 
@@ -16,11 +16,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            **SMALL_DATA_SETTINGS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -11,6 +11,7 @@ from adtally.functions.conversion import to_integer, to_log_date
 from adtally.functions.csv_text import split_record
 from adtally.functions.days import day_number, on_days
 from adtally.functions.file_names import extension, in_month, is_dated, name_date
+from adtally.model import DateStyle
 from adtally.session import small_frame
 from tests.brute_force import parse_date, parse_integer
 from tests.builders import DAY, MAY_1, csv_text
@@ -57,11 +58,18 @@ def test_dates(spark, configure, ansi):
 def test_a_skipped_or_repeated_clock_time_takes_the_offset_from_before_the_change(spark):
     texts = ["2016-05-01", "2016-03-13 02:30:00", "2016-11-06 01:30:00"]
 
-    zoned = evaluate(spark, lambda text: to_log_date(text, "America/New_York"), texts)
+    zoned = evaluate(spark, lambda text: to_log_date(text, DateStyle("America/New_York")), texts)
 
     assert [(instant - parse_date(text)) / 3600 for instant, text in zip(zoned, texts)] == [4, 5, 4]
 
 
+def test_extra_date_formats_are_read_in_the_same_zone(spark):
+    style = DateStyle("Asia/Tokyo", ["MMM d, yyyy", "yyyy-MM-dd'T'HH:mm"])
+    texts = ["2016-05-01", " May 1, 2016 ", "2016-05-01T00:00", "May 32, 2016"]
+
+    assert evaluate(spark, lambda text: to_log_date(text, style), texts) == [*[MAY_1 - 9 * 3600] * 3, None]
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.text("0123456789+- .\t\n", max_size=4) | st.integers().map(str), min_size=50, max_size=50))
 def test_integers_agree_with_python(spark, texts):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
 
+from adtally.model import DateStyle
 from adtally.operators.files import dated_files
 from adtally.operators.ledger import MAX_TURN
 from adtally.operators.levels import all_entities, facts_with_ext_ids
@@ -194,7 +196,7 @@ def test_a_later_load_writes_only_its_own_days_and_entities(spark, tmp_path):
     data = Dataset(spark, write_dataset(tmp_path, **feed_tables(in_order(BASE, DAY_2))))
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     for file in queue(dated_files(data["feed_files"])):
-        load_files(data.feed, [file], warehouse, zone="America/New_York")
+        load_files(replace(data.feed, dates=DateStyle("America/New_York")), [file], warehouse)
 
     newest = {table: f"{warehouse.root.path}/{parts[-1].path}" for table, parts in warehouse.snapshot().parts.items()}
     assert_same_rows(spark.read.parquet(newest["creative_daily"]).select("log_date"), [(MAY_1 + DAY + 4 * 3600,)] * 4)

@@ -106,7 +106,7 @@ def test_a_long_chain_and_a_large_hub_take_few_passes(spark):
 def test_each_field_is_converted_once(spark, final_plan):
     plan = final_plan(audits.audit_counters(spark, SAMPLE))
 
-    assert len(re.findall(r"try_cast\(click_count", plan)) == 1
+    assert len(re.findall(r"RLIKE\(click_count", plan)) == 1
     assert "preview_url" not in plan
 
 

@@ -152,12 +152,15 @@ def test_files_load_as_they_land_however_late(spark, tmp_path, crash_after_commi
         watch_folder(spark, str(inbox), allow_list, target).awaitTermination()
     land("a_2016-05-01_v2.csv", "2016-05-01", 200, modified=1_600_000_000)
     watch_folder(spark, str(inbox), allow_list, target).awaitTermination()
+    (inbox / "zero_2016-05-04.csv").touch()
+    watch_folder(spark, str(inbox), allow_list, target).awaitTermination()
 
     tables = Warehouse(spark, target).snapshot()
     expected = [
         (1, "b (1)_2016-05-02.csv", "OK", 300),
         (2, "a_2016-05-01.csv", "OK", 600),
         (3, "a_2016-05-01_v2.csv", "OK", 900),
+        (4, "zero_2016-05-04.csv", "BAD_HEADER", 900),
     ]
     assert_same_rows(tables[REPORT].select("load_no", "src_file", "status", "stored_impressions"), expected)
     assert tables["creative_daily"].agg(F.sum("impression_count")).first()[0] == 900

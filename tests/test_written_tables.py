@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -77,7 +78,8 @@ def test_a_purge_removes_what_it_reports_and_no_more(spark, odd_dir, own_dir):
 
 def test_tables_come_back_from_a_database_unchanged_and_are_never_overwritten(spark, odd_dir):
     stored = Dataset(spark, odd_dir).stored
-    with database.embedded_database(spark) as connection:
+    with database.embedded_database(spark) as embedded:
+        connection = replace(embedded, names={"dim_order": "orders", "order_id": "order no", "viewed25_count": "25pct"})
         database.export_tables(stored, connection)
         with pytest.raises(AnalysisException, match="already exists"):
             database.export_tables(stored, connection)
