@@ -21,12 +21,11 @@ set of turns is a bit mask in one ``bigint``. A ledger entry says that ``turn``
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.days import on_days
 from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, LEVELS, ORDER, Level, Tables
 from adtally.operators.balance import campaign_totals
 from adtally.operators.hierarchy import stored_parents
@@ -47,24 +46,20 @@ def mask_of(turns: Iterable[int]) -> int:
     return sum(1 << turn for turn in set(turns))
 
 
-def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int], days: Collection[int]) -> DataFrame:
+def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int]) -> DataFrame:
     """The entries for staged facts, and for the stored facts that they could displace.
 
-    ``cleared`` gives the date that each turn clears, and ``days`` all days that the turns touch. No stored
-    fact outside these days is read.
+    ``cleared`` gives the date that each turn clears. Of the stored facts, ``tables`` should hold only those
+    on the days that the turns touch.
     """
     order_routes = _possible_parents(staged, tables, ORDER)
     creative_routes = _possible_parents(staged, tables, CREATIVE).join(order_routes, ORDER.ext_id)
     routes = {ORDER: order_routes, CREATIVE: creative_routes}
 
     def entries(level: Level) -> DataFrame:
-        if level.additive:
-            facts = _versions(staged, tables, level, F.col("log_date").isin(sorted(set(cleared.values()))))
-            takers = _clearing_turns(cleared)
-        else:
-            facts = _versions(staged, tables, level, on_days(days)).repartition(level.ext_id)
-            takers = F.expr(f"bit_or({TURN_BIT})").over(Window.partitionBy(level.ext_id, "log_date"))
-        facts = facts.withColumn("taken_by", takers.bitwiseAND(F.expr("shiftleft(-2L, turn)")))
+        takers = _clearing_turns(cleared) if level.additive else _writing_turns(level)
+        later_turns = F.expr("shiftleft(-2L, turn)")
+        facts = _versions(staged, tables, level).withColumn("taken_by", takers.bitwiseAND(later_turns))
         return _as_measures(facts.join(routes[level], level.ext_id) if level.parent else facts, level)
 
     grouped = (
@@ -114,11 +109,10 @@ def entries_in_force(ledger: DataFrame, accepted: Iterable[int]) -> DataFrame:
     return ledger.where(" AND ".join(conditions))
 
 
-def _versions(staged: DataFrame, tables: Tables, level: Level, is_exposed: Column) -> DataFrame:
-    """A level's incoming facts and its exposed stored ones, by external id."""
+def _versions(staged: DataFrame, tables: Tables, level: Level) -> DataFrame:
+    """A level's incoming facts and its stored ones, by external id."""
     stored = (
         tables[level.facts]
-        .where(is_exposed)
         .join(tables[level.dimension].select(level.id, level.ext_id), level.id, "inner" if level.parent else "left")
         .selectExpr(level.ext_id, "log_date", f"{STORED} AS turn", *COUNTERS)
     )
@@ -133,21 +127,23 @@ def _clearing_turns(cleared: Mapping[int, int]) -> Column:
     return F.expr(f"CASE log_date {cases} ELSE 0L END" if cases else "0L")
 
 
+def _writing_turns(level: Level) -> Column:
+    """The turns that write a fact's key. Like every window here, this holds at most one row per turn."""
+    return F.expr(f"bit_or({TURN_BIT})").over(Window.partitionBy(level.ext_id, "log_date"))
+
+
 def _possible_parents(staged: DataFrame, tables: Tables, level: Level) -> DataFrame:
     """Each stored entity's parent, and each parent that a file's first row names for an unseen one."""
     claims, rivals = f"{level.name}_claims", f"{level.name}_rivals"
     named = (
         staged.where(at_level(level))
         .join(tables[level.dimension].selectExpr(f"{level.ext_id} AS ext_id"), "ext_id", "left_anti")
-        .repartition("ext_id")
         .groupBy("ext_id", "turn")
         .agg(F.min_by("parent_ext_id", "src_row").alias("parent_ext_id"))
-        .groupBy("ext_id", "parent_ext_id")
-        .agg(F.expr(f"bit_or({TURN_BIT}) AS turns"))
-        .withColumn(rivals, F.bit_or("turns").over(Window.partitionBy("ext_id")) - F.col("turns"))
-        .selectExpr(
-            "ext_id", "parent_ext_id", f"if({rivals} = 0, NULL, turns) AS {claims}", f"nullif({rivals}, 0) AS {rivals}"
-        )
+        .withColumn("holders", F.expr(f"bit_or({TURN_BIT})").over(Window.partitionBy("ext_id")))
+        .groupBy("ext_id", "parent_ext_id", "holders")
+        .agg(F.expr(f"nullif(bit_or({TURN_BIT}), holders) AS {claims}"))
+        .selectExpr("ext_id", "parent_ext_id", claims, f"holders - {claims} AS {rivals}")
     )
     parents = union_all([stored_parents(tables, level).where("parent_ext_id IS NOT NULL"), named])
     return parents.withColumnsRenamed({"ext_id": level.ext_id, "parent_ext_id": level.parent_ext_id})

@@ -9,7 +9,7 @@ the number of passes over the data does not depend on how many files it has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -28,7 +28,7 @@ from adtally.operators.settlement import campaigns_at_fault, settle, settle_on_b
 from adtally.plans.staging import StagedFile, Staging
 from adtally.scratch import Save
 from adtally.session import small_frame
-from adtally.sources.warehouse import Append, Change, ReplaceDays
+from adtally.sources.warehouse import Append, Change, ReplaceDays, Snapshot
 
 _NO_CHANGE = dict.fromkeys(COUNTERS, 0)
 
@@ -61,6 +61,16 @@ class History:
         """Work out now what a batch is sure to ask for, so that it can overlap with staging."""
         return None if self.audit or self.dangling else self.opening
 
+    def on_days(self, days: Collection[int]) -> Tables:
+        """The whole dimensions, and the facts of some days."""
+        tables = self.tables
+
+        def facts(name: str) -> DataFrame:
+            return tables.on_days(name, days) if isinstance(tables, Snapshot) else tables[name].where(on_days(days))
+
+        dimensions = {level.dimension: tables[level.dimension] for level in LEVELS}
+        return dimensions | {level.facts: facts(level.facts) for level in LEVELS}
+
     def changed_by(self, changes: dict[str, Change]) -> dict[str, DataFrame]:
         tables = {name: self.tables[name] for name in STORED_SCHEMAS}
         return tables | {name: change.applied_to(tables[name]) for name, change in changes.items()}
@@ -78,7 +88,7 @@ class Batch:
 
         candidates = _candidates(self.files)
         cleared = {file.turn: file.cleared_date for file in candidates}
-        ledger = build_ledger(staging.facts_of(candidates), self._judged_against.tables, cleared, _days(candidates))
+        ledger = build_ledger(staging.facts_of(candidates), self._judged_against.on_days(_days(candidates)), cleared)
         self._ledger = save(ledger) if candidates else ledger.limit(0)
 
         settlement = settle_on_balanced(self._ledger, cleared) if history.audit else None
@@ -109,8 +119,9 @@ class Batch:
         """What the accepted files do to the tables of the top ``levels``. Only the days they touch are read."""
         if not self._accepted:
             return {}
-        keys = self._new_keys(self._accepted, levels)
-        merges = {level.facts: self._merge(level, keys) for level in levels}
+        keys, days = self._new_keys(self._accepted, levels), _days(self._accepted)
+        touched = self._history.on_days(days)
+        merges = {level.facts: ReplaceDays(self._merged(level, touched, keys), days) for level in levels}
         return self._registrations(self._accepted, keys, levels) | merges
 
     def tables_after(self, levels: Sequence[Level] = LEVELS) -> dict[str, DataFrame]:
@@ -142,9 +153,8 @@ class Batch:
         advertisers, tables = self._staging.feed.advertisers, self._history.tables
         return {level.dimension: Append(new_dimension_rows(level, entities, advertisers, tables)) for level in levels}
 
-    def _merge(self, level: Level, keys: DataFrame) -> Change:
-        tables, days = self._history.tables, _days(self._accepted)
-        stored = tables[level.facts].where(on_days(days))
+    def _merged(self, level: Level, tables: Tables, keys: DataFrame) -> DataFrame:
+        stored = tables[level.facts]
         incoming = with_surrogate_ids(self._staging.facts_of(self._accepted), tables, keys, level)
         if level.additive:
             last_to_clear = {file.cleared_date: file.turn for file in self._accepted}
@@ -152,7 +162,7 @@ class Batch:
             merged = add_facts(clear_dates(stored, last_to_clear), incoming.where(f"NOT ({wiped})"), level)
         else:
             merged = replace_facts(stored, incoming, level, version=F.col("turn"))
-        return ReplaceDays(merged.select(*stored.columns), days)
+        return merged.select(*stored.columns)
 
     def _up_to_inheritance(self) -> tuple[Sequence[StagedFile], History]:
         """The files to take, and what to judge them against, where stored rows point at ids not yet given out.

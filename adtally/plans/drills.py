@@ -18,7 +18,7 @@ from adtally.plans.loader import load_files
 from adtally.plans.staging import queue
 from adtally.session import small_frame, union_all
 from adtally.sources.dataset import Dataset
-from adtally.sources.warehouse import Snapshot, Warehouse
+from adtally.sources.warehouse import Part, Snapshot, Warehouse
 
 _READINGS_SCHEMA = "reader string, table_name string, version bigint, n_rows bigint, checksum bigint, sees string"
 
@@ -34,11 +34,11 @@ class FailingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root.path)
         self._before_failing = before_failing
 
-    def write_part(self, table: str, folder: str, rows: DataFrame) -> str:
+    def write_rows(self, table: str, folder: str, rows: DataFrame) -> list[Part]:
         if table == CREATIVE.facts:
             self._before_failing()
             raise Interrupted(f"stopped before writing {table}")
-        return super().write_part(table, folder, rows)
+        return super().write_rows(table, folder, rows)
 
 
 def resume_month_load(

@@ -5,8 +5,9 @@ one small manifest that lists the folders of every table. Readers work from one
 see all of a commit or none of it, and a writer that dies leaves only folders that nothing lists.
 
     <root>/_versions/00000003.json
-    <root>/<table>/00000003-<commit key>/<attempt>/part-*.parquet
+    <root>/<table>/00000003-<commit key>/<attempt>/[week=<number>/]part-*.parquet
 
+Tables with a ``log_date`` are partitioned by week, and their files are clustered by date within it.
 One writer at a time is assumed; a second one fails when it finds its version taken.
 """
 
@@ -17,26 +18,31 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.functions.days import on_days
-from adtally.session import side_by_side, union_all
+from adtally.functions.days import SECONDS_PER_DAY, on_days
+from adtally.session import side_by_side, small_frame, union_all
 from adtally.sources.filesystem import Folder, literal_path
 
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder of a table: the ``days`` it may hold, if known, and those replaced since."""
+    """One folder of a table. If it has dates: the ``days`` it still answers for, and those replaced since."""
 
     path: str
     days: list[int] | None = None
     replaced_days: list[int] = field(default_factory=list)
 
+    def without(self, days: Collection[int]) -> Part:
+        lost = set(self.days).intersection(days)
+        return Part(self.path, sorted(set(self.days) - lost), sorted(lost.union(self.replaced_days)))
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -47,8 +53,8 @@ class Replace:
     def applied_to(self, table: DataFrame) -> DataFrame:
         return self.rows
 
-    def parts_after(self, parts: list[Part], path: str) -> list[Part]:
-        return [Part(path)]
+    def parts_after(self, earlier: list[Part], written: list[Part]) -> list[Part]:
+        return written
 
 
 @dataclass(frozen=True)
@@ -60,8 +66,8 @@ class Append:
     def applied_to(self, table: DataFrame) -> DataFrame:
         return table.unionByName(self.rows)
 
-    def parts_after(self, parts: list[Part], path: str) -> list[Part]:
-        return [*parts, Part(path)]
+    def parts_after(self, earlier: list[Part], written: list[Part]) -> list[Part]:
+        return earlier + written
 
 
 @dataclass(frozen=True)
@@ -74,14 +80,10 @@ class ReplaceDays:
     def applied_to(self, table: DataFrame) -> DataFrame:
         return table.where(~on_days(self.days)).unionByName(self.rows)
 
-    def parts_after(self, parts: list[Part], path: str) -> list[Part]:
-        remaining = []
-        for part in parts:
-            replaced = {*part.replaced_days, *self.days}
-            replaced_days = sorted(replaced if part.days is None else replaced.intersection(part.days))
-            if replaced_days != part.days:
-                remaining.append(replace(part, replaced_days=replaced_days))
-        return [*remaining, Part(path, sorted(self.days))]
+    def parts_after(self, earlier: list[Part], written: list[Part]) -> list[Part]:
+        parts = [part.without(self.days) for part in earlier]
+        parts += [Part(part.path, [day for day in part.days if day in self.days]) for part in written]
+        return [part for part in parts if part.days]
 
 
 Change = Replace | Append | ReplaceDays
@@ -98,18 +100,16 @@ class Snapshot(Mapping[str, DataFrame]):
     notes: Mapping[str, Any] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
+    def on_days(self, table: str, days: Collection[int]) -> DataFrame:
+        """A table's rows on some days. The folders of other days are not even listed."""
+        parts = [part for part in self.parts[table] if any(day in days for day in part.days)]
+        return self._read(table, parts).where(on_days(days))
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            self._opened[table] = self._read(table, self.parts[table])
         return self._opened[table]
 
-    def _open(self, table: str) -> DataFrame:
-        paths = defaultdict(list)
-        for part in self.parts[table]:
-            paths[tuple(part.replaced_days)].append(literal_path(f"{self.root.path}/{part.path}"))
-        reader = self.root.spark.read.schema(StructType.fromJson(self.schemas[table]))
-        return union_all(reader.parquet(*group).where(~on_days(replaced)) for replaced, group in paths.items())
-
     def __contains__(self, table: object) -> bool:
         return table in self.parts
 
@@ -119,6 +119,20 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.parts)
 
+    def _read(self, table: str, parts: list[Part]) -> DataFrame:
+        """One scan serves all parts that lost no day, and one the remaining parts of each write."""
+        spark, schema = self.root.spark, StructType.fromJson(self.schemas[table])
+        groups = defaultdict(list)
+        for part in parts:
+            groups[_attempt_of(part.path) if part.replaced_days else None].append(part)
+        scans = [
+            spark.read.schema(schema)
+            .parquet(*(literal_path(f"{self.root.path}/{part.path}") for part in group))
+            .where(~on_days(day for part in group for day in part.replaced_days))
+            for group in groups.values()
+        ]
+        return union_all(scans) if scans else small_frame(spark, [], schema)
+
 
 class Warehouse:
     """The tables under ``root``, which may be any path that Spark can write to."""
@@ -153,11 +167,11 @@ class Warehouse:
         """
         version = base.version + 1
         folder = f"{version:08d}-{key or uuid.uuid4().hex}"
-        writes = [partial(self.write_part, table, folder, change.rows) for table, change in changes.items()]
+        writes = [partial(self.write_rows, table, folder, change.rows) for table, change in changes.items()]
         schemas, parts = dict(base.schemas), dict(base.parts)
-        for (table, change), path in zip(changes.items(), side_by_side(self.spark, *writes)):
+        for (table, change), written in zip(changes.items(), side_by_side(self.spark, *writes)):
             schemas[table] = change.rows.schema.jsonValue()
-            parts[table] = change.parts_after(parts.get(table, []), path)
+            parts[table] = change.parts_after(parts.get(table, []), written)
         notes = {**base.notes, **(notes or {})}
         manifest = json.dumps({"schemas": schemas, "parts": parts, "notes": notes}, default=asdict)
         self._manifests.publish_text(f"{version:08d}.json", manifest)
@@ -168,7 +182,7 @@ class Warehouse:
         return self.commit(self.snapshot(), {name: Replace(rows) for name, rows in tables.items()})
 
     def compact(self, tables: Collection[str]) -> Snapshot:
-        """Rewrite tables that many commits have appended to, each as one folder of evenly sized files."""
+        """Rewrite tables that many commits have added to, in evenly sized files."""
         base = self.snapshot()
         return self.commit(base, {table: Replace(base[table].hint("rebalance")) for table in tables})
 
@@ -178,7 +192,7 @@ class Warehouse:
         Removing them is left to the owner, who knows how long readers hold on to a snapshot.
         """
         latest = self.snapshot()
-        listed = {part.path for parts in latest.parts.values() for part in parts}
+        listed = {_attempt_of(part.path) for parts in latest.parts.values() for part in parts}
         written = (
             f"{table}/{folder}/{attempt}"
             for table in latest
@@ -188,17 +202,26 @@ class Warehouse:
         )
         return [f"{self.root.path}/{path}" for path in written if path not in listed]
 
-    def write_part(self, table: str, folder: str, rows: DataFrame) -> str:
-        """Write one table's rows, unless an earlier attempt finished doing so, and return their path.
-
-        Facts are clustered by date, so that a filter on days skips whole files. Rebalancing splits a
-        large day over many tasks and packs small days together.
-        """
-        for attempt in self.root.names(f"{table}/{folder}"):
-            if self.root.exists(f"{table}/{folder}/{attempt}/_SUCCESS"):
-                return f"{table}/{folder}/{attempt}"
-        if "log_date" in rows.columns:
-            rows = rows.hint("rebalance", "log_date").sortWithinPartitions("log_date")
-        path = f"{table}/{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root.path}/{path}")
-        return path
+    def write_rows(self, table: str, folder: str, rows: DataFrame) -> list[Part]:
+        """Write one table's rows, unless an earlier attempt finished doing so, and return their parts."""
+        has_dates = "log_date" in rows.columns
+        attempts = (f"{table}/{folder}/{attempt}" for attempt in self.root.names(f"{table}/{folder}"))
+        path = next((attempt for attempt in attempts if self.root.exists(f"{attempt}/_SUCCESS")), None)
+        if path is None:
+            path = f"{table}/{folder}/{uuid.uuid4().hex}"
+            writer = _clustered_by_date(rows).write.partitionBy("week") if has_dates else rows.write
+            writer.parquet(f"{self.root.path}/{path}")
+        if not has_dates:
+            return [Part(path)]
+        weeks = [int(name.removeprefix("week=")) for name in self.root.names(path) if name.startswith("week=")]
+        return [Part(f"{path}/week={week}", list(range(7 * week, 7 * week + 7))) for week in weeks]
+
+
+def _clustered_by_date(rows: DataFrame) -> DataFrame:
+    """Rebalancing splits a large day over many tasks and packs small days together."""
+    week = F.floor(F.col("log_date") / (7 * SECONDS_PER_DAY))
+    return rows.hint("rebalance", "log_date").withColumn("week", week).sortWithinPartitions("week", "log_date")
+
+
+def _attempt_of(path: str) -> str:
+    return path.partition("/week=")[0]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.counters import counter_sums
-from adtally.functions.days import on_days
 from adtally.model import ADDITIVE_LEVELS, COUNTERS, Tables
 from adtally.operators.allow_list import with_listed_name
 from adtally.operators.dimensions import unseen
@@ -130,7 +129,7 @@ def _keep_by_day(
             return {table: Replace(combine(batch))}
         incoming = save(combine(batch))
         days = distinct_days(incoming)
-        merged = combine(snapshot[table].where(on_days(days)).unionByName(incoming))
+        merged = combine(snapshot.on_days(table, days).unionByName(incoming))
         return {table: ReplaceDays(merged, days)} if days else {}
 
     return fold_stream(stream, fold, warehouse, table, interval)

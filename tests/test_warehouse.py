@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import ANY
 
 import pytest
 from pyspark.errors import PySparkException
@@ -37,11 +38,22 @@ def test_replacing_days_leaves_other_days_and_earlier_snapshots_alone(spark, tmp
     assert ["".join(values(warehouse.snapshot(version)["t"])) for version in (1, 2, 3, 4)] == [
         "abc", "acde", "adf", "af"
     ]
-    assert warehouse.unlisted_folders() == [f"{warehouse.root.path}/{second.parts['t'][-1].path}"]
+    assert warehouse.unlisted_folders() == [str(Path(warehouse.root.path, second.parts["t"][-1].path).parent), ANY]
     assert values(warehouse.compact(["t"])["t"]) == values(fourth["t"])
     assert len(warehouse.unlisted_folders()) == 4
 
 
+def test_reading_some_days_lists_no_other_week_or_commit(spark, tmp_path, facts):
+    warehouse = Warehouse(spark, tmp_path)
+    first = warehouse.store({"t": facts((-1, "a"), (0, "b"), (6, "c"), (7, "d"))})
+    second = warehouse.commit(first, {"t": ReplaceDays(facts((6, "e")), [6])})
+
+    for day, value in {-1: "a", 0: "b", 6: "e", 7: "d"}.items():
+        assert values(second.on_days("t", [day])) == [value]
+        assert len(second.on_days("t", [day]).inputFiles()) == 1
+    assert not second.on_days("t", [100]).inputFiles()
+
+
 def test_a_commit_that_fails_on_one_table_publishes_none(spark, tmp_path, facts):
     warehouse = Warehouse(spark, tmp_path)
     base = warehouse.store({"one": facts((1, "a")), "two": facts((1, "b"))})
