@@ -2,13 +2,14 @@
 
 Each pass judges all turns at once under a guess of the verdicts, and its result is the next guess. A
 verdict depends only on earlier ones, so every pass makes at least one more of them final, and a guess
-that reproduces itself is exact. A batch of sound files takes one pass, and each link in a chain of
-files that hinge on one another adds about one. A pass reads only the ledger and returns a row per turn.
+that reproduces itself is exact. The first guess accepts nothing, which judges every file on its own. So
+a single file takes one pass and independent files take two; each link in a chain of files that hinge on
+one another adds about one. A pass reads only the ledger and returns one row per turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -30,29 +31,31 @@ class Settlement:
     changes: Mapping[int, Mapping[str, int]]
 
 
-def settle(ledger: DataFrame, candidates: Collection[int]) -> Settlement:
+def settle(ledger: DataFrame, candidates: Collection[int], guess: frozenset[int] = frozenset()) -> Settlement:
     """Judge the candidates on a ledger ``with_history``."""
     checks = {
         "keeps_balance": F.bool_and(~_sums_differ(_CHANGE) & ~_presence_differs(_AFTER)),
         "n_more_off": F.count_if(_is_off(_AFTER)) - F.count_if(_is_off(_BEFORE)),
     }
-    return _settlement(*_fixed_point(ledger, candidates, checks))
+    return _settlement(*_fixed_point(ledger, candidates, checks, guess))
 
 
-def settle_on_balanced(ledger: DataFrame, candidates: Collection[int]) -> Settlement | None:
-    """Judge the candidates without history, given that the stored tables balance.
+def settle_on_balanced(ledger: DataFrame, candidates: Collection[int], whole: Callable[[], DataFrame]) -> Settlement:
+    """Judge the candidates without history if possible, given that the stored tables balance.
 
-    Their sums then go on agreeing exactly if a turn changes all three levels alike. The result is ``None``
-    in the rare case that such a turn leaves a campaign with a level that has no fact on the touched days,
-    since only history can tell whether that level is missing altogether.
+    Their sums then go on agreeing exactly if a turn changes all three levels alike. But such a turn may leave
+    a campaign with a level that has no fact on the touched days. Only history can tell whether that level
+    is missing altogether, so only then is ``whole`` asked for the ledger ``with_history``.
     """
     checks = {
         "keeps_balance": F.bool_and(~_sums_differ(_CHANGE)),
         "n_more_off": F.lit(0),
         "all_present": F.bool_and(F.expr(" AND ".join(_is_present(_AFTER, level) for level in LEVELS))),
     }
-    accepted, effects = _fixed_point(ledger, candidates, checks) if candidates else (frozenset(), {})
-    return _settlement(accepted, effects) if all(effects[turn].all_present for turn in accepted) else None
+    accepted, effects = _fixed_point(ledger, candidates, checks, frozenset()) if candidates else (frozenset(), {})
+    if all(effects[turn].all_present for turn in accepted):
+        return _settlement(accepted, effects)
+    return settle(whole(), candidates, guess=frozenset(turn for turn in accepted if effects[turn].all_present))
 
 
 def campaigns_at_fault(ledger: DataFrame, accepted: Collection[int], rejected: Collection[int]) -> DataFrame:
@@ -81,14 +84,14 @@ def campaigns_at_fault(ledger: DataFrame, accepted: Collection[int], rejected: C
 
 
 def _fixed_point(
-    ledger: DataFrame, candidates: Collection[int], checks: Mapping[str, Column]
+    ledger: DataFrame, candidates: Collection[int], checks: Mapping[str, Column], guess: frozenset[int]
 ) -> tuple[frozenset[int], dict[int, Row]]:
     aggregates = [*(check.alias(name) for name, check in checks.items()), *each_counter(f"sum({CAMPAIGN.name}_{{c}})")]
-    guess = frozenset(candidates)
     while True:
         effects = {row.turn: row for row in _totals(ledger, guess).groupBy("turn").agg(*aggregates).collect()}
         accepted = _verdicts(effects, candidates)
-        if accepted == guess:
+        # Nothing depends on the last turn's verdict.
+        if accepted ^ guess <= {max(candidates, default=STORED)}:
             return accepted, effects
         guess = accepted
 

@@ -91,8 +91,10 @@ class Batch:
         ledger = build_ledger(staging.facts_of(candidates), self._judged_against.on_days(_days(candidates)), cleared)
         self._ledger = save(ledger) if candidates else ledger.limit(0)
 
-        settlement = settle_on_balanced(self._ledger, cleared) if history.audit else None
-        settlement = settlement or settle(self._whole_ledger(), cleared)
+        if history.audit:
+            settlement = settle_on_balanced(self._ledger, cleared, self._whole_ledger)
+        else:
+            settlement = settle(self._whole_ledger(), cleared)
         self._changes = settlement.changes
         self._accepted = [file for file in candidates if file.turn in settlement.accepted]
 

@@ -134,10 +134,9 @@ def rehearse(feed: Feed, files: Sequence[QueuedFile], initial: Tables | None = N
 
 
 def _first_history(spark: SparkSession, initial: Tables | None, save: Save) -> History:
-    if initial is not None:
-        return History(initial, save)
-    empty = {name: small_frame(spark, [], schema) for name, schema in STORED_SCHEMAS.items()}
-    return History(empty, save, Audit(impressions=0))
+    if initial is None:
+        initial = {name: small_frame(spark, [], schema) for name, schema in STORED_SCHEMAS.items()}
+    return History(initial, save)
 
 
 def _audit_of(snapshot: Snapshot) -> Audit | None:
