@@ -98,7 +98,7 @@ def parent_fact_changes(before: Tables, after: Tables) -> DataFrame:
 
 
 def _compare_levels(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Judge rows that hold one level's sums each."""
+    """Assess rows that hold one level's sums each."""
     n_counters_off = F.expr(" + ".join(f"int(min({counter}) != max({counter}))" for counter in COUNTERS))
     status = F.when(F.count("*") < len(LEVELS), "MISSING_LEVEL").when(n_counters_off > 0, "DIFFERENT").otherwise("OK")
     return sums.groupBy(*keys).agg(

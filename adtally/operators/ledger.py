@@ -30,6 +30,7 @@ from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, LEVELS, ORDER, Level, Ta
 from adtally.operators.balance import campaign_totals
 from adtally.operators.hierarchy import stored_parents
 from adtally.operators.levels import at_level
+from adtally.operators.skew import lookup
 from adtally.session import union_all
 
 STORED = 0
@@ -53,7 +54,7 @@ def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int])
     on the days that the turns touch.
     """
     order_routes = _possible_parents(staged, tables, ORDER)
-    creative_routes = _possible_parents(staged, tables, CREATIVE).join(order_routes, ORDER.ext_id)
+    creative_routes = lookup(_possible_parents(staged, tables, CREATIVE), order_routes, ORDER.ext_id)
     routes = {ORDER: order_routes, CREATIVE: creative_routes}
 
     def entries(level: Level) -> DataFrame:
@@ -67,6 +68,7 @@ def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int])
         .groupBy(CAMPAIGN.ext_id, F.col("turn").alias("source"), "taken_by", *_PARENT_MASKS)
         .agg(*(F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES))
     )
+    # A group of facts is entered once for the turn that adds it, and negated for each turn that could take it out.
     affected = f"filter(sequence(source, {max(cleared, default=STORED)}), t -> t = source OR getbit(taken_by, t) = 1)"
     return grouped.selectExpr("*", f"explode(if(taken_by = 0, array(source), {affected})) AS turn").selectExpr(
         CAMPAIGN.ext_id,

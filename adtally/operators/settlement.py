@@ -1,8 +1,8 @@
 """Finding, from a ledger, the files that loading them one after another would accept.
 
-Each pass judges all turns at once under a guess of the verdicts, and its result is the next guess. A
+Each pass assesses all turns at once under a guess of the verdicts, and its result is the next guess. A
 verdict depends only on earlier ones, so every pass makes at least one more of them final, and a guess
-that reproduces itself is exact. The first guess accepts nothing, which judges every file on its own. So
+that reproduces itself is exact. The first guess accepts nothing, which assesses every file on its own. So
 a single file takes one pass and independent files take two; each link in a chain of files that hinge on
 one another adds about one. A pass reads only the ledger and returns one row per turn.
 """
@@ -32,7 +32,7 @@ class Settlement:
 
 
 def settle(ledger: DataFrame, candidates: Collection[int], guess: frozenset[int] = frozenset()) -> Settlement:
-    """Judge the candidates on a ledger ``with_history``."""
+    """Assess the candidates on a ledger ``with_history``."""
     checks = {
         "keeps_balance": F.bool_and(~_sums_differ(_CHANGE) & ~_presence_differs(_AFTER)),
         "n_more_off": F.count_if(_is_off(_AFTER)) - F.count_if(_is_off(_BEFORE)),
@@ -41,7 +41,7 @@ def settle(ledger: DataFrame, candidates: Collection[int], guess: frozenset[int]
 
 
 def settle_on_balanced(ledger: DataFrame, candidates: Collection[int], whole: Callable[[], DataFrame]) -> Settlement:
-    """Judge the candidates without history if possible, given that the stored tables balance.
+    """Assess the candidates without history if possible, given that the stored tables balance.
 
     Their sums then go on agreeing exactly if a turn changes all three levels alike. But such a turn may leave
     a campaign with a level that has no fact on the touched days. Only history can tell whether that level
@@ -99,7 +99,7 @@ def _fixed_point(
 def _verdicts(effects: Mapping[int, Row], candidates: Collection[int]) -> frozenset[int]:
     """The first file to be accepted must repair every stored imbalance; later ones must add none.
 
-    Judging later files by their own change keeps one wrong guess from condemning all that follow.
+    Assessing later files by their own change keeps one wrong guess from condemning all that follow.
     """
     n_off = effects[STORED].n_more_off if STORED in effects else 0
     accepted = set()

@@ -1,4 +1,4 @@
-"""Judging staged files against the stored tables, and working out what they change.
+"""Assessing staged files against the stored tables, and working out what they change.
 
 Loading a file means: register its unseen entities; clear all campaign and order facts at the date
 of its first kept row; add its rows to campaign and order facts; let them replace creative facts.
@@ -77,18 +77,18 @@ class History:
 
 
 class Batch:
-    """As many staged files as can be judged together, in ``files``. Creating it judges them.
+    """As many staged files as can be assessed together, in ``files``. Creating it assesses them.
 
     Nothing is published here, and intermediate tables go through ``save``.
     """
 
     def __init__(self, staging: Staging, history: History, save: Save):
         self._staging, self._history, self._save = staging, history, save
-        self.files, self._judged_against = self._up_to_inheritance() if history.dangling else (staging.files, history)
+        self.files, self._assessed_against = self._up_to_inheritance() if history.dangling else (staging.files, history)
 
         candidates = _candidates(self.files)
         cleared = {file.turn: file.cleared_date for file in candidates}
-        ledger = build_ledger(staging.facts_of(candidates), self._judged_against.on_days(_days(candidates)), cleared)
+        ledger = build_ledger(staging.facts_of(candidates), self._assessed_against.on_days(_days(candidates)), cleared)
         self._ledger = save(ledger) if candidates else ledger.limit(0)
 
         if history.audit:
@@ -137,7 +137,7 @@ class Batch:
         return Audit(self._impressions_after(self._accepted)) if is_sound else None
 
     def _whole_ledger(self) -> DataFrame:
-        return with_history(self._ledger, self._judged_against.opening)
+        return with_history(self._ledger, self._assessed_against.opening)
 
     def _impressions_after(self, files: Sequence[StagedFile]) -> int:
         audit = self._history.audit
@@ -167,11 +167,11 @@ class Batch:
         return merged.select(*stored.columns)
 
     def _up_to_inheritance(self) -> tuple[Sequence[StagedFile], History]:
-        """The files to take, and what to judge them against, where stored rows point at ids not yet given out.
+        """The files to take, and what to assess them against, where stored rows point at ids not yet given out.
 
         The entity that gets such an id inherits those rows, so the balance then depends on the exact ids.
         Files before the first that could get that far are unaffected. If that file is the first candidate,
-        it goes alone and is judged against tables in which its entities are already registered.
+        it goes alone and is assessed against tables in which its entities are already registered.
         """
         files, history = self._staging.files, self._history
         candidates = _candidates(files)

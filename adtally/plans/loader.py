@@ -82,7 +82,7 @@ class Loader:
     def _load_batch(
         self, files: Sequence[QueuedFile], base: Snapshot, run_id: str, first_load_no: int
     ) -> tuple[Snapshot, list[str]]:
-        """Judge and publish the next batch. Returns the new snapshot and the names of the files taken."""
+        """Assess and publish the next batch. Returns the new snapshot and the names of the files taken."""
         spark, is_first = self._warehouse.spark, not any(table in base for table in STORED_SCHEMAS)
         with scratch_space(spark) as save:
             history = _first_history(spark, self._initial, save) if is_first else History(base, save, _audit_of(base))

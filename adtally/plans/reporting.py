@@ -84,11 +84,11 @@ def campaign_delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 CAMPAIGN_DELIVERY_ANOMALIES_SQL = f"""WITH {_CAMPAIGN_DAYS},
-judged AS (
+assessed AS (
     SELECT d.*, count(*) AS n_history_days, median(past.impression_count) AS baseline
     FROM days d JOIN days past ON past.campaign_id = d.campaign_id AND d.log_day - past.log_day BETWEEN 1 AND 14
     GROUP BY ALL)
-SELECT *, if(impression_count > baseline, 'SPIKE', 'DROP') AS direction FROM judged
+SELECT *, if(impression_count > baseline, 'SPIKE', 'DROP') AS direction FROM assessed
 WHERE n_history_days >= 7 AND baseline > 0 AND (impression_count > 3 * baseline OR 3 * impression_count < baseline)"""
 
 

@@ -38,12 +38,12 @@ def in_order(*files: list[dict]) -> dict[str, list[dict]]:
     return {f"{number}_2016-05-01.csv": rows for number, rows in enumerate(files)}
 
 
-def judge(spark, data_dir: str) -> list[dict]:
+def assess(spark, data_dir: str) -> list[dict]:
     data = Dataset(spark, data_dir)
     return [
         outcome
-        for judged in rehearse(data.feed, queue(dated_files(data["feed_files"])))
-        for outcome in judged.outcomes()
+        for assessed in rehearse(data.feed, queue(dated_files(data["feed_files"])))
+        for outcome in assessed.outcomes()
     ]
 
 
@@ -119,7 +119,7 @@ CASES = {
 def test_verdicts(spark, tmp_path, case):
     files, statuses, impressions = CASES[case]
 
-    outcomes = judge(spark, write_dataset(tmp_path, **feed_tables(in_order(*files))))
+    outcomes = assess(spark, write_dataset(tmp_path, **feed_tables(in_order(*files))))
 
     assert [outcome["status"] for outcome in outcomes] == statuses.split()
     assert outcomes[-1]["stored_impressions"] == impressions

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from adtally.model import STORED_SCHEMAS
 from adtally.plans import entities, maintenance, reconciliation
@@ -87,3 +88,18 @@ def test_tables_come_back_from_a_database_unchanged_and_are_never_overwritten(sp
         for name, table in database.read_tables(spark, connection).items():
             assert table.dtypes == stored[name].dtypes
             assert_same_rows(table, stored[name])
+
+
+def test_rows_that_a_repeated_task_inserted_twice_are_written_afresh(spark, odd_dir, monkeypatch):
+    stored, write = Dataset(spark, odd_dir).stored, DataFrameWriter.jdbc
+
+    def write_orders_twice(writer, url, table, mode, options):
+        write(writer, url, table, mode, options)
+        if (table, mode) == ("dim_order", "errorifexists"):
+            write(writer, url, table, "append", options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_orders_twice)
+    with database.embedded_database(spark) as connection:
+        database.export_tables(stored, connection)
+
+        assert_same_rows(database.read_tables(spark, connection)["dim_order"], stored["dim_order"])
