@@ -174,7 +174,7 @@ class Warehouse:
             parts[table] = change.parts_after(parts.get(table, []), written)
         notes = {**base.notes, **(notes or {})}
         manifest = json.dumps({"schemas": schemas, "parts": parts, "notes": notes}, default=asdict)
-        self._manifests.publish_text(f"{version:08d}.json", manifest)
+        self._manifests.publish(f"{version:08d}.json", manifest.encode())
         return Snapshot(self.root, version, schemas, parts, notes)
 
     def store(self, tables: Mapping[str, DataFrame]) -> Snapshot:
