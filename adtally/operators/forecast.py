@@ -7,18 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.days import day_number, epoch_day, has_known_date, on_days
+from adtally.functions.days import SECONDS_PER_DAY, day_number, epoch_day, has_known_date
 from adtally.model import CAMPAIGN
 from adtally.scratch import materialize
 
 _WEEK = range(7)
 
 
-def forecast_week(campaign_facts: DataFrame, first_day: date, history_weeks: int = 12) -> DataFrame:
+def forecast_week(campaign_facts: DataFrame, first_day: date) -> DataFrame:
     """Seven days from ``first_day`` for each campaign that delivered on all seven days before it.
 
     The model works on logarithms. The weekly pattern is the mean deviation of each weekday from its week,
-    over all full weeks of delivery in the ``history_weeks`` before ``first_day``. A campaign's level is the
+    over all full weeks of delivery before ``first_day``, however old. A campaign's level is the
     median of its last week with that pattern taken out, so a single spike or outage does not carry over.
     ``actual_impressions`` and the naive ``week_before`` are there to score the forecast against.
     """
@@ -26,7 +26,7 @@ def forecast_week(campaign_facts: DataFrame, first_day: date, history_weeks: int
     offset = day_number() - start
     days_of_week = (F.sum(F.when(F.pmod(offset, F.lit(7)) == weekday, F.col("impression_count"))) for weekday in _WEEK)
     weeks = materialize(
-        campaign_facts.where(has_known_date() & on_days(range(start - 7 * history_weeks, start + 7)))
+        campaign_facts.where(has_known_date() & (F.col("log_date") < (start + 7) * SECONDS_PER_DAY))
         .groupBy(CAMPAIGN.id, F.floor(offset / 7).alias("week"))
         .agg(F.array(*days_of_week).alias("days"))
     )
