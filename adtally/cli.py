@@ -28,7 +28,8 @@ from adtally.plans import (
 )
 from adtally.scratch import scratch_space
 from adtally.session import build_session
-from adtally.sources.csv_folder import choose_files, read_feed
+from adtally.sources.csv_export import as_delivery_rows, write_delivery_files
+from adtally.sources.csv_folder import choose_files, read_allow_list, read_raw_files
 from adtally.sources.database import Database, export_tables, read_tables
 from adtally.sources.dataset import Dataset, write_feed
 from adtally.sources.warehouse import Warehouse
@@ -66,23 +67,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _import_month(spark: SparkSession, args: argparse.Namespace) -> None:
     year, month = args.month or (None, None)
     report = loads.import_folder(
-        spark, args.folder, args.allow_list, year, month, args.target, dates=_dates(args), run_id=args.run_id
+        spark, args.folder, args.allow_list, year, month, args.target, run_id=args.run_id, **_reading(args)
     )
     report.orderBy("src_file").show(report.count(), truncate=False)
 
 
 def _import_file(spark: SparkSession, args: argparse.Namespace) -> None:
-    loads.import_file(spark, args.file, args.allow_list, args.target, dates=_dates(args)).show(truncate=False)
+    loads.import_file(spark, args.file, args.allow_list, args.target, **_reading(args)).show(truncate=False)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    query = watch_folder(spark, args.folder, args.allow_list, args.target, dates=_dates(args), interval=args.every)
+    query = watch_folder(spark, args.folder, args.allow_list, args.target, interval=args.every, **_reading(args))
     query.awaitTermination()
 
 
 def _stage_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     with scratch_space(spark) as save:
-        write_feed(read_feed(args.folder, args.allow_list, choose_files(spark, args.folder), save), args.data_dir)
+        raw = read_raw_files(args.folder, choose_files(spark, args.folder), save, args.skip_bom)
+        write_feed(raw, read_allow_list(spark, args.allow_list, save), _dates(args), args.data_dir)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_delivery_files(as_delivery_rows(Dataset(spark, args.data_dir)), args.folder, args.in_parts)
 
 
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,12 +99,6 @@ def _from_database(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.target).store(read_tables(spark, _database(args)))
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, args.target)
-    warehouse.compact(args.tables)
-    print("\n".join(warehouse.unlisted_folders()))
-
-
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     result = args.job(spark, args.data_dir, **{name: getattr(args, name) for name in _job_options(args.job)})
     if args.output:
@@ -113,7 +113,11 @@ def _database(args: argparse.Namespace) -> Database:
 
 
 def _dates(args: argparse.Namespace) -> DateStyle:
-    return DateStyle(args.zone, args.date_format or ())
+    return DateStyle(args.zone, args.date_format or (), args.iso_times)
+
+
+def _reading(args: argparse.Namespace) -> dict[str, object]:
+    return {"dates": _dates(args), "skip_bom": args.skip_bom}
 
 
 def _month(text: str) -> tuple[int, int]:
@@ -134,32 +138,34 @@ _ARGUMENTS = {
     "target": {"help": "warehouse folder"},
     "data_dir": {"help": "warehouse folder, or folder of Parquet tables"},
     "url": {"help": "JDBC URL"},
-    "tables": {"nargs": "+", "help": "table names"},
     "--month": {"type": _month, "metavar": "YYYY-MM", "help": "default: every dated file"},
     "--zone": {"default": "UTC", "help": "time zone of the dates in the files (default: UTC)"},
     "--date-format": {"action": "append", "metavar": "PATTERN", "help": "a further date form, such as 'MMM d, yyyy'"},
+    "--iso-times": {"action": "store_true", "help": "also accept yyyy-MM-ddTHH:mm:ss, with or without an offset"},
+    "--skip-bom": {"action": "store_true", "help": "ignore a byte order mark before a file's header"},
+    "--in-parts": {"action": "store_true", "help": "write each day as a folder of parts, for very large days"},
     "--run-id": {"help": "give the same id again to resume an interrupted run"},
     "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes'; default: stop once caught up"},
     "--options": {"type": Path, "metavar": "FILE", "help": "JSON object of JDBC options, such as user and password"},
     "--names": {"type": Path, "metavar": "FILE", "help": "JSON object of the database's own table and column names"},
     "--output": {"metavar": "PATH", "help": "write the result as Parquet instead of showing its first rows"},
 }
-_DATES = ("--zone", "--date-format")
+_READING = ("--zone", "--date-format", "--iso-times", "--skip-bom")
 
 _COMMANDS = {
     "import": (
-        _import_month, "load a folder's files", ["folder", "allow_list", "target", "--month", *_DATES, "--run-id"]
+        _import_month, "load a folder's files", ["folder", "allow_list", "target", "--month", *_READING, "--run-id"]
     ),
-    "import-file": (_import_file, "load or reload one file", ["file", "allow_list", "target", *_DATES]),
-    "watch": (_watch, "load files as they land", ["folder", "allow_list", "target", *_DATES, "--every"]),
+    "import-file": (_import_file, "load or reload one file", ["file", "allow_list", "target", *_READING]),
+    "watch": (_watch, "load files as they land", ["folder", "allow_list", "target", *_READING, "--every"]),
     "stage-feed": (
-        _stage_feed, "store a folder's files as tables for the audit jobs", ["folder", "allow_list", "data_dir"]
+        _stage_feed, "store a folder's files as tables for the audits", ["folder", "allow_list", "data_dir", *_READING]
     ),
+    "export": (_export, "write the creative facts as daily CSV files", ["data_dir", "folder", "--in-parts"]),
     "to-database": (_to_database, "export the six tables", ["data_dir", "url", "--options", "--names"]),
     "from-database": (
         _from_database, "take over the six tables of a database", ["url", "target", "--options", "--names"]
     ),
-    "compact": (_compact, "rewrite tables in one piece and list the folders no longer needed", ["target", "tables"]),
 }
 
 

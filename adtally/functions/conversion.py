@@ -15,6 +15,8 @@ from adtally.model import DateStyle
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_OFFSET = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 
 # By length of text, the smallest number whose digits fill it.
 _SMALLEST_OF_LENGTH = f"array(0L, 0L, {', '.join(f'{10**power}L' for power in range(1, 19))})"
@@ -32,22 +34,22 @@ def to_integer(column: str) -> Column:
 
 
 def to_log_date(text: Column, dates: DateStyle = DateStyle()) -> Column:
-    """Epoch seconds of ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy`` or one of the style's formats.
+    """Epoch seconds of ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy`` or a form that the style adds.
 
     A clock time that a clock change skips or repeats takes the offset from before the change.
     """
     trimmed = F.trim(text)
-    iso = F.when(trimmed.rlike(_ISO_DATE), trimmed).when(
-        trimmed.rlike(_US_DATE), F.regexp_replace(trimmed, _US_DATE, "$3-$1-$2")
-    )
+    is_iso = trimmed.rlike(rf"{_ISO_DATE}|{_ISO_TIME}\z" if dates.iso_times else _ISO_DATE)
+    iso = F.when(is_iso, trimmed).when(trimmed.rlike(_US_DATE), F.regexp_replace(trimmed, _US_DATE, "$3-$1-$2"))
     clock = iso.try_cast("timestamp_ntz")
     if dates.zone != "UTC":
         clock = F.convert_timezone(F.lit(dates.zone), F.lit("UTC"), clock)
     zoned = F.concat(trimmed, F.lit(f" {dates.zone}"))
-    return F.coalesce(
-        (clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint"),
-        *(F.unix_seconds(F.try_to_timestamp(zoned, F.lit(f"{pattern} VV"))) for pattern in dates.extra_formats),
-    )
+    instants = [F.try_to_timestamp(zoned, F.lit(f"{pattern} VV")) for pattern in dates.extra_formats]
+    if dates.iso_times:
+        instants.append(F.when(trimmed.rlike(rf"{_ISO_TIME}{_OFFSET}\z"), trimmed).try_cast("timestamp_ltz"))
+    since_epoch = (clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
+    return F.coalesce(since_epoch, *map(F.unix_seconds, instants))
 
 
 def or_empty(text: Column | str) -> Column:

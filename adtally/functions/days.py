@@ -29,6 +29,12 @@ def log_day(log_date: Column | None = None) -> Column:
     return F.date_from_unix_date(day_number(log_date))
 
 
+def local_day(zone: str) -> Column:
+    """The calendar day of ``log_date`` in a time zone."""
+    clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + log_date * INTERVAL 1 SECOND")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), clock).cast("date")
+
+
 def month_text(day: Column) -> Column:
     """A day's month as ``yyyy-MM``."""
     return F.regexp_replace(day.cast("string"), r"-[0-9]{2}\z", "")

@@ -81,6 +81,11 @@ class Level:
     def parent_ext_id(self) -> str:
         return self.parent.ext_id if self.parent else "ext_advertiser_id"
 
+    @property
+    def lineage(self) -> tuple[Level, ...]:
+        """The levels from the top down to this one."""
+        return (*self.parent.lineage, self) if self.parent else (self,)
+
     @property
     def dimension(self) -> str:
         return f"dim_{self.name}"
@@ -113,17 +118,34 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class DateStyle:
-    """How a feed writes its dates: their time zone, and Spark datetime patterns beyond the built-in forms."""
+    """How a feed writes its dates.
+
+    Clock times are read in ``zone``. ``iso_times`` admits ``yyyy-MM-ddTHH:mm:ss``, which may end in ``Z`` or an
+    offset such as ``-05:00``. ``extra_formats`` are Spark datetime patterns for any further forms.
+    """
 
     zone: str = "UTC"
     extra_formats: Sequence[str] = ()
+    iso_times: bool = False
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """Delivery files as CSV text.
+
+    files: ``file_name`` and ``header_line``, which is null for an empty file; other columns are passed on.
+    lines: ``src_file``, ``src_row`` and ``line_text``, one record without its line end.
+    """
+
+    files: DataFrame
+    lines: DataFrame
 
 
 @dataclass(frozen=True)
 class Feed:
     """A folder of delivery files and the allow-list that applies to it.
 
-    files: ``file_name``, ``header_names``, ``arrived_at``.
+    files: ``file_name``, ``header_names``, ``arrived_at`` and, if it is known, ``n_bytes``.
     rows: ``src_file``, ``src_row`` (unique and rising within a file) and the delivery columns as text.
     advertisers: ``src_row``, ``ext_advertiser_id``, ``advertiser_name``, as entered on the list.
     """

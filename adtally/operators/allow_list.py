@@ -35,6 +35,11 @@ def keep_listed(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
     return rows.join(_entries(advertisers).select(_ID), _ID, "left_semi")
 
 
+def mark_listed(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """All text rows, with ``is_listed`` true for those that ``keep_listed`` keeps and null for the others."""
+    return lookup(rows, _entries(advertisers).select(_ID).distinct().withColumn("is_listed", F.lit(True)), _ID, "left")
+
+
 def with_listed_name(rows: DataFrame, advertisers: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``advertiser_name`` to text rows. With ``how="left"`` unlisted rows stay, with a null name."""
     return lookup(rows, listed_advertisers(advertisers).drop("n_entries"), _ID, how)

@@ -2,7 +2,7 @@
 
 Dimensions are insert-only. An entity's first row fixes its name and parent for good, and new
 surrogate ids count up from the largest stored one in order of first appearance, without gaps.
-Ids are worked out on narrow rows; names and URLs are fetched afterwards, for new entities only.
+The first row is found by an aggregate, so each task sends an entity's name and URL on only once.
 
 ``file`` names the column that orders the files: the name itself, or a file's turn in a load.
 """
@@ -15,18 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.conversion import or_empty
-from adtally.model import CAMPAIGN, LEVELS, Level, Tables
+from adtally.model import CAMPAIGN, CREATIVE, LEVELS, Level, Tables
 from adtally.operators.allow_list import with_listed_name
-from adtally.operators.levels import at_level, by_level, key_maps, largest_ids
+from adtally.operators.levels import at_level, by_level, key_maps, largest_ids, per_level
 from adtally.operators.skew import number_rows
 from adtally.session import union_all
 
 
-def first_sightings(sightings: DataFrame, file: str = "src_file") -> DataFrame:
-    """Per ``level`` and ``ext_id``, the file, ``src_row`` and ``parent_ext_id`` of its first row."""
+def first_sightings(sightings: DataFrame, file: str = "src_file", attributes: Sequence[str] = ()) -> DataFrame:
+    """Per ``level`` and ``ext_id``, the file, ``src_row``, ``parent_ext_id`` and attributes of its first row."""
     return (
         sightings.groupBy("ext_id", "level")
-        .agg(F.min(F.struct(file, "src_row", "parent_ext_id")).alias("first"))
+        .agg(F.min(F.struct(file, "src_row", "parent_ext_id", *attributes)).alias("first"))
         .select("level", "ext_id", "first.*")
     )
 
@@ -37,23 +37,30 @@ def unseen(entities: DataFrame, tables: Tables, levels: Sequence[Level] = LEVELS
 
 
 def new_keys(
-    sightings: DataFrame, tables: Tables, levels: Sequence[Level] = LEVELS, file: str = "src_file"
+    sightings: DataFrame,
+    tables: Tables,
+    levels: Sequence[Level] = LEVELS,
+    file: str = "src_file",
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """The first sightings of unseen entities, each with its new ``entity_id``."""
-    newcomers = unseen(first_sightings(sightings, file), tables, levels)
+    newcomers = unseen(first_sightings(sightings, file, attributes), tables, levels)
     numbered = number_rows(newcomers, "number", ["level"], [file, "src_row"])
-    entity_id = by_level(largest_ids(tables, levels)) + F.col("number")
-    return numbered.select("level", "ext_id", entity_id.alias("entity_id"), file, "src_row", "parent_ext_id")
+    entity_id = (by_level(largest_ids(tables, levels)) + F.col("number")).alias("entity_id")
+    return numbered.select("level", "ext_id", entity_id, file, "src_row", "parent_ext_id", *attributes)
 
 
-def with_attributes(keys: DataFrame, text_rows: DataFrame, file: str = "src_file") -> DataFrame:
-    """Add to ``new_keys`` the ``name``, ``preview_url`` and ``ext_advertiser_id`` in each entity's first row."""
-    return keys.join(text_rows, ["src_row", file]).select(
-        *keys.columns,
-        or_empty(by_level({level.name: level.name_field for level in LEVELS})).alias("name"),
-        or_empty("preview_url").alias("preview_url"),
-        "ext_advertiser_id",
-    )
+def new_entities(
+    rows: DataFrame, tables: Tables, levels: Sequence[Level] = LEVELS, file: str = "src_file"
+) -> DataFrame:
+    """``new_keys`` of typed rows, with the ``name``, ``preview_url`` and ``listed_id`` that their levels store."""
+    attributes = {
+        "name": or_empty("name"),
+        "preview_url": F.when(at_level(CREATIVE) & F.lit(CREATIVE in levels), or_empty("preview_url")),
+        "listed_id": F.when(at_level(CAMPAIGN), F.col("listed_id")),
+    }
+    sightings = per_level(rows, "parent_ext_id", "name", levels=levels).withColumns(attributes)
+    return new_keys(sightings, tables, levels, file, list(attributes))
 
 
 def extended_key_map(tables: Tables, keys: DataFrame, level: Level) -> DataFrame:
@@ -69,13 +76,13 @@ def with_surrogate_ids(facts: DataFrame, tables: Tables, keys: DataFrame, level:
 
 
 def new_dimension_rows(level: Level, entities: DataFrame, advertisers: DataFrame, tables: Tables) -> DataFrame:
-    """The rows to append to a level's dimension, from new keys ``with_attributes``, the parents' included."""
+    """The rows to append to a level's dimension, from ``new_entities`` of the level and its parent."""
     rows = entities.where(at_level(level))
     if level is CAMPAIGN:
-        rows = with_listed_name(rows, advertisers)
-    rows = rows.drop("ext_advertiser_id").withColumnsRenamed(
-        {"entity_id": level.id, "ext_id": level.ext_id, "parent_ext_id": level.parent_ext_id}
-    )
+        listed = rows.withColumnRenamed("listed_id", "ext_advertiser_id")
+        rows = with_listed_name(listed, advertisers).drop("ext_advertiser_id")
+    own_names = {"entity_id": level.id, "ext_id": level.ext_id, "parent_ext_id": level.parent_ext_id}
+    rows = rows.withColumnsRenamed(own_names)
     if level.parent:
         rows = rows.join(extended_key_map(tables, entities, level.parent), level.parent_ext_id)
     return rows.select(*tables[level.dimension].columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adtally.functions.conversion import to_log_date
 from adtally.functions.counters import any_counter, counter_sums, each_counter, views_decline
 from adtally.functions.days import day_number, epoch_day, log_day, on_days
-from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, FEED_ORDER, Tables
+from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, FEED_ORDER, DateStyle, Tables
 from adtally.operators.facts import compare_facts, difference_kind, distinct_days, last_per_key
 from adtally.operators.files import dated_files, file_versions, first_dates
 from adtally.operators.levels import per_level
@@ -82,12 +82,12 @@ def latest_campaign_days(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def file_dates(files: DataFrame, kept_rows: DataFrame) -> DataFrame:
+def file_dates(files: DataFrame, kept_rows: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """Per dated file, the dates in its kept rows against the date in its name."""
     spellings = (
         kept_rows.groupBy("src_file", "date_text")
         .agg(F.count("*").alias("n_rows"), F.min("src_row").alias("src_row"))
-        .withColumn("log_date", to_log_date(F.col("date_text")))
+        .withColumn("log_date", to_log_date(F.col("date_text"), dates))
     )
     is_off_day = log_day().cast("string") != F.col("name_date")
     return (
@@ -163,9 +163,11 @@ def correction_diffs(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def omitted_facts(files: DataFrame, kept_rows: DataFrame, rows: DataFrame, tables: Tables) -> DataFrame:
+def omitted_facts(
+    files: DataFrame, kept_rows: DataFrame, rows: DataFrame, tables: Tables, dates: DateStyle = DateStyle()
+) -> DataFrame:
     """Per dated file, the stored creative facts at the date it would clear that it does not replace."""
-    cleared = materialize(first_dates(kept_rows).dropna().join(dated_files(files), "src_file", "left_semi"))
+    cleared = materialize(first_dates(kept_rows, dates).dropna().join(dated_files(files), "src_file", "left_semi"))
     at_cleared_date = F.col("log_date").isin(sorted({row.log_date for row in cleared.collect()}))
     return (
         _stored_creative_facts(tables)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions.conversion import or_empty, to_log_date
 from adtally.functions.csv_text import has_required_names, header_names, required_names, split_record
 from adtally.functions.file_names import extension, in_month, is_dated, name_date
-from adtally.model import DateStyle
+from adtally.model import HEADER_NAMES, DateStyle, Feed, RawFiles
 from adtally.operators.skew import lookup
 
 
@@ -58,6 +58,36 @@ def file_versions(files: DataFrame) -> DataFrame:
     )
 
 
+def latest_uploads(uploads: DataFrame, lines: DataFrame) -> RawFiles:
+    """A folder's files after all its uploads, each of which overwrites any earlier one of its ``file_name``."""
+    newest_first = Window.partitionBy("file_name").orderBy(F.desc("arrived_at"), F.desc("upload_id"))
+    files = uploads.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+    return RawFiles(files, lookup(lines, files.selectExpr("upload_id", "file_name AS src_file"), "upload_id"))
+
+
+def bind_by_header(raw: RawFiles) -> DataFrame:
+    """Split each non-empty record and name its fields after its own file's header, all layouts in one pass.
+
+    Of a repeated name the last wins. Other columns and surplus fields are ignored, and fields that a
+    short record lacks are empty. A file that lacks a required name gives no rows.
+    """
+    names = F.col("names")
+    last_positions = [F.size(names) - F.array_position(F.reverse(names), name) for name in HEADER_NAMES.values()]
+    layouts = (
+        raw.files.withColumn("names", header_names(F.col("header_line")))
+        .where(has_required_names(names))
+        .select(F.col("file_name").alias("src_file"), F.array(*last_positions).cast("array<int>").alias("positions"))
+    )
+    records = raw.lines.where("line_text != ''").join(layouts, "src_file")
+    bound = [f"coalesce(get(fields, positions[{index}]), '') AS {column}" for index, column in enumerate(HEADER_NAMES)]
+    return records.withColumn("fields", split_record(F.col("line_text"))).selectExpr("src_file", "src_row", *bound)
+
+
+def parsed_feed(raw: RawFiles, advertisers: DataFrame, dates: DateStyle = DateStyle()) -> Feed:
+    files = raw.files.withColumn("header_names", header_names(F.col("header_line"))).drop("header_line")
+    return Feed(files, bind_by_header(raw), advertisers, dates)
+
+
 def first_dates(kept_rows: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """Per file, the ``log_date`` of its first kept row, which a load of it clears; null if it is invalid."""
     return (

@@ -6,6 +6,7 @@ six counters all convert. The same functions serve batch and streaming DataFrame
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from adtally.functions.conversion import or_empty, to_integer, to_log_date
 from adtally.functions.days import log_day
-from adtally.model import COUNTERS, FEED_ORDER, HEADER_NAMES, INTEGER_FIELDS, TEXT_FIELDS, DateStyle
+from adtally.model import COUNTERS, FEED_ORDER, HEADER_NAMES, ID_FIELDS, INTEGER_FIELDS, TEXT_FIELDS, DateStyle
 from adtally.operators.allow_list import keep_listed, with_listed_name
 
 
 def typed_rows(rows: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """Convert the delivery columns; ``date_text`` becomes ``log_date``. Invalid fields become null.
 
+    ``listed_id`` keeps the advertiser's id as text, which is how the allow-list knows it.
     The values come out of a generator. Spark would copy a plain projection into every filter and
     join condition above it, and so convert each field several times.
     """
@@ -28,10 +30,16 @@ def typed_rows(rows: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     return rows.select(
         *(name for name in rows.columns if name not in HEADER_NAMES),
         *(or_empty(name).alias(name) for name in TEXT_FIELDS),
+        F.col("ext_advertiser_id").alias("listed_id"),
         F.inline(F.array(converted)),
     )
 
 
+def with_typed_ids(rows: DataFrame) -> DataFrame:
+    """As much of ``typed_rows`` as registering entities needs, for rows that are known to be good."""
+    return rows.withColumns({"listed_id": F.col("ext_advertiser_id"), **{name: to_integer(name) for name in ID_FIELDS}})
+
+
 def is_good() -> Column:
     """Whether every field of a typed row converted."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("log_date", *INTEGER_FIELDS)))
@@ -42,9 +50,9 @@ def good_rows(rows: DataFrame, advertisers: DataFrame, dates: DateStyle = DateSt
     return typed_rows(keep_listed(rows, advertisers), dates).where(is_good())
 
 
-def bad_rows(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
+def bad_rows(rows: DataFrame, advertisers: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """The kept rows that are not good, unchanged."""
-    any_invalid = reduce(or_, (value.isNull() for value in _conversions().values()))
+    any_invalid = reduce(or_, (value.isNull() for value in _conversions(dates).values()))
     return keep_listed(rows, advertisers).where(any_invalid).select(*rows.columns)
 
 
@@ -72,25 +80,26 @@ def normalized_rows(rows: DataFrame, advertisers: DataFrame, dates: DateStyle =
     )
 
 
-def bad_fields(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
+def bad_fields(rows: DataFrame, advertisers: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:
     """One row per field of a kept row that does not convert, with its text and the reason."""
-    fields = bad_rows(rows, advertisers).unpivot(FEED_ORDER, ["date_text", *INTEGER_FIELDS], "field_name", "raw_value")
+    converted = ["date_text", *INTEGER_FIELDS]
+    fields = bad_rows(rows, advertisers, dates).unpivot(FEED_ORDER, converted, "field_name", "raw_value")
     text, is_date = or_empty("raw_value"), F.col("field_name") == "date_text"
     reason = F.when(F.trim(text) == "", "EMPTY").when(is_date, "BAD_DATE").otherwise("BAD_INTEGER")
-    return fields.where(F.when(is_date, to_log_date(text)).otherwise(to_integer("raw_value")).isNull()).select(
+    return fields.where(F.when(is_date, to_log_date(text, dates)).otherwise(to_integer("raw_value")).isNull()).select(
         "src_row", "field_name", "src_file", text.alias("raw_value"), reason.alias("reason")
     )
 
 
-def date_spellings(rows: DataFrame, zone: str) -> DataFrame:
+def date_spellings(rows: DataFrame, zone: str, dates: DateStyle = DateStyle()) -> DataFrame:
     """Each distinct date text with its row count and its value in UTC and in ``zone``."""
     spellings = rows.groupBy(or_empty("date_text").alias("date_text")).agg(F.count("*").alias("n_rows"))
     text = F.col("date_text")
-    return spellings.withColumn("log_date", to_log_date(text)).withColumns(
-        {"log_day": log_day(), "zoned_log_date": to_log_date(text, DateStyle(zone))}
+    return spellings.withColumn("log_date", to_log_date(text, replace(dates, zone="UTC"))).withColumns(
+        {"log_day": log_day(), "zoned_log_date": to_log_date(text, replace(dates, zone=zone))}
     )
 
 
-def _conversions(dates: DateStyle = DateStyle()) -> dict[str, Column]:
+def _conversions(dates: DateStyle) -> dict[str, Column]:
     integers = {name: to_integer(name) for name in INTEGER_FIELDS}
     return {"log_date": to_log_date(F.col("date_text"), dates), **integers}

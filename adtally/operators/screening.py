@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adtally.functions.conversion import to_integer
 from adtally.functions.counters import any_counter
 from adtally.functions.days import day_number
-from adtally.model import CAMPAIGN, LEVELS, DateStyle
+from adtally.model import CAMPAIGN, INTEGER_FIELDS, LEVELS, DateStyle
+from adtally.operators.allow_list import mark_listed
 from adtally.operators.facts import roll_up
 from adtally.operators.levels import at_level
 from adtally.operators.normalize import is_good, typed_rows
@@ -33,16 +34,19 @@ def entity_counts(files: DataFrame, kept_rows: DataFrame) -> DataFrame:
     return every_file.withColumn("passed", counts_are_plausible())
 
 
-def stage_facts(kept_rows: DataFrame, dates: DateStyle) -> DataFrame:
-    """Roll kept text rows up by ``turn``, marking the facts that a bad row went into.
+def stage_facts(rows: DataFrame, advertisers: DataFrame, dates: DateStyle) -> DataFrame:
+    """Roll text rows up by ``turn``, marking the facts that a bad row went into.
 
-    This is the only pass of a load that converts text. Every later step reads its result.
+    This is the only pass of a load that converts dates and counters. Rows of unlisted advertisers are blanked, so
+    they end up as one fact per turn and level, which counts them in ``n_rows`` but not in ``n_kept``.
     """
-    return roll_up(typed_rows(kept_rows, dates), "turn", extra=[F.bool_and(is_good()).alias("is_good")])
+    blanked = {name: F.when(F.col("is_listed"), F.col(name)) for name in ("date_text", *INTEGER_FIELDS)}
+    typed = typed_rows(mark_listed(rows, advertisers).withColumns(blanked), dates)
+    return roll_up(typed, "turn", extra=[F.count("is_listed").alias("n_kept"), F.bool_and(is_good()).alias("is_good")])
 
 
 def screen_rows(staged: DataFrame) -> DataFrame:
-    """Per ``turn`` with kept rows: their number, the ``cleared_date`` of the first, and the ``days`` of all.
+    """Per ``turn`` with rows: how many were read and kept, the ``cleared_date`` of the first, and the ``days`` of all.
 
     Every row counts towards a campaign, so the smallest level is enough to tell.
     """
@@ -50,8 +54,9 @@ def screen_rows(staged: DataFrame) -> DataFrame:
         staged.where(at_level(CAMPAIGN))
         .groupBy("turn")
         .agg(
-            F.sum("n_rows").alias("rows_kept"),
-            F.min_by("log_date", "src_row").alias("cleared_date"),
+            F.sum("n_rows").alias("rows_read"),
+            F.sum("n_kept").alias("rows_kept"),
+            F.expr("min_by(log_date, src_row) FILTER (WHERE n_kept > 0) AS cleared_date"),
             F.collect_set(day_number()).alias("days"),
         )
     )
@@ -60,7 +65,8 @@ def screen_rows(staged: DataFrame) -> DataFrame:
 def screen_entities(staged: DataFrame) -> DataFrame:
     """Per ``turn`` with kept rows: its distinct entities, two verdicts, and a ``fingerprint`` of its facts."""
     return (
-        staged.groupBy("turn", "level", "ext_id")
+        staged.where("n_kept > 0")
+        .groupBy("turn", "level", "ext_id")
         .agg(
             F.bool_and(F.col("is_good") & ~any_counter("{c} IS NULL")).alias("values_ok"),
             F.bit_xor(F.xxhash64("*")).alias("fingerprint"),

@@ -4,7 +4,7 @@ Each pass assesses all turns at once under a guess of the verdicts, and its resu
 verdict depends only on earlier ones, so every pass makes at least one more of them final, and a guess
 that reproduces itself is exact. The first guess accepts nothing, which assesses every file on its own. So
 a single file takes one pass and independent files take two; each link in a chain of files that hinge on
-one another adds about one. A pass reads only the ledger and returns one row per turn.
+one another adds about one. The ledger is partitioned by campaign once; a pass then shuffles one row per turn and task.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def campaigns_at_fault(ledger: DataFrame, accepted: Collection[int], rejected: C
         for level in LEVELS
     )
     return (
-        _totals(ledger, accepted)
+        _totals(ledger.repartition(CAMPAIGN.ext_id), accepted)
         .withColumn("touched_by", F.expr(f"bit_or({TURN_BIT})").over(Window.partitionBy(CAMPAIGN.ext_id)))
         .where(F.col(CAMPAIGN.ext_id).isNotNull() & _is_off(_AFTER))
         .select(
@@ -87,13 +87,19 @@ def _fixed_point(
     ledger: DataFrame, candidates: Collection[int], checks: Mapping[str, Column], guess: frozenset[int]
 ) -> tuple[frozenset[int], dict[int, Row]]:
     aggregates = [*(check.alias(name) for name, check in checks.items()), *each_counter(f"sum({CAMPAIGN.name}_{{c}})")]
-    while True:
-        effects = {row.turn: row for row in _totals(ledger, guess).groupBy("turn").agg(*aggregates).collect()}
-        accepted = _verdicts(effects, candidates)
-        # Nothing depends on the last turn's verdict.
-        if accepted ^ guess <= {max(candidates, default=STORED)}:
-            return accepted, effects
-        guess = accepted
+    by_campaign = ledger.repartition(CAMPAIGN.ext_id)
+    if len(candidates) > 1:
+        by_campaign.persist()
+    try:
+        while True:
+            effects = {row.turn: row for row in _totals(by_campaign, guess).groupBy("turn").agg(*aggregates).collect()}
+            accepted = _verdicts(effects, candidates)
+            # Nothing depends on the last turn's verdict.
+            if accepted ^ guess <= {max(candidates, default=STORED)}:
+                return accepted, effects
+            guess = accepted
+    finally:
+        by_campaign.unpersist()
 
 
 def _verdicts(effects: Mapping[int, Row], candidates: Collection[int]) -> frozenset[int]:
@@ -120,7 +126,6 @@ def _totals(ledger: DataFrame, accepted: Collection[int]) -> DataFrame:
     return (
         entries_in_force(ledger, accepted)
         .withColumn("weight", F.expr(f"getbit({mask_of([STORED, *accepted])}L, turn)"))
-        .repartition(CAMPAIGN.ext_id)
         .groupBy(CAMPAIGN.ext_id, "turn", "weight")
         .agg(*(F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES))
         .selectExpr("*", *(f"coalesce(sum(weight * {m}) OVER {earlier}, 0) AS before_{m}" for m in MEASURES))

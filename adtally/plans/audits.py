@@ -91,7 +91,7 @@ FROM winners GROUP BY ALL"""
 def audit_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's name date against the dates in its rows, exposing multi-day files and late rows."""
     data = Dataset(spark, data_dir)
-    return file_audits.file_dates(data["feed_files"], kept_feed_rows(data))
+    return file_audits.file_dates(data["feed_files"], kept_feed_rows(data), data.dates)
 
 
 AUDIT_FILE_DATES_SQL = f"""WITH {sql.KEPT}, {sql.DATED}
@@ -145,7 +145,7 @@ WHERE {sql.each("later.{c} IS DISTINCT FROM earlier.{c}", " OR ")}"""
 def stale_creative_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored creative facts that each file omits for its day, and that would unbalance its reload."""
     data = Dataset(spark, data_dir)
-    return file_audits.omitted_facts(data["feed_files"], kept_feed_rows(data), good_feed_rows(data), data)
+    return file_audits.omitted_facts(data["feed_files"], kept_feed_rows(data), good_feed_rows(data), data, data.dates)
 
 
 STALE_CREATIVE_FACTS_SQL = f"""WITH {sql.GOOD}, {sql.DATED},

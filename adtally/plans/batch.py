@@ -17,9 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.days import on_days
 from adtally.model import COUNTERS, LEVELS, STORED_SCHEMAS, Level, Status, Tables
-from adtally.operators.dimensions import new_dimension_rows, new_keys, with_attributes, with_surrogate_ids
+from adtally.operators.dimensions import new_dimension_rows, new_entities, with_surrogate_ids
 from adtally.operators.facts import add_facts, clear_dates, replace_facts
 from adtally.operators.hierarchy import dangling_ahead
 from adtally.operators.ledger import STORED, build_ledger, opening_entries, with_history
@@ -28,7 +27,7 @@ from adtally.operators.settlement import campaigns_at_fault, settle, settle_on_b
 from adtally.plans.staging import StagedFile, Staging
 from adtally.scratch import Save
 from adtally.session import small_frame
-from adtally.sources.warehouse import Append, Change, ReplaceDays, Snapshot
+from adtally.sources.warehouse import Append, Change, ReplaceDays, StartingTables
 
 _NO_CHANGE = dict.fromkeys(COUNTERS, 0)
 
@@ -46,7 +45,7 @@ class Audit:
 class History:
     """The tables that a batch is loaded onto. What takes a pass over all of them is worked out only on demand."""
 
-    def __init__(self, tables: Tables, save: Save, audit: Audit | None = None):
+    def __init__(self, tables: StartingTables, save: Save, audit: Audit | None = None):
         self.tables, self.audit, self._save = tables, audit, save
 
     @cached_property
@@ -63,13 +62,8 @@ class History:
 
     def on_days(self, days: Collection[int]) -> Tables:
         """The whole dimensions, and the facts of some days."""
-        tables = self.tables
-
-        def facts(name: str) -> DataFrame:
-            return tables.on_days(name, days) if isinstance(tables, Snapshot) else tables[name].where(on_days(days))
-
-        dimensions = {level.dimension: tables[level.dimension] for level in LEVELS}
-        return dimensions | {level.facts: facts(level.facts) for level in LEVELS}
+        dimensions = {level.dimension: self.tables[level.dimension] for level in LEVELS}
+        return dimensions | {level.facts: self.tables.on_days(level.facts, days) for level in LEVELS}
 
     def changed_by(self, changes: dict[str, Change]) -> dict[str, DataFrame]:
         tables = {name: self.tables[name] for name in STORED_SCHEMAS}
@@ -121,10 +115,10 @@ class Batch:
         """What the accepted files do to the tables of the top ``levels``. Only the days they touch are read."""
         if not self._accepted:
             return {}
-        keys, days = self._new_keys(self._accepted, levels), _days(self._accepted)
+        entities, days = self._new_entities(self._accepted, levels), _days(self._accepted)
         touched = self._history.on_days(days)
-        merges = {level.facts: ReplaceDays(self._merged(level, touched, keys), days) for level in levels}
-        return self._registrations(self._accepted, keys, levels) | merges
+        merges = {level.facts: ReplaceDays(self._merged(level, touched, entities), days) for level in levels}
+        return self._registrations(entities, levels) | merges
 
     def tables_after(self, levels: Sequence[Level] = LEVELS) -> dict[str, DataFrame]:
         """The tables of the top ``levels`` with ``changes`` applied, unwritten."""
@@ -144,14 +138,10 @@ class Batch:
         opening = audit.impressions if audit else self._changes.get(STORED, _NO_CHANGE)["impression_count"]
         return opening + sum(self._changes[file.turn]["impression_count"] for file in files)
 
-    def _new_keys(self, files: Sequence[StagedFile], levels: Sequence[Level] = LEVELS) -> DataFrame:
-        sightings = self._staging.facts_of(files).where(at_level(*levels))
-        return self._save(new_keys(sightings, self._history.tables, levels, file="turn"))
+    def _new_entities(self, files: Sequence[StagedFile], levels: Sequence[Level] = LEVELS) -> DataFrame:
+        return self._save(new_entities(self._staging.kept_rows_of(files), self._history.tables, levels, file="turn"))
 
-    def _registrations(
-        self, files: Sequence[StagedFile], keys: DataFrame, levels: Sequence[Level] = LEVELS
-    ) -> dict[str, Change]:
-        entities = self._save(with_attributes(keys, self._staging.text_rows_of(files), file="turn"))
+    def _registrations(self, entities: DataFrame, levels: Sequence[Level] = LEVELS) -> dict[str, Change]:
         advertisers, tables = self._staging.feed.advertisers, self._history.tables
         return {level.dimension: Append(new_dimension_rows(level, entities, advertisers, tables)) for level in levels}
 
@@ -176,13 +166,13 @@ class Batch:
         files, history = self._staging.files, self._history
         candidates = _candidates(files)
         reaches = [f"(level = '{name}' AND entity_id >= {first})" for name, first in history.dangling.items()]
-        turn = self._new_keys(candidates).where(" OR ".join(reaches)).agg(F.min("turn")).first()[0]
+        turn = self._new_entities(candidates).where(" OR ".join(reaches)).agg(F.min("turn")).first()[0]
         if turn is None:
             return files, history
         if turn > candidates[0].turn:
             return [file for file in files if file.turn < turn], history
-        registered = history.changed_by(self._registrations(candidates[:1], self._new_keys(candidates[:1])))
-        return [file for file in files if file.turn <= turn], History(registered, self._save)
+        registered = history.changed_by(self._registrations(self._new_entities(candidates[:1])))
+        return [file for file in files if file.turn <= turn], History(StartingTables(registered), self._save)
 
 
 def _candidates(files: Sequence[StagedFile]) -> list[StagedFile]:

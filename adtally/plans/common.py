@@ -27,7 +27,7 @@ def kept_feed_rows(data: Dataset) -> DataFrame:
 
 def good_feed_rows(data: Dataset) -> DataFrame:
     """The typed rows of listed advertisers whose fields all convert, whatever their file."""
-    return good_rows(data["feed_rows"], data["advertiser_list"])
+    return good_rows(data["feed_rows"], data["advertiser_list"], data.dates)
 
 
 def target_warehouse(spark: SparkSession, target: str | None) -> Warehouse:

@@ -1,26 +1,24 @@
-"""Recovery drills: loads that are made to fail halfway, to show that a given storage keeps them atomic."""
+"""Loads that are interrupted or read meanwhile, to show that they are all or nothing on a given storage."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.model import CREATIVE, STORED_SCHEMAS
+from adtally.operators.balance import cross_level_sums
 from adtally.operators.files import month_files, named_file
 from adtally.operators.levels import facts_with_ext_ids
 from adtally.plans.common import DEFAULT_FILE, DEFAULT_MONTH, DEFAULT_YEAR, target_warehouse
 from adtally.plans.loader import load_files
 from adtally.plans.staging import queue
-from adtally.session import small_frame, union_all
+from adtally.scratch import materialize
+from adtally.session import side_by_side, union_all
 from adtally.sources.dataset import Dataset
-from adtally.sources.warehouse import Part, Snapshot, Warehouse
-
-_READINGS_SCHEMA = "reader string, table_name string, version bigint, n_rows bigint, checksum bigint, sees string"
+from adtally.sources.warehouse import Snapshot, StartingTables, Warehouse
 
 
 class Interrupted(RuntimeError):
@@ -30,13 +28,8 @@ class Interrupted(RuntimeError):
 class FailingWarehouse(Warehouse):
     """A warehouse whose commits die at the creative facts, with the other tables written."""
 
-    def __init__(self, warehouse: Warehouse, before_failing: Callable[[], object] = lambda: None):
-        super().__init__(warehouse.spark, warehouse.root.path)
-        self._before_failing = before_failing
-
-    def write_rows(self, table: str, folder: str, rows: DataFrame) -> list[Part]:
+    def write_rows(self, table: str, folder: str, rows: DataFrame) -> list[str]:
         if table == CREATIVE.facts:
-            self._before_failing()
             raise Interrupted(f"stopped before writing {table}")
         return super().write_rows(table, folder, rows)
 
@@ -64,41 +57,22 @@ def resume_month_load(
 def load_file_with_readers(
     spark: SparkSession, data_dir: str, file_name: str = DEFAULT_FILE, target: str | None = None
 ) -> DataFrame:
-    """Load a file, crash once on the way, and show what readers of the six tables see at each moment.
+    """Load a file while the balance report reads all six tables, and run that report again afterwards.
 
-    One row per reader and table, with the version it read, the table's size and a checksum. ``sees`` is
-    ``NONE`` if all six tables are as before the load, ``ALL`` if all are as after it, and else ``PART``.
+    Returns both reports, told apart by ``reader``. The one that overlaps the load sees none of its changes, however
+    far the writes have come, and the later one sees all of them.
     """
     data, warehouse = Dataset(spark, data_dir), target_warehouse(spark, target)
-    files = queue(named_file(data["feed_files"], file_name))
-    opened_early = warehouse.snapshot() or warehouse.store(data.stored)
-    readings: dict[str, tuple[int, list[dict]]] = {}
+    before = warehouse.snapshot()
+    if absent := StartingTables(data, before).completed({}, STORED_SCHEMAS):
+        before = warehouse.commit(before, absent)
 
-    def read(moment: str, snapshot: Snapshot | None = None) -> None:
-        snapshot = snapshot or Warehouse(spark, warehouse.root.path).snapshot()
-        readings[moment] = snapshot.version, _checksums(snapshot)
+    def report(reader: str, tables: Snapshot) -> DataFrame:
+        return cross_level_sums(tables).select(F.lit(reader).alias("reader"), "*")
 
-    read("before_load")
-    load = partial(load_files, data.feed, files, run_id=uuid.uuid4().hex)
-    with suppress(Interrupted):
-        load(FailingWarehouse(warehouse, lambda: read("during_writes")))
-    read("after_crash")
-    load(warehouse)
-    read("across_commit", opened_early)
-    read("after_load")
-
-    before, after = readings["before_load"][1], readings["after_load"][1]
-    rows = []
-    for moment, (version, tables) in readings.items():
-        sees = "NONE" if tables == before else "ALL" if tables == after else "PART"
-        rows += [{"reader": moment, "version": version, "sees": sees, **table} for table in tables]
-    return small_frame(spark, rows, _READINGS_SCHEMA)
-
-
-def _checksums(snapshot: Snapshot) -> list[dict]:
-    hashes = union_all(
-        snapshot[name].selectExpr(f"'{name}' AS table_name", "xxhash64(*) AS hash") for name in STORED_SCHEMAS
+    during, _ = side_by_side(
+        spark,
+        lambda: materialize(report("during_load", before)),
+        lambda: load_files(data.feed, queue(named_file(data["feed_files"], file_name)), warehouse),
     )
-    sums = hashes.groupBy("table_name").agg(F.count("*").alias("n_rows"), F.bit_xor("hash").alias("checksum"))
-    found = {row.table_name: row.asDict() for row in sums.collect()}
-    return [found.get(name, {"table_name": name, "n_rows": 0, "checksum": 0}) for name in STORED_SCHEMAS]
+    return union_all([during, report("after_load", warehouse.snapshot())])

@@ -1,27 +1,27 @@
 """Jobs on campaigns, orders and creatives: registration, surrogate ids, names and parents.
 
-All of them take the feed's good rows, whatever their file. No file is rejected.
+All of them take the feed's good rows, whatever their file. No file is rejected. The registering jobs extend the
+target's dimensions, and take those that it lacks from ``data_dir``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.model import CAMPAIGN, CREATIVE, LEVELS, ORDER, Level
 from adtally.operators import dimensions, hierarchy, links, names
-from adtally.operators.levels import at_level, per_level
+from adtally.operators.levels import largest_ids, per_level
 from adtally.plans import sql
 from adtally.plans.common import good_feed_rows, target_warehouse
 from adtally.scratch import materialize, scratch_space
 from adtally.sources.dataset import Dataset
+from adtally.sources.warehouse import Append, StartingTables
 
 
 def register_campaigns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the campaign dimension with unseen campaigns added, under their advertiser's listed name."""
-    return _register(Dataset(spark, data_dir), [CAMPAIGN], target)
+    return _register(Dataset(spark, data_dir), CAMPAIGN, target)
 
 
 REGISTER_CAMPAIGNS_SQL = f"""WITH {sql.KEYS}
@@ -32,7 +32,7 @@ SELECT ext_id, entity_id, name, ext_advertiser_id, advertiser_name, true FROM ne
 
 def register_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the campaign and order dimensions with unseen ones added; an order goes under its first campaign."""
-    return _register(Dataset(spark, data_dir), [CAMPAIGN, ORDER], target)
+    return _register(Dataset(spark, data_dir), ORDER, target)
 
 
 REGISTER_ORDERS_SQL = f"""WITH {sql.KEYS}
@@ -44,11 +44,8 @@ WHERE n.level = 'order'"""
 
 
 def register_creatives(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the creative dimension with unseen creatives added, each under its first order.
-
-    An unseen order is pointed at by the id that ``register_orders`` gives it.
-    """
-    return _register(Dataset(spark, data_dir), [CREATIVE], target)
+    """Write all three dimensions with unseen entities added; a creative goes under its first order."""
+    return _register(Dataset(spark, data_dir), CREATIVE, target)
 
 
 REGISTER_CREATIVES_SQL = f"""WITH {sql.KEYS}
@@ -59,21 +56,20 @@ FROM newcomers n JOIN keys parent ON parent.ext_id = n.parent_ext_id AND parent.
 WHERE n.level = 'creative'"""
 
 
-def _register(data: Dataset, levels: Sequence[Level], target: str | None) -> DataFrame:
-    """Write the extended dimensions of the levels, and return the last of them with ``is_new``."""
-    with_parents = [level for level in LEVELS if level in levels or level is levels[0].parent]
-    sightings = per_level(good_feed_rows(data), "parent_ext_id", levels=with_parents)
-    keys = materialize(dimensions.new_keys(sightings, data, with_parents))
+def _register(data: Dataset, lowest: Level, target: str | None) -> DataFrame:
+    """Extend the dimensions down to ``lowest`` in one commit, and return that one with ``is_new``."""
+    warehouse = target_warehouse(data.spark, target)
+    base = warehouse.snapshot()
+    tables = StartingTables(data, base)
     with scratch_space(data.spark) as save:
-        entities, advertisers = save(dimensions.with_attributes(keys, data["feed_rows"])), data["advertiser_list"]
-        added = {level.dimension: dimensions.new_dimension_rows(level, entities, advertisers, data) for level in levels}
-        written = target_warehouse(data.spark, target).store({name: data[name].union(added[name]) for name in added})
-
-    level = levels[-1]
-    dimension = written[level.dimension]
-    new_ids = keys.where(at_level(level)).select(F.col("entity_id").alias(level.id), F.lit(True).alias("is_new"))
-    flagged = dimension.join(new_ids, level.id, "left").fillna({"is_new": False})
-    return flagged.select(level.ext_id, *dimension.drop(level.ext_id).columns, "is_new")
+        entities = save(dimensions.new_entities(good_feed_rows(data), tables, lowest.lineage))
+        changes = {
+            level.dimension: Append(dimensions.new_dimension_rows(level, entities, data["advertiser_list"], tables))
+            for level in lowest.lineage
+        }
+        dimension = warehouse.commit(base, tables.completed(changes))[lowest.dimension]
+    is_new = F.col(lowest.id) > largest_ids(tables, [lowest])[lowest.name]
+    return dimension.select(lowest.ext_id, *dimension.drop(lowest.ext_id).columns, is_new.alias("is_new"))
 
 
 def resolve_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

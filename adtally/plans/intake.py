@@ -77,7 +77,7 @@ WHERE line_text <> '' AND header_line <> '' AND n_fields <> n_header_fields"""
 def normalize_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of listed advertisers whose fields all convert, typed and with the advertiser's name."""
     data = Dataset(spark, data_dir)
-    return normalize.normalized_rows(data["feed_rows"], data["advertiser_list"])
+    return normalize.normalized_rows(data["feed_rows"], data["advertiser_list"], data.dates)
 
 
 NORMALIZE_DELIVERY_ROWS_SQL = f"""WITH {sql.GOOD}
@@ -89,7 +89,7 @@ FROM good"""
 def quarantine_bad_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside every field that would make its file fail conversion, so that the sender can correct it."""
     data = Dataset(spark, data_dir)
-    fields = normalize.bad_fields(data["feed_rows"], data["advertiser_list"])
+    fields = normalize.bad_fields(data["feed_rows"], data["advertiser_list"], data.dates)
     return write_table(fields, target or unused_path(spark, "quarantine"))
 
 
@@ -106,7 +106,8 @@ WHERE if(field_name = 'date_text', {sql.clock_time("raw_value")} IS NULL, {sql.i
 
 def parse_log_dates(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
     """Each date text of the feed in epoch seconds, read in UTC and in ``zone``; null where it cannot be read."""
-    return normalize.date_spellings(Dataset(spark, data_dir)["feed_rows"], zone)
+    data = Dataset(spark, data_dir)
+    return normalize.date_spellings(data["feed_rows"], zone, data.dates)
 
 
 PARSE_LOG_DATES_SQL = f"""

@@ -15,17 +15,21 @@ from adtally.model import COUNTER_SCHEMA, STORED_SCHEMAS, Feed, Status, Tables
 from adtally.operators.screening import ENTITY_COUNTS
 from adtally.plans.batch import Audit, Batch, History
 from adtally.plans.staging import QueuedFile, Staging, stage
-from adtally.scratch import Save, materialize, scratch_space
+from adtally.scratch import Save, scratch_space
 from adtally.session import side_by_side, small_frame
-from adtally.sources.warehouse import Append, Replace, Snapshot, Warehouse
+from adtally.sources.warehouse import Append, Snapshot, StartingTables, Warehouse
 
 logger = logging.getLogger(__name__)
 
 REPORT = "load_report"
 
+# What tells one version of a file from another.
+_VERSION = ("src_file", "arrived_at", "n_bytes")
+_VERSION_SCHEMA = "src_file string, arrived_at timestamp_ltz, n_bytes bigint"
+
 # The counters are the file's net change to the sums over all campaign facts.
 REPORT_SCHEMA = (
-    "run_id string, load_no bigint, src_file string, status string, rows_read bigint, rows_kept bigint, "
+    f"run_id string, load_no bigint, {_VERSION_SCHEMA}, status string, rows_read bigint, rows_kept bigint, "
     f"n_campaigns bigint, n_orders bigint, n_creatives bigint, stored_impressions bigint, {COUNTER_SCHEMA}"
 )
 OUTCOME_COLUMNS = ("src_file", "status", "rows_read", "rows_kept", *ENTITY_COUNTS, "stored_impressions")
@@ -40,21 +44,29 @@ def load_files(
     *,
     initial: Tables | None = None,
     run_id: str | None = None,
+    afresh: bool = False,
 ) -> DataFrame:
     """One run of a ``Loader``."""
     with Loader(feed, warehouse, initial=initial) as loader:
-        return loader.run(files, run_id)
+        return loader.run(files, run_id, afresh=afresh)
+
+
+def unreported(files: DataFrame, report: DataFrame) -> DataFrame:
+    """The files of which the load report does not have the same version."""
+    same_version = F.expr(" AND ".join(f"file.{name} <=> report.{name}" for name in _VERSION))
+    return files.alias("file").join(report.alias("report"), same_version, "left_anti")
 
 
 class Loader:
     """Loads files of one feed into one warehouse. Use it as a context manager.
 
-    A warehouse that has none of the six tables yet starts from ``initial``, or from empty tables.
+    Each of the six tables that the warehouse lacks is taken from ``initial``, or starts empty.
     Files that are tried again straight away are not converted again.
     """
 
     def __init__(self, feed: Feed, warehouse: Warehouse, *, initial: Tables | None = None):
-        self._feed, self._warehouse, self._initial = feed, warehouse, initial
+        self._feed, self._warehouse = feed, warehouse
+        self._initial = initial or _empty_tables(warehouse.spark)
         self._staging: Staging | None = None
         self._staging_space = ExitStack()
 
@@ -64,37 +76,48 @@ class Loader:
     def __exit__(self, *error: object) -> None:
         self._drop_staging()
 
-    def run(self, files: Sequence[QueuedFile], run_id: str | None = None) -> DataFrame:
+    def run(self, files: Sequence[QueuedFile], run_id: str | None = None, *, afresh: bool = False) -> DataFrame:
         """Load the files in order, each whole or not at all, and return the run's rows of the load report.
 
         Tables and report are published together, one batch of files at a time. Giving the same ``run_id``
-        again resumes a run: files that it has reported are skipped, and finished writes are kept.
+        again resumes a run: file versions that it has reported are skipped, and finished writes are kept.
+        A run that starts ``afresh`` replaces the warehouse's six tables as if it had none.
         """
-        run_id, snapshot = run_id or uuid.uuid4().hex, self._warehouse.snapshot()
-        of_this_run = F.col("run_id") == run_id
-        reported = snapshot[REPORT].where(of_this_run).select("src_file").collect() if REPORT in snapshot else []
-        done = {row.src_file for row in reported}
-        while (pending := [file for file in files if file.name not in done]) or REPORT not in snapshot:
-            snapshot, taken = self._load_batch(pending, snapshot, run_id, first_load_no=len(done) + 1)
-            done.update(taken)
-        return snapshot[REPORT].where(of_this_run)
+        snapshot, n_done = self._warehouse.snapshot(), 0
+        if run_id and REPORT in snapshot:
+            files, n_done = self._remaining(files, snapshot[REPORT].where(F.col("run_id") == run_id))
+        if afresh and not n_done:
+            snapshot = snapshot.without(STORED_SCHEMAS)
+        run_id = run_id or uuid.uuid4().hex
+        while files or not snapshot.keys() >= {REPORT, *STORED_SCHEMAS}:
+            snapshot, n_taken = self._load_batch(files, snapshot, run_id, first_load_no=n_done + 1)
+            files, n_done = files[n_taken:], n_done + n_taken
+        return snapshot[REPORT].where(F.col("run_id") == run_id)
+
+    def _remaining(self, files: Sequence[QueuedFile], report: DataFrame) -> tuple[list[QueuedFile], int]:
+        """The queued files that a run's report lacks, and how many rows it has. The report stays in Spark."""
+        spark = self._warehouse.spark
+        queued = [{"place": place, **dict(zip(_VERSION, file.version))} for place, file in enumerate(files)]
+        missing = unreported(small_frame(spark, queued, f"place int, {_VERSION_SCHEMA}"), report).select("place")
+        places, n_reported = side_by_side(spark, missing.collect, report.count)
+        return [files[place] for (place,) in sorted(places)], n_reported
 
     def _load_batch(
         self, files: Sequence[QueuedFile], base: Snapshot, run_id: str, first_load_no: int
-    ) -> tuple[Snapshot, list[str]]:
-        """Assess and publish the next batch. Returns the new snapshot and the names of the files taken."""
-        spark, is_first = self._warehouse.spark, not any(table in base for table in STORED_SCHEMAS)
+    ) -> tuple[Snapshot, int]:
+        """Assess and publish the next batch. Returns the new snapshot and how many of the files it took."""
+        spark, tables = self._warehouse.spark, StartingTables(self._initial, base)
         with scratch_space(spark) as save:
-            history = _first_history(spark, self._initial, save) if is_first else History(base, save, _audit_of(base))
+            history = History(tables, save, _audit_of(base))
             staging, _ = side_by_side(spark, lambda: self._stage(files), history.prefetch)
             batch = Batch(staging, history, save)
-            report = [{"run_id": run_id, "load_no": n, **row} for n, row in enumerate(batch.outcomes(), first_load_no)]
+            report = [
+                {"run_id": run_id, "load_no": load_no, **dict(zip(_VERSION, file.version)), **outcome}
+                for load_no, (file, outcome) in enumerate(zip(files, batch.outcomes()), first_load_no)
+            ]
 
-            if is_first:
-                changes = {name: Replace(rows) for name, rows in batch.tables_after().items()}
-            else:
-                changes = batch.changes()
-            changes[REPORT] = Append(small_frame(spark, report, REPORT_SCHEMA).hint("rebalance"))
+            changes = tables.completed(batch.changes(), STORED_SCHEMAS)
+            changes[REPORT] = Append(small_frame(spark, report, REPORT_SCHEMA).coalesce(1))
             content = hashlib.sha256(repr((batch.files, report)).encode()).hexdigest()[:32]
             audit = batch.audit_after()
             notes = {_AUDIT_NOTE: {"version": base.version + 1, "impressions": audit.impressions}} if audit else {}
@@ -103,7 +126,7 @@ class Loader:
         for row in report:
             severity = logging.INFO if row["status"] == Status.OK else logging.WARNING
             logger.log(severity, "%s: %s", row["src_file"], row["status"])
-        return snapshot, [file.name for file in batch.files]
+        return snapshot, len(batch.files)
 
     def _stage(self, files: Sequence[QueuedFile]) -> Staging:
         if reused := self._staging and self._staging.reused_for(files):
@@ -118,28 +141,27 @@ class Loader:
         self._staging_space.close()
 
 
-def rehearse(feed: Feed, files: Sequence[QueuedFile], initial: Tables | None = None) -> Iterator[Batch]:
+def rehearse(feed: Feed, files: Sequence[QueuedFile], save: Save, initial: Tables | None = None) -> Iterator[Batch]:
     """Go through a load without publishing anything, yielding its batches. There is at least one."""
     spark = feed.rows.sparkSession
-    history = _first_history(spark, initial, materialize)
+    history = History(StartingTables(initial or _empty_tables(spark)), save)
     while True:
-        staging, _ = side_by_side(spark, lambda: stage(feed, files, materialize), history.prefetch)
-        batch = Batch(staging, history, materialize)
+        staging, _ = side_by_side(spark, lambda: stage(feed, files, save), history.prefetch)
+        batch = Batch(staging, history, save)
         yield batch
         files = files[len(batch.files) :]
         if not files:
             return
-        tables = {name: materialize(rows) for name, rows in batch.tables_after().items()}
-        history = History(tables, materialize, batch.audit_after())
+        tables = {name: save(rows) for name, rows in batch.tables_after().items()}
+        history = History(StartingTables(tables), save, batch.audit_after())
 
 
-def _first_history(spark: SparkSession, initial: Tables | None, save: Save) -> History:
-    if initial is None:
-        initial = {name: small_frame(spark, [], schema) for name, schema in STORED_SCHEMAS.items()}
-    return History(initial, save)
+def _empty_tables(spark: SparkSession) -> Tables:
+    return {name: small_frame(spark, [], schema) for name, schema in STORED_SCHEMAS.items()}
 
 
 def _audit_of(snapshot: Snapshot) -> Audit | None:
-    """The last load's audit, unless something else has been committed since."""
+    """The last load's audit, unless something else has been committed since or its tables are set aside."""
     note = snapshot.notes.get(_AUDIT_NOTE)
-    return Audit(note["impressions"]) if note and note["version"] == snapshot.version else None
+    holds = note and note["version"] == snapshot.version and snapshot.keys() >= STORED_SCHEMAS.keys()
+    return Audit(note["impressions"]) if holds else None

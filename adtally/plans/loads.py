@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.counters import counter_sums
-from adtally.functions.days import day_number, log_day
+from adtally.functions.days import day_number, local_day, log_day
 from adtally.model import CAMPAIGN, COUNTERS, DateStyle, Status
-from adtally.operators.files import dated_files, file_versions, month_files, named_file
+from adtally.operators.files import dated_files, file_versions, latest_uploads, month_files, named_file, parsed_feed
 from adtally.operators.levels import all_entities, all_facts, facts_with_ext_ids
 from adtally.plans.common import DEFAULT_FILE, DEFAULT_MONTH, DEFAULT_YEAR, target_warehouse
 from adtally.plans.loader import OUTCOME_COLUMNS, Loader, load_files, rehearse
 from adtally.plans.staging import queue
-from adtally.scratch import scratch_space
+from adtally.scratch import materialize, scratch_space
 from adtally.session import union_all
-from adtally.sources.csv_folder import choose_files, list_folder, read_feed, require_file
+from adtally.sources.csv_folder import choose_files, existing_file, list_folder, read_feed
 from adtally.sources.dataset import Dataset
-from adtally.sources.filesystem import Folder
 from adtally.sources.warehouse import Warehouse
 
 
@@ -32,6 +31,7 @@ def import_folder(
     target: str,
     *,
     dates: DateStyle = DateStyle(),
+    skip_bom: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """The monthly run: load a month's CSV files, in name order, into the warehouse at ``target``.
@@ -39,25 +39,31 @@ def import_folder(
     Without a year and month, every dated file is loaded. A rejected file does not stop the run, but a
     missing ``allow_list`` does, before anything is written. Returns one row per file with its outcome.
     """
-    return _import(folder, choose_files(spark, folder, year, month), allow_list, target, dates, run_id)
+    return _import(folder, choose_files(spark, folder, year, month), allow_list, target, dates, skip_bom, run_id)
 
 
 def import_file(
-    spark: SparkSession, path: str, allow_list: str, target: str, *, dates: DateStyle = DateStyle()
+    spark: SparkSession,
+    path: str,
+    allow_list: str,
+    target: str,
+    *,
+    dates: DateStyle = DateStyle(),
+    skip_bom: bool = False,
 ) -> DataFrame:
     """Load one CSV file, whatever its name, into the warehouse at ``target``, and return its outcome."""
-    require_file(spark, path)
-    folder, _, name = Folder(spark, path).qualified_path.rpartition("/")
-    return _import(folder, named_file(list_folder(spark, folder), name), allow_list, target, dates, run_id=None)
+    folder, name = existing_file(spark, path)
+    chosen = named_file(list_folder(spark, folder.path), name)
+    return _import(folder.path, chosen, allow_list, target, dates, skip_bom, run_id=None)
 
 
 def _import(
-    folder: str, chosen: DataFrame, allow_list: str, target: str, dates: DateStyle, run_id: str | None
+    folder: str, chosen: DataFrame, allow_list: str, target: str, dates: DateStyle, skip_bom: bool, run_id: str | None
 ) -> DataFrame:
     spark = chosen.sparkSession
-    require_file(spark, allow_list)
+    existing_file(spark, allow_list)
     with scratch_space(spark) as save:
-        feed = read_feed(folder, allow_list, chosen, save, dates)
+        feed = read_feed(folder, allow_list, chosen, save, dates, skip_bom)
         files = queue(feed.files.withColumnRenamed("file_name", "src_file"))
         return load_files(feed, files, Warehouse(spark, target), run_id=run_id).select(*OUTCOME_COLUMNS)
 
@@ -81,6 +87,28 @@ def load_month(
     return _load_month(Dataset(spark, data_dir), year, month, target_warehouse(spark, target)).select(*OUTCOME_COLUMNS)
 
 
+def load_month_in_zone(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    month: int = 3,
+    zone: str = "America/New_York",
+    target: str | None = None,
+) -> DataFrame:
+    """Load the latest uploads of a month, with dates in ``zone`` or with offsets, into empty tables.
+
+    Texts that name one instant are one date, also across a clock change. Returns the written facts with their
+    entity's name and their calendar day in the zone. Each file's outcome goes to the target's ``load_report``.
+    """
+    data, warehouse = Dataset(spark, data_dir), target_warehouse(spark, target)
+    uploads = latest_uploads(data["zone_files"], data["zone_lines"])
+    feed = parsed_feed(uploads, data["advertiser_list"], DateStyle(zone, iso_times=True))
+    load_files(feed, queue(month_files(feed.files, year, month)), warehouse, afresh=True)
+    tables = warehouse.snapshot()
+    named = all_facts(tables).join(all_entities(tables), ["entity_id", "level"])
+    return named.select("level", "ext_id", "log_date", local_day(zone).alias("local_day"), "name", *COUNTERS)
+
+
 def load_month_entities(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, target: str | None = None
 ) -> DataFrame:
@@ -111,9 +139,9 @@ def rerun_month(
 
 
 def backfill_dated_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild the tables from every dated file, and sum up the written facts per level and day."""
+    """Rebuild the tables from every dated file, whatever the target held, and sum up the facts per level and day."""
     data, warehouse = Dataset(spark, data_dir), target_warehouse(spark, target)
-    load_files(data.feed, queue(dated_files(data["feed_files"])), warehouse)
+    load_files(data.feed, queue(dated_files(data["feed_files"])), warehouse, afresh=True)
     return (
         all_facts(warehouse.snapshot())
         .groupBy("level", log_day().alias("log_day"))
@@ -122,10 +150,10 @@ def backfill_dated_files(spark: SparkSession, data_dir: str, target: str | None
 
 
 def reload_corrected_days(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the first file to arrive for each name date, then the corrections, and show what each changed."""
+    """Into empty tables, load the first file of each name date, then the corrections; show what each changed."""
     data, warehouse = Dataset(spark, data_dir), target_warehouse(spark, target)
     versions, is_original = file_versions(data["feed_files"]), F.col("previous_file").isNull()
-    load_files(data.feed, queue(versions.where(is_original), by_arrival=True), warehouse)
+    load_files(data.feed, queue(versions.where(is_original), by_arrival=True), warehouse, afresh=True)
     report = load_files(data.feed, queue(versions.where(~is_original), by_arrival=True), warehouse)
     return report.join(versions, "src_file").select("src_file", "original_file", "status", *COUNTERS)
 
@@ -161,11 +189,12 @@ def month_campaign_totals(
 ) -> DataFrame:
     """What each campaign delivered according to the month's accepted files. No table is published."""
     data = Dataset(spark, data_dir)
-    *_, last = rehearse(data.feed, queue(month_files(data["feed_files"], year, month)))
-    tables = last.tables_after([CAMPAIGN])
-    n_days = F.count_distinct(day_number()).alias("n_days")
-    totals = tables[CAMPAIGN.facts].groupBy(CAMPAIGN.id).agg(n_days, *counter_sums())
-    return tables[CAMPAIGN.dimension].join(totals, CAMPAIGN.id).drop(CAMPAIGN.id)
+    with scratch_space(spark) as save:
+        *_, last = rehearse(data.feed, queue(month_files(data["feed_files"], year, month)), save)
+        tables = last.tables_after([CAMPAIGN])
+        n_days = F.count_distinct(day_number()).alias("n_days")
+        totals = tables[CAMPAIGN.facts].groupBy(CAMPAIGN.id).agg(n_days, *counter_sums())
+        return materialize(tables[CAMPAIGN.dimension].join(totals, CAMPAIGN.id).drop(CAMPAIGN.id))
 
 
 def explain_sum_rejections(
@@ -173,8 +202,9 @@ def explain_sum_rejections(
 ) -> DataFrame:
     """For each file that ``load_month`` would reject on totals, the campaigns at fault. No table is published."""
     data = Dataset(spark, data_dir)
-    batches = rehearse(data.feed, queue(month_files(data["feed_files"], year, month)), data.stored)
-    return union_all(batch.faults() for batch in batches)
+    with scratch_space(spark) as save:
+        batches = rehearse(data.feed, queue(month_files(data["feed_files"], year, month)), save, data.stored)
+        return materialize(union_all(batch.faults() for batch in batches))
 
 
 def _load_month(data: Dataset, year: int, month: int, warehouse: Warehouse) -> DataFrame:

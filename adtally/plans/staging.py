@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import starmap
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from adtally.functions.csv_text import has_required_names
 from adtally.model import Feed, Status
 from adtally.operators.allow_list import keep_listed
 from adtally.operators.ledger import MAX_TURN, mask_of
+from adtally.operators.normalize import with_typed_ids
 from adtally.operators.screening import ENTITY_COUNTS, screen_entities, screen_rows, stage_facts
 from adtally.scratch import Save
 from adtally.session import side_by_side, small_frame
@@ -19,9 +21,17 @@ from adtally.session import side_by_side, small_frame
 
 @dataclass(frozen=True)
 class QueuedFile:
+    """One version of a file. ``arrived_at`` is in microseconds."""
+
     name: str
+    arrived_at: int
+    n_bytes: int | None
     header_ok: bool
 
+    @property
+    def version(self) -> tuple[str, int, int | None]:
+        return self.name, self.arrived_at, self.n_bytes
+
 
 @dataclass(frozen=True)
 class StagedFile:
@@ -47,8 +57,10 @@ class Staging:
     def facts_of(self, files: Iterable[StagedFile]) -> DataFrame:
         return self.facts.where(f"getbit({mask_of(file.turn for file in files)}L, turn) = 1")
 
-    def text_rows_of(self, files: Iterable[StagedFile]) -> DataFrame:
-        return _with_turns(self.feed.rows, {file.name: file.turn for file in files})
+    def kept_rows_of(self, files: Iterable[StagedFile]) -> DataFrame:
+        """The kept rows of files without a fault, read once more for their ids and names."""
+        rows = _with_turns(self.feed.rows, {file.name: file.turn for file in files})
+        return with_typed_ids(keep_listed(rows, self.feed.advertisers))
 
     def reused_for(self, queued: Sequence[QueuedFile]) -> Staging | None:
         """This staging cut down to the queued files, if it has them all and in that order."""
@@ -59,9 +71,13 @@ class Staging:
 
 def queue(files: DataFrame, *, by_arrival: bool = False) -> list[QueuedFile]:
     """Put selected files in load order: by name, or by arrival and then name."""
-    rank = F.unix_micros("arrived_at") if by_arrival else F.lit(0)
-    listed = files.select(rank, "src_file", has_required_names(F.col("header_names"))).collect()
-    return [QueuedFile(name, header_ok) for _, name, header_ok in sorted(listed)]
+    listed = files.select(*_version(files), has_required_names(F.col("header_names"))).collect()
+    return sorted(starmap(QueuedFile, listed), key=lambda file: (file.arrived_at if by_arrival else 0, file.name))
+
+
+def versions(files: DataFrame) -> set[tuple]:
+    """The ``QueuedFile.version`` of each selected file."""
+    return set(map(tuple, files.select(*_version(files)).collect()))
 
 
 def stage(feed: Feed, queued: Sequence[QueuedFile], save: Save) -> Staging:
@@ -69,30 +85,28 @@ def stage(feed: Feed, queued: Sequence[QueuedFile], save: Save) -> Staging:
     queued = queued[:MAX_TURN]
     turns = {file.name: turn for turn, file in enumerate(queued, 1) if file.header_ok}
     rows, spark = _with_turns(feed.rows, turns), feed.rows.sparkSession
-    facts, sizes = side_by_side(
-        spark,
-        lambda: save(stage_facts(keep_listed(rows, feed.advertisers), feed.dates), partition_by="level"),
-        lambda: dict(feed.rows.where(F.col("src_file").isin(list(turns))).groupBy("src_file").count().collect()),
-    )
-    kept, entities = side_by_side(spark, lambda: _by_turn(screen_rows(facts)), lambda: _by_turn(screen_entities(facts)))
-    files = [
-        _screened(file, turn, sizes.get(file.name, 0), kept.get(turn), entities.get(turn))
-        for turn, file in enumerate(queued, 1)
-    ]
-    return Staging(feed, files, facts)
-
-
-def _screened(file: QueuedFile, turn: int, rows_read: int, kept: Row | None, entities: Row | None) -> StagedFile:
+    facts = save(stage_facts(rows, feed.advertisers, feed.dates), partition_by="level")
+    read, entities = side_by_side(spark, lambda: _by_turn(screen_rows(facts)), lambda: _by_turn(screen_entities(facts)))
+    files = [_screened(file, turn, read.get(turn), entities.get(turn)) for turn, file in enumerate(queued, 1)]
+    return Staging(feed, files, facts.where("n_kept > 0"))
+
+
+def _version(files: DataFrame) -> list[Column]:
+    n_bytes = F.col("n_bytes") if "n_bytes" in files.columns else F.lit(None)
+    return [F.col("src_file"), F.unix_micros("arrived_at"), n_bytes]
+
+
+def _screened(file: QueuedFile, turn: int, read: Row | None, entities: Row | None) -> StagedFile:
     if not file.header_ok:
         return StagedFile(file.name, turn, Status.BAD_HEADER)
-    counts = {"rows_read": rows_read, "rows_kept": kept.rows_kept if kept else 0}
-    if not kept:
+    counts = {name: read[name] if read else 0 for name in ("rows_read", "rows_kept")}
+    if not entities:
         return StagedFile(file.name, turn, Status.ENTITY_COUNT, counts | dict.fromkeys(ENTITY_COUNTS, 0))
     if not entities.values_ok:
         return StagedFile(file.name, turn, Status.BAD_VALUE, counts)
     counts |= {name: entities[name] for name in ENTITY_COUNTS}
     fault = None if entities.counts_ok else Status.ENTITY_COUNT
-    return StagedFile(file.name, turn, fault, counts, kept.cleared_date, sorted(kept.days), entities.fingerprint)
+    return StagedFile(file.name, turn, fault, counts, read.cleared_date, sorted(read.days), entities.fingerprint)
 
 
 def _with_turns(rows: DataFrame, turns: Mapping[str, int]) -> DataFrame:

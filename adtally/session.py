@@ -32,6 +32,7 @@ SMALL_DATA_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }

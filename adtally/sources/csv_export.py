@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.days import log_day
 from adtally.model import CAMPAIGN, CREATIVE, HEADER_NAMES, ORDER, Tables
-from adtally.sources.named_files import save_as_named_files
+from adtally.sources.named_files import save_under_names
 
 _RFC_4180 = {
     "header": True,
@@ -33,12 +33,13 @@ def as_delivery_rows(tables: Tables) -> DataFrame:
     )
 
 
-def write_delivery_files(rows: DataFrame, folder: str) -> list[str]:
-    """Write delivery rows to the CSV files that their ``src_file`` names, and return those names.
+def write_delivery_files(rows: DataFrame, folder: str, in_parts: bool = False) -> list[str]:
+    """Write delivery rows, by creative and date, to the CSV files that their ``src_file`` names; return the names.
 
-    Rebalancing spreads a large file over many tasks, each of which sorts its rows by creative and date.
+    One task writes each file. For days too large for that, ``in_parts`` makes each name a folder of CSV files of
+    even size, each with the header, which many tasks write.
     """
     named = rows.select(F.col("src_file").alias("file_name"), *(F.col(c).alias(n) for c, n in HEADER_NAMES.items()))
-    parts = named.hint("rebalance", "file_name").sortWithinPartitions("file_name", "Creative ID", "Date")
-    writer = parts.write.format("csv").options(**_RFC_4180)
-    return save_as_named_files(rows.sparkSession, writer, folder, len(",".join(HEADER_NAMES.values()) + "\n"))
+    dealt = named.hint("rebalance", "file_name") if in_parts else named.repartition("file_name")
+    writer = dealt.sortWithinPartitions("file_name", "Creative ID", "Date").write.format("csv").options(**_RFC_4180)
+    return save_under_names(rows.sparkSession, writer, folder, in_parts)

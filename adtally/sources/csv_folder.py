@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.conversion import or_empty
-from adtally.functions.csv_text import has_required_names, split_record
-from adtally.model import HEADER_NAMES, DateStyle, Feed
-from adtally.operators.files import dated_files, month_files
+from adtally.functions.csv_text import split_record
+from adtally.model import HEADER_NAMES, DateStyle, Feed, RawFiles
+from adtally.operators.files import bind_by_header, dated_files, month_files, parsed_feed
 from adtally.operators.skew import number_rows
 from adtally.scratch import Save, materialize
 from adtally.session import side_by_side, small_frame
@@ -16,24 +18,26 @@ from adtally.sources.csv_records import read_records
 from adtally.sources.filesystem import Folder
 
 
-def require_file(spark: SparkSession, path: str) -> None:
-    if not Folder(spark, path).exists():
+def existing_file(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    """A file's folder and name. Raises ``FileNotFoundError`` if there is no such file."""
+    location, name = posixpath.split(str(path))
+    folder = Folder(spark, location or ".")
+    if not folder.exists(name):
         raise FileNotFoundError(path)
+    return folder, name
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``n_bytes`` and ``arrived_at`` of the files directly in a folder, empty ones included.
-
-    Names that start with ``.`` or ``_`` mark unfinished or auxiliary files, as everywhere in Spark.
-    """
-    require_file(spark, folder)
+    """``file_name``, ``n_bytes`` and ``arrived_at`` of all files directly in a folder, however they are named."""
+    location = Folder(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(folder)
     files = [
-        {"file_name": entry.name, "n_bytes": entry.n_bytes, "modified_ms": entry.modified_ms}
-        for entry in Folder(spark, folder).entries()
-        if entry.is_file and not entry.name.startswith((".", "_"))
+        {"file_name": entry.name, "n_bytes": entry.n_bytes, "arrived_at": 1000 * entry.modified_ms}
+        for entry in location.entries()
+        if entry.is_file
     ]
-    listing = small_frame(spark, files, "file_name string, n_bytes bigint, modified_ms bigint")
-    return listing.select("file_name", "n_bytes", F.timestamp_millis("modified_ms").alias("arrived_at"))
+    return small_frame(spark, files, "file_name string, n_bytes bigint, arrived_at timestamp_ltz")
 
 
 def choose_files(spark: SparkSession, folder: str, year: int | None = None, month: int | None = None) -> DataFrame:
@@ -44,58 +48,48 @@ def choose_files(spark: SparkSession, folder: str, year: int | None = None, mont
 
 def read_allow_list(spark: SparkSession, path: str, save: Save = materialize) -> DataFrame:
     """The list's entries. The first line is skipped whatever it says, and columns bind by position."""
-    require_file(spark, path)
-    entries = _with_fields(read_records(spark, [path], save)).where(F.col("src_row") > 1)
-    return entries.select(
+    folder, name = existing_file(spark, path)
+    records = read_records(folder, [name], save, skip_first_line=True, skip_bom=True)
+    return records.withColumn("fields", split_record(F.col("line_text"))).select(
         "src_row",
         or_empty(F.get("fields", 0)).alias("ext_advertiser_id"),
         or_empty(F.get("fields", 1)).alias("advertiser_name"),
     )
 
 
-def read_delivery_files(folder: str, chosen: DataFrame, save: Save = materialize) -> tuple[DataFrame, DataFrame]:
-    """The ``files`` and ``rows`` of a feed, from the ``chosen`` files (``src_file``, ``arrived_at``) of a folder."""
-    paths = [f"{str(folder).rstrip('/')}/{row.src_file}" for row in chosen.select("src_file").collect()]
-    records = _with_fields(read_records(chosen.sparkSession, paths, save))
-    headers = records.where(F.col("src_row") == 1).select("src_file", F.col("fields").alias("header_names"))
-    files = save(chosen.join(headers, "src_file", "left").select("src_file", "header_names", "arrived_at"))
-    return files.withColumnRenamed("src_file", "file_name"), bind_by_header(records.where(F.col("src_row") > 1), files)
+def read_raw_files(folder: str, chosen: DataFrame, save: Save = materialize, skip_bom: bool = False) -> RawFiles:
+    """The header and records of each file that ``chosen``, a part of the folder's listing, names as ``src_file``.
 
+    Column names must match exactly, so a byte order mark spoils the first one unless ``skip_bom`` is set.
+    """
+    names = [row.src_file for row in chosen.select("src_file").collect()]
+    records = read_records(Folder(chosen.sparkSession, folder), names, save, skip_bom=skip_bom)
+    headers = records.where("src_row = 1").selectExpr("src_file", "line_text AS header_line")
+    files = chosen.join(headers, "src_file", "left").withColumnRenamed("src_file", "file_name")
+    return RawFiles(save(files.select("file_name", "header_line", "arrived_at", "n_bytes")), records.where("src_row > 1"))
 
-def scan_folder(spark: SparkSession, folder: str, year: int | None = None, month: int | None = None) -> DataFrame:
+
+def scan_folder(
+    spark: SparkSession, folder: str, year: int | None = None, month: int | None = None, *, skip_bom: bool = False
+) -> DataFrame:
     """The text rows of a folder's dated files, or of one month's, each with its ``row_no`` in its file."""
-    _, rows = read_delivery_files(folder, choose_files(spark, folder, year, month))
+    rows = bind_by_header(read_raw_files(folder, choose_files(spark, folder, year, month), skip_bom=skip_bom))
     return number_rows(rows, "row_no", ["src_file"], ["src_row"]).select("src_file", "row_no", *HEADER_NAMES)
 
 
 def read_feed(
-    folder: str, allow_list: str, chosen: DataFrame, save: Save = materialize, dates: DateStyle = DateStyle()
+    folder: str,
+    allow_list: str,
+    chosen: DataFrame,
+    save: Save = materialize,
+    dates: DateStyle = DateStyle(),
+    skip_bom: bool = False,
 ) -> Feed:
-    """The ``chosen`` files of a folder and the allow-list as a feed, each parsed only once."""
+    """The ``chosen`` files of a folder and the allow-list as a feed. Each file is read once."""
     spark = chosen.sparkSession
-
-    def deliveries() -> tuple[DataFrame, DataFrame]:
-        files, rows = read_delivery_files(folder, chosen, save)
-        return files, save(rows)
-
-    (files, rows), advertisers = side_by_side(spark, deliveries, lambda: save(read_allow_list(spark, allow_list, save)))
-    return Feed(files, rows, advertisers, dates)
-
-
-def bind_by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Name each record's ``fields`` after its own file's ``header_names``, all layouts in one pass.
-
-    Of a repeated name the last wins. Other columns and surplus fields are ignored, and fields that a
-    short record lacks are empty. A file that lacks a required name gives no rows.
-    """
-    names = F.col("header_names")
-    last_positions = [F.size(names) - F.array_position(F.reverse(names), name) for name in HEADER_NAMES.values()]
-    layouts = headers.where(has_required_names(names)).select(
-        "src_file", F.array(*last_positions).cast("array<int>").alias("positions")
+    raw, advertisers = side_by_side(
+        spark,
+        lambda: read_raw_files(folder, chosen, save, skip_bom),
+        lambda: save(read_allow_list(spark, allow_list, save)),
     )
-    bound = [f"coalesce(get(fields, positions[{index}]), '') AS {column}" for index, column in enumerate(HEADER_NAMES)]
-    return records.join(layouts, "src_file").selectExpr("src_file", "src_row", *bound)
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.select("src_file", "src_row", split_record(F.col("line_text")).alias("fields"))
+    return parsed_feed(raw, advertisers, dates)

@@ -1,99 +1,165 @@
 """Reading CSV records in parallel, even though quoted fields may hold line breaks.
 
-Spark's CSV source can read such fields only with ``multiLine``, which gives each file to a single
-task. Here files are read as ordinary splittable text, and the few records that run over several
-lines are put back together afterwards. All other lines are never shuffled.
+Spark's CSV source can read such fields only with ``multiLine``, which gives each file to a single task. Here
+files are read once, as splittable text. A task cannot know whether its split starts inside a quoted field, so it
+notes where each line's record would start in either case. One summary per split then tells which case holds.
+Only the lines of records that take several are shuffled, to be put together again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import codecs
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from adtally.functions.csv_text import has_odd_quotes, leaves_field_open
 from adtally.functions.file_names import scanned_file_name
-from adtally.operators.skew import running_max, running_sum
 from adtally.scratch import Save
 from adtally.session import small_frame
-from adtally.sources.filesystem import literal_path
+from adtally.shipping import ship_library
+from adtally.sources.filesystem import PLAIN_LOCAL_FILES, Folder, literal_path
 
-_POSITION = ["src_row", "src_file"]
+# Only a line with an odd number of quotes can open or close a record of several lines. One that cannot open a
+# record always ends outside quotes, so a stray quote does not put the rest of its file out of step.
+_EVEN, _CLOSES, _MAY_OPEN = 0, 1, 2
 
+# In place of the line on which a record starts: it starts in an earlier split, or it has just this one line.
+_EARLIER, _ALONE = -1, -2
 
-def read_records(spark: SparkSession, paths: Sequence[str], save: Save) -> DataFrame:
-    """The non-empty records of UTF-8 files: ``src_file``, ``src_row`` and ``line_text``.
+_LABELLED = "file string, split bigint, quotes int, line_text string, line bigint, if_outside bigint, if_inside bigint"
+_SPLITS = "file string, split bigint, src_file string, first_row bigint, open_since bigint, unclosed bigint"
 
-    ``src_row`` is the number of the line on which the record starts. Lines may end in LF or CRLF.
+
+def read_records(
+    folder: Folder, names: Sequence[str], save: Save, *, skip_first_line: bool = False, skip_bom: bool = False
+) -> DataFrame:
+    """The non-empty records of a folder's UTF-8 files: ``src_row``, ``src_file`` and ``line_text``.
+
+    ``src_row`` is the number of the line on which the record starts. Lines may end in LF or CRLF. A quote that
+    nothing closes is plain text. A byte order mark is part of the first record unless ``skip_bom`` is set.
     """
-    if not paths:
+    spark = folder.spark
+    if not names:
         return small_frame(spark, [], "src_row bigint, src_file string, line_text string")
-    lines = _numbered_lines(spark, paths, save)
-    pieces = save(_pieces(lines))
+    ship_library(spark)
+    scan, real_names = _scan(folder, names)
+    lines = save(scan.mapInArrow(partial(_label_lines, skip_first_line), _LABELLED))
+    splits = small_frame(spark, _placed_splits(lines, real_names), _SPLITS)
+
+    text, src_row = F.col("line_text"), F.col("first_row") + F.col("line")
+    start = F.when(F.isnull("open_since"), F.col("if_outside")).otherwise(F.col("if_inside"))
+    opening = F.when(start == _EARLIER, F.col("open_since")).when(start != _ALONE, F.col("first_row") + start)
+    # Spark's reader drops the mark, so it is put back.
+    marked = [] if skip_bom else [name for name in names if folder.read(name, 3) == codecs.BOM_UTF8]
+    has_mark = (src_row == 1) & F.col("src_file").isin(marked)
+    placed = lines.join(splits, ["file", "split"]).select(
+        src_row.alias("src_row"),
+        "src_file",
+        F.when(has_mark, F.concat(F.lit("﻿"), text)).otherwise(text).alias("line_text"),
+        F.nullif(opening, F.col("unclosed")).alias("opening"),
+    )
     rejoined = (
-        lines.join(pieces, _POSITION)
-        .groupBy(F.col("first_line"), "src_file")
-        .agg(F.sort_array(F.collect_list(F.struct("src_row", "line_text"))).alias("lines"))
-        .select(
-            F.col("first_line").alias("src_row"), "src_file", F.array_join("lines.line_text", "\n").alias("line_text")
-        )
+        placed.where("opening IS NOT NULL")
+        .groupBy("opening", "src_file")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("src_row", "line_text")))["line_text"], "\n"))
     )
-    text = F.col("line_text")
     without_carriage_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return (
-        lines.join(pieces, _POSITION, "left_anti")
-        .select(*rejoined.columns)
-        .unionByName(rejoined)
-        .where(~text.isin("", "\r"))
+        placed.where("opening IS NULL")
+        .drop("opening")
+        .union(rejoined)
+        .where(~text.isin("", "\r") & (F.col("src_row") > int(skip_first_line)))
         .withColumn("line_text", without_carriage_return)
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str], save: Save) -> DataFrame:
-    """Every line with its number in its file. ``may_open`` is set only where its quotes are odd.
+def _scan(folder: Folder, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The files' lines, and the real name of each ``file`` that is scanned under another.
 
-    Within a split the generated ids are consecutive. They are saved so that all later steps, and any
-    retried task, see the same ones.
+    Spark passes over names that start with ``_`` or ``.``, and fails on those with a colon. Such files are mounted
+    under plain names in a view file system that only this scan knows, so they too are read in place.
     """
-    scan = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
-    lines = save(
-        scan.select(
-            scanned_file_name().alias("src_file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.when(has_odd_quotes(F.col("value")), leaves_field_open(F.col("value"))).alias("may_open"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("src_file").orderBy("split"))
-    splits = save(
-        lines.groupBy("src_file", "split")
-        .agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
-        .select("src_file", "split", (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    return lines.join(splits, ["src_file", "split"]).select(
-        (F.col("id") + F.col("shift")).alias("src_row"), "src_file", "line_text", "may_open"
-    )
+    view = uuid.uuid4().hex
+    aliases = {
+        name: f"{view}-{number}-{re.sub('[^a-z0-9.]', '-', name)}"
+        for number, name in enumerate(names)
+        if name.startswith(("_", ".")) or ":" in name
+    }
+    options = {f"fs.viewfs.mounttable.{view}.link./{alias}": folder.uri(name) for name, alias in aliases.items()}
+    if aliases:
+        options |= {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"} | PLAIN_LOCAL_FILES
+    paths = [f"viewfs://{view}/{aliases[name]}" if name in aliases else f"{folder.path}/{name}" for name in names]
 
+    line = F.col("value")
+    quotes = F.when(~has_odd_quotes(line), _EVEN).when(leaves_field_open(line), _MAY_OPEN).otherwise(_CLOSES)
+    scan = folder.spark.read.options(**options).text([literal_path(path) for path in paths], lineSep="\n")
+    lines = scan.select(scanned_file_name(), "_metadata.file_block_start", quotes, line)
+    return lines.toDF("file", "split", "quotes", "line_text"), {alias: name for name, alias in aliases.items()}
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """The lines of records that take several, each with the record's ``first_line``.
 
-    Only a line with an odd number of quotes can open or close such a record. One that cannot open a
-    record always ends outside quotes, so a stray quote does not put the rest of the file out of step.
-    From there on, openings and closings alternate. An opening that nothing closes is left alone.
-    """
-    may_open, openers = F.col("may_open").cast("int"), F.col("openers")
-    marks = lines.where(may_open.isNotNull()).drop("line_text")
-    marks = running_sum(marks, "openers", may_open, ["src_file"], ["src_row"])
-    marks = running_max(marks, "settled", F.when(may_open == 0, openers), ["src_file"], ["src_row"])
-    ends_outside = (openers - F.zeroifnull("settled")) % 2 == 0
-    return (
-        marks.groupBy("src_file", F.when(ends_outside, openers - may_open).otherwise(openers))
-        .agg(
-            F.min(F.when(~ends_outside, F.col("src_row"))).alias("first_line"),
-            F.min(F.when(ends_outside, F.col("src_row"))).alias("last_line"),
-        )
-        .select("src_file", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("src_row"))
-    )
+def _label_lines(skip_first_line: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number each split's lines, and add the line on which their record starts if the split starts either way."""
+    for (_, split), parts in groupby(_cut_at_splits(batches), key=lambda part: (part["file"][0], part["split"][0])):
+        n_lines, open_since = 0, {"if_outside": _ALONE, "if_inside": _EARLIER}
+        for part in parts:
+            quotes = part["quotes"].to_numpy().copy()
+            if skip_first_line and split.as_py() == n_lines == 0:
+                quotes[0] = _EVEN
+            labelled = part.append_column("line", pa.array(np.arange(n_lines, n_lines + len(part))))
+            for case in open_since:
+                starts, open_since[case] = _record_starts(quotes, n_lines, open_since[case])
+                labelled = labelled.append_column(case, pa.array(starts))
+            n_lines += len(part)
+            yield labelled
+
+
+def _cut_at_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("file", "split"))).tolist()
+        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+
+def _record_starts(quotes: np.ndarray, first_line: int, open_since: int) -> tuple[np.ndarray, int]:
+    """The start of each line's record, and that of the record which is still open after the last line."""
+    starts, done = np.empty(len(quotes), np.int64), 0
+    for odd in np.flatnonzero(quotes).tolist():
+        starts[done : odd + 1], done = open_since, odd + 1
+        if open_since == _ALONE and quotes[odd] == _MAY_OPEN:
+            starts[odd] = open_since = first_line + odd
+        else:
+            open_since = _ALONE
+    starts[done:] = open_since
+    return starts, open_since
+
+
+def _placed_splits(lines: DataFrame, real_names: dict[str, str]) -> list[dict]:
+    """Per split: its first line's number in the file, and the record that is open there, if any."""
+
+    def left_open(case: str):
+        return F.expr(f"max_by(if(quotes = {_EVEN} OR {case} = line, {case}, {_ALONE}), line) AS {case}")
+
+    summaries = lines.groupBy("file", "split").agg(F.count("*"), left_open("if_outside"), left_open("if_inside"))
+    return [
+        {"file": file, "src_file": real_names.get(file, file), **split}
+        for file, own in groupby(sorted(summaries.collect()), key=lambda summary: summary.file)
+        for split in _follow_splits(own)
+    ]
+
+
+def _follow_splits(summaries: Iterator[Row]) -> list[dict]:
+    splits, first_row, open_since = [], 1, None
+    for _, split, n_lines, if_outside, if_inside in summaries:
+        splits.append({"split": split, "first_row": first_row, "open_since": open_since})
+        left_open = if_outside if open_since is None else if_inside
+        open_since = {_ALONE: None, _EARLIER: open_since}.get(left_open, first_row + left_open)
+        first_row += n_lines
+    return [{**split, "unclosed": open_since} for split in splits]

@@ -1,17 +1,22 @@
 """A folder that holds delivery data as Parquet tables named ``<table>.parquet``.
 
 If the folder is a warehouse as well, the tables of its latest version take precedence. So every job can
-run on what a load has written.
+run on what a load has written. A file ``date_style.json`` says how the feed writes its dates, if not in the
+default way.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
+from dataclasses import asdict
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.model import HEADER_NAMES, STORED_SCHEMAS, Feed
-from adtally.sources.filesystem import literal_path
+from adtally.model import HEADER_NAMES, STORED_SCHEMAS, DateStyle, Feed, RawFiles
+from adtally.operators.files import parsed_feed
+from adtally.sources.filesystem import Folder, literal_path
 from adtally.sources.warehouse import Warehouse
 
 SCHEMAS = {
@@ -19,10 +24,14 @@ SCHEMAS = {
     "feed_rows": "src_row bigint, src_file string, " + ", ".join(f"{name} string" for name in HEADER_NAMES),
     "raw_files": "file_name string, header_line string",
     "raw_lines": "src_row bigint, src_file string, line_text string",
+    "zone_files": "upload_id bigint, file_name string, arrived_at timestamp_ltz, header_line string, crlf boolean",
+    "zone_lines": "src_row bigint, upload_id bigint, line_text string",
     "advertiser_list": "src_row bigint, ext_advertiser_id string, advertiser_name string",
     **STORED_SCHEMAS,
 }
 
+_DATE_STYLE = "date_style.json"
+
 
 class Dataset(Mapping[str, DataFrame]):
     """The folder's tables by name. Each is opened on first use, so a job needs only those it reads."""
@@ -47,9 +56,14 @@ class Dataset(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    @cached_property
+    def dates(self) -> DateStyle:
+        folder = self._snapshot.root
+        return DateStyle(**json.loads(folder.read(_DATE_STYLE))) if folder.exists(_DATE_STYLE) else DateStyle()
+
     @property
     def feed(self) -> Feed:
-        return Feed(self["feed_files"], self["feed_rows"], self["advertiser_list"])
+        return Feed(self["feed_files"], self["feed_rows"], self["advertiser_list"], self.dates)
 
     @property
     def stored(self) -> dict[str, DataFrame]:
@@ -57,7 +71,10 @@ class Dataset(Mapping[str, DataFrame]):
         return {table: self[table] for table in STORED_SCHEMAS}
 
 
-def write_feed(feed: Feed, folder: str) -> None:
-    """Store a feed as the tables ``feed_files``, ``feed_rows`` and ``advertiser_list`` of a dataset folder."""
-    for table, rows in {"feed_files": feed.files, "feed_rows": feed.rows, "advertiser_list": feed.advertisers}.items():
+def write_feed(raw: RawFiles, advertisers: DataFrame, dates: DateStyle, folder: str) -> None:
+    """Store delivery files in a dataset folder, both as CSV text and split into fields, with their date style."""
+    feed = parsed_feed(raw, advertisers)
+    tables = {"raw_files": raw.files, "raw_lines": raw.lines, "feed_files": feed.files, "feed_rows": feed.rows}
+    for table, rows in {**tables, "advertiser_list": advertisers}.items():
         rows.write.parquet(f"{folder}/{table}.parquet")
+    Folder(advertisers.sparkSession, folder).publish(_DATE_STYLE, json.dumps(asdict(dates)).encode())

@@ -10,6 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Hadoop keeps a checksum file beside each local file, and cannot form its name if the file's holds a colon.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -31,15 +34,17 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for key, value in PLAIN_LOCAL_FILES.items():
+            settings.set(key, value)
+        self._fs = self._locate().getFileSystem(settings)
 
     def _locate(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
-    @property
-    def qualified_path(self) -> str:
-        """The path with its scheme and authority, which means the same on every machine."""
-        return self._fs.makeQualified(self._locate()).toString()
+    def uri(self, name: str) -> str:
+        """A file's percent-encoded URI with scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._locate(name)).toUri().toString()
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
@@ -57,24 +62,32 @@ class Folder:
     def _list(self, subfolder: str = ""):
         return self._fs.listStatus(self._locate(subfolder)) if self.exists(subfolder) else []
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str, n_bytes: int | None = None) -> bytes:
+        """A small file, or the first bytes of any file."""
         stream = self._fs.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if n_bytes is None else stream.readNBytes(n_bytes))
         finally:
             stream.close()
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. An existing file is never replaced."""
-        draft = self._locate(f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._locate(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._locate(name)):
-            self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+        try:
+            self.rename(draft, name)
+        except FileExistsError:
+            self._fs.delete(self._locate(draft), False)
+            raise
+
+    def rename(self, old: str, new: str) -> None:
+        """Move a file or subfolder within the folder. An existing one is never replaced."""
+        if self.exists(new) or not self._fs.rename(self._locate(old), self._locate(new)):
+            raise FileExistsError(f"{self.path}/{new}")
 
     @contextmanager
     def temporary_subfolder(self, label: str) -> Iterator[str]:

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import shutil
-import uuid
-from collections.abc import Callable
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-from pyarrow import fs
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from adtally.sources.filesystem import Folder
@@ -15,46 +11,29 @@ from adtally.sources.filesystem import Folder
 _PARTITION = "file_name="
 
 
-def save_as_named_files(spark: SparkSession, writer: DataFrameWriter, folder: str, header_bytes: int = 0) -> list[str]:
+def save_under_names(spark: SparkSession, writer: DataFrameWriter, folder: str, in_parts: bool = False) -> list[str]:
     """Run a text or CSV writer so that each row ends up in ``folder`` under its ``file_name``; return the names.
 
-    Spark formats and writes the rows as parts, as many per file as its partitioning gives. A single part
-    is just renamed. Several are appended in task order, each but the first without its ``header_bytes``.
-    That byte copy runs on an executor and is the only step that is serial per file. A file appears under
-    its name only when complete, and an existing file is never replaced.
+    Each name becomes one file, so all its rows must be in one partition. With ``in_parts`` it becomes a folder
+    of as many files as there are partitions with its rows. What Spark wrote is only renamed: a name appears
+    when it is complete, and one that exists is never replaced.
     """
     target = Folder(spark, folder)
-    with target.temporary_subfolder("_parts") as parts:
-        writer.partitionBy("file_name").mode("append").save(parts)
-        partitions = [name for name in Folder(spark, parts).names() if name.startswith(_PARTITION)]
-        names = [unquote(partition.removeprefix(_PARTITION)) for partition in partitions]
-        if taken := set(names).intersection(target.names()):
+    with target.temporary_subfolder("_parts") as staging:
+        writer.partitionBy("file_name").option("maxRecordsPerFile", 0).mode("append").save(staging)
+        subfolder = staging.rpartition("/")[2]
+        written = {
+            unquote(partition.removeprefix(_PARTITION)): f"{subfolder}/{partition}"
+            for partition in target.names(subfolder)
+            if partition.startswith(_PARTITION)
+        }
+        if taken := written.keys() & target.names():
             raise FileExistsError(f"{folder} already holds {sorted(taken)}")
-        assemble = _assembler(target.qualified_path, parts.rpartition("/")[2], header_bytes)
-        spark.sparkContext.parallelize(list(zip(partitions, names))).foreach(assemble)
-    return names
-
-
-def _assembler(folder: str, parts_name: str, header_bytes: int) -> Callable[[tuple[str, str]], None]:
-    """A task that is safe to repeat. It is a closure, so that executors do not need this package."""
-    uri = quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
-
-    def assemble(task: tuple[str, str]) -> None:
-        partition, name = task
-        system, root = fs.FileSystem.from_uri(uri)
-        if system.get_file_info(f"{root}/{name}").is_file:
-            return
-        listing = system.get_file_info(fs.FileSelector(f"{root}/{parts_name}/{partition}"))
-        parts = [part for part in listing if part.base_name.startswith("part-")]
-        parts.sort(key=lambda part: (int(part.base_name.split("-")[1]), part.base_name))
-        whole = parts[0].path
-        if len(parts) > 1:
-            whole = f"{root}/{parts_name}/{uuid.uuid4().hex}"
-            with system.open_output_stream(whole) as output:
-                for number, part in enumerate(parts):
-                    with system.open_input_stream(part.path) as piece:
-                        piece.read(header_bytes if number else 0)
-                        shutil.copyfileobj(piece, output, 8 << 20)
-        system.move(whole, f"{root}/{name}")
-
-    return assemble
+        for name, partition in written.items():
+            target.rename(partition if in_parts else _only_part(target, partition), name)
+    return list(written)
+
+
+def _only_part(folder: Folder, partition: str) -> str:
+    (part,) = (name for name in folder.names(partition) if name.startswith("part-"))
+    return f"{partition}/{part}"

@@ -1,49 +1,36 @@
 """A folder of Parquet tables that change together or not at all.
 
-Data is written once, by Spark, into new folders, and never changed or removed. A commit then adds
-one small manifest that lists the folders of every table. Readers work from one manifest, so they
-see all of a commit or none of it, and a writer that dies leaves only folders that nothing lists.
+Spark writes data once, into new folders. A commit then adds one small marker that names the folders of every
+table. Readers work from the newest marker, so they see all of a commit or none of it, and a writer that dies
+leaves only folders that no marker names.
 
-    <root>/_versions/00000003.json
-    <root>/<table>/00000003-<commit key>/<attempt>/[week=<number>/]part-*.parquet
+    <root>/_commits/00000003.json
+    <root>/<table>/00000003-<commit key>/<attempt>/[day=<number>/]part-*.parquet
 
-Tables with a ``log_date`` are partitioned by week, and their files are clustered by date within it.
-One writer at a time is assumed; a second one fails when it finds its version taken.
+Tables with a ``log_date`` are partitioned by day. One writer at a time is assumed; a second one fails when it
+finds its number taken.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections import ChainMap
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.functions.days import SECONDS_PER_DAY, on_days
-from adtally.session import side_by_side, small_frame, union_all
+from adtally.functions.days import day_number, on_days
+from adtally.model import Tables
+from adtally.session import side_by_side, small_frame
 from adtally.sources.filesystem import Folder, literal_path
 
 
-@dataclass(frozen=True)
-class Part:
-    """One folder of a table. If it has dates: the ``days`` it still answers for, and those replaced since."""
-
-    path: str
-    days: list[int] | None = None
-    replaced_days: list[int] = field(default_factory=list)
-
-    def without(self, days: Collection[int]) -> Part:
-        lost = set(self.days).intersection(days)
-        return Part(self.path, sorted(set(self.days) - lost), sorted(lost.union(self.replaced_days)))
-
-
 @dataclass(frozen=True)
 class Replace:
     """The table holds these rows and no others."""
@@ -53,8 +40,8 @@ class Replace:
     def applied_to(self, table: DataFrame) -> DataFrame:
         return self.rows
 
-    def parts_after(self, earlier: list[Part], written: list[Part]) -> list[Part]:
-        return written
+    def keeps(self, folder: str) -> bool:
+        return False
 
 
 @dataclass(frozen=True)
@@ -66,8 +53,8 @@ class Append:
     def applied_to(self, table: DataFrame) -> DataFrame:
         return table.unionByName(self.rows)
 
-    def parts_after(self, earlier: list[Part], written: list[Part]) -> list[Part]:
-        return earlier + written
+    def keeps(self, folder: str) -> bool:
+        return True
 
 
 @dataclass(frozen=True)
@@ -80,10 +67,8 @@ class ReplaceDays:
     def applied_to(self, table: DataFrame) -> DataFrame:
         return table.where(~on_days(self.days)).unionByName(self.rows)
 
-    def parts_after(self, earlier: list[Part], written: list[Part]) -> list[Part]:
-        parts = [part.without(self.days) for part in earlier]
-        parts += [Part(part.path, [day for day in part.days if day in self.days]) for part in written]
-        return [part for part in parts if part.days]
+    def keeps(self, folder: str) -> bool:
+        return _day_of(folder) not in self.days
 
 
 Change = Replace | Append | ReplaceDays
@@ -91,47 +76,59 @@ Change = Replace | Append | ReplaceDays
 
 @dataclass(frozen=True, eq=False)
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables as one commit left them, by name. Version 0 is the empty warehouse."""
+    """The tables as one commit left them, by name. Later commits do not affect it. Version 0 is empty."""
 
     root: Folder
     version: int = 0
     schemas: Mapping[str, dict] = field(default_factory=dict)
-    parts: Mapping[str, list[Part]] = field(default_factory=dict)
+    folders: Mapping[str, list[str]] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def on_days(self, table: str, days: Collection[int]) -> DataFrame:
         """A table's rows on some days. The folders of other days are not even listed."""
-        parts = [part for part in self.parts[table] if any(day in days for day in part.days)]
-        return self._read(table, parts).where(on_days(days))
+        return self._read(table, [folder for folder in self.folders[table] if _day_of(folder) in days])
+
+    def without(self, tables: Collection[str]) -> Snapshot:
+        return replace(self, folders={table: own for table, own in self.folders.items() if table not in tables})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = self._read(table, self.parts[table])
+            self._opened[table] = self._read(table, self.folders[table])
         return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
-        return table in self.parts
+        return table in self.folders
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self.parts)
+        return iter(self.folders)
 
     def __len__(self) -> int:
-        return len(self.parts)
+        return len(self.folders)
 
-    def _read(self, table: str, parts: list[Part]) -> DataFrame:
-        """One scan serves all parts that lost no day, and one the remaining parts of each write."""
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
         spark, schema = self.root.spark, StructType.fromJson(self.schemas[table])
-        groups = defaultdict(list)
-        for part in parts:
-            groups[_attempt_of(part.path) if part.replaced_days else None].append(part)
-        scans = [
-            spark.read.schema(schema)
-            .parquet(*(literal_path(f"{self.root.path}/{part.path}") for part in group))
-            .where(~on_days(day for part in group for day in part.replaced_days))
-            for group in groups.values()
-        ]
-        return union_all(scans) if scans else small_frame(spark, [], schema)
+        paths = [literal_path(f"{self.root.path}/{folder}") for folder in folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+
+
+class StartingTables(ChainMap):
+    """What a job works on: the target's own tables, and ``initial`` ones in place of those that it lacks."""
+
+    def __init__(self, initial: Tables, own: Snapshot | None = None):
+        self._own = {} if own is None else own
+        super().__init__(self._own, initial)
+
+    def on_days(self, table: str, days: Collection[int]) -> DataFrame:
+        return self._own.on_days(table, days) if table in self._own else self[table].where(on_days(days))
+
+    def completed(self, changes: Mapping[str, Change], tables: Iterable[str] = ()) -> dict[str, Change]:
+        """The changes to commit, with every changed or further table that the target lacks written in full."""
+        return {**changes} | {
+            table: Replace(changes[table].applied_to(self[table]) if table in changes else self[table])
+            for table in (*tables, *changes)
+            if table not in self._own
+        }
 
 
 class Warehouse:
@@ -140,18 +137,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._manifests = Folder(spark, f"{self.root.path}/_versions")
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables at a version, by default the latest. Later commits do not affect the result."""
-        if version is None:
-            names = (name for name in self._manifests.names() if re.fullmatch(r"[0-9]+\.json", name))
-            version = max((int(name.removesuffix(".json")) for name in names), default=0)
-        if version == 0:
-            return Snapshot(self.root)
-        manifest = json.loads(self._manifests.read_text(f"{version:08d}.json"))
-        parts = {table: [Part(**part) for part in listed] for table, listed in manifest["parts"].items()}
-        return Snapshot(self.root, version, manifest["schemas"], parts, manifest["notes"])
+
+    def snapshot(self) -> Snapshot:
+        """The latest tables. Markers are numbered without gaps, so bisection finds the newest without a listing."""
+        bound = 1
+        while self.root.exists(_marker(bound)):
+            bound *= 2
+        version = bisect_left(range(1, bound), True, bound // 2, key=lambda at: not self.root.exists(_marker(at)))
+        return Snapshot(self.root, version, **json.loads(self.root.read(_marker(version))) if version else {})
 
     def commit(
         self,
@@ -168,60 +161,34 @@ class Warehouse:
         version = base.version + 1
         folder = f"{version:08d}-{key or uuid.uuid4().hex}"
         writes = [partial(self.write_rows, table, folder, change.rows) for table, change in changes.items()]
-        schemas, parts = dict(base.schemas), dict(base.parts)
+        schemas, folders = dict(base.schemas), dict(base.folders)
         for (table, change), written in zip(changes.items(), side_by_side(self.spark, *writes)):
             schemas[table] = change.rows.schema.jsonValue()
-            parts[table] = change.parts_after(parts.get(table, []), written)
-        notes = {**base.notes, **(notes or {})}
-        manifest = json.dumps({"schemas": schemas, "parts": parts, "notes": notes}, default=asdict)
-        self._manifests.publish(f"{version:08d}.json", manifest.encode())
-        return Snapshot(self.root, version, schemas, parts, notes)
+            folders[table] = [*filter(change.keeps, folders.get(table, [])), *written]
+        contents = {"schemas": schemas, "folders": folders, "notes": {**base.notes, **(notes or {})}}
+        self.root.publish(_marker(version), json.dumps(contents).encode())
+        return Snapshot(self.root, version, **contents)
 
-    def store(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+    def store(self, tables: Tables) -> Snapshot:
         """Publish whole tables as the next version."""
         return self.commit(self.snapshot(), {name: Replace(rows) for name, rows in tables.items()})
 
-    def compact(self, tables: Collection[str]) -> Snapshot:
-        """Rewrite tables that many commits have added to, in evenly sized files."""
-        base = self.snapshot()
-        return self.commit(base, {table: Replace(base[table].hint("rebalance")) for table in tables})
-
-    def unlisted_folders(self) -> list[str]:
-        """The data folders of earlier versions and failed commits that the latest version does not need.
-
-        Removing them is left to the owner, who knows how long readers hold on to a snapshot.
-        """
-        latest = self.snapshot()
-        listed = {_attempt_of(part.path) for parts in latest.parts.values() for part in parts}
-        written = (
-            f"{table}/{folder}/{attempt}"
-            for table in latest
-            for folder in self.root.names(table)
-            if folder.split("-")[0] <= f"{latest.version:08d}"
-            for attempt in self.root.names(f"{table}/{folder}")
-        )
-        return [f"{self.root.path}/{path}" for path in written if path not in listed]
-
-    def write_rows(self, table: str, folder: str, rows: DataFrame) -> list[Part]:
-        """Write one table's rows, unless an earlier attempt finished doing so, and return their parts."""
+    def write_rows(self, table: str, folder: str, rows: DataFrame) -> list[str]:
+        """Write one table's rows, unless an earlier attempt finished doing so, and return their folders."""
         has_dates = "log_date" in rows.columns
         attempts = (f"{table}/{folder}/{attempt}" for attempt in self.root.names(f"{table}/{folder}"))
         path = next((attempt for attempt in attempts if self.root.exists(f"{attempt}/_SUCCESS")), None)
         if path is None:
             path = f"{table}/{folder}/{uuid.uuid4().hex}"
-            writer = _clustered_by_date(rows).write.partitionBy("week") if has_dates else rows.write
-            writer.parquet(f"{self.root.path}/{path}")
-        if not has_dates:
-            return [Part(path)]
-        weeks = [int(name.removeprefix("week=")) for name in self.root.names(path) if name.startswith("week=")]
-        return [Part(f"{path}/week={week}", list(range(7 * week, 7 * week + 7))) for week in weeks]
+            # Rebalancing splits a large day over many tasks and gives a small one a single file.
+            rows = rows.withColumn("day", day_number()).hint("rebalance", "day") if has_dates else rows
+            rows.write.parquet(f"{self.root.path}/{path}", partitionBy="day" if has_dates else None)
+        return [f"{path}/{name}" for name in self.root.names(path) if name.startswith("day=")] if has_dates else [path]
 
 
-def _clustered_by_date(rows: DataFrame) -> DataFrame:
-    """Rebalancing splits a large day over many tasks and packs small days together."""
-    week = F.floor(F.col("log_date") / (7 * SECONDS_PER_DAY))
-    return rows.hint("rebalance", "log_date").withColumn("week", week).sortWithinPartitions("week", "log_date")
+def _marker(version: int) -> str:
+    return f"_commits/{version:08d}.json"
 
 
-def _attempt_of(path: str) -> str:
-    return path.partition("/week=")[0]
+def _day_of(folder: str) -> int:
+    return int(folder.rpartition("day=")[2])

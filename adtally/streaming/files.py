@@ -1,21 +1,25 @@
-"""Loading delivery files as they land, with the validation of the batch load."""
+"""Loading delivery files as they land, with the validation of the batch load.
+
+The load report is the streams' state. It is committed together with the tables and names every version of a
+file that has had its turn, so a batch that Spark replays after a crash changes nothing. No file is too late: it
+reloads its day.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.file_names import scanned_file_name
-from adtally.model import DateStyle, Feed, Tables
+from adtally.model import COUNTERS, DateStyle, Feed, Tables
 from adtally.operators.files import dated_files
-from adtally.plans.loader import load_files
-from adtally.plans.staging import queue
+from adtally.plans.loader import REPORT, load_files, unreported
+from adtally.plans.staging import queue, versions
 from adtally.scratch import Save, scratch_space
-from adtally.sources.csv_folder import choose_files, read_feed, require_file
-from adtally.sources.filesystem import literal_path
+from adtally.sources.csv_folder import choose_files, existing_file, read_feed
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.sink import start
 
@@ -32,9 +36,7 @@ def load_arrivals(
 ) -> StreamingQuery:
     """Load the dated files that a stream announces (``file_name``, ``arrived_at``), by arrival and then name.
 
-    ``open_feed`` gives the feed that holds one batch's ``dated_files``. The whole stream is one run of the
-    load report, and a run never loads a name twice, so a replayed batch changes nothing. A correction
-    therefore needs a name of its own. No file is too late: it reloads its day.
+    ``open_feed`` gives the feed that holds one batch's ``dated_files``.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -53,24 +55,39 @@ def watch_folder(
     target: str,
     *,
     dates: DateStyle = DateStyle(),
+    skip_bom: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load the CSV files that land in a folder into the warehouse at ``target``.
+    """Load each version of the CSV files that land in a folder once, into the warehouse at ``target``.
 
-    Only names and modification times are streamed. The allow-list is read afresh for every batch.
+    A file that is overwritten is a new version, known by its modification time and size. Spark's file source would
+    pass over those, and over empty files and names that start with ``_`` or ``.``. So the stream only keeps time,
+    and each batch lists the folder. The allow-list is read afresh for every batch.
     """
-    require_file(spark, allow_list)
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp_ltz, length bigint, content binary")
-        .options(pathGlobFilter="*.csv", maxFileAge="36500d")
-        .load(literal_path(str(folder)))
-        .select(scanned_file_name().alias("file_name"), F.col("modificationTime").alias("arrived_at"))
-    )
+    existing_file(spark, allow_list)
+    warehouse = Warehouse(spark, target)
+
+    def load_new_versions(tick: DataFrame, batch_id: int) -> None:
+        snapshot, arrived = warehouse.snapshot(), choose_files(spark, folder)
+        with scratch_space(spark) as save:
+            if REPORT in snapshot and (arrived := save(unreported(arrived, snapshot[REPORT]))).isEmpty():
+                return
+            feed = read_feed(folder, allow_list, arrived, save, dates, skip_bom)
+            # A file that changed while it was read waits for the next batch, and so do those that arrived after it.
+            current = versions(choose_files(spark, folder))
+            files = takewhile(lambda file: file.version in current, queue(dated_files(feed.files), by_arrival=True))
+            load_files(feed, list(files), warehouse, run_id=RUN_ID)
 
-    def open_feed(arrived: DataFrame, save: Save) -> Feed:
-        # The stream has no row for a file without bytes. It changes no table, so any batch may report it.
-        empty = choose_files(spark, folder).where("n_bytes = 0").select(*arrived.columns)
-        return read_feed(folder, allow_list, arrived.union(empty), save, dates)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks.writeStream.foreachBatch(load_new_versions), warehouse, "watch_folder", interval)
 
-    return load_arrivals(arrivals, open_feed, Warehouse(spark, target), interval=interval)
+
+def version_history(report: DataFrame) -> DataFrame:
+    """Each file version that a stream has taken, numbered per name, with the stream's net change up to its turn."""
+    in_turn = Window.partitionBy("run_id").orderBy("load_no")
+    return report.where(F.col("run_id") == RUN_ID).select(
+        "src_file",
+        F.row_number().over(Window.partitionBy("src_file").orderBy("load_no")).cast("bigint").alias("version_no"),
+        "status",
+        *(F.sum(counter).over(in_turn).alias(counter) for counter in COUNTERS),
+    )

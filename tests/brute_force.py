@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import re
 from collections import defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, tzinfo
+from operator import itemgetter
+from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 
@@ -15,8 +19,11 @@ _DATE_FORMS = {
     r"\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d": "%Y-%m-%d %H:%M:%S",
     r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y",
 }
+_ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?"
 _ZERO = (0,) * len(COUNTERS)
 
+NEW_YORK = ZoneInfo("America/New_York")
+
 
 def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -27,13 +34,37 @@ def parse_integer(text: str | None) -> int | None:
     return int(text) if is_valid else None
 
 
-def parse_date(text: str | None) -> int | None:
+def parse_date(text: str | None, zone: tzinfo = UTC) -> int | None:
     text = (text or "").strip(" ")
     form = next((form for pattern, form in _DATE_FORMS.items() if re.fullmatch(pattern, text, re.ASCII)), None)
     try:
-        return int(datetime.strptime(text, form).replace(tzinfo=UTC).timestamp()) if form else None
+        return int(datetime.strptime(text, form).replace(tzinfo=zone).timestamp()) if form else None
+    except ValueError:
+        return None
+
+
+def parse_zoned_date(text: str | None) -> int | None:
+    if not re.fullmatch(_ISO_TIME, (text or "").strip(" "), re.ASCII):
+        return parse_date(text, NEW_YORK)
+    try:
+        time = datetime.fromisoformat(text.strip(" "))
     except ValueError:
         return None
+    return int(time.replace(tzinfo=time.tzinfo or NEW_YORK).timestamp())
+
+
+def fields(record: str | None) -> list[str]:
+    return next(csv.reader(io.StringIO(record or "", newline="")), [])
+
+
+def uploads_in_order(data_dir: str) -> list[dict]:
+    """The uploads, each with its ``lines``."""
+    lines = read_table(data_dir, "zone_lines")
+    uploads = sorted(read_table(data_dir, "zone_files"), key=itemgetter("arrived_at", "file_name", "upload_id"))
+    return [
+        {**u, "lines": [{**line, "src_file": u["file_name"]} for line in lines if line["upload_id"] == u["upload_id"]]}
+        for u in uploads
+    ]
 
 
 def _plus(*vectors: tuple) -> tuple:
@@ -55,6 +86,17 @@ class Folder:
     def read(cls, data_dir: str) -> Folder:
         return cls(*(read_table(data_dir, name) for name in ("feed_files", "feed_rows", "advertiser_list")))
 
+    @classmethod
+    def parse(cls, files: list[dict], lines: list[dict], advertisers: list[dict]) -> Folder:
+        """The feed of files whose headers and records are CSV text."""
+        headers, rows = {file["file_name"]: fields(file["header_line"]) for file in files}, []
+        for line in lines:
+            if values := fields(line["line_text"]):
+                positions = {name: index for index, name in enumerate(headers.get(line["src_file"], []))}
+                present = {name: values[index] for name, index in positions.items() if index < len(values)}
+                rows.append({**line, **{column: present.get(name) for column, name in HEADER_NAMES.items()}})
+        return cls([{"file_name": name, "header_names": names} for name, names in headers.items()], rows, advertisers)
+
     def dated(self, pattern: str = r"\d{4}-\d\d-\d\d") -> list[str]:
         return sorted(name for name in self.files if name.endswith(".csv") and re.search(pattern, name))
 
@@ -77,10 +119,11 @@ class Books:
             for row in read_table(data_dir, level.facts):
                 self.facts[level, row[level.id], row["log_date"]] = tuple(row[counter] for counter in COUNTERS)
 
-    def load(self, folder: Folder, name: str) -> tuple:
+    def load(self, folder: Folder, name: str, read_date=parse_date) -> tuple:
         """Load one file and return its row of the report."""
         file = folder.files[name]
-        kept = [_typed(row, folder.listed) for row in file["rows"] if row["ext_advertiser_id"] in folder.listed]
+        listed = folder.listed
+        kept = [_typed(row, listed, read_date) for row in file["rows"] if row["ext_advertiser_id"] in listed]
         sizes = [len(file["rows"]), len(kept)]
         counts = [len({row[level.ext_id] for row in kept}) for level in LEVELS]
         if not set(HEADER_NAMES.values()) <= set(file["header_names"] or ()):
@@ -143,9 +186,9 @@ class Books:
         return facts
 
 
-def _typed(row: dict, listed: dict) -> dict:
+def _typed(row: dict, listed: dict, read_date) -> dict:
     return {
-        "log_date": parse_date(row["date_text"]),
+        "log_date": read_date(row["date_text"]),
         "advertiser_name": listed[row["ext_advertiser_id"]],
         **{name: parse_integer(row[name]) for name in INTEGER_FIELDS},
         **{name: row[name] or "" for name in TEXT_FIELDS},

@@ -25,6 +25,7 @@ ADVERTISERS = [("1", "Old Acme"), ("2", "Birch, Inc."), ("1", "Acme")]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "array<string>": pa.list_(pa.string()),
     "timestamp_ltz": pa.timestamp("us", "UTC"),
@@ -179,7 +180,7 @@ def odd_tables(seed: int) -> dict[str, list]:
     tables["feed_rows"].append({**row(1, 1, 0), "src_file": "never_listed_2016-05-01.csv", "src_row": -(2**40)})
     for listed, header in zip(tables["feed_files"], [None, [], [None, "", *HEADER], ["date", *HEADER, "Clicks"]]):
         listed.update(header_names=header, arrived_at=tables["feed_files"][5]["arrived_at"])
-    tables |= _odd_stored_tables(rng) | _odd_raw_tables(rng)
+    tables |= _odd_stored_tables(rng) | _odd_raw_tables(rng) | _odd_uploads(random.Random(seed))
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
@@ -222,3 +223,23 @@ def _odd_raw_tables(rng: random.Random) -> dict[str, list]:
         rng.shuffle(texts)
         lines += [{"src_row": next(positions), "src_file": file["file_name"], "line_text": text} for text in texts]
     return {"raw_files": files, "raw_lines": lines}
+
+
+_ZONED_DATES = ["2016-03-13 02:00:00", "2016-03-13T07:00:00Z", " 2016-03-13T12:30:00+05:30 ", "2016-03-13T03:00:00"]
+_ZONED_DATES += ["2015-11-01 01:30:00", "3/13/2016", "2016-03-14T03:59:59Z", "2016-03-13T07:00:00+18:01"]
+
+
+def _odd_uploads(rng: random.Random) -> dict[str, list]:
+    """Uploads that overwrite one another, in part at the same time, under names that Spark's reader avoids."""
+    names = ["_resend_2016-03-13.csv", ".sync_2016-03-12T06:00:00.csv", "d_2016-03-14.csv", "d_2016-02-29.csv", "a.csv"]
+    files, lines, positions = [], [], count(1, 2)
+    for number, date in enumerate(_ZONED_DATES * 2):
+        name = names[number % 5] if number < 8 else f"{number}_2016-03-01.csv"
+        upload = {"upload_id": 100 - number, "file_name": name}
+        header = None if number == 6 else csv_text([HEADER])[:-1]
+        arrived_at = datetime(2016, 3, 15, number // 7, tzinfo=UTC)
+        files.append({**upload, "arrived_at": arrived_at, "header_line": header, "crlf": number % 2 == 0})
+        rows = [row(1, n // 2, n, 10 * number, date, creative_name=rng.choice(["a\r", "b\r\nc"])) for n in range(4)]
+        records = [csv_text([fields.values()], lineterminator="\r\n")[:-2] for fields in rows[number == 9 :]] + [""]
+        lines += [{**upload, "src_row": next(positions), "line_text": text} for text in records if header]
+    return {"zone_files": files, "zone_lines": lines}

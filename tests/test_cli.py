@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from adtally.cli import main
+from adtally.plans import audits, intake
+from adtally.plans.loader import REPORT
 from adtally.sources.database import embedded_database
-from tests.builders import row, write_allow_list, write_delivery_file
+from adtally.sources.dataset import Dataset
+from tests.builders import MAY_1, row, write_allow_list, write_delivery_file
 from tests.support import assert_same_rows
 
 
@@ -24,8 +27,8 @@ def test_a_folder_is_imported_audited_and_moved_through_a_database(spark, tmp_pa
     main(["run", "month_coverage", warehouse, "--year", "2020", "--month", "2", "--output", output])
     assert_same_rows(spark.read.parquet(output).groupBy("n_rows").count(), [(0, 28), (3, 1)])
 
-    main(["compact", warehouse, "dim_order"])
-    assert "dim_order/00000001-" in capsys.readouterr().out
+    main(["export", warehouse, str(tmp_path / "export"), "--in-parts"])
+    assert len(list(tmp_path.glob("export/delivery_2020-02-29.csv/part-*.csv"))) == 1
 
     with embedded_database(spark) as database:
         main(["to-database", warehouse, database.url])
@@ -34,6 +37,23 @@ def test_a_folder_is_imported_audited_and_moved_through_a_database(spark, tmp_pa
     assert "|OK" in capsys.readouterr().out
 
 
+def test_audits_of_a_staged_folder_agree_with_its_import(spark, tmp_path):
+    inbox, allow_list = tmp_path / "inbox", write_allow_list(tmp_path / "list.csv")
+    write_delivery_file(inbox / "d_2016-05-01.csv", [row(1, n // 2, n, date="May 1, 2016") for n in range(3)])
+    (inbox / "d_2016-05-01.csv").write_text(f"\ufeff{(inbox / 'd_2016-05-01.csv').read_text()}End of report\n")
+
+    for options, header_ok in (([], False), (["--skip-bom"], True)):
+        target = str(tmp_path / str(header_ok))
+        for command in ("import", "stage-feed"):
+            main([command, str(inbox), allow_list, target, "--date-format=MMM d, yyyy", "--zone=+02:00", *options])
+
+        assert Dataset(spark, target)[REPORT].first().status == ("OK" if header_ok else "BAD_HEADER")
+        assert {file.header_ok for file in intake.check_file_headers(spark, target).collect()} == {header_ok}
+    assert intake.quarantine_bad_values(spark, target).isEmpty()
+    assert intake.quarantine_ragged_records(spark, target).first().line_text == "End of report"
+    assert audits.audit_file_dates(spark, target).first().first_log_date == MAY_1 - 2 * 3600
+
+
 def test_a_missing_allow_list_is_a_failure(spark, tmp_path):
     assert main(["import", str(tmp_path), str(tmp_path / "list.csv"), str(tmp_path / "warehouse")]) == 1
 

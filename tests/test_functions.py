@@ -13,7 +13,7 @@ from adtally.functions.days import day_number, on_days
 from adtally.functions.file_names import extension, in_month, is_dated, name_date
 from adtally.model import DateStyle
 from adtally.session import small_frame
-from tests.brute_force import parse_date, parse_integer
+from tests.brute_force import parse_date, parse_integer, parse_zoned_date
 from tests.builders import DAY, MAY_1, csv_text
 
 FEW_EXAMPLES = settings(max_examples=20, deadline=None, database=None, derandomize=True)
@@ -63,6 +63,18 @@ def test_a_skipped_or_repeated_clock_time_takes_the_offset_from_before_the_chang
     assert [(instant - parse_date(text)) / 3600 for instant, text in zip(zoned, texts)] == [4, 5, 4]
 
 
+def test_iso_times_name_an_instant_by_their_offset_or_by_the_zone(spark):
+    style = DateStyle("America/New_York", iso_times=True)
+    same = [" 02:00:00", " 03:00:00", "T02:00:00", "T07:00:00Z ", "T12:30:00+05:30", "T07:00:00-00:00"]
+    invalid = [" 07:00:00Z", "t07:00:00", "T07:00:00z", "T07:00", "T24:00:00Z", "T07:00:60Z", "T07:00:00+18:01"]
+    others = ["2016-02-30T00:00:00Z", "0000-01-01T00:00:00Z", "2016-03-13T00:00:00-18:00", "2015-11-01T01:30:00"]
+    texts = [f"2016-03-13{time}" for time in same + invalid] + others
+
+    expected = [*[1457852400] * len(same), *[None] * len(invalid), *map(parse_zoned_date, others)]
+    assert evaluate(spark, lambda text: to_log_date(text, style), texts) == expected
+    assert evaluate(spark, to_log_date, others) == [None] * len(others)
+
+
 def test_extra_date_formats_are_read_in_the_same_zone(spark):
     style = DateStyle("Asia/Tokyo", ["MMM d, yyyy", "yyyy-MM-dd'T'HH:mm"])
     texts = ["2016-05-01", " May 1, 2016 ", "2016-05-01T00:00", "May 32, 2016"]

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from adtally.model import STORED_SCHEMAS
-from adtally.plans import drills, loads
+from adtally.plans import drills, loads, reconciliation
 from adtally.plans.loader import REPORT
+from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Warehouse
-from tests.brute_force import Books, Folder
+from tests.brute_force import NEW_YORK, Books, Folder, parse_zoned_date, read_table, uploads_in_order
 from tests.builders import DAY
 from tests.support import assert_same_rows, sample_dir
 
@@ -30,6 +31,12 @@ def after_may(folder) -> tuple[Books, list[tuple]]:
     return books, [books.load(folder, name) for name in folder.may()]
 
 
+@pytest.fixture
+def used_target(spark, odd_dir, tmp_path) -> str:
+    Warehouse(spark, tmp_path).store(Dataset(spark, odd_dir).stored)
+    return str(tmp_path)
+
+
 def summed(facts: list[tuple]) -> list[int]:
     return [sum(column) for column in zip(*(fact[4:] for fact in facts))]
 
@@ -38,6 +45,21 @@ def test_load_month(spark, after_may):
     assert_same_rows(loads.load_month(spark, SAMPLE), after_may[1])
 
 
+def test_load_month_in_zone(spark, any_dir):
+    books, latest = Books(), {upload["file_name"]: upload for upload in uploads_in_order(any_dir)}.values()
+    lines = [line for upload in latest for line in upload["lines"]]
+    folder = Folder.parse(latest, lines, read_table(any_dir, "advertiser_list"))
+    for name in folder.dated(r"2016-03-\d\d"):
+        books.load(folder, name, parse_zoned_date)
+
+    names = {(level, ext_id): name for level, ext_id, _, name, *_ in books.entity_rows()}
+    expected = [
+        (level, ext_id, log_date, datetime.fromtimestamp(log_date, NEW_YORK).date(), names[level, ext_id], *counters)
+        for level, _, log_date, ext_id, *counters in books.fact_rows()
+    ]
+    assert_same_rows(loads.load_month_in_zone(spark, any_dir), expected)
+
+
 def test_load_month_entities(spark, after_may):
     assert_same_rows(loads.load_month_entities(spark, SAMPLE), after_may[0].entity_rows())
 
@@ -85,7 +107,7 @@ def test_month_campaign_totals(spark, any_dir):
     assert_same_rows(loads.month_campaign_totals(spark, any_dir), expected)
 
 
-def test_backfill_dated_files(spark, folder):
+def test_a_backfill_replaces_what_its_target_held(spark, folder, used_target):
     books, days = Books(), defaultdict(list)
     for name in folder.dated():
         books.load(folder, name)
@@ -93,10 +115,10 @@ def test_backfill_dated_files(spark, folder):
         days[fact[0], date(1970, 1, 1) + timedelta(fact[2] // DAY)].append(fact)
 
     expected = [(*key, len(facts), len({fact[1] for fact in facts}), *summed(facts)) for key, facts in days.items()]
-    assert_same_rows(loads.backfill_dated_files(spark, SAMPLE), expected)
+    assert_same_rows(loads.backfill_dated_files(spark, SAMPLE, used_target), expected)
 
 
-def test_reload_corrected_days(spark, folder):
+def test_reload_corrected_days(spark, folder, used_target):
     books, originals, expected = Books(), {}, []
     original_of = {
         name: originals.setdefault(re.search(r"\d{4}-\d\d-\d\d", name)[0], name) for name in folder.by_arrival()
@@ -108,7 +130,7 @@ def test_reload_corrected_days(spark, folder):
             before, status = books.totals(), books.load(folder, name)[1]
             expected.append((name, original, status, *(new - old for new, old in zip(books.totals(), before))))
 
-    assert_same_rows(loads.reload_corrected_days(spark, SAMPLE), expected)
+    assert_same_rows(loads.reload_corrected_days(spark, SAMPLE, used_target), expected)
 
 
 def test_retry_rejected_files(spark, folder):
@@ -132,7 +154,8 @@ def test_a_resumed_load_ends_like_an_uninterrupted_one_and_writes_no_table_twice
 
 
 def test_readers_see_all_of_a_load_or_none(spark):
-    seen = drills.load_file_with_readers(spark, SAMPLE).select("reader", "version", "sees").distinct()
+    seen = drills.load_file_with_readers(spark, SAMPLE)
 
-    unchanged = [(reader, 1, "NONE") for reader in ("before_load", "during_writes", "after_crash", "across_commit")]
-    assert_same_rows(seen, [*unchanged, ("after_load", 2, "ALL")])
+    during, after = (seen.where(seen.reader == reader).drop("reader") for reader in ("during_load", "after_load"))
+    assert_same_rows(during, reconciliation.check_cross_level_sums(spark, SAMPLE))
+    assert {row.status for row in after.collect()} == {"OK"} != {row.status for row in during.collect()}

@@ -14,6 +14,7 @@ from adtally.operators.levels import all_entities, facts_with_ext_ids
 from adtally.plans import batch
 from adtally.plans.loader import OUTCOME_COLUMNS, load_files, rehearse
 from adtally.plans.staging import queue
+from adtally.scratch import materialize
 from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Warehouse
 from tests.brute_force import Books, Folder
@@ -42,7 +43,7 @@ def assess(spark, data_dir: str) -> list[dict]:
     data = Dataset(spark, data_dir)
     return [
         outcome
-        for assessed in rehearse(data.feed, queue(dated_files(data["feed_files"])))
+        for assessed in rehearse(data.feed, queue(dated_files(data["feed_files"])), materialize)
         for outcome in assessed.outcomes()
     ]
 
@@ -198,6 +199,6 @@ def test_a_later_load_writes_only_its_own_days_and_entities(spark, tmp_path):
     for file in queue(dated_files(data["feed_files"])):
         load_files(replace(data.feed, dates=DateStyle("America/New_York")), [file], warehouse)
 
-    newest = {table: f"{warehouse.root.path}/{parts[-1].path}" for table, parts in warehouse.snapshot().parts.items()}
+    newest = {table: f"{warehouse.root.path}/{own[-1]}" for table, own in warehouse.snapshot().folders.items()}
     assert_same_rows(spark.read.parquet(newest["creative_daily"]).select("log_date"), [(MAY_1 + DAY + 4 * 3600,)] * 4)
     assert spark.read.parquet(newest["dim_creative"]).isEmpty()

@@ -10,14 +10,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally import scratch
 from adtally.functions.days import on_days
+from adtally.model import LEVELS
 from adtally.operators import skew
-from adtally.operators.allow_list import keep_listed, with_listed_name
+from adtally.operators.allow_list import keep_listed, mark_listed, with_listed_name
+from adtally.operators.dimensions import resolve_keys
 from adtally.operators.links import connected_components
-from adtally.plans import audits, entities, intake, reconciliation, reporting
+from adtally.plans import audits, entities, intake, loads, reconciliation, reporting
 from adtally.scratch import materialize
 from adtally.session import small_frame
+from adtally.sources.csv_records import read_records
 from adtally.sources.dataset import Dataset
+from adtally.sources.filesystem import Folder
 from adtally.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, sample_dir
 
@@ -68,8 +73,9 @@ def test_results_do_not_depend_on_block_size_or_join_strategy(spark, odd_dir, ti
     assert_matches_sql(getattr(entities, name)(spark, odd_dir), getattr(entities, f"{name.upper()}_SQL"), odd_dir)
 
 
-@pytest.mark.parametrize("join", [keep_listed, with_listed_name])
-def test_a_large_advertiser_is_split_when_the_list_is_too_big_to_broadcast(spark, configure, final_plan, join):
+@pytest.fixture
+def without_broadcasts(configure):
+    """Settings under which a few thousand rows behave like a large table."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -79,6 +85,10 @@ def test_a_large_advertiser_is_split_when_the_list_is_too_big_to_broadcast(spark
             "spark.sql.shuffle.partitions": 50,
         }
     )
+
+
+@pytest.mark.parametrize("join", [keep_listed, mark_listed, with_listed_name])
+def test_a_large_advertiser_is_split_when_the_list_is_too_big_to_broadcast(spark, without_broadcasts, final_plan, join):
     rows = spark.range(0, 90_000, 1, 8).selectExpr(
         "xxhash64(id) AS src_row", "string(if(id % 3 = 0, 0, id % 1000)) AS ext_advertiser_id"
     )
@@ -89,6 +99,51 @@ def test_a_large_advertiser_is_split_when_the_list_is_too_big_to_broadcast(spark
     assert "skew=true" in final_plan(join(rows, advertisers))
 
 
+def test_a_large_campaign_is_split_when_its_rows_get_their_ids(spark, without_broadcasts, final_plan):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "'f' AS src_file",
+        "xxhash64(id) AS src_row",
+        "0L AS log_date",
+        "if(id % 3 = 0, 0, id % 1000) AS ext_campaign_id",
+        "id % 1000 AS ext_order_id",
+        "id % 1000 AS ext_creative_id",
+    )
+    ids = spark.range(1000)
+    tables = {level.dimension: ids.selectExpr(f"id AS {level.id}", f"id AS {level.ext_id}") for level in LEVELS}
+    keys = small_frame(spark, [], "level string, ext_id bigint, entity_id bigint, src_file string, src_row bigint")
+
+    assert re.search(r"skew=true\) \[ext_campaign_id", final_plan(resolve_keys(rows, tables, keys)))
+
+
+@pytest.mark.parametrize(("job", "n_scans"), [(entities.register_creatives, 1), (loads.load_month, 2)])
+def test_the_feeds_names_are_read_once_and_aggregated_before_they_are_shuffled_by_entity(
+    spark, configure, monkeypatch, job, n_scans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 10_000})
+    plans, write_table = [], scratch.write_table
+
+    def note_and_write(frame: DataFrame, *arguments) -> DataFrame:
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write_table(frame, *arguments)
+
+    monkeypatch.setattr(scratch, "write_table", note_and_write)
+    job(spark, SAMPLE)
+
+    scans = [plan for plan in plans if "feed_rows.parquet" in plan]
+    (with_names,) = (plan for plan in scans if "preview_url" in plan)
+    assert len(scans) == n_scans and not re.search(r"Join \[src_row", with_names)
+    assert re.search(r"hashpartitioning\(ext_id.*\n.*partial_min\(struct\(.*preview_url", with_names)
+
+
+def test_only_lines_of_records_that_take_several_are_shuffled(spark, tmp_path, final_plan):
+    (tmp_path / "f.csv").write_text('a,b\n"two\nlines",c\n')
+
+    plan = final_plan(read_records(Folder(spark, tmp_path), ["f.csv"], materialize))
+
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["opening"]
+    assert re.findall(r"Join \[(\w+)#\d+, (\w+)", plan) == [("file", "split")] * 2
+
+
 def test_a_long_chain_and_a_large_hub_take_few_passes(spark):
     chain = random.Random(1).sample(range(500), 500)
     pairs = [*zip(chain, chain[1:]), *((9999, spoke) for spoke in range(1000, 3000))]

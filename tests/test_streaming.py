@@ -15,8 +15,8 @@ from adtally.plans import sql
 from adtally.plans.loader import REPORT
 from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming import rows
-from adtally.streaming.files import watch_folder
+from adtally.streaming import files, rows
+from adtally.streaming.files import version_history, watch_folder
 from tests.builders import row, write_allow_list, write_delivery_file
 from tests.support import assert_same_rows, connect
 
@@ -135,14 +135,18 @@ def test_file_checks_and_quarantine(spark, replay, data, expect, tmp_path):
     )
 
 
-def test_files_load_as_they_land_however_late(spark, tmp_path, crash_after_commit):
-    inbox, target, allow_list = tmp_path / "inbox", str(tmp_path / "warehouse"), write_allow_list(tmp_path / "list.csv")
+@pytest.fixture
+def land(tmp_path):
+    def write(name: str, date: str, impressions: int, modified: int) -> None:
+        path = tmp_path / "inbox" / name
+        write_delivery_file(path, [row(1, 1 + creative // 2, creative, impressions, date) for creative in range(3)])
+        os.utime(path, (modified, modified))
 
-    def land(name: str, date: str, impressions: int, modified: int) -> None:
-        write_delivery_file(
-            inbox / name, [row(1, 1 + creative // 2, creative, impressions, date) for creative in range(3)]
-        )
-        os.utime(inbox / name, (modified, modified))
+    return write
+
+
+def test_files_load_as_they_land_however_late(spark, tmp_path, land, crash_after_commit):
+    inbox, target, allow_list = tmp_path / "inbox", str(tmp_path / "warehouse"), write_allow_list(tmp_path / "list.csv")
 
     land("b (1)_2016-05-02.csv", "2016-05-02", 100, modified=1_700_000_000)
     land("a_2016-05-01.csv", "2016-05-01", 100, modified=1_700_000_001)
@@ -164,3 +168,38 @@ def test_files_load_as_they_land_however_late(spark, tmp_path, crash_after_commi
     ]
     assert_same_rows(tables[REPORT].select("load_no", "src_file", "status", "stored_impressions"), expected)
     assert tables["creative_daily"].agg(F.sum("impression_count")).first()[0] == 900
+
+
+def test_each_version_of_a_replaced_file_is_loaded_once_across_a_crash(spark, tmp_path, land, crash_after_commit):
+    inbox, target, allow_list = tmp_path / "inbox", str(tmp_path / "warehouse"), write_allow_list(tmp_path / "list.csv")
+    resent, hidden = "_resend_2016-05-01T06:00.csv", ".sync_2016-05-02.csv"
+
+    land(resent, "2016-05-01", 200, modified=1_700_000_000)
+    watch_folder(spark, str(inbox), allow_list, target).awaitTermination()
+    land(hidden, "2016-05-02", 100, modified=1_700_000_001)
+    land(resent, "2016-05-01", 210, modified=1_700_000_002)
+    crash_after_commit()
+    with pytest.raises(StreamingQueryException, match="crashed after the commit"):
+        watch_folder(spark, str(inbox), allow_list, target).awaitTermination()
+    watch_folder(spark, str(inbox), allow_list, target).awaitTermination()
+
+    tables = Warehouse(spark, target).snapshot()
+    expected = [(resent, 1, "OK", 600), (hidden, 1, "OK", 900), (resent, 2, "OK", 930)]
+    assert_same_rows([version[:4] for version in version_history(tables[REPORT]).collect()], expected)
+    assert tables.version == 2
+
+
+def test_a_file_that_is_replaced_while_it_is_read_waits_for_the_next_batch(spark, tmp_path, land, monkeypatch):
+    inbox, target, allow_list = tmp_path / "inbox", str(tmp_path / "warehouse"), write_allow_list(tmp_path / "list.csv")
+    read_feed = files.read_feed
+
+    def replace_and_read(*arguments):
+        land("d_2016-05-01.csv", "2016-05-01", 200, modified=1_700_000_001)
+        return read_feed(*arguments)
+
+    land("d_2016-05-01.csv", "2016-05-01", 100, modified=1_700_000_000)
+    monkeypatch.setattr(files, "read_feed", replace_and_read)
+    for _ in range(2):
+        watch_folder(spark, str(inbox), allow_list, target).awaitTermination()
+
+    assert_same_rows(Warehouse(spark, target).snapshot()[REPORT].select("load_no", "stored_impressions"), [(1, 600)])

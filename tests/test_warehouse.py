@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import ANY
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.scratch import materialize, scratch_space, shared_folder
 from adtally.session import small_frame
+from adtally.sources.filesystem import Folder
 from adtally.sources.warehouse import Append, Replace, ReplaceDays, Warehouse
 from tests.builders import DAY
 from tests.support import assert_same_rows
@@ -33,17 +33,22 @@ def test_replacing_days_leaves_other_days_and_earlier_snapshots_alone(spark, tmp
     first = warehouse.store({"t": facts((1, "a"), (2, "b"), (3, "c"))})
     second = warehouse.commit(first, {"t": ReplaceDays(facts((2, "d"), (4, "e")), [2, 4])})
     third = warehouse.commit(second, {"t": ReplaceDays(facts((4, "f")), [3, 4])})
-    fourth = warehouse.commit(third, {"t": ReplaceDays(facts(), [2])})
+    warehouse.commit(third, {"t": ReplaceDays(facts(), [2])})
 
-    assert ["".join(values(warehouse.snapshot(version)["t"])) for version in (1, 2, 3, 4)] == [
-        "abc", "acde", "adf", "af"
-    ]
-    assert warehouse.unlisted_folders() == [str(Path(warehouse.root.path, second.parts["t"][-1].path).parent), ANY]
-    assert values(warehouse.compact(["t"])["t"]) == values(fourth["t"])
-    assert len(warehouse.unlisted_folders()) == 4
+    seen = ["".join(values(snapshot["t"])) for snapshot in (first, second, third, warehouse.snapshot())]
+    assert seen == ["abc", "acde", "adf", "af"]
 
 
-def test_reading_some_days_lists_no_other_week_or_commit(spark, tmp_path, facts):
+def test_the_newest_commit_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    monkeypatch.delattr(Folder, "names")
+
+    for version in range(20):
+        assert warehouse.snapshot().version == version
+        warehouse.commit(warehouse.snapshot(), {})
+
+
+def test_reading_some_days_lists_no_other_day(spark, tmp_path, facts):
     warehouse = Warehouse(spark, tmp_path)
     first = warehouse.store({"t": facts((-1, "a"), (0, "b"), (6, "c"), (7, "d"))})
     second = warehouse.commit(first, {"t": ReplaceDays(facts((6, "e")), [6])})

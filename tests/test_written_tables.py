@@ -10,10 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from adtally.model import STORED_SCHEMAS
-from adtally.plans import entities, maintenance, reconciliation
+from adtally.operators.levels import facts_with_ext_ids
+from adtally.plans import entities, loads, maintenance, reconciliation
 from adtally.sources import database
 from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Warehouse
+from tests.builders import DAY, MAY_1, feed_tables, loaded, row, write_dataset
 from tests.support import assert_same_rows
 
 
@@ -45,13 +47,54 @@ def test_a_merge_keeps_orphans_and_uses_the_ids_that_registering_gives(spark, od
 
 def test_replacing_again_changes_no_counter(spark, own_dir):
     first = maintenance.upsert_replace_creative(spark, own_dir, own_dir)
-    entities.register_creatives(spark, own_dir, own_dir)
     second = maintenance.upsert_replace_creative(spark, own_dir, own_dir)
 
-    assert {row.action for row in second.collect()} == {"SAME", "UNTOUCHED"}
+    assert {fact.action for fact in second.collect()} == {"SAME", "UNTOUCHED"}
     assert_same_rows(second.drop("action"), first.drop("action"))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.upsert_add_campaign,
+        maintenance.upsert_add_order,
+        maintenance.upsert_replace_creative,
+        entities.register_creatives,
+    ],
+)
+def test_no_id_is_published_without_its_dimension_row(spark, odd_dir, own_dir, job):
+    job(spark, own_dir, own_dir)
+
+    assert_same_rows(reconciliation.audit_orphans(spark, own_dir), reconciliation.audit_orphans(spark, odd_dir))
+
+
+def test_successive_feeds_keep_their_own_facts_and_rewrite_only_their_own_days(spark, tmp_path):
+    target = write_dataset(tmp_path / "target")
+    first = write_dataset(tmp_path / "first", **feed_tables({"a": [row(2, 2, 2, 2330), row(2, 2, 2, 10, "5/2/2016")]}))
+    second = write_dataset(tmp_path / "second", **feed_tables({"b": [row(3, 3, 3, 50, "5/2/2016")]}))
+
+    maintenance.upsert_add_campaign(spark, first, target)
+    merged = maintenance.upsert_add_campaign(spark, second, target)
+
+    expected = [(2, MAY_1, 2330, "UNTOUCHED"), (2, MAY_1 + DAY, 10, "UNTOUCHED"), (3, MAY_1 + DAY, 50, "INSERTED")]
+    assert_same_rows(merged.select("ext_campaign_id", "log_date", "impression_count", "action"), expected)
+    written = facts_with_ext_ids(Dataset(spark, target)).select("ext_id", "log_date", "impression_count")
+    assert_same_rows(written, [fact[:3] for fact in expected])
+    rewritten = tmp_path.glob("target/campaign_daily/00000002-*/*/day=*")
+    assert [folder.name for folder in rewritten] == [f"day={MAY_1 // DAY + 1}"]
+
+
+def test_a_load_takes_the_tables_that_a_repair_did_not_write_from_the_dataset(spark, tmp_path):
+    days = {f"{date}.csv": [row(1, n // 2, n, date=date) for n in range(3)] for date in ("2016-04-30", "2016-05-01")}
+    history = loaded({"2016-04-30.csv": days["2016-04-30.csv"]})
+    history["order_daily"].pop()
+    data_dir, target = write_dataset(tmp_path, **history, **feed_tables(days)), str(tmp_path / "target")
+
+    maintenance.rebuild_parent_facts(spark, data_dir, target)
+
+    assert_same_rows(loads.load_month(spark, data_dir, target=target), [("2016-05-01.csv", "OK", 3, 3, 1, 2, 3, 600)])
+
+
 def test_clearing_twice_equals_clearing_once(spark, odd_dir, tmp_path):
     once = maintenance.clear_reloaded_days(spark, odd_dir, target=str(tmp_path))
 
