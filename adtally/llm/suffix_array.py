@@ -1,8 +1,8 @@
 """A suffix array over many sequences by distributed prefix doubling, and the repeats that it reveals.
 
 A suffix is named by its sequence, ``key``, and its ``place`` there. Its ``rank`` is the number of smaller
-suffixes, so equal suffixes share a rank and the array need never be held in one piece. Every step first counts
-equal suffixes, which keeps a sequence with a huge number of copies from landing in one task.
+suffixes, so equal suffixes share a rank and the array need never be held in one piece. Where many suffixes start
+alike they are counted first, which keeps a sequence with a huge number of copies from landing in one task.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.tasks import ship_library
 from adtally.operators.skew import lookup
 from adtally.scratch import Save
 from adtally.session import union_all
+from adtally.shipping import ship_library
 
 _POSITION = ["key", "place"]
+_STRETCH = ["key", "stretch"]
 
 
 @dataclass(frozen=True)
@@ -49,26 +50,30 @@ def build_suffix_array(symbols: DataFrame, save: Save) -> SuffixArray:
     alphabet = _count_smaller(alphabet, [], "symbol", F.shiftright("symbol.high", 52))
     repeated = lookup(symbols, alphabet, "symbol")
     stretch = F.col("place") - F.row_number().over(Window.partitionBy("key").orderBy("place"))
-    in_stretch = Window.partitionBy("key", "stretch")
+    in_stretch = Window.partitionBy(*_STRETCH)
     ranked = repeated.withColumn("stretch", stretch).withColumns(
         {"length": F.max("place").over(in_stretch) - F.col("place") + 1, "rank": F.col("smaller"), "shared": F.lit(0)}
     )
 
-    width, size, prefix_ranks = 1, None, {}
+    n_tasks = int(symbols.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width, size, prefix_ranks = 1, 0, {}
     while True:
-        undecided = (F.col("copies") > 1) & (F.col("length") >= width)
+        undecided, tally = (F.col("copies") > 1) & (F.col("length") >= width), Observation()
         following = F.when(undecided, F.lead("rank", width, -1).over(in_stretch.orderBy("place")))
-        state = ranked.select(
-            *_POSITION, *riders, "stretch", "length", "rank", "shared",
-            following.alias("following"), F.bool_or(undecided).over(in_stretch).alias("live"),
+        state = ranked.withColumns({"following": following, "live": F.bool_or(undecided).over(in_stretch)}).observe(
+            tally,
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("following") >= 0).alias("n_longer"),
+            F.max(F.when(undecided, F.col("copies"))).alias("most_copies"),
         )
-        tally = Observation()
-        counts = F.count("*").alias("n_rows"), F.count_if(F.col("following") >= 0).alias("n_longer")
-        prefix_ranks[width] = state = save(state.observe(tally, *counts))
-        size = tally.get["n_rows"] if size is None else size
+        state = save(state.select(*_POSITION, *riders, "stretch", "length", "rank", "shared", "following", "live"))
+        prefix_ranks[width], size = state, max(size, tally.get["n_rows"])
         if not tally.get["n_longer"]:
             break
-        ranked = _refine(state.where("live"), width, block_bits=size.bit_length() // 2)
+        live, is_skewed = state.where("live"), tally.get["most_copies"] > size / n_tasks
+        ranked = _split_counted(live, size.bit_length() // 2) if is_skewed else _split_in_place(live)
+        shared = F.when(F.col("smaller") > 0, width).otherwise(F.col("shared"))
+        ranked = ranked.withColumns({"rank": F.col("rank") + F.zeroifnull("smaller"), "shared": shared})
         width *= 2
 
     settled = union_all(table if at == width else table.where("NOT live") for at, table in prefix_ranks.items())
@@ -106,31 +111,42 @@ def _count_smaller(counts: DataFrame, group: Sequence[str], order: str, block: C
     return blocked.join(carried, [*group, "block"]).select(*counts.columns, smaller.alias("smaller"))
 
 
-def _refine(state: DataFrame, width: int, block_bits: int) -> DataFrame:
-    """Split each rank by the ranks that follow it."""
+def _split_in_place(state: DataFrame) -> DataFrame:
+    """Add how many suffixes of the same rank are followed by a ``smaller`` rank, and how many by the same one."""
+    spread_if_decided = F.when(F.isnull("following"), F.hash(*_POSITION))
+    same_rank = Window.partitionBy("rank", "spread").orderBy("following")
+    return state.withColumn("spread", spread_if_decided).withColumns(
+        {"smaller": F.rank().over(same_rank) - 1, "copies": F.count("*").over(same_rank.rangeBetween(0, 0))}
+    )
+
+
+def _split_counted(state: DataFrame, block_bits: int) -> DataFrame:
+    """The same in more shuffles, for when one rank holds more suffixes than a task should."""
     pairs = state.where("following IS NOT NULL").groupBy("rank", "following").agg(F.count("*").alias("copies"))
     splits = _count_smaller(pairs, ["rank"], "following", F.shiftright("following", block_bits))
-    shared = F.when(F.col("smaller") > 0, width).otherwise(F.col("shared"))
-    refined = lookup(state, splits, ["rank", "following"], "left")
-    return refined.withColumns({"rank": F.col("rank") + F.zeroifnull("smaller"), "shared": shared})
+    return lookup(state, splits, ["rank", "following"], "left")
 
 
 def _common_prefixes(entries: DataFrame, prefix_ranks: dict[int, DataFrame]) -> DataFrame:
     """Per distinct suffix: ``rank``, ``first`` and ``common``, its longest common prefix with the next smaller one.
 
-    The round that told two neighbours apart gives the highest bit. Each lower bit takes one comparison of ranks.
+    The round that told two neighbours apart gives the highest bit. Each further octal digit is the number of equal
+    ranks among the seven that follow at its width.
     """
     previous = entries.select((F.col("rank") + F.col("copies")).alias("rank"), F.col("first").alias("other"))
     known = entries.select("rank", "first", F.col("shared").alias("common"))
     neighbours = known.where("common > 1").join(previous, "rank")
-    for width in sorted(prefix_ranks, reverse=True)[2:]:
-        ranks = prefix_ranks[width].where(F.col("length") >= width).select(*_POSITION, "rank")
+    in_order = Window.partitionBy(*_STRETCH).orderBy("place")
+    agree = F.zip_with("at_first", "at_other", lambda one, other: F.ifnull(one == other, F.lit(False)))
+    n_equal = F.zeroifnull(F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+    for width in reversed(sorted(prefix_ranks)[:-2:3]):
+        seven = F.array(*(F.lead("rank", step * width).over(in_order) for step in range(7)))
+        ranks = prefix_ranks[width].where(F.col("length") >= width).select(*_POSITION, seven)
         for side in ("first", "other"):
             ahead = {"key": F.col(side)["key"], "place": F.col(side)["place"] + F.col("common")}
-            probed = neighbours.withColumns(ahead).join(ranks.toDF(*_POSITION, f"{side}_rank"), _POSITION, "left")
+            probed = neighbours.withColumns(ahead).join(ranks.toDF(*_POSITION, f"at_{side}"), _POSITION, "left")
             neighbours = probed.drop(*_POSITION)
-        gain = F.when(F.col("first_rank") == F.col("other_rank"), width).otherwise(0)
-        neighbours = neighbours.select("rank", "first", "other", (F.col("common") + gain).alias("common"))
+        neighbours = neighbours.select("rank", "first", "other", (F.col("common") + width * n_equal).alias("common"))
     return known.where("common <= 1").unionByName(neighbours.drop("other"))
 
 
