@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.llm.tasks import ship_library, unused_name, with_computed
+from adtally.llm.tasks import unused_name, with_computed
 from adtally.llm.token_encoder import shared_encoder
 from adtally.operators.skew import lookup, running_sum
 from adtally.scratch import materialize, scratch_space
+from adtally.shipping import ship_library
 
 TOKEN_BYTES = 4
 
