@@ -56,6 +56,7 @@ CODE_WORDS = """
     type update url user util validate value variable version view window with worker wrapper write xml zone
 """
 
+_UNKNOWN_WORD_LETTERS = string.ascii_lowercase + "aeiou"
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _IN_TOKEN = byte_class(_ALPHABET)
 # Characters are numbered from 1. State 0 stands for what comes before a token.
@@ -81,7 +82,8 @@ def labelled_strings(docs: DataFrame, max_documents: int = 2_000, per_document:
     """Training rows (``token``, ``is_random``) for a corpus that has no hand-labelled ones.
 
     Ordinary identifiers are put together from the words of at most ``max_documents`` texts, so that the corpus's
-    own languages look ordinary, and from ``CODE_WORDS``. As many random strings are drawn from ``KEY_ALPHABETS``.
+    own languages look ordinary, from ``CODE_WORDS``, and from arbitrary letters that stand for the words of other
+    languages. As many random strings are drawn from ``KEY_ALPHABETS``.
     """
     texts = bounded_sample(docs.select("doc_id", "text"), max_documents, "doc_id")
     code = [{"seed": seed, "text": CODE_WORDS} for seed in range(500)]
@@ -128,7 +130,9 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_length: int = 16, min_
 def _draw_strings(text: str, rng: random.Random, count: int) -> Iterator[tuple[str, bool]]:
     words = re.findall(r"(?<![A-Za-z0-9])[A-Z]?[a-z]{2,30}(?![A-Za-z0-9])", text)
     for _ in range(count if words else 0):
-        parts = [word.lower() for word in rng.choices(words, k=rng.randint(2, 5))]
+        parts = rng.choices(words, k=rng.randint(2, 5))
+        if rng.random() < 0.5:
+            parts[rng.randrange(len(parts))] = "".join(rng.choices(_UNKNOWN_WORD_LETTERS, k=rng.randint(3, 10)))
         if rng.random() < 0.3:
             parts.insert(rng.randint(1, len(parts)), str(rng.randrange(10 ** rng.choice([1, 2, 2, 3, 4, 8]))))
         case = rng.choice([str.lower, str.lower, str.title, str.title, str.upper])
