@@ -49,7 +49,7 @@ def resume_month_load(
         load_files(data.feed, files, warehouse, initial=data.stored, run_id=run_id)
 
     with suppress(Interrupted):
-        run(FailingWarehouse(Warehouse(spark, root)))
+        run(FailingWarehouse(spark, root))
     run(Warehouse(spark, root))
     return facts_with_ext_ids(Warehouse(spark, root).snapshot())
 
