@@ -11,6 +11,7 @@ A corpus folder holds ``<table>.parquet`` for those of these tables that a job r
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,26 @@ def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", F.col("clean_text").alias("text"), n_removed)
 
 
+# Equal lines at a constant distance, and in consecutive places, form a run.
+DEDUPE_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents),
+lines AS (SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM split),
+repeats AS (
+    SELECT late.*, early.doc_id AS origin, late.place - early.place AS distance,
+           late.place - row_number() OVER (PARTITION BY late.doc_id, origin, distance ORDER BY late.place) AS run
+    FROM lines late JOIN lines early USING (line) WHERE (early.doc_id, early.place) < (late.doc_id, late.place)),
+removed AS (
+    SELECT doc_id, place FROM repeats
+    QUALIFY sum(length(regexp_replace(line, '^[\s\v]+|[\s\v]+$', '', 'g')))
+            OVER (PARTITION BY doc_id, origin, distance, run) >= 50),
+kept AS (
+    SELECT doc_id, string_agg(line, chr(10) ORDER BY place) AS text, count(*) AS n_lines
+    FROM lines ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, if(parts IS NULL, NULL, coalesce(text, '')) AS text,
+       coalesce(len(parts), 0) - coalesce(n_lines, 0) AS n_removed_lines
+FROM split LEFT JOIN kept USING (doc_id)"""
+
+
 def encode_with_dropout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids under merge dropout, and whether they decode to its text."""
     vocabulary = PieceVocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -107,6 +128,28 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
 
 
+GROUP_NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\s\v]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = one)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
+
+
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every document's pieces in sequences of 4096 tokens, with a checksum of each piece's ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)

@@ -14,7 +14,7 @@ from adtally.llm.line_dedup import remove_repeated_lines
 from adtally.llm.suffix_array import build_suffix_array, earlier_matches
 from adtally.scratch import materialize
 from tests.llm.support import ODD_TEXTS, SAMPLE, by_id, documents, sample_rows, table
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def longest_earlier_matches(sequences: list[list]) -> dict[tuple[int, int], int]:
@@ -84,10 +84,13 @@ def test_runs_are_removed_as_by_brute_force(spark, min_chars, min_lines):
     assert by_id(result, "clean_text") == deduplicated(texts, min_chars, min_lines)
 
 
-def test_the_sample_is_deduplicated_as_by_brute_force(spark):
+def test_the_sample_is_deduplicated_as_by_brute_force_and_sql(spark):
     texts = [row["text"] for row in sorted(sample_rows("documents"), key=lambda row: row["doc_id"])]
 
-    assert by_id(jobs.dedupe_lines(spark, SAMPLE), "text") == deduplicated(texts)
+    result = jobs.dedupe_lines(spark, SAMPLE)
+
+    assert by_id(result, "text") == deduplicated(texts)
+    assert_matches_sql(result, jobs.DEDUPE_LINES_SQL, SAMPLE)
 
 
 def test_a_line_repeated_thousands_of_times_is_kept_once(spark):

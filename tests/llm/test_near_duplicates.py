@@ -16,7 +16,7 @@ from adtally.llm import jobs
 from adtally.llm.minhash import Similarity, odd_bits, shingle_sets, signatures
 from adtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, SAMPLE, documents, prose, sample_rows, table, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -58,10 +58,13 @@ def test_no_link_is_lost_in_crowded_buckets_around_the_threshold(spark):
     assert_same_rows(result, groups(dict(enumerate(texts)), 5))
 
 
-def test_the_sample_is_grouped_as_by_brute_force(spark):
+def test_the_sample_is_grouped_as_by_brute_force_and_sql(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
 
-    assert_same_rows(jobs.group_near_duplicates(spark, SAMPLE), groups(texts, 4))
+    result = jobs.group_near_duplicates(spark, SAMPLE)
+
+    assert_same_rows(result, groups(texts, 4))
+    assert_matches_sql(result, jobs.GROUP_NEAR_DUPLICATES_SQL, SAMPLE)
 
 
 def test_exactly_the_threshold_links_and_just_below_does_not():
