@@ -25,6 +25,8 @@ from adtally.shipping import ship_library
 
 TOKEN_BYTES = 4
 
+_PIECE = ("doc_id", "start", "length")
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize whole texts and return ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``tokens`` per piece.
@@ -52,26 +54,23 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2_048) ->
     """Add ``sequence_id``, numbered from 0 without gaps, and ``offset`` within the sequence to every piece.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` of 1 to ``capacity``. They are dealt by hash into groups of
-    about ``group_pieces``, and each group is packed by ``fill_windows``. Other columns ride along, so leave
-    ``tokens`` out when only the layout is wanted. The layout does not depend on the partitioning; pieces of
-    equal length are taken by ``doc_id``. Without pieces there are no sequences.
+    about ``group_pieces``, and each group is packed by ``fill_windows``, from the lengths alone. Other columns
+    pass through. The layout does not depend on the partitioning; pieces of equal length are taken by ``doc_id``.
+    Without pieces there are no sequences.
     """
-    spark = pieces.sparkSession
+    spark, piece = pieces.sparkSession, unused_name(pieces, "piece")
     ship_library(spark)
-    pieces = pieces.drop("sequence_id", "offset")
-    group, first_id = unused_name(pieces, "group"), unused_name(pieces, "first_id")
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(piece, F.monotonically_increasing_id()))
+    n_groups = max(math.ceil(pieces.count() / group_pieces), 1)
+    lengths = pieces.select(piece, *_PIECE, F.pmod(F.xxhash64(*_PIECE), F.lit(n_groups)).alias("group"))
+    schema = StructType([*lengths.schema, *StructType.fromDDL("window long, offset long")])
     with scratch_space(spark) as save:
-        pieces = save(pieces)
-        n_groups = max(math.ceil(pieces.count() / group_pieces), 1)
-        grouped = pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_groups)))
-        schema = StructType([*grouped.schema, *StructType.fromDDL("sequence_id long, offset long")])
-        placed = materialize(grouped.groupBy(group).applyInArrow(lambda rows: _place(rows, capacity), schema))
-
-    sizes = placed.groupBy(group).agg((F.max("sequence_id") + 1).alias("n_sequences"))
-    totals = running_sum(sizes, "so_far", F.col("n_sequences"), [], [group])
-    firsts = totals.select(group, (F.col("so_far") - F.col("n_sequences")).alias(first_id))
-    numbered = lookup(placed, firsts, group).withColumn("sequence_id", F.col("sequence_id") + F.col(first_id))
-    return numbered.drop(group, first_id)
+        placed = save(lengths.groupBy("group").applyInArrow(lambda rows: _place(rows, capacity), schema))
+        sizes = placed.groupBy("group").agg((F.max("window") + 1).alias("n_windows"))
+        totals = running_sum(sizes, "so_far", F.col("n_windows"), [], ["group"])
+        numbered = lookup(placed, totals, "group").withColumn("sequence_id", F.expr("so_far - n_windows + window"))
+        layout = materialize(numbered.select(piece, "sequence_id", "offset"))
+    return pieces.join(layout, piece).drop(piece)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -127,12 +126,12 @@ def difference(lengths: dict[int, int], count: int) -> list[tuple[int, list[int]
 
 
 def _place(pieces: pa.Table, capacity: int) -> pa.Table:
-    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
+    pieces = pieces.sort_by([(name, "ascending") for name in _PIECE])
     lengths = pieces["length"].to_pylist()
-    sequence_ids, offsets = np.zeros((2, len(lengths)), np.int64)
+    windows, offsets = np.zeros((2, len(lengths)), np.int64)
     for number, items in enumerate(fill_windows(lengths, capacity)):
         offset = 0
         for item in sorted(items):
-            sequence_ids[item], offsets[item] = number, offset
+            windows[item], offsets[item] = number, offset
             offset += lengths[item]
-    return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    return pieces.append_column("window", [windows]).append_column("offset", [offsets])

@@ -21,7 +21,7 @@ from adtally.llm.packing import pack_pieces, token_pieces
 from adtally.llm.quality_classifier import score_quality
 from adtally.llm.secret_scan import find_secrets, labelled_strings, train_secret_model
 from adtally.llm.tasks import tokenizer_file
-from adtally.scratch import materialize, scratch_space
+from adtally.scratch import scratch_space
 from adtally.session import build_session
 
 
@@ -70,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_space(spark) as save:
         for _, stage in filters:
             docs = save(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        # Packing saves its pieces itself, so its result outlives the tables of the stages before it.
+        return last(spark, docs, sf_dir)
 
 
 def _wrapped(docs: DataFrame, without_text: bool = False) -> DataFrame:

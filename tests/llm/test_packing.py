@@ -76,7 +76,7 @@ def test_the_sample_is_packed_whole_with_little_padding(spark):
 
     result = jobs.pack_documents(spark, SAMPLE).collect()
 
-    cut = [(doc_id, at, own[at : at + 4096], len(own)) for doc_id, own in ids.items() for at in range(0, len(own), 4096)]
+    cut = [(i, at, own[at : at + 4096], len(own)) for i, own in ids.items() for at in range(0, len(own), 4096)]
     expected = [(doc_id, start, len(piece), zlib.crc32(piece), total) for doc_id, start, piece, total in cut]
     assert_same_rows([row[:5] for row in result], expected)
     sequences = defaultdict(list)
@@ -90,7 +90,8 @@ def test_the_sample_is_packed_whole_with_little_padding(spark):
 
 def test_sequences_of_many_groups_hold_every_row_also_odd_ones(spark):
     rng = random.Random(1)
-    rows = [*enumerate([prose(rng, rng.randrange(1, 30)) for _ in range(150)] + ODD_TEXTS[:7]), (None, "x"), (None, "x")]
+    texts = [prose(rng, rng.randrange(1, 30)) for _ in range(150)] + ODD_TEXTS[:7]
+    rows = [*enumerate(texts), (None, "x"), (None, "x")]
     docs = table(spark, rows, "doc_id long, text string").withColumn("start", F.lit("clash"))
     pieces = token_pieces(docs, WORDS, 2, 50).withColumns({"group": F.lit("mine"), "offset": F.lit("clash")})
 
