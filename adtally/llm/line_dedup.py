@@ -65,9 +65,8 @@ def _runs_to_remove(matches: DataFrame, min_chars: int, min_lines: int) -> DataF
     per_document = matches.withColumn("so_far", so_far).groupBy("key").agg(lines.alias("lines"))
     size = "lines[i + line.matched - 1].so_far - line.so_far + line.chars"
     long_enough = f"filter(lines, (line, i) -> line.matched >= {min_lines:d} AND {size} >= {min_chars:d})"
-    runs = per_document.selectExpr(
-        "key", f"transform({long_enough}, line -> struct(line.place AS start, line.place + line.matched AS end)) AS runs"
-    )
+    as_run = "line -> struct(line.place AS start, line.place + line.matched AS end)"
+    runs = per_document.selectExpr("key", f"transform({long_enough}, {as_run}) AS runs")
     opening = "filter(runs, (run, i) -> i = 0 OR get(runs, i - 1).end < run.start).start"
     closing = "filter(runs, (run, i) -> i = size(runs) - 1 OR get(runs, i + 1).start > run.end).end"
     merged = f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b AS end)) AS removed_runs"

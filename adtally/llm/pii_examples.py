@@ -14,7 +14,7 @@ from adtally.llm.pii_candidates import CUES, KINDS, iban_remainder, passes_luhn
 from adtally.llm.tasks import bounded_sample, with_computed
 
 # In a format, # is a digit, N a digit from 2, ~ a hexadecimal digit, * a word and % a number up to 255.
-# "other" holds what only looks like personal data: dates, times, amounts, versions and reference numbers.
+# "other" holds what only looks like personal data: dates, times, amounts, versions and order numbers.
 FORMATS = {
     "email": (
         "*@*.com", "*.*@*.org", "*##@*.co.uk", "* @ *.net", "* [at] * [dot] com", "*.*[at]*.de", "*(at)*(dot)fr",

@@ -42,7 +42,7 @@ def build_suffix_array(symbols: DataFrame, save: Save) -> SuffixArray:
     """Sort the suffixes of rows ``key``, ``place`` and ``symbol``, a struct of two 64-bit hashes ``high`` and ``low``.
 
     No common prefix passes a symbol that occurs once. Such symbols are left out, and end the suffixes before them.
-    Each round ranks by twice as many symbols, from the ranks at ``place`` and ``place + width``, and sets aside the
+    Each pass ranks by twice as many symbols, from the ranks at ``place`` and ``place + width``, and sets aside the
     stretches whose suffixes are all told apart (Manber and Myers, 1993; discarding as in Dementiev et al., 2008).
     """
     riders = [name for name in symbols.columns if name not in (*_POSITION, "symbol")]
@@ -130,7 +130,7 @@ def _split_counted(state: DataFrame, block_bits: int) -> DataFrame:
 def _common_prefixes(entries: DataFrame, prefix_ranks: dict[int, DataFrame]) -> DataFrame:
     """Per distinct suffix: ``rank``, ``first`` and ``common``, its longest common prefix with the next smaller one.
 
-    The round that told two neighbours apart gives the highest bit. Each further octal digit is the number of equal
+    The pass that told two neighbours apart gives the highest bit. Each further octal digit is the number of equal
     ranks among the seven that follow at its width.
     """
     previous = entries.select((F.col("rank") + F.col("copies")).alias("rank"), F.col("first").alias("other"))

@@ -23,7 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "viagra", "warez", "xxx")
 
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
-_ROUNDS_PER_TABLE = 5
+_STEPS_PER_TABLE = 5
 
 
 class UrlRule(NamedTuple):
@@ -79,8 +79,8 @@ def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_HOST_WOR
     return ruled.where("host != ''").groupBy("host").agg(verdict.alias("verdict")).where("verdict IS NOT NULL")
 
 
-def propagate_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches, after ``rounds`` power iterations.
+def propagate_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
+    """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches, after ``steps`` of power iteration.
 
     Each kind of seed shares a total of 1. A host passes its trust on along its edges, and its distrust back
     along those that point at it, in proportion to their weights. What has nowhere to go is dropped, and so is
@@ -100,12 +100,12 @@ def propagate_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.
             F.when(F.col("trusted"), 0.0).otherwise(own_distrust).alias("distrust"),
         )
         arcs = save(_arcs(save(edges.select("source", "target", "weight")), marked, damping))
-        for done in range(1, rounds + 1):
+        for done in range(1, steps + 1):
             passed = lookup(arcs, scores, "host").selectExpr(
                 "next AS host", "if(forward, trust * share, 0) AS trust", "if(forward, 0, distrust * share) AS distrust"
             )
             scores = passed.unionByName(restart).groupBy("host").sum().toDF(*restart.columns)
-            if done % _ROUNDS_PER_TABLE == 0 and done < rounds:
+            if done % _STEPS_PER_TABLE == 0 and done < steps:
                 scores = save(scores)
         reached = scores.where("trust > 0 OR distrust > 0")
         return materialize(reached.withColumn("suspicion", F.col("distrust") / own_distrust))

@@ -69,7 +69,7 @@ def test_scores_are_those_of_power_iteration_on_a_matrix(spark):
     result = propagate_reputation(
         table(spark, named, "source string, target string, weight long"),
         table(spark, listed, "host string, verdict string"),
-        rounds=7,
+        steps=7,
     )
 
     both = zip(page_rank(weights, *seeds.values()), page_rank(weights.T, *reversed(seeds.values())))
