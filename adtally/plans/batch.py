@@ -22,7 +22,6 @@ from adtally.operators.dimensions import new_dimension_rows, new_entities, with_
 from adtally.operators.facts import add_facts, clear_dates, replace_facts
 from adtally.operators.hierarchy import dangling_ahead
 from adtally.operators.ledger import STORED, build_ledger, opening_entries, with_history
-from adtally.operators.levels import at_level
 from adtally.operators.settlement import campaigns_at_fault, settle, settle_on_balanced
 from adtally.plans.staging import StagedFile, Staging
 from adtally.scratch import Save

@@ -65,8 +65,9 @@ def read_raw_files(folder: str, chosen: DataFrame, save: Save = materialize, ski
     names = [row.src_file for row in chosen.select("src_file").collect()]
     records = read_records(Folder(chosen.sparkSession, folder), names, save, skip_bom=skip_bom)
     headers = records.where("src_row = 1").selectExpr("src_file", "line_text AS header_line")
-    files = chosen.join(headers, "src_file", "left").withColumnRenamed("src_file", "file_name")
-    return RawFiles(save(files.select("file_name", "header_line", "arrived_at", "n_bytes")), records.where("src_row > 1"))
+    listing = chosen.select("src_file", "arrived_at", "n_bytes")
+    files = save(listing.join(headers, "src_file", "left").withColumnRenamed("src_file", "file_name"))
+    return RawFiles(files, records.where("src_row > 1"))
 
 
 def scan_folder(

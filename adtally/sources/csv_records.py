@@ -64,7 +64,7 @@ def read_records(
     placed = lines.join(splits, ["file", "split"]).select(
         src_row.alias("src_row"),
         "src_file",
-        F.when(has_mark, F.concat(F.lit("﻿"), text)).otherwise(text).alias("line_text"),
+        F.when(has_mark, F.concat(F.lit("\ufeff"), text)).otherwise(text).alias("line_text"),
         F.nullif(opening, F.col("unclosed")).alias("opening"),
     )
     rejoined = (
