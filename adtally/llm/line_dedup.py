@@ -22,6 +22,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
     Null and empty texts stay as they are, and a text that loses all its lines becomes empty. A null id comes
     first. Rows that share an id are ordered by the hash of their text; those that share the text too are one
     document and get the same result. Other columns pass through, unless named like a result.
+    An empty table stays empty.
     """
     with scratch_space(docs.sparkSession) as save:
         array = build_suffix_array(save(_line_ids(docs)), save)

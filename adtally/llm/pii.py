@@ -62,10 +62,12 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``spans``, ordered as in ``KINDS`` and then by start, and ``redacted_text``, without a shuffle.
 
     The strict spans always stay, with a null score. Candidates that reach their kind's threshold follow, the
-    likeliest first, unless they overlap a span already chosen. Redaction writes the kind, as in ``<EMAIL>``.
+    likeliest first, unless they overlap a span already chosen; ties go to the earlier and then the longer.
+    Redaction writes the kind, as in ``<EMAIL>``.
 
     Whole texts are scanned. A null or empty one has no spans and stays as it is. Rows are scanned one by one, so
     repeated rows and null ids are like any others. Other columns pass through, unless named like a result.
+    An empty table stays empty.
     """
     return with_findings(docs, partial(_scan, model))
 

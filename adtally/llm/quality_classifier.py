@@ -98,6 +98,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or empty text is scored by the intercept alone. Rows are scored one by one, so repeated rows and null
     ids are like any others. Other columns pass through, except one named ``score``.
+    An empty table stays empty.
     """
     return with_computed(docs, lambda texts: {"score": model.probabilities(texts)}, "score double", F.col("text"))
 

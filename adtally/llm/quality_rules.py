@@ -65,6 +65,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
     A null or empty text has counts of 0, is not kept and is its own ``clean_text``. Rows are judged one by one,
     so repeated rows and null ids are like any others. Other columns pass through, unless named like a result.
+    An empty table stays empty.
     """
     schema = ", ".join(f"{name} long" for name in _COUNTS) + ", clean_text string"
     measured = with_computed(docs, partial(_measure, rules), schema, F.col("text"))

@@ -123,6 +123,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_length: int = 16, min_
 
     Whole texts are scanned. A null or empty one has no spans and stays as it is. Rows are scanned one by one, so
     repeated rows and null ids are like any others. Other columns pass through, unless named like a result.
+    An empty table stays empty.
     """
     return with_findings(docs, partial(_scan, model, min_length, min_log_ratio))
 
