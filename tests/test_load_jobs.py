@@ -9,8 +9,11 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from adtally.model import STORED_SCHEMAS
+from adtally.operators.files import named_file
+from adtally.operators.levels import facts_with_ext_ids
 from adtally.plans import drills, loads, reconciliation
-from adtally.plans.loader import REPORT
+from adtally.plans.loader import REPORT, load_files
+from adtally.plans.staging import queue
 from adtally.sources.dataset import Dataset
 from adtally.sources.warehouse import Warehouse
 from tests.brute_force import NEW_YORK, Books, Folder, parse_zoned_date, read_table, uploads_in_order
@@ -159,3 +162,16 @@ def test_readers_see_all_of_a_load_or_none(spark):
     during, after = (seen.where(seen.reader == reader).drop("reader") for reader in ("during_load", "after_load"))
     assert_same_rows(during, reconciliation.check_cross_level_sums(spark, SAMPLE))
     assert {row.status for row in after.collect()} == {"OK"} != {row.status for row in during.collect()}
+
+
+def test_readers_see_nothing_of_a_load_that_crashed_between_its_writes(spark, tmp_path):
+    data, warehouse = Dataset(spark, SAMPLE), Warehouse(spark, tmp_path)
+    opened_early = warehouse.store(data.stored)
+    files = queue(named_file(data["feed_files"], "delivery_2016-05-02.csv"))
+
+    with pytest.raises(drills.Interrupted):
+        load_files(data.feed, files, drills.FailingWarehouse(spark, tmp_path))
+
+    assert list(tmp_path.glob("campaign_daily/00000002-*/*/_SUCCESS"))
+    for tables in (opened_early, warehouse.snapshot()):
+        assert_same_rows(facts_with_ext_ids(tables), Books(SAMPLE).fact_rows())
