@@ -30,6 +30,7 @@ SETTINGS = {
 SMALL_DATA_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# Hadoop keeps a checksum file beside each local file, and cannot form its name if the file's holds a colon.
+# Without these, Hadoop keeps a checksum file beside each local file. That doubles the cost of a small file, and
+# fails for a name that holds a colon.
 PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 

@@ -22,13 +22,13 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.functions.days import day_number, on_days
 from adtally.model import Tables
 from adtally.session import side_by_side, small_frame
-from adtally.sources.filesystem import Folder, literal_path
+from adtally.sources.filesystem import PLAIN_LOCAL_FILES, Folder, literal_path
 
 
 @dataclass(frozen=True)
@@ -180,12 +180,16 @@ class Warehouse:
         path = next((attempt for attempt in attempts if self.root.exists(f"{attempt}/_SUCCESS")), None)
         if path is None:
             path = f"{table}/{folder}/{uuid.uuid4().hex}"
-            # Rebalancing splits a large day over many tasks and gives a small one a single file.
-            rows = rows.withColumn("day", day_number()).hint("rebalance", "day") if has_dates else rows
-            rows.write.parquet(f"{self.root.path}/{path}", partitionBy="day" if has_dates else None)
+            writer = _by_day(rows) if has_dates else rows.write
+            writer.options(**PLAIN_LOCAL_FILES).parquet(f"{self.root.path}/{path}")
         return [f"{path}/{name}" for name in self.root.names(path) if name.startswith("day=")] if has_dates else [path]
 
 
+def _by_day(rows: DataFrame) -> DataFrameWriter:
+    """Rebalancing splits a large day over many tasks and gives a small one a single file."""
+    return rows.withColumn("day", day_number()).hint("rebalance", "day").write.partitionBy("day")
+
+
 def _marker(version: int) -> str:
     return f"_commits/{version:08d}.json"
 
