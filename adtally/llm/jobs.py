@@ -28,7 +28,7 @@ from adtally.llm.pii_candidates import STRICT_KINDS
 from adtally.llm.pii_examples import planted_examples
 from adtally.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from adtally.llm.quality_rules import clean_lines
-from adtally.llm.sentence_pieces import decode_pieces, encode_pieces
+from adtally.llm.sentence_pieces import encode_pieces
 from adtally.llm.tasks import tokenizer_file
 from adtally.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from adtally.sources.filesystem import literal_path
@@ -89,10 +89,8 @@ FROM split LEFT JOIN kept USING (doc_id)"""
 def encode_with_dropout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids under merge dropout, and whether they decode to its text."""
     vocabulary = PieceVocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    coded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return coded.selectExpr(
-        "doc_id", "ids", "bigint(coalesce(array_size(ids), 0)) AS n_tokens", "decoded_text <=> text AS round_trip"
-    )
+    coded = encode_pieces(read_table(spark, data_dir, "documents"), vocabulary, verify=True)
+    return coded.selectExpr("doc_id", "ids", "bigint(coalesce(array_size(ids), 0)) AS n_tokens", "round_trip")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

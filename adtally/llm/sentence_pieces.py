@@ -26,19 +26,23 @@ _WIDTHS = (4, 8, 12, 20, 64)
 _PLACE_BITS = 6
 
 
-def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = 0.1, seed: int = 0, verify: bool = False
+) -> DataFrame:
     """Add ``ids``, the pieces of the whole ``text``, without a shuffle. Use another ``seed`` for each epoch.
 
     A ``dropout`` of 0 gives SentencePiece's own ids, and 1 gives single characters. A literal U+2581, which
-    SentencePiece would turn into a space, is written as bytes, so that every text decodes to itself.
+    SentencePiece would turn into a space, is written as bytes, so that every text decodes to itself. ``verify``
+    decodes the ids again while they are at hand, and adds whether that gave the text as ``round_trip``.
 
     An empty text has no ids and a null text null ones. Rows with the same ``doc_id``, null included, and the same
-    text get the same ids. Other columns pass through, except one named ``ids``.
+    text get the same ids. Other columns pass through, unless named like a result. An empty table stays empty.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
     key = F.xxhash64(F.lit(seed).cast("long"), "doc_id")
-    return with_computed(docs, partial(_encode, vocabulary, dropout), "ids array<int>", F.col("text"), key)
+    encode, more = (_encode_and_verify, ", round_trip boolean") if verify else (_encode, "")
+    return with_computed(docs, partial(encode, vocabulary, dropout), f"ids array<int>{more}", F.col("text"), key)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -86,6 +90,12 @@ def _encode(vocabulary: PieceVocabulary, dropout: float, texts: pa.Array, docume
     return {"ids": list_array(ids.astype(np.int32), offsets, texts.is_null().to_numpy(zero_copy_only=False))}
 
 
+def _encode_and_verify(vocabulary: PieceVocabulary, dropout: float, texts: pa.Array, document_keys: pa.Array) -> dict:
+    ids = _encode(vocabulary, dropout, texts, document_keys)["ids"]
+    decoded = _decode(vocabulary, ids)["decoded_text"]
+    return {"ids": ids, "round_trip": [text == again for text, again in zip(texts.to_pylist(), decoded)]}
+
+
 def _merge_short_words(
     vocabulary: PieceVocabulary,
     dropout: float,
