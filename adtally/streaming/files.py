@@ -19,6 +19,7 @@ from adtally.operators.files import dated_files
 from adtally.plans.loader import REPORT, load_files, unreported
 from adtally.plans.staging import queue, versions
 from adtally.scratch import Save, scratch_space
+from adtally.shipping import ship_library
 from adtally.sources.csv_folder import choose_files, existing_file, read_feed
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.sink import start
@@ -65,6 +66,8 @@ def watch_folder(
     and each batch lists the folder. The allow-list is read afresh for every batch.
     """
     existing_file(spark, allow_list)
+    # What is shipped from within a batch may reach only the tasks of that one stream.
+    ship_library(spark)
     warehouse = Warehouse(spark, target)
 
     def load_new_versions(tick: DataFrame, batch_id: int) -> None:
