@@ -21,7 +21,7 @@ from adtally.llm.line_dedup import remove_repeated_lines
 from adtally.llm.minhash import Similarity
 from adtally.llm.near_duplicates import near_duplicate_groups
 from adtally.llm.neighbours import build_index, search
-from adtally.llm.packing import pack_pieces, token_pieces
+from adtally.llm.packing import packing_manifest
 from adtally.llm.piece_vocabulary import PieceVocabulary
 from adtally.llm.pii import find_personal_data, train_pii_model
 from adtally.llm.pii_candidates import STRICT_KINDS
@@ -37,6 +37,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 4096
+MAX_PADDING = 0.01
 MIN_QUALITY = 0.5
 QUERY_EVERY = 20
 
@@ -151,9 +152,7 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every document's pieces in sequences of 4096 tokens, with a checksum of each piece's ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer, END_ID, SEQUENCE_TOKENS)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(summed, SEQUENCE_TOKENS)
+    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer, END_ID, SEQUENCE_TOKENS, MAX_PADDING)
 
 
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

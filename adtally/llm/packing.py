@@ -10,12 +10,13 @@ import math
 from bisect import insort
 from collections.abc import Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from adtally.llm.tasks import unused_name, with_computed
 from adtally.llm.token_encoder import shared_encoder
@@ -26,6 +27,18 @@ from adtally.shipping import ship_library
 TOKEN_BYTES = 4
 
 _PIECE = ("doc_id", "start", "length")
+_PLACE = ("sequence_id", "offset")
+_PLACED = StructType([StructField(name, LongType()) for name in "piece group window offset skip length".split()])
+# Keeps the search for partners linear in the items where their lengths cannot be evened out.
+_TRIALS_PER_ITEM = 8
+
+
+class Part(NamedTuple):
+    """The ``length`` tokens of an item that follow its first ``skip``."""
+
+    item: int
+    skip: int
+    length: int
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -50,27 +63,60 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     return with_computed(docs, tokenize, schema, F.col("text")).select("doc_id", F.inline("pieces"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2_048) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, group_pieces: int = 2_048, max_padding: float | None = None
+) -> DataFrame:
     """Add ``sequence_id``, numbered from 0 without gaps, and ``offset`` within the sequence to every piece.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` of 1 to ``capacity``. They are dealt by hash into groups of
-    about ``group_pieces``, and each group is packed by ``fill_windows``, from the lengths alone. Other columns
-    pass through. The layout does not depend on the partitioning; pieces of equal length are taken by ``doc_id``.
-    Without pieces there are no sequences.
+    about ``group_pieces``, and each group is packed by ``fill_windows``, from the lengths alone. Pieces stay whole,
+    unless ``max_padding`` is given and a group needs more sequences than that share of padding accounts for. Then
+    ``close_gaps`` cuts the pieces of the surplus ones, and their ``tokens`` if they have any.
+
+    Other columns pass through. The layout does not depend on the partitioning; pieces of equal length are taken by
+    ``doc_id``. Without pieces there are no sequences.
     """
-    spark, piece = pieces.sparkSession, unused_name(pieces, "piece")
+    spark, piece, part = pieces.sparkSession, unused_name(pieces, "piece"), unused_name(pieces, "part")
     ship_library(spark)
     pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(piece, F.monotonically_increasing_id()))
     n_groups = max(math.ceil(pieces.count() / group_pieces), 1)
-    lengths = pieces.select(piece, *_PIECE, F.pmod(F.xxhash64(*_PIECE), F.lit(n_groups)).alias("group"))
-    schema = StructType([*lengths.schema, *StructType.fromDDL("window long, offset long")])
+    group = F.pmod(F.xxhash64(*_PIECE), F.lit(n_groups)).alias("group")
+    groups = pieces.select(F.col(piece).alias("piece"), *_PIECE, group).groupBy("group")
     with scratch_space(spark) as save:
-        placed = save(lengths.groupBy("group").applyInArrow(lambda rows: _place(rows, capacity), schema))
+        placed = save(groups.applyInArrow(lambda rows: _place(rows, capacity, max_padding), _PLACED))
         sizes = placed.groupBy("group").agg((F.max("window") + 1).alias("n_windows"))
         totals = running_sum(sizes, "so_far", F.col("n_windows"), [], ["group"])
         numbered = lookup(placed, totals, "group").withColumn("sequence_id", F.expr("so_far - n_windows + window"))
-        layout = materialize(numbered.select(piece, "sequence_id", "offset"))
-    return pieces.join(layout, piece).drop(piece)
+        layout = materialize(numbered.selectExpr(f"piece AS {piece}", f"(skip, length) AS {part}", *_PLACE))
+
+    skip, length = F.col(part)["skip"], F.col(part)["length"]
+    cut = {"start": F.col("start") + skip, "length": length, "tokens": _token_slice(skip, length)}
+    changed = {name: value for name, value in cut.items() if name in pieces.columns}
+    return pieces.join(layout, piece).withColumns(changed).drop(piece, part)
+
+
+def packing_manifest(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, max_padding: float | None = None
+) -> DataFrame:
+    """``pack_pieces`` of ``token_pieces``, with a checksum ``ids_crc32`` in place of each piece's ``tokens``.
+
+    No tokens are saved. Only the documents that packing cuts are tokenized a second time.
+    """
+
+    def pieces_of(texts: DataFrame) -> DataFrame:
+        origin = F.struct(*_PIECE, F.xxhash64("tokens").alias("hash"))
+        return token_pieces(texts, tokenizer_path, end_id, capacity).withColumn("origin", origin)
+
+    summed = pieces_of(docs).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    packed = materialize(pack_pieces(summed, capacity, max_padding=max_padding))
+    cut = packed.where("length < origin.length")
+    if not cut.isEmpty():
+        affected = docs.join(cut, docs["doc_id"].eqNullSafe(cut["doc_id"]), "left_semi")
+        tokens = pieces_of(affected).groupBy("origin").agg(F.first("tokens").alias("tokens"))
+        checksum = F.crc32(_token_slice(F.col("start") - F.col("origin.start"), F.col("length")))
+        resummed = lookup(cut, tokens, "origin").withColumn("ids_crc32", checksum).drop("tokens")
+        packed = packed.where("length = origin.length").unionByName(resummed)
+    return packed.select(*_PIECE, "ids_crc32", "doc_tokens", *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -88,18 +134,52 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Divide items into near-equal windows, starting with the fewest that could do and adding while one overflows."""
+    """Divide items into near-equal windows, starting with the fewest that could do and adding while one overflows.
+
+    An overflowing window is differenced again with others, the emptiest first, until one of them lightens it. If
+    none does, it is differenced into two windows.
+    """
     if max(lengths, default=0) > capacity:
         raise ValueError(f"a piece of {max(lengths)} tokens does not fit a sequence of {capacity}")
     full = [[item] for item, length in enumerate(lengths) if length == capacity]
     rest = {item: length for item, length in enumerate(lengths) if length < capacity}
     count = max(math.ceil(sum(rest.values()) / capacity), sum(2 * length > capacity for length in rest.values()), 1)
-    while True:
-        windows = difference(rest, count)
-        excess = sum(max(load - capacity, 0) for load, _ in windows)
-        if not excess:
-            return full + [items for _, items in windows]
-        count += math.ceil(excess / capacity)
+    windows, trials_left = difference(rest, count), _TRIALS_PER_ITEM * len(rest)
+    while windows and windows[-1][0] > capacity:
+        load, items = windows.pop()
+        for place, (_, others) in enumerate(windows[:trials_left]):
+            trials_left -= 1
+            pair = difference({item: rest[item] for item in items + others}, 2)
+            if pair[-1][0] < load:
+                del windows[place]
+                break
+        else:
+            pair = difference({item: rest[item] for item in items}, 2)
+        for window in pair:
+            insort(windows, window)
+    return full + [items for _, items in windows]
+
+
+def close_gaps(windows: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int, count: int) -> list[list[Part]]:
+    """Keep the ``count`` fullest windows, and cut the items of any others into their gaps, the widest first.
+
+    Some lengths leave gaps however they are combined, as when most are just over half a window.
+    ``count`` windows must have room for all items.
+    """
+    loads = [sum(lengths[item] for item in items) for items in windows]
+    order = sorted(range(len(windows)), key=lambda window: -loads[window])
+    kept = {window: [Part(item, 0, lengths[item]) for item in windows[window]] for window in order[:count]}
+    unfilled = order[:count]
+    for item in (item for window in order[count:] for item in windows[window]):
+        skip = 0
+        while skip < lengths[item]:
+            window = unfilled[-1]
+            length = min(lengths[item] - skip, capacity - loads[window])
+            kept[window].append(Part(item, skip, length))
+            skip, loads[window] = skip + length, loads[window] + length
+            if loads[window] == capacity:
+                unfilled.pop()
+    return list(kept.values())
 
 
 def difference(lengths: dict[int, int], count: int) -> list[tuple[int, list[int]]]:
@@ -125,13 +205,20 @@ def difference(lengths: dict[int, int], count: int) -> list[tuple[int, list[int]
     return partials[0][2] if partials else []
 
 
-def _place(pieces: pa.Table, capacity: int) -> pa.Table:
+def _token_slice(skip: Column, length: Column) -> Column:
+    return F.substring("tokens", (skip * TOKEN_BYTES + 1).cast("int"), (length * TOKEN_BYTES).cast("int"))
+
+
+def _place(pieces: pa.Table, capacity: int, max_padding: float | None) -> pa.Table:
     pieces = pieces.sort_by([(name, "ascending") for name in _PIECE])
     lengths = pieces["length"].to_pylist()
-    windows, offsets = np.zeros((2, len(lengths)), np.int64)
-    for number, items in enumerate(fill_windows(lengths, capacity)):
+    windows = fill_windows(lengths, capacity)
+    count = len(windows) if max_padding is None else math.ceil(sum(lengths) / capacity / (1 - max_padding))
+    rows = []
+    for window, parts in enumerate(close_gaps(windows, lengths, capacity, count)):
         offset = 0
-        for item in sorted(items):
-            windows[item], offsets[item] = number, offset
-            offset += lengths[item]
-    return pieces.append_column("window", [windows]).append_column("offset", [offsets])
+        for item, skip, length in sorted(parts):
+            rows.append((item, window, offset, skip, length))
+            offset += length
+    items, *places = map(pa.array, zip(*rows))
+    return pa.table([pieces["piece"].take(items), pieces["group"].take(items), *places], _PLACED.names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import defaultdict
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adtally.llm import jobs
-from adtally.llm.packing import assemble_sequences, difference, fill_windows, pack_pieces, token_pieces
+from adtally.llm.packing import assemble_sequences, close_gaps, difference, fill_windows, pack_pieces, token_pieces
 from adtally.llm.tasks import tokenizer_file
 from adtally.llm.token_encoder import TokenEncoder
-from tests.llm.support import ODD_TEXTS, SAMPLE, documents, prose, sample_rows, table
+from tests.llm.support import ODD_TEXTS, SAMPLE, documents, prose, sample_rows, table, write_corpus
 from tests.support import assert_same_rows
 
 WORDS = tokenizer_file(jobs.PACKING_TOKENIZER)
@@ -71,6 +72,28 @@ def test_every_item_lies_in_one_window_that_fits(lengths):
     assert all(0 < sum(lengths[item] for item in window) <= 20 for window in windows)
 
 
+def test_overflowing_windows_are_evened_out_before_the_count_rises():
+    rng = random.Random(0)
+    lengths = [min(round(rng.lognormvariate(6.4, 0.9)) + 1, 4096) for _ in range(2_000)]
+    fewest = math.ceil(sum(lengths) / 4096)
+
+    assert difference(dict(enumerate(lengths)), fewest + 2)[-1][0] > 4096
+    assert len(fill_windows(lengths, 4096)) <= fewest + 2
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20)))
+def test_closing_gaps_leaves_every_token_in_one_of_the_fewest_windows(lengths):
+    fewest = math.ceil(sum(lengths) / 20)
+
+    windows = close_gaps(fill_windows(lengths, 20), lengths, 20, fewest)
+
+    tokens = [(item, skip + at) for parts in windows for item, skip, length in parts for at in range(length)]
+    assert sorted(tokens) == [(item, at) for item, length in enumerate(lengths) for at in range(length)]
+    assert len(windows) == fewest and all(sum(part.length for part in parts) <= 20 for parts in windows)
+    assert all(part.length for parts in windows for part in parts)
+
+
 def test_the_sample_is_packed_whole_with_little_padding(spark):
     ids = {row["doc_id"]: np.array(ids_of(row["text"]), "<u4") for row in sample_rows("documents")}
 
@@ -85,7 +108,7 @@ def test_the_sample_is_packed_whole_with_little_padding(spark):
     for pieces in sequences.values():
         *offsets, length = accumulate((piece.length for piece in pieces), initial=0)
         assert [piece.offset for piece in pieces] == offsets and length <= 4096
-    assert sum(map(len, ids.values())) >= 0.97 * 4096 * len(sequences)
+    assert sum(map(len, ids.values())) >= 0.99 * 4096 * len(sequences)
 
 
 def test_sequences_of_many_groups_hold_every_row_also_odd_ones(spark):
@@ -108,5 +131,38 @@ def test_sequences_of_many_groups_hold_every_row_also_odd_ones(spark):
     assert_same_rows(pack_pieces(pieces.coalesce(1), 50, group_pieces=40), packed)
 
 
+def test_copies_of_just_over_half_a_sequence_are_cut_rather_than_padded(spark, tmp_path):
+    text = " ".join(str(number % 10) for number in range(2_200))
+    ids = np.array(ids_of(text), "<u4")
+    corpus = write_corpus(spark, tmp_path, documents=[(doc_id, text) for doc_id in [*range(199), None]])
+
+    result = jobs.pack_documents(spark, corpus).collect()
+
+    assert 2_048 < len(ids) < 2_400
+    assert all(row.ids_crc32 == zlib.crc32(ids[row.start :][: row.length]) for row in result)
+    read, filled = defaultdict(int), defaultdict(int)
+    for row in sorted(result, key=lambda row: row.start):
+        assert row.start == read[row.doc_id]
+        read[row.doc_id] += row.length
+    for row in sorted(result, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert list(read.values()) == [len(ids)] * 200 and max(filled.values()) <= 4096
+    assert 200 * len(ids) >= 0.98 * 4096 * len(filled)
+    assert sum(row.length == len(ids) for row in result) == len(filled)
+
+
+def test_cut_pieces_carry_their_own_tokens(spark):
+    texts = [" ".join(str((first + number) % 10) for number in range(29)) for first in range(20)]
+
+    packed = pack_pieces(token_pieces(documents(spark, texts), WORDS, 2, 50), 50, max_padding=0.0).collect()
+
+    restored = defaultdict(list)
+    for piece in sorted(packed, key=lambda piece: piece.start):
+        restored[piece.doc_id] += np.frombuffer(piece.tokens, "<u4").tolist()
+    assert restored == dict(enumerate(map(ids_of, texts)))
+    assert {piece.sequence_id for piece in packed} == set(range(12))
+
+
 def test_an_empty_table_has_no_sequences(spark):
     assert assemble_sequences(pack_pieces(token_pieces(documents(spark, []), WORDS, 2, 8), 8), 8, 0).isEmpty()
