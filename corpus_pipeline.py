@@ -51,7 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's pieces, with their ids and places in sequences. A null or empty text is the end id alone."""
     pieces = token_pieces(docs, tokenizer_file(jobs.PACKING_TOKENIZER), jobs.END_ID, jobs.SEQUENCE_TOKENS)
-    return pack_pieces(pieces, jobs.SEQUENCE_TOKENS)
+    return pack_pieces(pieces, jobs.SEQUENCE_TOKENS, max_padding=jobs.MAX_PADDING)
 
 
 STAGES = [
