@@ -28,12 +28,16 @@ _SCORED = "query_id long, vec_id long, partition int, score double"
 class Indexing:
     """The router is fitted on at most ``sample_size`` rows; every row is indexed.
 
+    A table gets ``n_partitions``, or one for every ``partition_rows`` rows if that is more, as far as the sample
+    has enough vectors to learn them from.
+
     ``n_trials`` further rows are searched by brute force. They set the number of partitions that a query
     probes: the fewest in which they find ``target_recall`` of their ``k`` nearest.
     """
 
     k: int = 20
     n_partitions: int = 64
+    partition_rows: int = 4_096
     sample_size: int = 12_000
     n_trials: int = 256
     target_recall: float = 0.95
@@ -57,12 +61,12 @@ def build_index(vectors: DataFrame, indexing: Indexing = Indexing()) -> VectorIn
     with scratch_space(vectors.sparkSession) as save:
         usable = save(_usable(vectors))
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        dimension = (lengths.orderBy(F.desc("count"), "length").first() or [1])[0]
+        dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("embedding") == dimension)
         sample = bounded_sample(usable, indexing.sample_size + indexing.n_trials, "vec_id").toArrow()
         n_trials = min(indexing.n_trials, len(sample) // 4)
         training = _matrix(sample["embedding"][n_trials:]) if len(sample) else np.ones((1, dimension))
-        router = fit_router(training, indexing.n_partitions)
+        router = fit_router(training, max(indexing.n_partitions, n_rows // indexing.partition_rows))
 
         def route(embeddings: pa.Array) -> dict:
             return {"partition": router.logits(_matrix(embeddings)).argmax(axis=1).astype(np.int32)}

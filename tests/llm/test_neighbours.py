@@ -54,6 +54,17 @@ def test_a_router_fitted_on_a_sample_needs_few_probes_whatever_the_norms(spark):
     assert recall_of(found, vectors, range(0, 3_000, 20)) >= 0.9
 
 
+def test_partitions_grow_with_the_table(spark):
+    vectors = clustered(3_000)
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+
+    index = build_index(rows, Indexing(n_partitions=4, partition_rows=60))
+    found = search(index, rows.where("vec_id % 20 = 0")).collect()
+
+    assert len(index.sizes) == 50 and index.n_probes <= 10
+    assert recall_of(found, vectors, range(0, 3_000, 20)) >= 0.9
+
+
 def test_recall_on_the_sample(spark):
     data_dir = sample_dir("sf0.1")
     rows = sorted(sample_rows("embeddings", data_dir), key=lambda row: row["vec_id"])
