@@ -27,10 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, LEVELS, ORDER, Level, Tables
-from adtally.operators.balance import campaign_totals
 from adtally.operators.hierarchy import stored_parents
 from adtally.operators.levels import at_level
-from adtally.operators.skew import lookup
 from adtally.session import union_all
 
 STORED = 0
@@ -53,21 +51,20 @@ def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int])
     ``cleared`` gives the date that each turn clears. Of the stored facts, ``tables`` should hold only those
     on the days that the turns touch.
     """
-    order_routes = _possible_parents(staged, tables, ORDER)
-    creative_routes = lookup(_possible_parents(staged, tables, CREATIVE), order_routes, ORDER.ext_id)
-    routes = {ORDER: order_routes, CREATIVE: creative_routes}
 
     def entries(level: Level) -> DataFrame:
         takers = _clearing_turns(cleared) if level.additive else _writing_turns(level)
         later_turns = F.expr("shiftleft(-2L, turn)")
         facts = _versions(staged, tables, level).withColumn("taken_by", takers.bitwiseAND(later_turns))
-        return _as_measures(facts.join(routes[level], level.ext_id) if level.parent else facts, level)
+        return _as_measures(facts, level).withColumnRenamed("turn", "source")
 
-    grouped = (
-        union_all(map(entries, LEVELS))
-        .groupBy(CAMPAIGN.ext_id, F.col("turn").alias("source"), "taken_by", *_PARENT_MASKS)
-        .agg(*(F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES))
-    )
+    def under_parents(rows: DataFrame, level: Level) -> DataFrame:
+        """Summed with the parents' own entries, so that a large parent is a few rows when it is joined in turn."""
+        routed = rows.join(_possible_parents(staged, tables, level), level.ext_id)
+        masks = [mask for mask in _PARENT_MASKS if mask in routed.columns]
+        return _summed([routed, entries(level.parent)], level.parent_ext_id, "source", "taken_by", *masks)
+
+    grouped = under_parents(under_parents(entries(CREATIVE), CREATIVE), ORDER)
     # A group of facts is entered once for the turn that adds it, and negated for each turn that could take it out.
     affected = f"filter(sequence(source, {max(cleared, default=STORED)}), t -> t = source OR getbit(taken_by, t) = 1)"
     return grouped.selectExpr("*", f"explode(if(taken_by = 0, array(source), {affected})) AS turn").selectExpr(
@@ -81,17 +78,24 @@ def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int])
 
 
 def opening_entries(tables: Tables) -> DataFrame:
-    """The entries of turn 0 for all stored history.
+    """The entries of turn 0 for all stored history, summed level by level into one per campaign.
 
     Campaign facts without a dimension row are entered under a null campaign, which never balances.
     """
-    totals = union_all(_as_measures(campaign_totals(tables, level), level) for level in LEVELS)
-    return totals.join(tables[CAMPAIGN.dimension], CAMPAIGN.id, "left").selectExpr(
+    totals = _summed([_as_measures(tables[CREATIVE.facts], CREATIVE)], CREATIVE.id)
+    for level in (CREATIVE, ORDER):
+        routed = totals.join(tables[level.dimension].select(level.id, level.parent_id), level.id)
+        totals = _summed([routed, _as_measures(tables[level.parent.facts], level.parent)], level.parent_id)
+
+    registered = f"{CAMPAIGN.ext_id} IS NOT NULL"
+    reaching = {m: m if m.startswith(CAMPAIGN.name) else f"if({registered}, {m}, 0)" for m in MEASURES}
+    campaigns = totals.join(tables[CAMPAIGN.dimension], CAMPAIGN.id, "left")
+    return campaigns.where(f"{registered} OR {CAMPAIGN.name}_n_facts > 0").selectExpr(
         CAMPAIGN.ext_id,
         f"{STORED} AS turn",
         f"{STORED} AS source",
         *(f"0L AS {mask}" for mask in ("unless", *_PARENT_MASKS)),
-        *(f"coalesce({measure}, 0) AS {measure}" for measure in MEASURES),
+        *(f"coalesce({value}, 0) AS {measure}" for measure, value in reaching.items()),
     )
 
 
@@ -119,7 +123,7 @@ def _versions(staged: DataFrame, tables: Tables, level: Level) -> DataFrame:
         .selectExpr(level.ext_id, "log_date", f"{STORED} AS turn", *COUNTERS)
     )
     incoming = staged.where(at_level(level)).selectExpr(f"ext_id AS {level.ext_id}", "log_date", "turn", *COUNTERS)
-    return stored.unionByName(incoming).withColumn("n_facts", F.lit(1))
+    return stored.unionByName(incoming)
 
 
 def _clearing_turns(cleared: Mapping[int, int]) -> Column:
@@ -152,4 +156,11 @@ def _possible_parents(staged: DataFrame, tables: Tables, level: Level) -> DataFr
 
 
 def _as_measures(facts: DataFrame, level: Level) -> DataFrame:
-    return facts.withColumnsRenamed({value: f"{level.name}_{value}" for value in ("n_facts", *COUNTERS)})
+    named = facts.withColumnsRenamed({counter: f"{level.name}_{counter}" for counter in COUNTERS})
+    return named.withColumn(f"{level.name}_n_facts", F.lit(1))
+
+
+def _summed(parts: Iterable[DataFrame], *keys: str) -> DataFrame:
+    """Per key, the sum of each measure that any of the parts has."""
+    rows = union_all(parts)
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name in MEASURES))
