@@ -32,18 +32,18 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id reachable over links, the row's own included, and the row that has this id
+    ``component_id`` is the smallest id reachable over links, the row's own included, and every row with this id
     is kept. A text that is null or has no words is linked with nothing. Rows that share an id are each judged by
     their own text, and repeated rows get the same result. Null ids rank last, so a component has a null id only
     if all its rows do. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _components(docs, similarity, tile_side).select(
-        "key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), F.expr("key = first AS kept")
+    return _components(docs, similarity, tile_side).selectExpr(
+        "key.doc_id", "n_shingles", "first.doc_id AS component_id", "key.doc_id <=> first.doc_id AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The one row of each group that ``near_duplicate_groups`` keeps, with all its columns. Repeats go too."""
+    """One row of each of the ``near_duplicate_groups``, with all its columns: the first by id, then by text hash."""
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     kept = _components(docs, similarity, TILE_SIDE).where("key = first").select(F.col("key").alias(key))
     rows = docs.withColumn(key, document_key()).join(kept, key, "left_semi")

@@ -103,5 +103,15 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), [(*row, 1, 2) for row in kept])
 
 
+def test_near_copies_under_one_id_are_all_marked_kept_but_only_one_stays(spark):
+    text = prose(random.Random(1), 100)
+    docs = table(spark, [(4, text), (4, f"{text} more"), (9, text)], "doc_id long, text string")
+
+    grouped = near_duplicate_groups(docs).drop("n_shingles")
+
+    assert_same_rows(grouped, [(4, 4, True), (4, 4, True), (9, 4, False)])
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [4]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
