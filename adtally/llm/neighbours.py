@@ -7,18 +7,18 @@ rows that share an id, the smallest vector counts. Other columns are ignored.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.routing import Router, fit_router
+from adtally.llm.routing import Router, RouterTree, fit_router, preferences
 from adtally.llm.tasks import blocks, bounded_sample, with_computed
-from adtally.llm.text import list_array, offsets_of
 from adtally.scratch import materialize, scratch_space
 
 _SCORED = "query_id long, vec_id long, partition int, score double"
@@ -26,10 +26,11 @@ _SCORED = "query_id long, vec_id long, partition int, score double"
 
 @dataclass(frozen=True)
 class Indexing:
-    """The router is fitted on at most ``sample_size`` rows; every row is indexed.
+    """Each router is fitted on at most ``sample_size`` rows; every row is indexed.
 
-    A table gets ``n_partitions``, or one for every ``partition_rows`` rows if that is more, as far as the sample
-    has enough vectors to learn them from.
+    A table gets ``n_partitions``, or one for every ``partition_rows`` rows if that is more. A router learns one
+    partition per 30 sampled vectors at most, 400 by default. If that is too few, its partitions are divided by
+    routers of their own, which gives up to the square of that number.
 
     ``n_trials`` further rows are searched by brute force. They set the number of partitions that a query
     probes: the fewest in which they find ``target_recall`` of their ``k`` nearest.
@@ -48,7 +49,7 @@ class VectorIndex:
     """``rows`` has ``vec_id``, ``embedding`` and ``partition``. ``recall`` is what the trials reached."""
 
     rows: DataFrame
-    router: Router
+    router: Router | RouterTree
     dimension: int
     sizes: np.ndarray
     k: int
@@ -65,13 +66,13 @@ def build_index(vectors: DataFrame, indexing: Indexing = Indexing()) -> VectorIn
         usable = usable.where(F.size("embedding") == dimension)
         sample = bounded_sample(usable, indexing.sample_size + indexing.n_trials, "vec_id").toArrow()
         n_trials = min(indexing.n_trials, len(sample) // 4)
-        training = _matrix(sample["embedding"][n_trials:]) if len(sample) else np.ones((1, dimension))
-        router = fit_router(training, max(indexing.n_partitions, n_rows // indexing.partition_rows))
-
-        def route(embeddings: pa.Array) -> dict:
-            return {"partition": router.logits(_matrix(embeddings)).argmax(axis=1).astype(np.int32)}
-
-        rows = materialize(with_computed(usable, route, "partition int", F.col("embedding")))
+        examples = sample["embedding"].slice(n_trials, indexing.sample_size)
+        training = _matrix(examples) if len(examples) else np.ones((1, dimension))
+        n_needed = n_rows // indexing.partition_rows
+        router = fit_router(training, max(indexing.n_partitions, n_needed))
+        if router.n_partitions < n_needed:
+            router = _branched(router, save(_routed(usable, router)), dimension, indexing)
+        rows = materialize(_routed(usable, router))
     index = VectorIndex(rows, router, dimension, _sizes(rows, router.n_partitions), indexing.k)
     return _calibrated(index, sample[:n_trials], indexing.target_recall) if n_trials else index
 
@@ -88,21 +89,23 @@ def search(index: VectorIndex, queries: DataFrame, cell_rows: int = 4_096, cell_
     """
     router, sizes, k, n_probes = index.router, index.sizes, index.k, index.n_probes
 
+    def probed(preferred: np.ndarray) -> np.ndarray:
+        first = preferred[: max(n_probes, np.searchsorted(sizes[preferred].cumsum(), k + 1) + 1)]
+        return first[sizes[first] > 0].astype(np.int32)
+
     def route(embeddings: pa.Array) -> dict:
-        preferred = router.preferences(_matrix(embeddings))
-        seen_before = sizes[preferred].cumsum(axis=1) - sizes[preferred]
-        probed = ((np.arange(len(sizes)) < n_probes) | (seen_before <= k)) & (sizes[preferred] > 0)
-        return {"probes": list_array(preferred[probed].astype(np.int32), offsets_of(probed.sum(axis=1)))}
+        return {"probes": list(map(probed, preferences(router, _matrix(embeddings))))}
 
     usable = _usable(queries).where(F.size("embedding") == index.dimension)
     routed = materialize(with_computed(usable, route, "probes array<int>", F.col("embedding")))
     probes = routed.select("vec_id", "embedding", F.explode("probes").alias("partition"))
-    n_shards, n_batches = _cells(sizes, cell_rows), _cells(_sizes(probes, len(sizes)), cell_queries)
+    n_shards, n_batches = -(-sizes // cell_rows), -(-_sizes(probes, len(sizes)) // cell_queries)
 
-    def dealt(frame: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> GroupedData:
-        placed = frame.where(n_other > 0).withColumn(own, F.pmod(F.hash("vec_id"), n_own))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-        return copied.groupBy("partition", "shard", "batch")
+    def dealt(frame: DataFrame, own: str, n_own: np.ndarray, other: str, n_other: np.ndarray) -> GroupedData:
+        counts = _per_partition(frame.sparkSession, n_own=n_own, n_other=n_other).where("n_other > 0")
+        placed = frame.join(counts, "partition").withColumn(own, F.pmod(F.hash("vec_id"), "n_own"))
+        copied = placed.withColumn(other, F.explode(F.expr("sequence(0, n_other - 1)")))
+        return copied.drop("n_own", "n_other").groupBy("partition", "shard", "batch")
 
     cells = dealt(probes, "batch", n_batches, "shard", n_shards).cogroup(
         dealt(index.rows, "shard", n_shards, "batch", n_batches)
@@ -122,9 +125,34 @@ def _sizes(rows: DataFrame, n_partitions: int) -> np.ndarray:
     return np.array([counts.get(partition, 0) for partition in range(n_partitions)])
 
 
-def _cells(sizes: np.ndarray, per_cell: int) -> Column:
-    """Into how many cells the row's partition is divided."""
-    return F.lit((-(-sizes // per_cell)).tolist())[F.col("partition")]
+def _per_partition(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """A few numbers for each ``partition``. The sample size bounds how many these are, so they are broadcast."""
+    numbers = pa.table(columns)
+    return F.broadcast(spark.createDataFrame(numbers.append_column("partition", [np.arange(len(numbers), dtype="i4")])))
+
+
+def _routed(vectors: DataFrame, router: Router | RouterTree) -> DataFrame:
+    def route(embeddings: pa.Array) -> dict:
+        return {"partition": router.partitions(_matrix(embeddings)).astype(np.int32)}
+
+    return with_computed(vectors, route, "partition int", F.col("embedding"))
+
+
+def _branched(root: Router, rows: DataFrame, dimension: int, indexing: Indexing) -> RouterTree:
+    """Fit a router to a sample of each partition that has rows enough for two, side by side in tasks."""
+    sizes = _sizes(rows, root.n_partitions)
+    crowded = _per_partition(rows.sparkSession, size=sizes).where(F.col("size") >= 2 * indexing.partition_rows)
+    samples = rows.join(crowded, "partition").where(F.pmod(F.xxhash64("vec_id"), "size") < indexing.sample_size)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        vectors = _matrix(sample.sort_by("vec_id")["embedding"][: indexing.sample_size])
+        branch = fit_router(vectors, sample["size"][0].as_py() // indexing.partition_rows)
+        return pa.table({"partition": sample["partition"][:1], "branch": [pickle.dumps(branch)]})
+
+    branches = [fit_router(np.ones((1, dimension)), 1)] * root.n_partitions
+    for partition, branch in samples.groupBy("partition").applyInArrow(fit, "partition int, branch binary").collect():
+        branches[partition] = pickle.loads(branch)
+    return RouterTree(root, tuple(branches))
 
 
 def _calibrated(index: VectorIndex, trials: pa.Table, target_recall: float) -> VectorIndex:
@@ -135,10 +163,11 @@ def _calibrated(index: VectorIndex, trials: pa.Table, target_recall: float) -> V
             for block in blocks(batch["embedding"]):
                 yield from _nearest(trials, pa.table(batch[block]), k).to_batches()
 
-    truth = _best(index.rows.mapInArrow(brute_force, _SCORED), k).select("query_id", "partition").collect()
-    turns = np.argsort(index.router.preferences(_matrix(trials["embedding"])), axis=1)
-    turn_of = dict(zip(trials["vec_id"].to_pylist(), turns))
-    recalls = np.bincount([turn_of[query][partition] for query, partition in truth]).cumsum() / len(truth)
+    nearest = _best(index.rows.mapInArrow(brute_force, _SCORED), k)
+    truth = dict(nearest.groupBy("query_id").agg(F.collect_list("partition")).collect())
+    asked = zip(trials["vec_id"].to_pylist(), preferences(index.router, _matrix(trials["embedding"])))
+    turns = np.concatenate([np.argsort(preferred)[truth[query]] for query, preferred in asked])
+    recalls = np.bincount(turns).cumsum() / len(turns)
     n_probes = int(np.argmax(recalls >= target_recall)) + 1
     return replace(index, n_probes=n_probes, recall=float(recalls[n_probes - 1]))
 

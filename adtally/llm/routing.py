@@ -2,16 +2,19 @@
 
 As in Dong et al., "Learning Space Partitions for Nearest Neighbor Search", 2020: the sample's neighbour graph is
 cut into balanced parts, and a small network learns to tell, for any vector, in which parts its neighbours lie.
+Where one sample cannot teach enough parts, each part is divided again in the same way.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _ROWS_AT_ONCE = 512
+_SCORES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -24,12 +27,45 @@ class Router:
     def n_partitions(self) -> int:
         return len(self.layers[-1])
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        return _forward(self.layers, _directions(vectors))[1]
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        logits = _forward(self.layers, _directions(vectors))[1]
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def preferences(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all partitions from the most to the least probable."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+    def partitions(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition."""
+        return self.log_probabilities(vectors).argmax(axis=1)
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """Each partition of ``root`` is divided by its own router in ``branches``. Leaves are numbered branch by branch."""
+
+    root: Router
+    branches: tuple[Router, ...]
+
+    @property
+    def n_partitions(self) -> int:
+        return sum(branch.n_partitions for branch in self.branches)
+
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        reached = zip(self.root.log_probabilities(vectors).T, self.branches)
+        return np.hstack([upper[:, None] + branch.log_probabilities(vectors) for upper, branch in reached])
+
+    def partitions(self, vectors: np.ndarray) -> np.ndarray:
+        """The most probable leaf of each vector's most probable branch, so that a vector passes only two networks."""
+        chosen = self.root.partitions(vectors)
+        leaves = np.cumsum([0, *(branch.n_partitions for branch in self.branches)])[chosen]
+        for number in np.unique(chosen):
+            leaves[chosen == number] += self.branches[number].partitions(vectors[chosen == number])
+        return leaves
+
+
+def preferences(router: Router | RouterTree, vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """For each vector in turn, all partitions from the most to the least probable."""
+    step = max(_SCORES_AT_ONCE // router.n_partitions, 1)
+    for start in range(0, len(vectors), step):
+        yield from np.argsort(-router.log_probabilities(vectors[start : start + step]), axis=1, kind="stable")
 
 
 def fit_router(sample: np.ndarray, n_partitions: int, degree: int = 10, seed: int = 0) -> Router:

@@ -65,6 +65,26 @@ def test_partitions_grow_with_the_table(spark):
     assert recall_of(found, vectors, range(0, 3_000, 20)) >= 0.9
 
 
+def test_a_second_level_gives_more_partitions_than_one_sample_can_teach(spark):
+    vectors = clustered(12_000)
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+
+    index = build_index(rows, Indexing(partition_rows=50, sample_size=480))
+    found = search(index, rows.where("vec_id % 100 = 0")).collect()
+
+    assert index.router.root.n_partitions == 16 and len(index.sizes) > 200
+    assert index.sizes.sum() == 12_000 and index.sizes.max() < 200 and index.n_probes < len(index.sizes) / 10
+    assert recall_of(found, vectors, range(0, 12_000, 100)) >= 0.9
+
+
+def test_a_second_level_copes_with_a_table_of_nothing_but_copies(spark):
+    rows = table(spark, enumerate([[1.0, 2.0]] * 200), SCHEMA)
+
+    found = search(build_index(rows, Indexing(partition_rows=10)), rows.where("vec_id = 0")).orderBy("rank").collect()
+
+    assert [row.vec_id for row in found] == list(range(1, 21))
+
+
 def test_recall_on_the_sample(spark):
     data_dir = sample_dir("sf0.1")
     rows = sorted(sample_rows("embeddings", data_dir), key=lambda row: row["vec_id"])
