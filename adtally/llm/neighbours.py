@@ -7,6 +7,7 @@ rows that share an id, the smallest vector counts. Other columns are ignored.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -115,9 +116,15 @@ def search(index: VectorIndex, queries: DataFrame, cell_rows: int = 4_096, cell_
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    usable = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    """The rows that take part. Repeats are looked for among the ids alone, so vectors are shuffled only if need be."""
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    # Where a component is null, array_contains is never false.
+    all_numbers = ~F.array_contains("embedding", F.lit(math.nan).cast("float"))
+    usable = rows.where(all_numbers & (largest > 0) & (largest < math.inf))
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return usable
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _sizes(rows: DataFrame, n_partitions: int) -> np.ndarray:
