@@ -22,7 +22,7 @@ from adtally.operators.dimensions import new_dimension_rows, new_entities, with_
 from adtally.operators.facts import add_facts, clear_dates, replace_facts
 from adtally.operators.hierarchy import dangling_ahead
 from adtally.operators.ledger import STORED, build_ledger, opening_entries, with_history
-from adtally.operators.settlement import campaigns_at_fault, settle, settle_on_balanced
+from adtally.operators.settlement import Settlement, campaigns_at_fault, settle, settle_on_balanced
 from adtally.plans.staging import StagedFile, Staging
 from adtally.scratch import Save
 from adtally.session import small_frame
@@ -72,24 +72,19 @@ class History:
 class Batch:
     """As many staged files as can be assessed together, in ``files``. Creating it assesses them.
 
-    Nothing is published here, and intermediate tables go through ``save``.
+    Nothing is published here, and intermediate tables go through ``save``. Given the ``settlement`` of an earlier
+    batch with the same files and tables, it does not assess them again.
     """
 
-    def __init__(self, staging: Staging, history: History, save: Save):
+    def __init__(self, staging: Staging, history: History, save: Save, settlement: Settlement | None = None):
         self._staging, self._history, self._save = staging, history, save
         self.files, self._assessed_against = self._up_to_inheritance() if history.dangling else (staging.files, history)
 
         candidates = _candidates(self.files)
-        cleared = {file.turn: file.cleared_date for file in candidates}
-        ledger = build_ledger(staging.facts_of(candidates), self._assessed_against.on_days(_days(candidates)), cleared)
-        self._ledger = save(ledger) if candidates else ledger.limit(0)
-
-        if history.audit:
-            settlement = settle_on_balanced(self._ledger, cleared, self._whole_ledger)
-        else:
-            settlement = settle(self._whole_ledger(), cleared)
-        self._changes = settlement.changes
-        self._accepted = [file for file in candidates if file.turn in settlement.accepted]
+        self._cleared = {file.turn: file.cleared_date for file in candidates}
+        self.settlement = settlement or self._settle()
+        self._changes = self.settlement.changes
+        self._accepted = [file for file in candidates if file.turn in self.settlement.accepted]
 
     def outcomes(self) -> list[dict[str, Any]]:
         """Per file: status, counts, net change to the campaign facts, and the impressions stored after it."""
@@ -129,6 +124,18 @@ class Batch:
         is_sound = (self._history.audit or self._accepted) and not self._history.dangling
         return Audit(self._impressions_after(self._accepted)) if is_sound else None
 
+    @cached_property
+    def _ledger(self) -> DataFrame:
+        candidates = _candidates(self.files)
+        touched = self._assessed_against.on_days(_days(candidates))
+        ledger = build_ledger(self._staging.facts_of(candidates), touched, self._cleared)
+        return self._save(ledger) if candidates else ledger.limit(0)
+
+    def _settle(self) -> Settlement:
+        if self._history.audit:
+            return settle_on_balanced(self._ledger, self._cleared, self._whole_ledger)
+        return settle(self._whole_ledger(), self._cleared)
+
     def _whole_ledger(self) -> DataFrame:
         return with_history(self._ledger, self._assessed_against.opening)
 

@@ -15,6 +15,7 @@ from adtally.model import COUNTER_SCHEMA, STORED_SCHEMAS, Feed, Status, Tables
 from adtally.operators.screening import ENTITY_COUNTS
 from adtally.plans.batch import Audit, Batch, History
 from adtally.plans.staging import QueuedFile, Staging, stage
+from adtally.plans.verdicts import assess_once
 from adtally.scratch import Save, scratch_space
 from adtally.session import side_by_side, small_frame
 from adtally.sources.warehouse import Append, Snapshot, StartingTables, Warehouse
@@ -80,7 +81,7 @@ class Loader:
         """Load the files in order, each whole or not at all, and return the run's rows of the load report.
 
         Tables and report are published together, one batch of files at a time. Giving the same ``run_id``
-        again resumes a run: file versions that it has reported are skipped, and finished writes are kept.
+        again resumes a run: file versions that it has reported are skipped; verdicts and finished writes are kept.
         A run that starts ``afresh`` replaces the warehouse's six tables as if it had none.
         """
         snapshot, n_done = self._warehouse.snapshot(), 0
@@ -88,9 +89,9 @@ class Loader:
             files, n_done = self._remaining(files, snapshot[REPORT].where(F.col("run_id") == run_id))
         if afresh and not n_done:
             snapshot = snapshot.without(STORED_SCHEMAS)
-        run_id = run_id or uuid.uuid4().hex
+        resumable, run_id = bool(run_id), run_id or uuid.uuid4().hex
         while files or not snapshot.keys() >= {REPORT, *STORED_SCHEMAS}:
-            snapshot, n_taken = self._load_batch(files, snapshot, run_id, first_load_no=n_done + 1)
+            snapshot, n_taken = self._load_batch(files, snapshot, run_id, first_load_no=n_done + 1, resumable=resumable)
             files, n_done = files[n_taken:], n_done + n_taken
         return snapshot[REPORT].where(F.col("run_id") == run_id)
 
@@ -103,14 +104,14 @@ class Loader:
         return [files[place] for (place,) in sorted(places)], n_reported
 
     def _load_batch(
-        self, files: Sequence[QueuedFile], base: Snapshot, run_id: str, first_load_no: int
+        self, files: Sequence[QueuedFile], base: Snapshot, run_id: str, first_load_no: int, resumable: bool
     ) -> tuple[Snapshot, int]:
         """Assess and publish the next batch. Returns the new snapshot and how many of the files it took."""
         spark, tables = self._warehouse.spark, StartingTables(self._initial, base)
         with scratch_space(spark) as save:
             history = History(tables, save, _audit_of(base))
             staging, _ = side_by_side(spark, lambda: self._stage(files), history.prefetch)
-            batch = Batch(staging, history, save)
+            batch = assess_once(staging, history, save, base) if resumable else Batch(staging, history, save)
             report = [
                 {"run_id": run_id, "load_no": load_no, **dict(zip(_VERSION, file.version)), **outcome}
                 for load_no, (file, outcome) in enumerate(zip(files, batch.outcomes()), first_load_no)
