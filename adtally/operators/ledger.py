@@ -45,11 +45,21 @@ def mask_of(turns: Iterable[int]) -> int:
     return sum(1 << turn for turn in set(turns))
 
 
-def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int]) -> DataFrame:
+def last_in_turn(versions: DataFrame, entity: str) -> DataFrame:
+    """Of each file's versions of a fact, that with the highest ``src_row``. Stored facts all stay.
+
+    The result is partitioned by ``entity``, so that windows and joins on it need no further shuffle.
+    """
+    next_turn = F.lead("turn").over(Window.partitionBy(entity, "log_date").orderBy("turn", "src_row"))
+    marked = versions.repartition(entity).withColumn("overwritten", next_turn.eqNullSafe(F.col("turn")))
+    return marked.where(f"turn = {STORED} OR NOT overwritten").drop("overwritten")
+
+
+def build_ledger(staged: DataFrame, parents: DataFrame, tables: Tables, cleared: Mapping[int, int]) -> DataFrame:
     """The entries for staged facts, and for the stored facts that they could displace.
 
-    ``cleared`` gives the date that each turn clears. Of the stored facts, ``tables`` should hold only those
-    on the days that the turns touch.
+    ``parents`` are the turns' ``screening.named_parents``, and ``cleared`` gives the date that each turn clears.
+    Of the stored facts, ``tables`` should hold only those on the days that the turns touch.
     """
 
     def entries(level: Level) -> DataFrame:
@@ -60,7 +70,7 @@ def build_ledger(staged: DataFrame, tables: Tables, cleared: Mapping[int, int])
 
     def under_parents(rows: DataFrame, level: Level) -> DataFrame:
         """Summed with the parents' own entries, so that a large parent is a few rows when it is joined in turn."""
-        routed = rows.join(_possible_parents(staged, tables, level), level.ext_id)
+        routed = rows.join(_possible_parents(parents, tables, level), level.ext_id)
         masks = [mask for mask in _PARENT_MASKS if mask in routed.columns]
         return _summed([routed, entries(level.parent)], level.parent_ext_id, "source", "taken_by", *masks)
 
@@ -122,8 +132,17 @@ def _versions(staged: DataFrame, tables: Tables, level: Level) -> DataFrame:
         .join(tables[level.dimension].select(level.id, level.ext_id), level.id, "inner" if level.parent else "left")
         .selectExpr(level.ext_id, "log_date", f"{STORED} AS turn", *COUNTERS)
     )
-    incoming = staged.where(at_level(level)).selectExpr(f"ext_id AS {level.ext_id}", "log_date", "turn", *COUNTERS)
-    return stored.unionByName(incoming)
+    incoming = staged.where(at_level(level)).withColumnRenamed("ext_id", level.ext_id)
+    versions = union_all([stored, incoming.select(*stored.columns, "src_row")])
+    return versions if level.additive else _without_resends(last_in_turn(versions, level.ext_id), level)
+
+
+def _without_resends(versions: DataFrame, level: Level) -> DataFrame:
+    """Drop a fact's first incoming version if it equals the stored one: accepted or not, it changes no total."""
+    in_order, counters = Window.partitionBy(level.ext_id, "log_date").orderBy("turn", "src_row"), F.struct(*COUNTERS)
+    follows_stored = F.lag("turn").over(in_order).eqNullSafe(STORED) & F.lag("turn", 2).over(in_order).isNull()
+    resent = (F.col("turn") != STORED) & follows_stored & counters.eqNullSafe(F.lag(counters).over(in_order))
+    return versions.withColumn("resent", resent).where("NOT resent").drop("resent")
 
 
 def _clearing_turns(cleared: Mapping[int, int]) -> Column:
@@ -134,25 +153,22 @@ def _clearing_turns(cleared: Mapping[int, int]) -> Column:
 
 
 def _writing_turns(level: Level) -> Column:
-    """The turns that write a fact's key. Like every window here, this holds at most one row per turn."""
+    """The turns that write a fact's key. This window holds at most one row per turn."""
     return F.expr(f"bit_or({TURN_BIT})").over(Window.partitionBy(level.ext_id, "log_date"))
 
 
-def _possible_parents(staged: DataFrame, tables: Tables, level: Level) -> DataFrame:
+def _possible_parents(parents: DataFrame, tables: Tables, level: Level) -> DataFrame:
     """Each stored entity's parent, and each parent that a file's first row names for an unseen one."""
     claims, rivals = f"{level.name}_claims", f"{level.name}_rivals"
     named = (
-        staged.where(at_level(level))
+        parents.where(at_level(level))
         .join(tables[level.dimension].selectExpr(f"{level.ext_id} AS ext_id"), "ext_id", "left_anti")
-        .groupBy("ext_id", "turn")
-        .agg(F.min_by("parent_ext_id", "src_row").alias("parent_ext_id"))
-        .withColumn("holders", F.expr(f"bit_or({TURN_BIT})").over(Window.partitionBy("ext_id")))
-        .groupBy("ext_id", "parent_ext_id", "holders")
-        .agg(F.expr(f"nullif(bit_or({TURN_BIT}), holders) AS {claims}"))
+        .withColumn("holders", F.bit_or("turns").over(Window.partitionBy("ext_id")))
+        .withColumn(claims, F.nullif("turns", "holders"))
         .selectExpr("ext_id", "parent_ext_id", claims, f"holders - {claims} AS {rivals}")
     )
-    parents = union_all([stored_parents(tables, level).where("parent_ext_id IS NOT NULL"), named])
-    return parents.withColumnsRenamed({"ext_id": level.ext_id, "parent_ext_id": level.parent_ext_id})
+    possible = union_all([stored_parents(tables, level).where("parent_ext_id IS NOT NULL"), named])
+    return possible.withColumnsRenamed({"ext_id": level.ext_id, "parent_ext_id": level.parent_ext_id})
 
 
 def _as_measures(facts: DataFrame, level: Level) -> DataFrame:

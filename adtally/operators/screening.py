@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.conversion import to_integer
 from adtally.functions.counters import any_counter
 from adtally.functions.days import day_number
-from adtally.model import CAMPAIGN, INTEGER_FIELDS, LEVELS, DateStyle
+from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, INTEGER_FIELDS, LEVELS, DateStyle, Level
 from adtally.operators.allow_list import mark_listed
 from adtally.operators.facts import roll_up
-from adtally.operators.levels import at_level
+from adtally.operators.ledger import MAX_TURN, TURN_BIT
+from adtally.operators.levels import at_level, per_level
 from adtally.operators.normalize import is_good, typed_rows
 
 ENTITY_COUNTS = tuple(f"n_{level.name}s" for level in LEVELS)
@@ -34,15 +37,72 @@ def entity_counts(files: DataFrame, kept_rows: DataFrame) -> DataFrame:
     return every_file.withColumn("passed", counts_are_plausible())
 
 
-def stage_facts(rows: DataFrame, advertisers: DataFrame, dates: DateStyle) -> DataFrame:
-    """Roll text rows up by ``turn``, marking the facts that a bad row went into.
+def stage_rows(rows: DataFrame, advertisers: DataFrame, dates: DateStyle) -> DataFrame:
+    """The ``turn``, position, date, ids and counters of text rows, with ``is_listed`` and ``is_good``.
 
-    This is the only pass of a load that converts dates and counters. Rows of unlisted advertisers are blanked, so
-    they end up as one fact per turn and level, which counts them in ``n_rows`` but not in ``n_kept``.
+    This is the only pass of a load that converts dates and counters. Rows of unlisted advertisers are blanked.
     """
     blanked = {name: F.when(F.col("is_listed"), F.col(name)) for name in ("date_text", *INTEGER_FIELDS)}
     typed = typed_rows(mark_listed(rows, advertisers).withColumns(blanked), dates)
-    return roll_up(typed, "turn", extra=[F.count("is_listed").alias("n_kept"), F.bool_and(is_good()).alias("is_good")])
+    return typed.select("turn", "src_row", "log_date", *INTEGER_FIELDS, "is_listed", is_good().alias("is_good"))
+
+
+def stage_facts(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """Roll staged rows up by ``turn``, marking the facts that a bad row went into.
+
+    Blanked rows end up as one fact per turn and level, which counts them in ``n_rows`` but not in ``n_kept``.
+    """
+    return roll_up(rows, "turn", levels, [F.count("is_listed").alias("n_kept"), F.bool_and("is_good").alias("is_good")])
+
+
+def creative_versions(rows: DataFrame) -> DataFrame:
+    """Each kept row as a creative fact, in the columns of ``stage_facts``.
+
+    A file has about one row per creative and date, so a shuffle just to roll them up would gain nothing.
+    ``ledger.last_in_turn`` drops the overwritten ones within the shuffle that their next join needs anyway.
+    """
+    return rows.where("is_listed").selectExpr(
+        "turn",
+        f"'{CREATIVE.name}' AS level",
+        f"{CREATIVE.ext_id} AS ext_id",
+        "log_date",
+        "1L AS n_rows",
+        *COUNTERS,
+        "src_row",
+        f"{CREATIVE.parent_ext_id} AS parent_ext_id",
+        "1L AS n_kept",
+        "is_good",
+    )
+
+
+def stage_entities(rows: DataFrame) -> DataFrame:
+    """Per entity of the good rows: a mask of its ``turns``, its ``n_rows``, and its parent if they all agree."""
+    return (
+        per_level(rows.where("is_good"), "parent_ext_id")
+        .groupBy("ext_id", "level")
+        .agg(
+            F.expr(f"bit_or({TURN_BIT}) AS turns"),
+            F.count("*").alias("n_rows"),
+            F.expr("if(min(parent_ext_id) = max(parent_ext_id), min(parent_ext_id), NULL) AS parent_ext_id"),
+        )
+    )
+
+
+def disputed_entities(entities: DataFrame) -> DataFrame:
+    """The staged entities whose rows name more than one parent."""
+    return entities.where("parent_ext_id IS NULL").select("ext_id", "level")
+
+
+def named_parents(staged: DataFrame, entities: DataFrame, disputed: DataFrame) -> DataFrame:
+    """Per entity and ``parent_ext_id``, a mask of the ``turns`` whose first row of that entity names it."""
+    claims = (
+        staged.join(disputed, ["ext_id", "level"], "left_semi")
+        .groupBy("ext_id", "level", "turn")
+        .agg(F.min_by("parent_ext_id", "src_row").alias("parent_ext_id"))
+        .groupBy("ext_id", "level", "parent_ext_id")
+        .agg(F.expr(f"bit_or({TURN_BIT}) AS turns"))
+    )
+    return entities.where("parent_ext_id IS NOT NULL").select(*claims.columns).union(claims)
 
 
 def screen_rows(staged: DataFrame) -> DataFrame:
@@ -62,20 +122,21 @@ def screen_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def screen_entities(staged: DataFrame) -> DataFrame:
+def screen_entities(staged: DataFrame, entities: DataFrame) -> DataFrame:
     """Per ``turn`` with kept rows: its distinct entities, two verdicts, and a ``fingerprint`` of its facts."""
+    counts = (
+        entities.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(MAX_TURN))))
+        .where("getbit(turns, turn) = 1")
+        .groupBy("turn")
+        .agg(*(F.count_if(at_level(level)).alias(name) for level, name in zip(LEVELS, ENTITY_COUNTS)))
+    )
     return (
         staged.where("n_kept > 0")
-        .groupBy("turn", "level", "ext_id")
+        .groupBy("turn")
         .agg(
             F.bool_and(F.col("is_good") & ~any_counter("{c} IS NULL")).alias("values_ok"),
             F.bit_xor(F.xxhash64("*")).alias("fingerprint"),
         )
-        .groupBy("turn")
-        .agg(
-            *(F.count_if(at_level(level)).alias(name) for level, name in zip(LEVELS, ENTITY_COUNTS)),
-            F.bool_and("values_ok").alias("values_ok"),
-            F.bit_xor("fingerprint").alias("fingerprint"),
-        )
+        .join(counts, "turn", "left")
         .withColumn("counts_ok", counts_are_plausible())
     )

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.model import COUNTERS, LEVELS, STORED_SCHEMAS, Level, Status, Tables
-from adtally.operators.dimensions import new_dimension_rows, new_entities, with_surrogate_ids
+from adtally.operators.dimensions import new_dimension_rows, new_entities, unseen, with_surrogate_ids
 from adtally.operators.facts import add_facts, clear_dates, replace_facts
 from adtally.operators.hierarchy import dangling_ahead
-from adtally.operators.ledger import STORED, build_ledger, opening_entries, with_history
+from adtally.operators.ledger import STORED, build_ledger, last_in_turn, opening_entries, with_history
+from adtally.operators.levels import at_level
 from adtally.operators.settlement import Settlement, campaigns_at_fault, settle, settle_on_balanced
 from adtally.plans.staging import StagedFile, Staging
 from adtally.scratch import Save
@@ -55,6 +56,13 @@ class History:
     def opening(self) -> DataFrame:
         return self._save(opening_entries(self.tables))
 
+    def fact_counts(self) -> DataFrame:
+        """``opening`` with zeros for its sums. Of tables that balance, only which levels have facts matters."""
+        zeros = dict.fromkeys(COUNTERS, F.lit(0))
+        dimensions = {level.dimension: self.tables[level.dimension] for level in LEVELS}
+        facts = {level.facts: self.tables[level.facts].withColumns(zeros) for level in LEVELS}
+        return opening_entries(dimensions | facts)
+
     def prefetch(self) -> DataFrame | None:
         """Work out now what a batch is sure to ask for, so that it can overlap with staging."""
         return None if self.audit or self.dangling else self.opening
@@ -128,12 +136,14 @@ class Batch:
     def _ledger(self) -> DataFrame:
         candidates = _candidates(self.files)
         touched = self._assessed_against.on_days(_days(candidates))
-        ledger = build_ledger(self._staging.facts_of(candidates), touched, self._cleared)
+        facts, parents = self._staging.facts_of(candidates), self._staging.parents_of(candidates)
+        ledger = build_ledger(facts, parents, touched, self._cleared)
         return self._save(ledger) if candidates else ledger.limit(0)
 
     def _settle(self) -> Settlement:
-        if self._history.audit:
-            return settle_on_balanced(self._ledger, self._cleared, self._whole_ledger)
+        ledger, history = self._ledger, self._history
+        if history.audit:
+            return settle_on_balanced(ledger, self._cleared, lambda: with_history(ledger, history.fact_counts()))
         return settle(self._whole_ledger(), self._cleared)
 
     def _whole_ledger(self) -> DataFrame:
@@ -145,15 +155,21 @@ class Batch:
         return opening + sum(self._changes[file.turn]["impression_count"] for file in files)
 
     def _new_entities(self, files: Sequence[StagedFile], levels: Sequence[Level] = LEVELS) -> DataFrame:
-        return self._save(new_entities(self._staging.kept_rows_of(files), self._history.tables, levels, file="turn"))
+        """Names are read only from files that are the first to hold some unseen entity."""
+        tables = self._history.tables
+        holders = self._staging.parents_of(files).groupBy("ext_id", "level").agg(F.bit_or("turns").alias("turns"))
+        newcomers = unseen(holders.where(at_level(*levels)), tables, levels)
+        first_turns = newcomers.selectExpr("bit_or(turns & -turns)").first()[0] or 0
+        rows = self._staging.kept_rows_of(file for file in files if first_turns >> file.turn & 1)
+        return self._save(new_entities(rows, tables, levels, file="turn"))
 
     def _registrations(self, entities: DataFrame, levels: Sequence[Level] = LEVELS) -> dict[str, Change]:
         advertisers, tables = self._staging.feed.advertisers, self._history.tables
         return {level.dimension: Append(new_dimension_rows(level, entities, advertisers, tables)) for level in levels}
 
     def _merged(self, level: Level, tables: Tables, keys: DataFrame) -> DataFrame:
-        stored = tables[level.facts]
-        incoming = with_surrogate_ids(self._staging.facts_of(self._accepted), tables, keys, level)
+        stored, facts = tables[level.facts], self._staging.facts_of(self._accepted).where(at_level(level))
+        incoming = with_surrogate_ids(facts if level.additive else last_in_turn(facts, "ext_id"), tables, keys, level)
         if level.additive:
             last_to_clear = {file.cleared_date: file.turn for file in self._accepted}
             wiped = " OR ".join(f"(log_date = {date} AND turn < {turn})" for date, turn in last_to_clear.items())

@@ -10,14 +10,28 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from adtally.functions.csv_text import has_required_names
-from adtally.model import Feed, Status
+from adtally.model import ADDITIVE_LEVELS, CREATIVE, Feed, Status
 from adtally.operators.allow_list import keep_listed
 from adtally.operators.ledger import MAX_TURN, mask_of
+from adtally.operators.levels import at_level
 from adtally.operators.normalize import with_typed_ids
-from adtally.operators.screening import ENTITY_COUNTS, screen_entities, screen_rows, stage_facts
+from adtally.operators.screening import (
+    ENTITY_COUNTS,
+    creative_versions,
+    disputed_entities,
+    named_parents,
+    screen_entities,
+    screen_rows,
+    stage_entities,
+    stage_facts,
+    stage_rows,
+)
 from adtally.scratch import Save
 from adtally.session import side_by_side, small_frame
 
+# One task gets all versions of a creative. If one has more rows than this, they are rolled up beforehand.
+HOT_CREATIVE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class QueuedFile:
@@ -48,15 +62,23 @@ class StagedFile:
 
 @dataclass(frozen=True)
 class Staging:
-    """Files in load order, and their ``facts`` at all three levels by ``turn``."""
+    """Files in load order, their ``facts`` at all three levels by ``turn``, and the ``parents`` that they name.
+
+    A turn may hold several versions of a creative fact, of which that with the highest ``src_row`` counts.
+    """
 
     feed: Feed
     files: Sequence[StagedFile]
     facts: DataFrame
+    parents: DataFrame
 
     def facts_of(self, files: Iterable[StagedFile]) -> DataFrame:
         return self.facts.where(f"getbit({mask_of(file.turn for file in files)}L, turn) = 1")
 
+    def parents_of(self, files: Iterable[StagedFile]) -> DataFrame:
+        turns = F.expr(f"turns & {mask_of(file.turn for file in files)}L")
+        return self.parents.withColumn("turns", turns).where("turns != 0")
+
     def kept_rows_of(self, files: Iterable[StagedFile]) -> DataFrame:
         """The kept rows of files without a fault, read once more for their ids and names."""
         rows = _with_turns(self.feed.rows, {file.name: file.turn for file in files})
@@ -84,11 +106,30 @@ def stage(feed: Feed, queued: Sequence[QueuedFile], save: Save) -> Staging:
     """Stage the first ``MAX_TURN`` files of a queue, which is as many as one ledger can tell apart."""
     queued = queued[:MAX_TURN]
     turns = {file.name: turn for turn, file in enumerate(queued, 1) if file.header_ok}
-    rows, spark = _with_turns(feed.rows, turns), feed.rows.sparkSession
-    facts = save(stage_facts(rows, feed.advertisers, feed.dates), partition_by="level")
-    read, entities = side_by_side(spark, lambda: _by_turn(screen_rows(facts)), lambda: _by_turn(screen_entities(facts)))
-    files = [_screened(file, turn, read.get(turn), entities.get(turn)) for turn, file in enumerate(queued, 1)]
-    return Staging(feed, files, facts.where("n_kept > 0"))
+    spark = feed.rows.sparkSession
+    rows = save(stage_rows(_with_turns(feed.rows, turns), feed.advertisers, feed.dates))
+    sums, entities = side_by_side(
+        spark,
+        lambda: save(stage_facts(rows, ADDITIVE_LEVELS), partition_by="level"),
+        lambda: save(stage_entities(rows)),
+    )
+    read, screened, disputed, creatives = side_by_side(
+        spark,
+        lambda: _by_turn(screen_rows(sums)),
+        lambda: _by_turn(screen_entities(sums.unionByName(creative_versions(rows)), entities)),
+        lambda: save(disputed_entities(entities)),
+        lambda: _creative_facts(rows, entities, save),
+    )
+    files = [_screened(file, turn, read.get(turn), screened.get(turn)) for turn, file in enumerate(queued, 1)]
+    facts = sums.unionByName(creatives).where("n_kept > 0")
+    return Staging(feed, files, facts, named_parents(facts, entities, disputed))
+
+
+def _creative_facts(rows: DataFrame, entities: DataFrame, save: Save) -> DataFrame:
+    most_rows = entities.where(at_level(CREATIVE)).agg(F.max("n_rows")).first()[0] or 0
+    if most_rows > HOT_CREATIVE_ROWS:
+        return save(stage_facts(rows, [CREATIVE]), partition_by="level")
+    return creative_versions(rows)
 
 
 def _version(files: DataFrame) -> list[Column]:
