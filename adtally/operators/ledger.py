@@ -68,13 +68,11 @@ def build_ledger(staged: DataFrame, parents: DataFrame, tables: Tables, cleared:
         facts = _versions(staged, tables, level).withColumn("taken_by", takers.bitwiseAND(later_turns))
         return _as_measures(facts, level).withColumnRenamed("turn", "source")
 
-    def under_parents(rows: DataFrame, level: Level) -> DataFrame:
-        """Summed with the parents' own entries, so that a large parent is a few rows when it is joined in turn."""
-        routed = rows.join(_possible_parents(parents, tables, level), level.ext_id)
-        masks = [mask for mask in _PARENT_MASKS if mask in routed.columns]
-        return _summed([routed, entries(level.parent)], level.parent_ext_id, "source", "taken_by", *masks)
-
-    grouped = under_parents(under_parents(entries(CREATIVE), CREATIVE), ORDER)
+    # Creatives find their campaigns before they meet their facts, which spares the facts a stop at the orders.
+    orders = _possible_parents(parents, tables, ORDER)
+    creatives = _possible_parents(parents, tables, CREATIVE).join(orders, ORDER.ext_id)
+    routed = [entries(CREATIVE).join(creatives, CREATIVE.ext_id), entries(ORDER).join(orders, ORDER.ext_id)]
+    grouped = _summed([*routed, entries(CAMPAIGN)], CAMPAIGN.ext_id, "source", "taken_by", *_PARENT_MASKS)
     # A group of facts is entered once for the turn that adds it, and negated for each turn that could take it out.
     affected = f"filter(sequence(source, {max(cleared, default=STORED)}), t -> t = source OR getbit(taken_by, t) = 1)"
     return grouped.selectExpr("*", f"explode(if(taken_by = 0, array(source), {affected})) AS turn").selectExpr(

@@ -64,3 +64,10 @@ def test_creatives_are_rolled_up_beforehand_only_if_one_is_hot(
     assert_same_rows(loads.load_month(spark, data_dir, target=target), [books.load(folder, name) for name in FILES])
     assert_same_rows(facts_with_ext_ids(Warehouse(spark, target).snapshot()), books.fact_rows())
     assert sum("hashpartitioning(turn, level, ext_id, log_date" in plan for plan in written_plans) == n_roll_ups
+
+
+def test_the_ledger_sums_facts_straight_to_their_campaigns(spark, data_dir, written_plans):
+    loads.retry_rejected_files(spark, data_dir)
+
+    summed_by = {key for plan in written_plans for key in re.findall(r"hashpartitioning\((\w+), source", plan)}
+    assert summed_by == {"ext_campaign_id"}
