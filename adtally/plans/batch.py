@@ -119,7 +119,9 @@ class Batch:
             return {}
         entities, days = self._new_entities(self._accepted, levels), _days(self._accepted)
         touched = self._history.on_days(days)
-        merges = {level.facts: ReplaceDays(self._merged(level, touched, entities), days) for level in levels}
+        merges = {
+            level.facts: ReplaceDays(self._merged(level, touched, entities), days, by_date=True) for level in levels
+        }
         return self._registrations(entities, levels) | merges
 
     def tables_after(self, levels: Sequence[Level] = LEVELS) -> dict[str, DataFrame]:
@@ -173,9 +175,10 @@ class Batch:
         if level.additive:
             last_to_clear = {file.cleared_date: file.turn for file in self._accepted}
             wiped = " OR ".join(f"(log_date = {date} AND turn < {turn})" for date, turn in last_to_clear.items())
-            merged = add_facts(clear_dates(stored, last_to_clear), incoming.where(f"NOT ({wiped})"), level)
+            incoming = incoming.where(f"NOT ({wiped})")
+            merged = add_facts(clear_dates(stored, last_to_clear), incoming, level, by_date=True)
         else:
-            merged = replace_facts(stored, incoming, level, version=F.col("turn"))
+            merged = replace_facts(stored, incoming, level, version=F.col("turn"), by_date=True)
         return merged.select(*stored.columns)
 
     def _up_to_inheritance(self) -> tuple[Sequence[StagedFile], History]:
