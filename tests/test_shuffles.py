@@ -78,3 +78,16 @@ def test_one_shuffle_serves_both_the_merge_and_the_write_by_day(spark, data_dir,
 
     last_shuffles = [re.search(r"Exchange (\w+\(\w+)", plan)[1] for plan in written_plans if " AS day]" in plan]
     assert last_shuffles == ["rangepartitioning(log_date"] * 3
+
+
+FINDING_FIRST_ROWS = [
+    loads.load_month,
+]
+
+
+@pytest.mark.parametrize("job", FINDING_FIRST_ROWS)
+def test_rows_are_cut_to_first_ones_before_they_are_repeated_per_level(spark, data_dir, written_plans, job):
+    result = job(spark, data_dir)
+
+    (plan,) = (plan for plan in [*written_plans, plan_of(result)] if "partial_min(struct(" in plan)
+    assert "partial_min(struct(" in plan.partition("Generate stack(")[2].partition("FileScan")[0]
