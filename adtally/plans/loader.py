@@ -18,7 +18,7 @@ from adtally.plans.staging import QueuedFile, Staging, stage
 from adtally.plans.verdicts import assess_once
 from adtally.scratch import Save, scratch_space
 from adtally.session import side_by_side, small_frame
-from adtally.sources.warehouse import Append, Snapshot, StartingTables, Warehouse
+from adtally.sources.warehouse import CODEC, Append, Snapshot, StartingTables, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -108,7 +108,7 @@ class Loader:
     ) -> tuple[Snapshot, int]:
         """Assess and publish the next batch. Returns the new snapshot and how many of the files it took."""
         spark, tables = self._warehouse.spark, StartingTables(self._initial, base)
-        with scratch_space(spark) as save:
+        with scratch_space(spark, CODEC) as save:
             history = History(tables, save, _audit_of(base))
             staging, _ = side_by_side(spark, lambda: self._stage(files), history.prefetch)
             batch = assess_once(staging, history, save, base) if resumable else Batch(staging, history, save)
@@ -133,7 +133,7 @@ class Loader:
         if reused := self._staging and self._staging.reused_for(files):
             return reused
         self._drop_staging()
-        save = self._staging_space.enter_context(scratch_space(self._warehouse.spark))
+        save = self._staging_space.enter_context(scratch_space(self._warehouse.spark, CODEC))
         self._staging = stage(self._feed, files, save)
         return self._staging
 

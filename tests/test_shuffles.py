@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -91,3 +92,10 @@ def test_rows_are_cut_to_first_ones_before_they_are_repeated_per_level(spark, da
 
     (plan,) = (plan for plan in [*written_plans, plan_of(result)] if "partial_min(struct(" in plan)
     assert "partial_min(struct(" in plan.partition("Generate stack(")[2].partition("FileScan")[0]
+
+
+def test_loaded_tables_are_compressed_with_zstd(spark, data_dir, tmp_path):
+    loads.load_month_entities(spark, data_dir, target=str(tmp_path / "target"))
+
+    files = map(pq.read_metadata, (tmp_path / "target").rglob("part-*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
