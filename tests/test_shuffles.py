@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from adtally.operators.levels import facts_with_ext_ids
-from adtally.plans import loads, staging
+from adtally.plans import entities, loads, staging
 from adtally.sources.warehouse import Warehouse
 from tests.brute_force import Books, Folder
 from tests.builders import feed_tables, loaded, row, write_dataset
@@ -83,6 +83,7 @@ def test_one_shuffle_serves_both_the_merge_and_the_write_by_day(spark, data_dir,
 
 FINDING_FIRST_ROWS = [
     loads.load_month,
+    entities.register_creatives,
 ]
 
 
