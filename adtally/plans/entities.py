@@ -77,7 +77,7 @@ def resolve_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     ids = [level.ext_id for level in LEVELS]
     rows = materialize(good_feed_rows(data).select("src_file", "src_row", "log_date", "ext_advertiser_id", *ids))
-    keys = materialize(dimensions.new_keys(per_level(rows, "parent_ext_id"), data))
+    keys = materialize(dimensions.new_keys(per_level(dimensions.first_rows(rows), "parent_ext_id"), data))
     return dimensions.resolve_keys(rows, data, keys)
 
 

@@ -85,6 +85,7 @@ FINDING_FIRST_ROWS = [
     loads.load_month,
     entities.register_creatives,
     maintenance.upsert_replace_creative,
+    entities.resolve_surrogate_keys,
 ]
 
 
