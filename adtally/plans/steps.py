@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.model import CAMPAIGN, COUNTERS, CREATIVE, ORDER
-from adtally.operators.dimensions import first_sightings, new_keys
+from adtally.operators.dimensions import first_rows, first_sightings, new_keys
 from adtally.operators.hierarchy import reaching_campaign
 from adtally.operators.levels import key_maps, per_level
 from adtally.plans import sql
@@ -32,7 +32,7 @@ SCAN_KEY_MAPS_SQL = f"WITH {sql.STORED_KEYS} SELECT level, ext_id, entity_id FRO
 
 def dedupe_entities_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first good row of every entity in the feed, and the parent that it names."""
-    return first_sightings(per_level(good_feed_rows(Dataset(spark, data_dir)), "parent_ext_id"))
+    return first_sightings(per_level(first_rows(good_feed_rows(Dataset(spark, data_dir))), "parent_ext_id"))
 
 
 DEDUPE_ENTITIES_FIRST_SQL = f"WITH {sql.FIRSTS} SELECT level, ext_id, src_file, src_row, parent_ext_id FROM firsts"
@@ -41,7 +41,7 @@ DEDUPE_ENTITIES_FIRST_SQL = f"WITH {sql.FIRSTS} SELECT level, ext_id, src_file,
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's entities that no dimension has, each with its next surrogate id and the row that earns it."""
     data = Dataset(spark, data_dir)
-    return new_keys(per_level(good_feed_rows(data), "parent_ext_id"), data)
+    return new_keys(per_level(first_rows(good_feed_rows(data)), "parent_ext_id"), data)
 
 
 ASSIGN_SURROGATE_KEYS_SQL = f"""WITH {sql.KEYS}

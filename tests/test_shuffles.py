@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from adtally.operators.levels import facts_with_ext_ids
-from adtally.plans import entities, loads, maintenance, staging
+from adtally.plans import entities, loads, maintenance, staging, steps
 from adtally.sources.warehouse import Warehouse
 from tests.brute_force import Books, Folder
 from tests.builders import feed_tables, loaded, row, write_dataset
@@ -86,6 +86,7 @@ FINDING_FIRST_ROWS = [
     entities.register_creatives,
     maintenance.upsert_replace_creative,
     entities.resolve_surrogate_keys,
+    steps.dedupe_entities_first,
 ]
 
 
