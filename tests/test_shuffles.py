@@ -77,7 +77,7 @@ def test_the_ledger_sums_facts_straight_to_their_campaigns(spark, data_dir, writ
 def test_one_shuffle_serves_both_the_merge_and_the_write_by_day(spark, data_dir, written_plans):
     loads.backfill_dated_files(spark, data_dir)
 
-    last_shuffles = [re.search(r"Exchange (\w+\(\w+)", plan)[1] for plan in written_plans if " AS day]" in plan]
+    last_shuffles = [re.search(r"Exchange (\w+\(\w+)", plan)[1] for plan in written_plans if " day]" in plan]
     assert last_shuffles == ["rangepartitioning(log_date"] * 3
 
 
