@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
+from adtally.operators import facts
 from adtally.operators.dimensions import first_rows
-from tests.support import assert_same_rows
+from adtally.plans import maintenance
+from tests.builders import feed_tables, loaded, row, write_dataset
+from tests.support import assert_matches_sql, assert_same_rows
 
 N_ROWS = 60_000
 
@@ -32,3 +37,23 @@ def test_first_rows_are_sorted_in_portions(skewed_rows):
 
     assert_same_rows(firsts, [(0, "f0", 0), (1, "f0", N_ROWS - 10)])
     assert "skewed" in input_of_first_sort(firsts)
+
+
+def test_last_rows_are_sorted_in_portions(skewed_rows):
+    lasts = facts.last_per_key(skewed_rows, ["ext_creative_id"], ["src_file", "src_row"], [])
+
+    assert_same_rows(lasts, [(0, "f1", N_ROWS - 11, N_ROWS - 10), (1, "f1", N_ROWS - 1, 10)])
+    assert "skewed" in input_of_first_sort(lasts)
+
+
+def test_more_facts_are_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts, "FACTS_PER_TASK", 3, raising=False)
+    n_tasks = spark.sparkContext.defaultParallelism + 5
+    stored = loaded({"a_2016-05-01.csv": [row(1, 10, 0), row(1, 10, 1, 70), row(1, 11, -1)]})
+    feed = feed_tables({"b_2016-05-01.csv": [row(1, 10, creative) for creative in range(3 * n_tasks - 3)]})
+    data_dir = write_dataset(tmp_path, **stored, **feed)
+
+    merged = maintenance.upsert_replace_creative(spark, data_dir)
+
+    assert_matches_sql(merged, maintenance.UPSERT_REPLACE_CREATIVE_SQL, data_dir)
+    assert re.search(rf"rangepartitioning\(.*, {n_tasks}\)", merged._jdf.queryExecution().executedPlan().toString())
