@@ -23,6 +23,7 @@ from adtally.operators.facts import add_facts, clear_dates, replace_facts
 from adtally.operators.hierarchy import dangling_ahead
 from adtally.operators.ledger import STORED, build_ledger, last_in_turn, opening_entries, with_history
 from adtally.operators.levels import at_level
+from adtally.operators.positions import first_positions
 from adtally.operators.settlement import Settlement, campaigns_at_fault, settle, settle_on_balanced
 from adtally.plans.staging import StagedFile, Staging
 from adtally.scratch import Save
@@ -157,12 +158,10 @@ class Batch:
         return opening + sum(self._changes[file.turn]["impression_count"] for file in files)
 
     def _new_entities(self, files: Sequence[StagedFile], levels: Sequence[Level] = LEVELS) -> DataFrame:
-        """Names are read only from files that are the first to hold some unseen entity."""
+        """Names are taken only from rows that are the first to hold some unseen entity."""
         tables = self._history.tables
-        holders = self._staging.parents_of(files).groupBy("ext_id", "level").agg(F.bit_or("turns").alias("turns"))
-        newcomers = unseen(holders.where(at_level(*levels)), tables, levels)
-        first_turns = newcomers.selectExpr("bit_or(turns & -turns)").first()[0] or 0
-        rows = self._staging.kept_rows_of(file for file in files if first_turns >> file.turn & 1)
+        firsts = first_positions(self._staging.facts_of(files).where(at_level(*levels)))
+        rows = self._staging.kept_rows_at(unseen(firsts, tables, levels), self._save)
         return self._save(new_entities(rows, tables, levels, file="turn"))
 
     def _registrations(self, entities: DataFrame, levels: Sequence[Level] = LEVELS) -> dict[str, Change]:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.csv_text import has_required_names
@@ -15,6 +15,7 @@ from adtally.operators.allow_list import keep_listed
 from adtally.operators.ledger import MAX_TURN, mask_of
 from adtally.operators.levels import at_level
 from adtally.operators.normalize import with_typed_ids
+from adtally.operators.positions import at_positions, position_masks
 from adtally.operators.screening import (
     ENTITY_COUNTS,
     creative_versions,
@@ -79,9 +80,12 @@ class Staging:
         turns = F.expr(f"turns & {mask_of(file.turn for file in files)}L")
         return self.parents.withColumn("turns", turns).where("turns != 0")
 
-    def kept_rows_of(self, files: Iterable[StagedFile]) -> DataFrame:
-        """The kept rows of files without a fault, read once more for their ids and names."""
-        rows = _with_turns(self.feed.rows, {file.name: file.turn for file in files})
+    def kept_rows_at(self, positions: DataFrame, save: Save) -> DataFrame:
+        """The kept rows at each ``turn`` and ``src_row`` of files without a fault, read once more for ids and names."""
+        turns = {file.name: file.turn for file in self.files if not file.fault}
+        masks = save(position_masks(positions.join(_turn_table(positions.sparkSession, turns), "turn")))
+        wanted = {name: turns[name] for (name,) in masks.select("src_file").distinct().collect()}
+        rows = _with_turns(at_positions(self.feed.rows, masks), wanted)
         return with_typed_ids(keep_listed(rows, self.feed.advertisers))
 
     def reused_for(self, queued: Sequence[QueuedFile]) -> Staging | None:
@@ -152,9 +156,12 @@ def _screened(file: QueuedFile, turn: int, read: Row | None, entities: Row | Non
 
 def _with_turns(rows: DataFrame, turns: Mapping[str, int]) -> DataFrame:
     """The rows of at most ``MAX_TURN`` files, with their turns. The filter lets the scan skip other files."""
+    return rows.where(F.col("src_file").isin(list(turns))).join(_turn_table(rows.sparkSession, turns), "src_file")
+
+
+def _turn_table(spark: SparkSession, turns: Mapping[str, int]) -> DataFrame:
     listed = [{"src_file": name, "turn": turn} for name, turn in turns.items()]
-    few_rows = F.broadcast(small_frame(rows.sparkSession, listed, "src_file string, turn int"))
-    return rows.where(F.col("src_file").isin(list(turns))).join(few_rows, "src_file")
+    return F.broadcast(small_frame(spark, listed, "src_file string, turn int"))
 
 
 def _by_turn(per_turn: DataFrame) -> dict[int, Row]:
