@@ -85,7 +85,7 @@ def bind_by_header(raw: RawFiles) -> DataFrame:
 
 def parsed_feed(raw: RawFiles, advertisers: DataFrame, dates: DateStyle = DateStyle()) -> Feed:
     files = raw.files.withColumn("header_names", header_names(F.col("header_line"))).drop("header_line")
-    return Feed(files, bind_by_header(raw), advertisers, dates)
+    return Feed(files, bind_by_header(raw), advertisers, dates, raw)
 
 
 def first_dates(kept_rows: DataFrame, dates: DateStyle = DateStyle()) -> DataFrame:

@@ -125,10 +125,12 @@ def screen_rows(staged: DataFrame) -> DataFrame:
 def screen_entities(staged: DataFrame, entities: DataFrame) -> DataFrame:
     """Per ``turn`` with kept rows: its distinct entities, two verdicts, and a ``fingerprint`` of its facts."""
     counts = (
-        entities.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(MAX_TURN))))
+        entities.groupBy("turns")
+        .agg(*(F.count_if(at_level(level)).alias(name) for level, name in zip(LEVELS, ENTITY_COUNTS)))
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(MAX_TURN))))
         .where("getbit(turns, turn) = 1")
         .groupBy("turn")
-        .agg(*(F.count_if(at_level(level)).alias(name) for level, name in zip(LEVELS, ENTITY_COUNTS)))
+        .agg(*(F.sum(name).alias(name) for name in ENTITY_COUNTS))
     )
     return (
         staged.where("n_kept > 0")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adtally.functions.csv_text import has_required_names
 from adtally.model import ADDITIVE_LEVELS, CREATIVE, Feed, Status
 from adtally.operators.allow_list import keep_listed
+from adtally.operators.files import bind_by_header
 from adtally.operators.ledger import MAX_TURN, mask_of
 from adtally.operators.levels import at_level
 from adtally.operators.normalize import with_typed_ids
@@ -85,7 +86,12 @@ class Staging:
         turns = {file.name: file.turn for file in self.files if not file.fault}
         masks = save(position_masks(positions.join(_turn_table(positions.sparkSession, turns), "turn")))
         wanted = {name: turns[name] for (name,) in masks.select("src_file").distinct().collect()}
-        rows = _with_turns(at_positions(self.feed.rows, masks), wanted)
+        if raw := self.feed.raw:
+            rows = bind_by_header(replace(raw, lines=at_positions(raw.lines, masks)))
+        else:
+            rows = at_positions(self.feed.rows, masks)
+        # Without the generator, Spark would check advertisers first, and so split every CSV record again.
+        rows = _with_turns(rows, wanted).withColumn("ext_advertiser_id", F.explode(F.array("ext_advertiser_id")))
         return with_typed_ids(keep_listed(rows, self.feed.advertisers))
 
     def reused_for(self, queued: Sequence[QueuedFile]) -> Staging | None:

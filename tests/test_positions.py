@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from adtally.model import RawFiles
+from adtally.operators.files import dated_files, parsed_feed
 from adtally.operators.positions import at_positions, first_positions, position_masks
 from adtally.plans import batch, loads
-from tests.builders import feed_tables, loaded, row, write_dataset
+from adtally.plans.staging import queue, stage
+from adtally.scratch import materialize
+from adtally.sources.dataset import Dataset
+from tests.builders import HEADER, feed_tables, loaded, row, write_dataset
 from tests.support import assert_same_rows
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -45,3 +50,18 @@ def test_names_come_only_from_the_first_accepted_rows_of_unseen_entities(spark,
 
     assert_same_rows(outcomes, zip(files, ["SUM_MISMATCH", "OK", "OK"]))
     assert_same_rows(read, [("b_2016-05-01.csv", 103), ("c_2016-05-01.csv", 104)])
+
+
+def test_only_the_wanted_csv_records_are_split_a_second_time(spark, tmp_path):
+    name = "a_2016-05-01.csv"
+    lines = [{"src_file": name, "src_row": at, "line_text": ",".join(own.values())} for at, own in enumerate(STORED)]
+    headers = [{"file_name": name, "header_line": ",".join(HEADER)}]
+    data = Dataset(spark, write_dataset(tmp_path, raw_files=headers, raw_lines=lines, **feed_tables({name: []})))
+    feed = parsed_feed(RawFiles(data["raw_files"], data["raw_lines"]), data["advertiser_list"])
+    staging = stage(feed, queue(dated_files(data["feed_files"])), materialize)
+
+    rows = staging.kept_rows_at(spark.sql("SELECT 1 AS turn, 2L AS src_row"), materialize)
+
+    assert_same_rows(rows.select("creative_name"), [("Spot 102",)])
+    above, _, below = rows._jdf.queryExecution().optimizedPlan().toString().partition("getbit(mask")
+    assert "split(line_text" in above and below and "split(line_text" not in below
